@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from aerotally.reports.standard import monthly_flight_totals, tally
 from aerotally.sources.partitioned import PartitionedTable
 from aerotally.sources.tables import FlightTables
+from aerotally.workspace import cached
 
 _KEY = ("airline", "airport", "month")
 
@@ -27,14 +28,12 @@ def add_delivery(table: PartitionedTable, delivery: FlightTables, delivery_id: s
     """
     if not delivery_id:
         raise ValueError("A delivery needs an id")
-    if table.has_applied(delivery_id):
-        return False
     flights, airlines, airports = delivery
     counts = monthly_flight_totals(tally(flights), airlines, airports).withColumns(
         {"added_flights": F.col("number_of_flights"), "last_delivery": F.lit(delivery_id)}
     )
-    table.merge(counts, _add_counts, delivery_id)
-    return True
+    with cached(counts):
+        return table.merge(counts, _add_counts, delivery_id)
 
 
 def changes_by(table: PartitionedTable, delivery_id: str) -> DataFrame:

@@ -103,15 +103,27 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Group the files by header. Only the start of a file that Spark can split is scanned."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
     headers = (
-        lines.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS line")
+        lines.selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_length < _metadata.file_size AS goes_on",
+            "monotonically_increasing_id() AS line",
+            "xxhash64(value) AS line_hash",
+        )
         .groupBy("file_path")
-        .agg(F.expr("xxhash64(lower(min_by(value, line))) AS header"))
+        .agg(
+            F.expr("min_by(line_hash, line) AS header"),
+            F.expr("count(*) > 1 OR bool_or(goes_on) AS filled"),
+        )
     )
-    groups: dict[int, list[str]] = {}
     # One short row per file: no more than the file listing that Spark already holds.
-    for file_path, header in sorted(headers.collect()):
-        groups.setdefault(header, []).append(_literal(unquote(file_path)))
-    return list(groups.values()) if len(groups) > 1 else [[path]]
+    files = sorted(headers.collect())
+    if len({file.header for file in files}) <= 1:
+        return [[path]]
+    # A file without records has no say in the types; it would make every column text.
+    groups: dict[int, list[str]] = {}
+    for file in [file for file in files if file.filled] or files:
+        groups.setdefault(file.header, []).append(_literal(unquote(file.file_path)))
+    return list(groups.values())
 
 
 def _agreed_schemas(inferred: list[StructType], keep_as_text: Collection[str]) -> list[StructType]:

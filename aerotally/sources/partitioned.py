@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.filesystem import exists, join_path, read_text, resolve, write_text
-from aerotally.workspace import cached
 
 # The values of a table's partition columns. Any of them may be null.
 Partition = tuple[int | None, ...]
@@ -52,19 +51,17 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
+        self.recover()
         self._write(self._clustered(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make the named partitions hold exactly their share of ``rows``; touch no other file."""
-        written = Observation()
-        replacement = self._clustered(rows.where(self._within(partitions))).observe(
-            written, F.to_json(F.collect_set(F.array(*self.partition_by))).alias("partitions")
-        )
-        self._write(replacement, "overwrite", partitionOverwriteMode="dynamic")
-        # Spark replaces only the partitions that received rows.
-        filled = set(map(tuple, json.loads(written.get["partitions"])))
-        for partition in set(map(tuple, partitions)) - filled:
-            self._empty(partition)
+        """Make the named partitions hold exactly their share of ``rows``; touch no other file.
+
+        ``rows`` may come from this table, since the files are swapped only after all tasks have
+        succeeded. The swap itself is not atomic; :meth:`merge` survives a crash even then.
+        """
+        self.recover()
+        self._swap(rows, partitions)
 
     def merge(
         self,
@@ -72,27 +69,27 @@ class PartitionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change_id: str | None = None,
         affected: Callable[[DataFrame], set[Partition]] | None = None,
-    ) -> None:
+    ) -> bool:
         """Replace the partitions that ``changes`` fall in by ``combine(stored rows, changes)``.
 
         The new content is staged in full before any file is replaced, and the next merge first
         finishes one that was interrupted. A ``change_id`` takes effect only once, which matters
-        when ``combine`` adds counts up. ``affected`` names the partitions to rewrite, for changes
-        that reach beyond their own.
+        when ``combine`` adds counts up; a repeat returns False. ``affected`` names the partitions
+        to rewrite, for changes that reach beyond their own. ``changes`` is read twice.
         """
         self.recover()
-        with cached(changes):
-            partitions = (affected or self.partitions_of)(changes)
-            if change_id and self.has_applied(change_id):
-                return
-            staging = f"staged-{uuid.uuid4().hex}"
-            combined = combine(self.read(partitions), changes).select(self.schema.names)
-            combined.write.parquet(self._journal(staging))
+        if change_id and self.has_applied(change_id):
+            return False
+        partitions = (affected or self.partitions_of)(changes)
+        staging = f"staged-{uuid.uuid4().hex}"
+        combined = combine(self.read(partitions), changes).select(self.schema.names)
+        combined.write.parquet(self._journal(staging))
         pending = {"staging": staging, "partitions": list(partitions), "change_id": change_id}
         write_text(self.spark, self._journal("pending"), json.dumps(pending))
         self.recover()
         files, own_staging = resolve(self.spark, self._journal(staging))
         files.delete(own_staging, True)
+        return True
 
     def recover(self) -> None:
         """Publish the staged merge, if there is one. Doing so again does no harm."""
@@ -101,7 +98,7 @@ class PartitionedTable:
             return
         pending = json.loads(note)
         staged = self.spark.read.schema(self.schema).parquet(self._journal(pending["staging"]))
-        self.replace_partitions(staged, pending["partitions"])
+        self._swap(staged, pending["partitions"])
         if pending["change_id"]:
             write_text(self.spark, self._receipt(pending["change_id"]), "")
         write_text(self.spark, self._journal("pending"), "")
@@ -110,6 +107,17 @@ class PartitionedTable:
         """Tell whether a merge with this id has been completed."""
         return exists(self.spark, self._receipt(change_id))
 
+    def _swap(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        written = Observation()
+        replacement = self._clustered(rows.where(self._within(partitions))).observe(
+            written, F.to_json(F.collect_set(F.array(*self.partition_by))).alias("partitions")
+        )
+        self._write(replacement, "overwrite", partitionOverwriteMode="dynamic")
+        # Spark replaces only the partitions that received rows.
+        filled = set(map(tuple, json.loads(written.get["partitions"])))
+        for partition in set(map(tuple, partitions)) - filled:
+            self._empty(partition)
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Give each partition few, even files: Spark merges small ones and splits large ones."""
         return rows.select(self.schema.names).hint("rebalance", *self.partition_by)

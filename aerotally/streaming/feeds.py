@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from aerotally.schema import FLIGHTS
 from aerotally.sources.csv_files import CHECKED_CSV_OPTIONS
+from aerotally.sources.lines import source_file
 
 FILES_PER_BATCH = 1000
 
@@ -58,9 +58,7 @@ def csv_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_
     A file with another header stops the stream rather than being misread.
     """
     records = _arrivals(spark, FLIGHTS, files_per_batch).options(**CHECKED_CSV_OPTIONS).csv(folder)
-    # Spark gives the name percent-encoded, but a plus sign in it is not an encoded space.
-    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return records.withColumn("file_name", file_name)
+    return records.withColumn("file_name", source_file())
 
 
 def _arrivals(spark: SparkSession, schema: StructType, files_per_batch: int):

@@ -10,7 +10,6 @@ from aerotally.operators.upserts import new_rows
 from aerotally.schema import REVISIONS
 from aerotally.sources.partitioned import Partition, PartitionedTable
 from aerotally.streaming.feeds import StreamRun
-from aerotally.workspace import cached
 
 
 def ingest_flights(flights: DataFrame, table_dir: str, run: StreamRun) -> StreamingQuery:
@@ -40,9 +39,7 @@ def drop_resent_flights(
     """
 
     def append_new(batch: DataFrame, _: str) -> None:
-        with cached(batch):
-            stored = table.read(table.partitions_of(batch))
-            table.append(new_rows(batch, stored))
+        table.append(new_rows(batch, table.read(table.partitions_of(batch))))
 
     return run.for_each_batch(flights.select(table.schema.names), append_new)
 

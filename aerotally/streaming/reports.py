@@ -108,8 +108,12 @@ def keep_hourly_board(
         .withColumns(month_of("hour_start"))
         .select(board.schema.names)
     )
-    by_hour = partial(upsert, key=["origin_airport", "hour_start"])
-    return run.for_each_batch(hours, lambda changed, _: board.merge(changed, by_hour), "update")
+
+    def update(changed: DataFrame, _: str) -> None:
+        with cached(changed):
+            board.merge(changed, partial(upsert, key=["origin_airport", "hour_start"]))
+
+    return run.for_each_batch(hours, update, "update")
 
 
 def _republish(counts, report, target: Target, name: str, run: StreamRun) -> StreamingQuery:

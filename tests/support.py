@@ -1,9 +1,11 @@
 """Building small inputs, and comparing results with SQL run by DuckDB."""
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,10 @@ ORDINARY_FLIGHT = {
 }
 
 
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
 def sample_dir(scale: str) -> str:
     """The folder of one of the sample data sets, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -77,6 +83,40 @@ def bag(*expected: tuple) -> Counter:
     return Counter(expected)
 
 
+def write_files(folder: Path, files: Mapping[str, list[str]]) -> str:
+    """Write text files, given as lists of lines, and return their folder."""
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)
+
+
+def data_files(folder: str) -> dict[Path, int]:
+    """The Parquet files in a folder, with the times they were last written."""
+    files = {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+    assert files
+    return files
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Set session options that are otherwise at their defaults, for the length of a block."""
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, without abbreviations."""
+    unabridged = {"spark.sql.maxMetadataStringLength": "10000"}
+    with settings(df.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in a data folder."""
     connection = duckdb.connect()
