@@ -10,7 +10,7 @@ def join_path(base: str, *parts: str) -> str:
 
 def resolve(spark: SparkSession, path: str):
     """Return the Hadoop file system that serves ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

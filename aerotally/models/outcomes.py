@@ -1,33 +1,28 @@
 """Predict how a flight will go, from the years before it.
 
-The models are linear, with a ridge penalty that shrinks rarely seen codes towards the average.
-Codes are hashed into features, so null, invalid and unseen values need no special care. Records
-with equal features are merged into one weighted example first: the solver then iterates over a
-table of the timetable's size, and the flights themselves are read only once for training.
+Records with equal features are first merged into one weighted example. The flights are therefore
+read once for training, and all fitting runs on a table the size of the timetable.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+import math
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import MINUTES_PER_HOUR, minute_of_day
 from aerotally.functions.delays import LATE_MINUTES
+from aerotally.functions.routes import DIRECTED_ROUTE
+from aerotally.models.effects import fit_effects, linear_scale, log_odds_scale, predict
 from aerotally.schema import FLIGHT_KEY
-from aerotally.workspace import materialize_measured, scratch_path
+from aerotally.workspace import materialize_measured
 
 FIRST_SCORED_YEAR = 2016
 
-HASHED_FEATURES = 2**14
-RIDGE_PENALTY = 15.0
-
 # Minutes gained or lost after leaving the gate count up to this; more is usually a typing error.
 MAX_CHANGE_MINUTES = 180
 
-_CODES = ("airline", "origin_airport", "destination_airport")
-
 # The numeric inputs of the delay model, each with its largest plausible value.
 _QUANTITIES = {"taxi_out": 600, "scheduled_time": 1440, "distance": 13_000}
 
@@ -48,32 +43,35 @@ def predict_cancellation(flights: DataFrame, from_year: int = FIRST_SCORED_YEAR)
 
 
 def predict_arrival_delay(flights: DataFrame, from_year: int = FIRST_SCORED_YEAR) -> DataFrame:
-    """The arrival delay expected at take-off: the departure delay plus a learned change."""
-    flown = flights.where(
-        "cancelled = 0 AND departure_delay IS NOT NULL AND arrival_delay IS NOT NULL"
-    ).withColumns(
-        {
-            name: F.expr(f"IF({name} BETWEEN 1 AND {limit}, double({name}), NULL)")
-            for name, limit in _QUANTITIES.items()
-        }
-    )
-    past, scored = _split(flown, from_year)
-    inputs = [*_CODES, *_QUANTITIES]
-    change = "bigint(arrival_delay) - departure_delay"
-    label = f"avg(greatest(-{MAX_CHANGE_MINUTES}, least({change}, {MAX_CHANGE_MINUTES})))"
+    """The arrival delay expected at take-off: the departure delay plus a learned change.
+
+    The change is linear in taxi time, planned time and distance, with effects for the carrier and
+    both airports. A missing or implausible quantity is taken at its average.
+    """
+    plausible = {
+        name: F.expr(f"IF({name} BETWEEN 1 AND {limit}, double({name}), NULL)")
+        for name, limit in _QUANTITIES.items()
+    }
+    flown = flights.where("cancelled = 0").dropna(subset=["departure_delay", "arrival_delay"])
+    past, scored = _split(flown.withColumns(plausible), from_year)
+
+    change = f"least(bigint(arrival_delay) - departure_delay, {MAX_CHANGE_MINUTES})"
     examples, seen = materialize_measured(
-        past.groupBy(*inputs).agg(F.expr(f"{label} AS label"), F.expr("count(*) AS weight")),
-        records="sum(weight)",
-        **{name: f"sum({name} * weight) / sum(IF({name} > 0, weight, NULL))" for name in _QUANTITIES},
+        _examples(
+            past,
+            ["airline", *DIRECTED_ROUTE, *_QUANTITIES],
+            outcome=f"greatest({change}, -{MAX_CHANGE_MINUTES})",
+        ),
+        records="sum(records)",
+        **{q: f"sum({q} * records) / sum(IF({q} > 0, records, NULL))" for q in _QUANTITIES},
     )
-    if seen["records"]:
-        usual = {name: seen[name] or 0.0 for name in _QUANTITIES}
-        regression = LinearRegression(**_solver_settings(seen["records"]))
-        model = regression.fit(_with_features(examples.fillna(usual), inputs))
-        scored = model.transform(_with_features(scored.fillna(usual), inputs))
-    else:
-        scored = scored.withColumn("prediction", F.lit(0.0))
-    return scored.selectExpr(
+    averages = {name: seen[name] or 0.0 for name in _QUANTITIES}
+    examples, scored = examples.fillna(averages), scored.fillna(averages)
+    start = _linear_change(examples) if seen["records"] else F.lit(0.0)
+
+    scale = linear_scale()
+    fitted = fit_effects(examples.withColumn("score", start), [["airline"], DIRECTED_ROUTE], scale)
+    return predict(scored.withColumn("score", start), fitted, scale).selectExpr(
         *FLIGHT_KEY,
         "departure_delay",
         "arrival_delay",
@@ -81,52 +79,44 @@ def predict_arrival_delay(flights: DataFrame, from_year: int = FIRST_SCORED_YEAR
     )
 
 
+def _linear_change(examples: DataFrame) -> Column:
+    """Regress the outcome on the quantities. A slight penalty copes with collinear ones."""
+    points = VectorAssembler(inputCols=list(_QUANTITIES), outputCol="features").transform(examples)
+    regression = LinearRegression(weightCol="records", regParam=1e-3, solver="normal")
+    model = regression.fit(points.withColumn("label", F.expr("observed / records")))
+    terms = [F.col(name) * slope for name, slope in zip(_QUANTITIES, model.coefficients.toArray())]
+    return sum(terms, F.lit(model.intercept))
+
+
 def _probability_of(outcome: str, flights: DataFrame, from_year: int) -> DataFrame:
-    # The season is one smooth wave; twelve free months would mostly learn past storms.
-    angle = "IF(month BETWEEN 1 AND 12, month * pi() / 6, NULL)"
-    derived = {
+    # Four seasons rather than twelve months, which would mostly learn the storms of the past.
+    times = {
         "hour": F.floor(minute_of_day() / MINUTES_PER_HOUR).cast("string"),
         "weekday": F.expr("string(day_of_week)"),
-        "season_sin": F.expr(f"sin({angle})"),
-        "season_cos": F.expr(f"cos({angle})"),
+        "season": F.expr("IF(month BETWEEN 1 AND 12, string(month % 12 DIV 3), NULL)"),
     }
-    inputs = [*_CODES, *derived]
-    past, scored = _split(flights.withColumns(derived), from_year)
+    past, scored = _split(flights.withColumns(times), from_year)
     examples, seen = materialize_measured(
-        past.groupBy(*inputs, F.expr(f"double({outcome}) AS label")).agg(
-            F.expr("count(*) AS weight")
-        ),
-        records="coalesce(sum(weight), 0)",
-        events="coalesce(sum(weight * label), 0)",
+        _examples(past, ["airline", *times, *DIRECTED_ROUTE], f"int({outcome})"),
+        events="coalesce(sum(observed), 0)",
+        others="coalesce(sum(records - observed), 0)",
+    )
+    # Adding one to each side keeps the odds finite if the past holds a single outcome or none.
+    odds = (seen["events"] + 1) / (seen["others"] + 1)
+    start, scale = F.lit(math.log(odds)), log_odds_scale(odds)
+
+    stages = [["airline", *times], DIRECTED_ROUTE]
+    fitted = fit_effects(examples.withColumn("score", start), stages, scale)
+    return predict(scored.withColumn("score", start), fitted, scale).selectExpr(
+        *FLIGHT_KEY, outcome, "prediction AS probability"
     )
-    if 0 < seen["events"] < seen["records"]:
-        regression = LogisticRegression(**_solver_settings(seen["records"]))
-        # Storing the model sheds its training summary, which holds on to the session and so
-        # cannot be sent to executors.
-        path = scratch_path(flights.sparkSession, "model")
-        regression.fit(_with_features(examples, inputs)).save(path)
-        scored = LogisticRegressionModel.load(path).transform(_with_features(scored, inputs))
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        # With a single outcome there is nothing to tell apart: use Laplace's rule of succession.
-        probability = F.lit((seen["events"] + 1) / (seen["records"] + 2))
-    return scored.select(*FLIGHT_KEY, outcome, probability.alias("probability"))
 
 
 def _split(flights: DataFrame, from_year: int) -> tuple[DataFrame, DataFrame]:
     return flights.where(f"year < {from_year:d}"), flights.where(f"year >= {from_year:d}")
 
 
-def _with_features(df: DataFrame, inputs: list[str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(df)
-
-
-def _solver_settings(records: int) -> dict:
-    """Spark penalises the mean loss, so a fixed penalty on the summed loss is divided by n."""
-    return {
-        "weightCol": "weight",
-        "regParam": RIDGE_PENALTY / records,
-        "standardization": False,
-        "tol": 1e-4,
-    }
+def _examples(past: DataFrame, features: list[str], outcome: str) -> DataFrame:
+    return past.groupBy(*features).agg(
+        F.expr("count(*) AS records"), F.expr(f"sum({outcome}) AS observed")
+    )

@@ -4,12 +4,13 @@ A measure's score is its distance from the route's median, in robust standard de
 from the route's percentiles. Wrong records therefore cannot hide by inflating the spread.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.functions.routes import DIRECTED_ROUTE, ROUTE, route_key
+from aerotally.functions.routes import route_key
 from aerotally.operators.aggregates import exact_percentiles
 from aerotally.schema import FLIGHT_KEY
 from aerotally.workspace import materialize
@@ -45,44 +46,35 @@ MEASURES = {
 }
 
 
-def route_baselines(flights: DataFrame) -> DataFrame:
-    """Each route's ``usual_<measure>`` and ``spread_<measure>``, from both directions."""
-    cells = ", ".join(f"{place}, {name}" for place, name in enumerate(MEASURES))
-    values = _routed(flights).selectExpr(
-        *ROUTE, f"stack({len(MEASURES)}, {cells}) AS (place, value)"
-    )
-    quartiles = exact_percentiles(values, [*ROUTE, "place"], "value", [25, 50, 75])
-    columns = []
-    for place, name in enumerate(MEASURES):
-        own = f"FILTER (WHERE place = {place})"
-        columns += [
-            f"max(p50) {own} AS usual_{name}",
-            f"max(bigint(p75) - p25) {own} / {_QUARTILE_SPAN}D AS spread_{name}",
-        ]
-    reliable = quartiles.where(f"route_low IS NOT NULL AND observations >= {MIN_OBSERVATIONS}")
-    return reliable.groupBy(*ROUTE).agg(*map(F.expr, columns))
-
-
 def score_flight_records(flights: DataFrame) -> DataFrame:
     """Every record with its highest ``score``, that ``measure``, its value and the usual value.
 
     All four are null for a record that has nothing to be judged on.
     """
-    deviations = []
-    for name, measure in MEASURES.items():
-        default = "NULL" if measure.default is None else measure.default
-        usual = f"coalesce(usual_{name}, {default})"
-        spread = f"greatest(spread_{name}, {measure.min_spread})"
-        deviations.append(
-            f"""struct(abs(bigint({name}) - {usual}) / {spread} AS score,
-                       '{name}' AS measure, {name} AS value, {usual} AS usual_value)"""
-        )
+    known_ends = F.expr("origin_airport IS NOT NULL AND destination_airport IS NOT NULL")
+    routed = flights.withColumn("route", F.when(known_ends, F.xxhash64(*route_key())))
+    usual, scores = {}, {}
+    for name, (min_spread, default) in MEASURES.items():
+        usual[name] = f"usual_{name}" if default is None else f"coalesce(usual_{name}, {default})"
+        spread = f"greatest(spread_{name}, {min_spread})"
+        scores[f"score_{name}"] = F.expr(f"abs(double({name}) - {usual[name]}) / {spread}")
+
+    def of_highest(expressions: Iterable[str]) -> str:
+        branches = [f"WHEN {score} THEN {value}" for score, value in zip(scores, expressions)]
+        return f"CASE score {' '.join(branches)} END"
+
     return (
-        _routed(flights)
-        .join(materialize(route_baselines(flights)), list(ROUTE), "left")
-        .withColumn("worst", F.expr(f"greatest({', '.join(deviations)})"))
-        .withColumn("worst", F.expr("IF(worst.score IS NULL, NULL, worst)"))
-        .select(*FLIGHT_KEY, "destination_airport", "worst.*")
+        routed.join(materialize(_route_baselines(routed)), "route", "left")
+        .withColumns(scores)
+        .withColumn("score", F.greatest(*scores))
+        .selectExpr(
+            *FLIGHT_KEY,
+            "destination_airport",
+            "score",
+            f"{of_highest(map(repr, MEASURES))} AS measure",
+            f"{of_highest(MEASURES)} AS value",
+            f"{of_highest(usual.values())} AS usual_value",
+        )
     )
 
 
@@ -91,7 +83,17 @@ def unusual_flight_records(flights: DataFrame, min_score: float = REVIEW_SCORE)
     return score_flight_records(flights).where(F.col("score") >= min_score)
 
 
-def _routed(flights: DataFrame) -> DataFrame:
-    """Add the route, which is null unless both airports are known."""
-    known = F.expr(" AND ".join(f"{end} IS NOT NULL" for end in DIRECTED_ROUTE))
-    return flights.withColumns({name: F.when(known, end) for name, end in zip(ROUTE, route_key())})
+def _route_baselines(routed: DataFrame) -> DataFrame:
+    """Each route's ``usual_<measure>`` and ``spread_<measure>``, from both directions."""
+    cells = ", ".join(f"{place}, {name}" for place, name in enumerate(MEASURES))
+    values = routed.selectExpr("route", f"stack({len(MEASURES)}, {cells}) AS (place, value)")
+    quartiles = exact_percentiles(values, ["route", "place"], "value", [25, 50, 75])
+    columns = []
+    for place, name in enumerate(MEASURES):
+        own = f"FILTER (WHERE place = {place})"
+        columns += [
+            f"max(p50) {own} AS usual_{name}",
+            f"max(bigint(p75) - p25) {own} / {_QUARTILE_SPAN}D AS spread_{name}",
+        ]
+    reliable = quartiles.where(f"observations >= {MIN_OBSERVATIONS}")
+    return reliable.groupBy("route").agg(*map(F.expr, columns))

@@ -24,17 +24,23 @@ def airport_communities(flights: DataFrame) -> DataFrame:
     """
     links, measured = materialize_measured(undirected_links(flights), weight="sum(weight)")
     total_weight = measured["weight"] or 1
-    airports = _refine(links, _merge_upwards(links, total_weight), total_weight)
-    communities = airports.groupBy("label").agg(
+    merged = materialize(_strengths(links).join(_merge_upwards(links, total_weight), "node"))
+    labels = _refine(links, merged, total_weight)
+
+    communities = labels.groupBy("label").agg(
         F.expr("min_by(node, struct(-strength, node)) AS community"),
         F.expr("count(*) AS community_size"),
     )
-    return airports.join(communities, "label").selectExpr(
-        "node AS airport_code",
-        "community",
-        "community_size",
-        "strength AS flights",
-        "internal / strength AS internal_share",
+    return (
+        labels.join(_ties(links, labels), ["node", "label"])
+        .join(communities, "label")
+        .selectExpr(
+            "node AS airport_code",
+            "community",
+            "community_size",
+            "strength AS flights",
+            "weight / strength AS internal_share",
+        )
     )
 
 
@@ -44,70 +50,66 @@ def _merge_upwards(links: DataFrame, total_weight: int) -> DataFrame:
     All nodes move at once, so two could trade places. Moving only towards a heavier neighbour
     rules that out and makes the graph shrink at every level.
     """
+    gain = f"weight - strength / {total_weight} * volume AS gain"
+    moves = "best.gain > 0 AND (best.volume, best.target) > (strength, source)"
     levels = []
     while True:
-        alone = links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))
-        choices = _best_labels(links, alone.withColumn("label", F.col("node")), total_weight)
-        upwards = "IF((volume, label) > (strength, node), label, node) AS label"
+        strengths = _strengths(links)
         labels, measured = materialize_measured(
-            choices.selectExpr("node", upwards), moves="count_if(label <> node)"
+            links.join(strengths.toDF("source", "strength"), "source")
+            .join(strengths.toDF("target", "volume"), "target")
+            .groupBy("source", "strength")
+            .agg(F.expr(f"max(struct(target <> source, {gain}, target, volume)) AS best"))
+            .selectExpr("source AS node", f"IF({moves}, best.target, source) AS label"),
+            moved="count_if(label <> node)",
         )
         levels.append(labels)
-        if not measured["moves"]:
-            return reduce(lambda coarser, finer: relabel(finer, coarser), reversed(levels))
+        if not measured["moved"]:
+            return reduce(relabel, levels)
         links = materialize(contract(links, labels))
 
 
 def _refine(links: DataFrame, labels: DataFrame, total_weight: int) -> DataFrame:
     """Move single airports between the finished groups for as long as modularity rises."""
-    labels = materialize(_internal_weights(links, materialize(labels)))
-    quality = _modularity(labels, total_weight)
+    best, best_quality = labels, float("-inf")
     while True:
-        moved = materialize(_best_labels(links, labels, total_weight))
-        moved = materialize(_internal_weights(links, moved))
-        gain = _modularity(moved, total_weight) - quality
-        if gain > 0:
-            labels, quality = moved, quality + gain
-        if gain < MIN_GAIN:
-            return labels
+        # The gains of staying put add up to the modularity before the sweep, plus a constant.
+        moved, measured = materialize_measured(
+            _best_labels(links, labels, total_weight),
+            quality=f"coalesce(sum(gain_of_staying) / {total_weight}, 0)",
+        )
+        if measured["quality"] < best_quality + MIN_GAIN:
+            return best
+        best, best_quality, labels = labels, measured["quality"], moved
 
 
 def _best_labels(links: DataFrame, labels: DataFrame, total_weight: int) -> DataFrame:
     """For each node, the label around it that adds most modularity; its own wins a tie."""
     volumes = labels.groupBy("label").agg(F.expr("sum(strength) AS volume"))
-    ties = (
-        links.where("source <> target")
-        .join(labels.selectExpr("node AS target", "label"), "target")
-        .selectExpr("source AS node", "label", "weight")
-        .union(labels.selectExpr("node", "label", "0L"))
-        .groupBy("node", "label")
-        .agg(F.expr("sum(weight) AS weight"))
-    )
     others = "volume - IF(label = own, strength, 0)"
     return (
-        ties.join(volumes, "label")
+        _ties(links, labels)
+        .join(volumes, "label")
         .join(labels.selectExpr("node", "label AS own", "strength"), "node")
         .withColumn("gain", F.expr(f"weight - strength / {total_weight} * ({others})"))
         .groupBy("node", "strength")
-        .agg(F.expr("max(struct(gain, label = own, label, volume)) AS best"))
-        .select("node", "strength", "best.label", "best.volume")
+        .agg(
+            F.expr("max_by(label, struct(gain, label = own, label)) AS label"),
+            F.expr("max(gain) FILTER (WHERE label = own) AS gain_of_staying"),
+        )
     )
 
 
-def _internal_weights(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each node's label, its whole weight (``strength``) and the part that stays ``internal``."""
+def _ties(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``weight`` between each node and each label around it, always including its own."""
     return (
-        links.join(labels.selectExpr("node AS target", "label AS target_label"), "target")
-        .join(labels.selectExpr("node AS source", "label"), "source")
-        .groupBy(F.expr("source AS node"), "label")
-        .agg(
-            F.expr("sum(weight) AS strength"),
-            F.expr("sum(IF(label = target_label, weight, 0)) AS internal"),
-        )
+        links.join(labels.selectExpr("node AS target", "label"), "target")
+        .selectExpr("source AS node", "label", "weight")
+        .union(labels.selectExpr("node", "label", "0L"))
+        .groupBy("node", "label")
+        .agg(F.expr("sum(weight) AS weight"))
     )
 
 
-def _modularity(weights: DataFrame, total_weight: int) -> float:
-    inside, expected = f"sum(internal) / {total_weight}", f"pow(sum(strength) / {total_weight}, 2)"
-    groups = weights.groupBy("label").agg(F.expr(f"{inside} - {expected} AS surplus"))
-    return groups.agg(F.sum("surplus")).first()[0] or 0.0
+def _strengths(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS strength"))

@@ -24,7 +24,7 @@ def route_network_components(flights: DataFrame) -> DataFrame:
         if not remaining:
             break
 
-    labels = materialize(reduce(lambda coarser, finer: relabel(finer, coarser), reversed(steps)))
+    labels = materialize(reduce(relabel, steps))
     components = labels.groupBy("label").agg(
         F.expr("min(node) AS component"), F.expr("count(*) AS component_size")
     )

@@ -1,9 +1,11 @@
 """Load a CSV delivery into the raw tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from aerotally.concurrency import run_together
 from aerotally.schema import AIRLINES, AIRPORTS, FLIGHTS, text_columns
 from aerotally.sources.csv_files import conform, read_csv_dataset, read_csv_table, read_csv_typed
 from aerotally.sources.tables import FlightTables
@@ -26,19 +28,19 @@ class CsvDelivery:
     def read(self, spark: SparkSession) -> FlightTables:
         """Open the inputs with all of their rows and columns. Codes and names always stay text."""
         if self.infer_types:
-            flights = read_csv_dataset(spark, self.flights_path, text_columns(FLIGHTS))
+            flights = partial(read_csv_dataset, spark, self.flights_path, text_columns(FLIGHTS))
         else:
-            flights = read_csv_typed(spark, self.flights_path, FLIGHTS)
-        return FlightTables(
-            flights,
-            read_csv_table(spark, self.lookup_dir, "airlines.csv", text_columns(AIRLINES)),
-            read_csv_table(spark, self.lookup_dir, "airports.csv", text_columns(AIRPORTS)),
-        )
+            flights = partial(read_csv_typed, spark, self.flights_path, FLIGHTS)
+        lists = [
+            partial(read_csv_table, spark, self.lookup_dir, name, text_columns(layout))
+            for name, layout in [("airlines.csv", AIRLINES), ("airports.csv", AIRPORTS)]
+        ]
+        return FlightTables(*run_together(spark, [flights, *lists]))
 
 
 def load_raw_tables(spark: SparkSession, delivery: CsvDelivery, target: Target) -> None:
     """Replace the tables ``flights``, ``airlines`` and ``airports`` with a delivery, as it is."""
-    target.overwrite_all(delivery.read(spark).by_name())
+    target.overwrite_all(spark, delivery.read(spark).by_name())
 
 
 def conform_tables(raw: FlightTables) -> FlightTables:

@@ -16,7 +16,7 @@ def publish_reports(spark: SparkSession, data_dir: str, target: Target | None =
     """Replace the six report tables, and return all of their rows below each other."""
     target = target or FolderTarget(output_folder(spark, None))
     publishing.publish_reports(read_flight_tables(spark, data_dir), target)
-    tables = {name: target.read(spark, name) for name in REPORT_TABLES}
+    tables = target.read_all(spark, REPORT_TABLES)
     # A route's carrier is only an example, whereas the other reports are keyed by theirs.
     routes = tables["airline_most_unique_routes"]
     tables["airline_most_unique_routes"] = routes.withColumnRenamed("airline", "route_airline")

@@ -66,7 +66,7 @@ def load_inbox(lines: DataFrame, target: Target) -> DataFrame:
     checked = materialize(validate_lines(lines))
     accepted = checked.where("status = 'ok'").drop("status", "line_text")
     refused = checked.where("status <> 'ok'").select("file_name", "line_no", "line_text", "status")
-    target.overwrite_all({ACCEPTED_TABLE: accepted, QUARANTINE_TABLE: refused})
+    target.overwrite_all(lines.sparkSession, {ACCEPTED_TABLE: accepted, QUARANTINE_TABLE: refused})
     return checked.drop("line_text")
 
 

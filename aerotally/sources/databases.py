@@ -1,8 +1,11 @@
 """The SQL database that a session publishes to by default."""
 
+from urllib.parse import urlparse
+
 from pyspark.sql import SparkSession
 
 from aerotally.sources.targets import JdbcTarget
+from aerotally.workspace import scratch_path
 
 URL_SETTING = "spark.aerotally.jdbc.url"
 DATABASE_SETTING = "spark.aerotally.jdbc.database"
@@ -18,10 +21,14 @@ def configured_database(spark: SparkSession) -> JdbcTarget:
 
 
 def embedded_database(spark: SparkSession) -> JdbcTarget:
-    """A Derby database inside the Spark process, for trial runs. It needs no server.
+    """A new Derby database inside the Spark process, for trial runs. It needs no server.
 
     Executors in other processes cannot see it, so it is refused outside local mode.
     """
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    folder = urlparse(scratch_path(spark, "database"))
+    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme not in ("", "file"):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
-    return JdbcTarget("jdbc:derby:memory:{database};create=true", "aerotally", "reporting")
+    # Derby would otherwise leave its log in the current directory.
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
+    return JdbcTarget("jdbc:derby:{database};create=true", folder.path, "reporting")

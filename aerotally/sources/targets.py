@@ -2,15 +2,15 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from aerotally.concurrency import run_together
 from aerotally.filesystem import join_path
 from aerotally.workspace import scratch_path
 
@@ -35,15 +35,13 @@ class Target(ABC):
         """Tell whether a table here keeps its types and is cheap for Spark to scan again."""
         return False
 
-    def overwrite_all(self, tables: Mapping[str, DataFrame], concurrency: int = 6) -> None:
-        """Replace several tables side by side, since a small write leaves most executors idle."""
-        with ThreadPoolExecutor(concurrency) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(df.sparkSession)(self.overwrite), df, name)
-                for name, df in tables.items()
-            ]
-        for write in writes:
-            write.result()
+    def overwrite_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        run_together(spark, [partial(self.overwrite, df, name) for name, df in tables.items()])
+
+    def read_all(self, spark: SparkSession, names: Collection[str]) -> dict[str, DataFrame]:
+        """Open several tables side by side."""
+        return dict(zip(names, run_together(spark, [partial(self.read, spark, n) for n in names])))
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from aerotally.schema import FLIGHTS
@@ -61,6 +61,8 @@ def csv_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_
     return records.withColumn("file_name", source_file())
 
 
-def _arrivals(spark: SparkSession, schema: StructType, files_per_batch: int):
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+def _arrivals(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+    # By default Spark skips a file that is dated a week before the newest, such as a late copy.
+    return spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+    )

@@ -9,6 +9,7 @@ from aerotally.plans.publishing import (
     RAW_TABLES,
     REPORT_TABLES,
     publish_all,
+    report_tables,
     run_flight_reporting,
     run_reports,
 )
@@ -42,8 +43,7 @@ def inputs(awkward_inputs):
 
 @pytest.fixture(scope="module")
 def expected(inputs):
-    reports = run_reports(inputs)
-    tables = inputs.by_name() | {name: reports[r] for name, r in REPORT_TABLES.items()}
+    tables = inputs.by_name() | report_tables(run_reports(inputs))
     return {name: rows(df) for name, df in tables.items()}
 
 

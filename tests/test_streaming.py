@@ -1,5 +1,6 @@
 """The streaming jobs with late records, restarts, and batches that Spark replays."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -41,7 +42,7 @@ def feed(tmp_path):
     return Feed(tmp_path)
 
 
-def test_each_csv_file_is_ingested_once(spark, feed):
+def test_each_csv_file_is_ingested_once_however_old(spark, feed):
     def job(run):
         return records.ingest_flights(csv_feed(spark, str(feed.inbox), 1), str(feed.output), run)
 
@@ -49,6 +50,7 @@ def test_each_csv_file_is_ingested_once(spark, feed):
     write_files(feed.inbox, {"a +%.csv": [header.upper(), "2015,1", "", "2015,1"], "b.csv": [header]})
     feed.run(job)
     write_files(feed.inbox, {"c.csv": [header, "junk,2"]})
+    os.utime(feed.inbox / "c.csv", (1e9, 1e9))
     feed.run(job)
     receipts = records.file_receipts(spark.read.parquet(str(feed.output)))
     assert rows(receipts) == bag(("a +%.csv", 2015, 1, 2, 0, None), ("c.csv", None, 2, 1, 0, None))
