@@ -18,7 +18,12 @@ from aerotally.functions.delays import (
 from aerotally.functions.ratios import percentage
 from aerotally.functions.routes import DIRECTED_ROUTE, ROUTE, route_key
 from aerotally.operators import lookups
-from aerotally.operators.aggregates import collect_sets, count_non_null, first_per_group
+from aerotally.operators.aggregates import (
+    collect_sets,
+    count_flights,
+    count_non_null,
+    first_per_group,
+)
 from aerotally.operators.numbering import number_rows
 from aerotally.reports import standard
 from aerotally.schema import DELAYS, FLIGHT_KEY
@@ -32,10 +37,6 @@ INPUT_ROW_COUNTS = """
 """
 
 
-def _flight_counts(flights: DataFrame, *keys) -> DataFrame:
-    return flights.groupBy(*keys).agg(F.expr("count(*) AS flights"))
-
-
 def _delay_labels(flights: DataFrame, *keep: str) -> DataFrame:
     return flights.select(*keep, *[label_if_present(name).alias(name) for name in DELAYS])
 
@@ -139,7 +140,7 @@ def first_flight_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route that each pair of origin and destination is filed under, null codes included."""
-    directed = _flight_counts(read_flights(spark, data_dir), *DIRECTED_ROUTE)
+    directed = count_flights(read_flights(spark, data_dir), *DIRECTED_ROUTE)
     return directed.select(*route_key(), *DIRECTED_ROUTE, "flights")
 
 
@@ -150,24 +151,24 @@ def services_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_counts_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly flight counts before codes are dropped, doubled or merged by the two lists."""
-    return _flight_counts(read_flights(spark, data_dir), "airline", "origin_airport", "month")
+    return count_flights(read_flights(spark, data_dir), "airline", "origin_airport", "month")
 
 
 def quietest_origins_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin codes by their flights, fewest first, which brings mistyped codes to the top."""
-    return _flight_counts(read_flights(spark, data_dir), "origin_airport").orderBy("flights")
+    return count_flights(read_flights(spark, data_dir), "origin_airport").orderBy("flights")
 
 
 def busiest_airlines_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier codes by their flights, most first, to hold against the delay counts."""
-    return _flight_counts(read_flights(spark, data_dir), "airline").orderBy(F.desc("flights"))
+    return count_flights(read_flights(spark, data_dir), "airline").orderBy(F.desc("flights"))
 
 
 def cancellations_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled flights per reason, with those that the report cannot show as ``NOT_FILED``."""
     cancelled = read_flights(spark, data_dir).where("cancelled = 1")
     reason = F.expr("coalesce(cancellation_reason, 'NOT_FILED') AS cancellation_reason")
-    return _flight_counts(cancelled, reason)
+    return count_flights(cancelled, reason)
 
 
 def cancelled_percentage_by_code(spark: SparkSession, data_dir: str) -> DataFrame:

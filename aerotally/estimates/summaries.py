@@ -11,7 +11,7 @@ SKETCH_PRECISION = 14
 
 
 def approx_distinct_routes(flights: DataFrame) -> DataFrame:
-    """Each carrier code's flights per year, with estimated distinct routes, aircraft and numbers."""
+    """Flights and estimated distinct routes, aircraft and flight numbers per carrier and year."""
     route = F.when(has_route(), F.xxhash64(*route_key()))
     return flights.groupBy("airline", "year").agg(
         F.count("*").alias("flights"),

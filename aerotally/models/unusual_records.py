@@ -56,17 +56,17 @@ def score_flight_records(flights: DataFrame) -> DataFrame:
     usual, scores = {}, {}
     for name, (min_spread, default) in MEASURES.items():
         usual[name] = f"usual_{name}" if default is None else f"coalesce(usual_{name}, {default})"
-        spread = f"greatest(spread_{name}, {min_spread})"
-        scores[f"score_{name}"] = F.expr(f"abs(double({name}) - {usual[name]}) / {spread}")
+        weight = f"coalesce(weight_{name}, 1 / {min_spread})"
+        scores[f"score_{name}"] = F.expr(f"abs(double({name}) - {usual[name]}) * {weight}")
 
     def of_highest(expressions: Iterable[str]) -> str:
-        branches = [f"WHEN {score} THEN {value}" for score, value in zip(scores, expressions)]
-        return f"CASE score {' '.join(branches)} END"
+        return f"get(array({', '.join(expressions)}), highest)"
 
     return (
         routed.join(materialize(_route_baselines(routed)), "route", "left")
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))
+        .withColumn("highest", F.array_position(F.array(*scores), F.col("score")).cast("int") - 1)
         .selectExpr(
             *FLIGHT_KEY,
             "destination_airport",
@@ -84,16 +84,17 @@ def unusual_flight_records(flights: DataFrame, min_score: float = REVIEW_SCORE)
 
 
 def _route_baselines(routed: DataFrame) -> DataFrame:
-    """Each route's ``usual_<measure>`` and ``spread_<measure>``, from both directions."""
+    """Each route's median (``usual_<measure>``) and inverse spread (``weight_<measure>``)."""
     cells = ", ".join(f"{place}, {name}" for place, name in enumerate(MEASURES))
     values = routed.selectExpr("route", f"stack({len(MEASURES)}, {cells}) AS (place, value)")
     quartiles = exact_percentiles(values, ["route", "place"], "value", [25, 50, 75])
     columns = []
     for place, name in enumerate(MEASURES):
         own = f"FILTER (WHERE place = {place})"
+        spread = f"max(bigint(p75) - p25) {own} / {_QUARTILE_SPAN}D"
         columns += [
             f"max(p50) {own} AS usual_{name}",
-            f"max(bigint(p75) - p25) {own} / {_QUARTILE_SPAN}D AS spread_{name}",
+            f"1 / greatest({spread}, {MEASURES[name].min_spread}) AS weight_{name}",
         ]
     reliable = quartiles.where(f"observations >= {MIN_OBSERVATIONS}")
     return reliable.groupBy("route").agg(*map(F.expr, columns))

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from aerotally.network.links import contract, relabel, undirected_links
 from aerotally.workspace import materialize, materialize_measured
 
+# The levels on which all nodes may move. Networks of hubs and spokes settle within them.
+EAGER_LEVELS = 6
+
 # Refining stops once a sweep adds less modularity than this.
 MIN_GAIN = 2e-3
 
@@ -48,23 +51,26 @@ def _merge_upwards(links: DataFrame, total_weight: int) -> DataFrame:
     """Let nodes join their best neighbour, contract the groups, and repeat until none moves.
 
     All nodes move at once, so two could trade places. Moving only towards a heavier neighbour
-    rules that out and makes the graph shrink at every level.
+    rules that out. A chain of ever heavier nodes would still just shift along itself, so on the
+    later levels a changing half of the nodes stays put for the others to join.
     """
     gain = f"weight - strength / {total_weight} * volume AS gain"
-    moves = "best.gain > 0 AND (best.volume, best.target) > (strength, source)"
+    restless = F.expr("best.gain > 0 AND (best.volume, best.target) > (strength, source)")
     levels = []
     while True:
-        strengths = _strengths(links)
+        strengths, level = _strengths(links), len(levels)
+        moves = "restless" if level < EAGER_LEVELS else f"restless AND hash({level}, source) < 0"
         labels, measured = materialize_measured(
             links.join(strengths.toDF("source", "strength"), "source")
             .join(strengths.toDF("target", "volume"), "target")
             .groupBy("source", "strength")
             .agg(F.expr(f"max(struct(target <> source, {gain}, target, volume)) AS best"))
-            .selectExpr("source AS node", f"IF({moves}, best.target, source) AS label"),
-            moved="count_if(label <> node)",
+            .withColumn("restless", restless)
+            .selectExpr("source AS node", f"IF({moves}, best.target, source) AS label", "restless"),
+            restless="count_if(restless)",
         )
-        levels.append(labels)
-        if not measured["moved"]:
+        levels.append(labels.drop("restless"))
+        if not measured["restless"]:
             return reduce(relabel, levels)
         links = materialize(contract(links, labels))
 

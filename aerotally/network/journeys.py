@@ -1,13 +1,12 @@
 """Trips over several flights."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import flight_date, is_scheduled, minute_of_day
-from aerotally.functions.routes import DIRECTED_ROUTE
+from aerotally.functions.routes import DIRECTED_ROUTE, has_route
 from aerotally.network.links import linking_flights
+from aerotally.operators.aggregates import first_per_group
 from aerotally.workspace import (
     materialize,
     materialize_counted,
@@ -19,32 +18,40 @@ from aerotally.workspace import (
 def fewest_legs(flights: DataFrame) -> DataFrame:
     """For every connected pair of airports, the fewest legs and the shortest trip with that many.
 
-    A breadth-first search from all airports at once. Each step extends only the pairs that the
-    step before found, so every pair is extended and stored exactly once.
+    A breadth-first search from all airports at once, which extends only the deepest trips so far.
+    While these are many it adds one link. When they are no more than the links, it can afford to
+    add every known trip and so double the depth; a long chain takes logarithmically many steps.
     """
-    links, found = materialize_counted(
+    links, link_count = materialize_counted(
         linking_flights(flights)
         .where("distance > 0")
         .groupBy(*DIRECTED_ROUTE)
         .agg(F.expr("1 AS legs"), F.expr("bigint(min(distance)) AS miles"))
     )
-    onward = links.selectExpr("origin_airport AS via", "destination_airport", "miles AS last_leg")
-    levels = [links]
+    known, deepest, depth, found = links, links, 1, link_count
     while found:
-        # A level is small until the join multiplies it, so its tasks must not be merged by size.
-        extended = (
-            levels[-1]
-            .withColumnRenamed("destination_airport", "via")
-            .repartition(shuffle_partitions(flights.sparkSession), "origin_airport")
-            .join(onward, "via")
-            .where("origin_airport <> destination_airport")
-            .groupBy(*DIRECTED_ROUTE)
-            .agg(F.expr(f"{len(levels) + 1} AS legs"), F.expr("min(miles + last_leg) AS miles"))
+        onward, depth = (known, 2 * depth) if found <= link_count else (links, depth + 1)
+        unseen = _extend(deepest, onward).join(known, list(DIRECTED_ROUTE), "left_anti")
+        trips, measured = materialize_measured(
+            first_per_group(unseen, DIRECTED_ROUTE, ["legs", "miles"]),
+            deepest=f"count_if(legs = {depth})",
         )
-        known = reduce(DataFrame.union, levels)
-        level, found = materialize_counted(extended.join(known, list(DIRECTED_ROUTE), "left_anti"))
-        levels.append(level)
-    return reduce(DataFrame.union, levels)
+        known = known.union(trips)
+        deepest, found = trips.where(f"legs = {depth}"), measured["deepest"]
+    return known
+
+
+def _extend(trips: DataFrame, onward: DataFrame) -> DataFrame:
+    """The least miles per pair of airports and number of legs, over a trip and an onward one."""
+    # The trips are few until the join multiplies them, so their tasks must not be merged by size.
+    return (
+        trips.withColumnRenamed("destination_airport", "via")
+        .repartition(shuffle_partitions(trips.sparkSession), "origin_airport")
+        .join(onward.toDF("via", "destination_airport", "more_legs", "more_miles"), "via")
+        .where(has_route())
+        .groupBy(*DIRECTED_ROUTE, F.expr("legs + more_legs AS legs"))
+        .agg(F.expr("min(miles + more_miles) AS miles"))
+    )
 
 
 def busiest_origin(flights: DataFrame) -> str | None:

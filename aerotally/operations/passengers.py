@@ -1,6 +1,6 @@
 """What cancellations and delays mean for passengers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import (
@@ -10,11 +10,14 @@ from aerotally.functions.clock import (
     scheduled_minute,
 )
 from aerotally.functions.routes import DIRECTED_ROUTE
+from aerotally.operators.aggregates import sum_counts
 from aerotally.operators.asof import join_next
 
 # Connections are counted in blocks of departure time, so a hub is spread over many tasks.
 CONNECTION_BLOCK_MINUTES = 6 * MINUTES_PER_HOUR
 
+_STATION = ("airport_code", "airline")
+
 
 def rebooking_waits(flights: DataFrame, max_wait_hours: int = 48) -> DataFrame:
     """For every cancelled flight, the next operated one between the same airports, on any carrier.
@@ -49,62 +52,79 @@ def missed_connections(
     An arrival connects to the carrier's departures planned ``min_gap`` to ``max_gap`` minutes
     after it. The connection is missed if fewer than ``transfer_minutes`` were really left.
 
-    Pairs of flights grow with the square of a hub's traffic, so they are counted, not formed.
-    An arrival is matched only to *slots*, the distinct planned departure minutes in its reach.
-    Within a slot, a running sum over actual times tells how many departures had already gone.
+    Pairs of flights grow with the square of a hub's traffic, so they are counted with running
+    sums and never formed.
     """
-    station = ["airport_code", "airline"]
-    # For an arrival, "actual" is when its passengers are ready to board again.
-    movements = (
+    visits = _visit_slots(_movements(flights, min_gap, transfer_minutes), max_gap - min_gap)
+    slot = [*_STATION, "block", "visited"]
+    so_far = F.sum("departures").over(Window.partitionBy(*slot).orderBy("actual"))
+    return (
+        sum_counts(visits, [*slot, "actual"], ["departures", "arrivals", "connections"])
+        .withColumn("gone_before", so_far - F.col("departures"))
+        .groupBy(*_STATION)
+        .agg(
+            F.expr("sum(connections) AS connections"),
+            F.expr("sum(arrivals * gone_before) AS missed"),
+        )
+        .where("connections > 0")
+        .withColumn("missed_share", F.expr("missed / connections"))
+    )
+
+
+def _movements(flights: DataFrame, min_gap: int, transfer_minutes: int) -> DataFrame:
+    """Count ``departures`` and ``arrivals`` per airport, carrier, ``slot`` and ``actual`` time.
+
+    For a departure these are its planned and its real minute. For an arrival they are the first
+    planned minute that it connects to, and the minute its passengers are ready to board.
+    """
+    ends = (
         _timetable(flights)
         .where("cancelled = 0 AND airline IS NOT NULL AND scheduled_time > 0")
         .where("departure_delay IS NOT NULL AND arrival_delay IS NOT NULL")
         .withColumn("due", F.expr("minute + scheduled_time"))
+        .withColumn("ready", F.expr(f"due + arrival_delay + {transfer_minutes:d}"))
         .selectExpr(
             "airline",
             f"""stack(2,
-                origin_airport, true, minute, minute + departure_delay,
-                destination_airport, false, due, due + arrival_delay + {transfer_minutes:d}
-            ) AS (airport_code, leaving, planned, actual)""",
+                origin_airport, minute, minute + departure_delay, 1, 0,
+                destination_airport, due + {min_gap:d}, ready, 0, 1
+            ) AS (airport_code, slot, actual, departures, arrivals)""",
         )
-        .groupBy(*station, "leaving", "planned", "actual")
-        .count()
-        .withColumn("first_slot", F.expr(f"planned + IF(leaving, 0, {min_gap:d})"))
-        .withColumn("last_slot", F.expr(f"planned + IF(leaving, 0, {max_gap:d})"))
     )
+    return sum_counts(ends, [*_STATION, "slot", "actual"], ["departures", "arrivals"])
+
 
+def _visit_slots(movements: DataFrame, reach: int) -> DataFrame:
+    """Repeat each arrival for the slots that it might miss, and count its ``connections`` once.
+
+    Beyond its own slot, an arrival has ``visited`` only those with departures that would be gone
+    had they left as far ahead of time as any in the block. For a punctual one that is rare.
+    """
     size = CONNECTION_BLOCK_MINUTES
-    blocks = F.expr(f"explode(sequence(floor(first_slot / {size}), floor(last_slot / {size})))")
-    block = Window.partitionBy(*station, "block")
-    by_slot = (
-        movements.withColumn("block", blocks)
-        .withColumn("slots", F.expr("collect_set(IF(leaving, planned, NULL))").over(block))
-        .withColumn("slot", F.expr("explode(IF(leaving, array(planned), slots))"))
-        .where("slot BETWEEN first_slot AND last_slot")
-        .groupBy(*station, "block", "slot", "actual")
-        .agg(
-            F.expr("sum(IF(leaving, count, 0)) AS departures"),
-            F.expr("sum(IF(leaving, 0, count)) AS arrivals"),
-        )
-    )
+    last_slot = f"IF(arrivals > 0, slot + {reach}, slot)"
+    blocks = f"sequence(floor(slot / {size}), floor({last_slot} / {size}))"
+    block = Window.partitionBy(*_STATION, "block").orderBy("slot")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    slot = Window.partitionBy(*station, "block", "slot").orderBy("actual")
-    whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = slot.rowsBetween(Window.unboundedPreceding, -1)
+    def departures_until(offset: int) -> Column:
+        frame = block.rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("departures").over(frame))
+
+    surroundings = {
+        "offered": departures_until(reach) - departures_until(-1),
+        "used_slots": F.expr("collect_set(IF(departures > 0, slot, NULL))").over(whole_block),
+        "head_start": F.expr("max(IF(departures > 0, slot - actual, NULL))").over(whole_block),
+    }
+    at_risk = """IF(arrivals > 0 AND last_at_risk > slot,
+                    filter(used_slots, used -> used > slot AND used <= last_at_risk), array())"""
     return (
-        by_slot.withColumns(
-            {
-                "offered": F.sum("departures").over(whole_slot),
-                "gone": F.sum("departures").over(earlier),
-            }
-        )
-        .where("arrivals > 0")
-        .groupBy(*station)
-        .agg(
-            F.expr("sum(arrivals * offered) AS connections"),
-            F.expr("sum(arrivals * coalesce(gone, 0)) AS missed"),
-        )
-        .withColumn("missed_share", F.expr("missed / connections"))
+        movements.withColumn("block", F.explode(F.expr(blocks)))
+        .withColumn("departures", F.expr(f"IF(block = floor(slot / {size}), departures, 0)"))
+        .withColumns(surroundings)
+        .withColumn("last_at_risk", F.expr(f"least(slot + {reach}, actual + head_start - 1)"))
+        .withColumn("visited", F.expr(f"explode(array(slot) || {at_risk})"))
+        .withColumn("departures", F.expr("IF(visited = slot, departures, 0)"))
+        .withColumn("connections", F.expr("IF(visited = slot, arrivals * offered, 0)"))
     )
 
 

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def count_flights(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Count the rows of each group as ``flights``."""
+    return df.groupBy(*keys).agg(F.expr("count(*) AS flights"))
+
+
 def sum_counts(df: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Add up count columns to the grain of ``keys``, keeping their names."""
     return df.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in counts])

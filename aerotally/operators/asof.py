@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.workspace import materialize
+
 
 def join_next(
     left: DataFrame, events: DataFrame, keys: Sequence[str], time: str, within: int
@@ -33,7 +35,8 @@ def join_next(
         .orderBy(F.desc(time), F.isnotnull("event"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    answers = (
+    # Stored, the answers are a plain join input, against which Spark can split a skewed left side.
+    answers = materialize(
         offers.unionByName(requests, allowMissingColumns=True)
         .withColumn("next", F.last("event", ignorenulls=True).over(latest_first))
         .where(f"event IS NULL AND next.{time} - {time} <= {within:d}")

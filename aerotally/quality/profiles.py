@@ -1,4 +1,4 @@
-"""What the flight records look like as a whole: their columns, codes and filing times."""
+"""What the flight records look like as a whole: their columns and filing times."""
 
 from functools import reduce
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from aerotally.functions.clock import flight_date
-from aerotally.functions.routes import DIRECTED_ROUTE
-from aerotally.operators.aggregates import sum_counts
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -46,29 +44,6 @@ def _profile(df: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
     return profile.select(F.get(F.lit(names), "place").alias("column_name"), "*").drop("place")
 
 
-def unmatched_codes(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
-    """The codes whose flights the reports drop (``null``, ``unlisted``) or count ``repeated``."""
-    services = flights.groupBy("airline", *DIRECTED_ROUTE).agg(F.expr("count(*) AS flights"))
-    uses = services.unpivot("flights", None, "column_name", "code")
-    entries = airlines.selectExpr("'airline' AS column_name", "iata_code AS code").union(
-        airports.select(F.explode(F.lit(list(DIRECTED_ROUTE))), "iata_code")
-    )
-    return (
-        sum_counts(uses, ["column_name", "code"], ["flights"])
-        .join(entries.groupBy("column_name", "code").count(), ["column_name", "code"], "left")
-        .where("NOT count <=> 1")
-        .selectExpr(
-            "column_name",
-            "code",
-            "coalesce(count, 0) AS listed_rows",
-            "flights",
-            """CASE WHEN code IS NULL THEN 'null'
-                    WHEN count IS NULL THEN 'unlisted'
-                    ELSE 'repeated' END AS problem""",
-        )
-    )
-
-
 def reporting_lag(flights: DataFrame) -> DataFrame:
     """Each carrier code's records in bands of the days between a flight and its filing."""
     band = F.expr(

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerotally.quality import inbox, profiles, rules
-from aerotally.sources.tables import read_flight_tables, read_flights, read_table
+from aerotally.quality import codes, inbox, profiles, rules
+from aerotally.sources.tables import read_airports, read_flight_tables, read_flights, read_table
 from aerotally.sources.targets import FolderTarget, output_folder
 
 
@@ -29,15 +29,24 @@ def flight_quality_checks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the flight records that break basic rules, and count them per rule."""
-    flights = read_flights(spark, data_dir)
     target = FolderTarget(output_folder(spark, output_dir))
-    target.overwrite(rules.failing_flights(flights), rules.QUARANTINE_TABLE)
-    return rules.rule_failures(flights)
+    return rules.quarantine_flights(read_flights(spark, data_dir), target)
 
 
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes whose flights the reports silently drop or count more than once."""
-    return profiles.unmatched_codes(*read_flight_tables(spark, data_dir))
+    return codes.unmatched_codes(*read_flight_tables(spark, data_dir))
+
+
+def reconcile_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each month's reported flights differ from the records that were delivered."""
+    return codes.reconcile_monthly_counts(*read_flight_tables(spark, data_dir))
+
+
+def suggest_origin_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed airport that each unlisted origin code most likely stands for."""
+    flights = read_flights(spark, data_dir)
+    return codes.suggest_origin_repairs(flights, read_airports(spark, data_dir))
 
 
 def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,5 +55,5 @@ def profile_flight_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each carrier files its records, to judge when a month's reports are complete."""
+    """How late each carrier files its records, to tell when a month's reports are complete."""
     return profiles.reporting_lag(read_flights(spark, data_dir))

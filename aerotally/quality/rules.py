@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aerotally.functions.clock import REAL_DATE_SQL, real_clock_sql
 from aerotally.functions.delays import LATE_MINUTES
 from aerotally.schema import CAUSES, FLIGHT_KEY
+from aerotally.sources.targets import Target
 
 QUARANTINE_TABLE = "flight_quarantine"
 
@@ -42,11 +43,16 @@ def passing_flights(flights: DataFrame) -> DataFrame:
     return flights.where(f"({_ANY_BROKEN}) IS NOT TRUE")
 
 
-def rule_failures(flights: DataFrame) -> DataFrame:
-    """One row per rule, even an unbroken one, with its ``failed_rows`` and all ``checked_rows``."""
-    failures = [f"count_if({broken}) AS {name}" for name, broken in RULES.items()]
+def quarantine_flights(flights: DataFrame, target: Target) -> DataFrame:
+    """Write the failing records to the quarantine table, and count them from there.
+
+    Returns one row per rule, even an unbroken one, with ``failed_rows`` and all ``checked_rows``.
+    """
+    target.overwrite(failing_flights(flights), QUARANTINE_TABLE)
+    failures = [f"count_if(array_contains(broken_rules, '{name}')) AS {name}" for name in RULES]
     return (
-        flights.selectExpr("count(*) AS checked_rows", *failures)
-        .unpivot("checked_rows", list(RULES), "rule_name", "failed_rows")
-        .select("rule_name", "failed_rows", "checked_rows")
+        target.read(flights.sparkSession, QUARANTINE_TABLE)
+        .selectExpr(*failures)
+        .unpivot([], None, "rule_name", "failed_rows")
+        .withColumn("checked_rows", flights.groupBy().count().scalar())
     )

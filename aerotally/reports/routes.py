@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.routes import DIRECTED_ROUTE, ROUTE, has_route, route_key
+from aerotally.operators.aggregates import count_flights
 from aerotally.operators.lookups import name_airlines
 from aerotally.operators.numbering import number_rows
 from aerotally.operators.overlaps import set_overlaps
@@ -14,7 +15,7 @@ def route_flights(flights: DataFrame, *keys: str) -> DataFrame:
     known = flights.where(has_route())
     for key in keys:
         known = known.where(F.isnotnull(key))
-    return known.groupBy(*route_key(), *keys).agg(F.expr("count(*) AS flights"))
+    return count_flights(known, *route_key(), *keys)
 
 
 def number_route_flights(flights: DataFrame) -> DataFrame:

@@ -115,10 +115,10 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
             F.expr("count(*) > 1 OR bool_or(goes_on) AS filled"),
         )
     )
+    if not headers.selectExpr("min(header) < max(header) AS differ").first().differ:
+        return [[path]]
     # One short row per file: no more than the file listing that Spark already holds.
     files = sorted(headers.collect())
-    if len({file.header for file in files}) <= 1:
-        return [[path]]
     # A file without records has no say in the types; it would make every column text.
     groups: dict[int, list[str]] = {}
     for file in [file for file in files if file.filled] or files:

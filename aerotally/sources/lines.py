@@ -13,7 +13,7 @@ def source_file(part: str = "file_name") -> Column:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or pattern as ``file_name`` (the full path), ``line_no``, ``line_text``."""
+    """Read a file, folder or pattern as ``file_name`` (a full path), ``line_no`` and its text."""
     lines = spark.read.text(path).select(
         source_file("file_path").alias("file_name"),
         "_metadata.file_block_start",

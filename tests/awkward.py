@@ -139,6 +139,7 @@ def _inbox(flights: list[dict]) -> dict[str, list[str]]:
     numbers += [INT_MAX, INT_MAX + 1, -INT_MAX - 1, "0" * 30 + "1", "5,0", "\t5", "- 5"]
     odd_numbers = [dict(flights[0], arrival_delay=number) for number in numbers]
     short = _csv_file(list(REPORT_COLUMNS), odd_numbers + flights[:30])
+    skipped_hour = "2015-03-08 02:30:00"
     return {
         "usual_1.csv": _csv_file(usual, flights[:40]) + ["", ",".join(usual), "1,2", " "],
         "usual_2.csv": _csv_file(usual, []),
@@ -149,8 +150,8 @@ def _inbox(flights: list[dict]) -> dict[str, list[str]]:
         "short_2.csv": [short[0].upper(), '"2015",1,"","a,b","\\"",0,,,,,,,,', "," * 13],
         "types.csv": [
             "a,b,c,d,e,f,g,h",
-            f"1,1,1,2015-03-08 02:30:00,2015-02-28 00:00:00,,1,{2**63}",
-            f"-{2**31},{2**31},1.5e-3,2016-02-29 23:59:59,2015-02-29 00:00:00,,2015-03-08 02:30:00,1",
+            f"1,1,1,{skipped_hour},2015-02-28 00:00:00,,1,{2**63}",
+            f"-{2**31},{2**31},1.5e-3,2016-02-29 23:59:59,2015-02-29 00:00:00,,{skipped_hour},1",
         ],
     }
 

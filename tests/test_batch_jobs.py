@@ -102,7 +102,7 @@ def test_column_receipts_sum_only_columns_of_integers(spark):
 
 
 @pytest.mark.parametrize("crash_at", ["flights", "delay_reasons"])
-def test_a_restart_writes_exactly_the_unfinished_tables(spark, tmp_path, inputs, expected, crash_at):
+def test_a_restart_writes_only_the_unfinished_tables(spark, tmp_path, inputs, expected, crash_at):
     def run(run_id, **options):
         folder = WatchedFolder(str(tmp_path / "tables"), **options)
         return ResumableTarget(folder, str(tmp_path / "journal"), run_id)

@@ -24,7 +24,7 @@ def test_distinct_routes_aircraft_and_flight_numbers(spark, data_dir):
                   count(DISTINCT tail_number), count(DISTINCT flight_number)
            FROM flights GROUP BY ALL"""
     )
-    expected = {key: (n, *map(near, rest)) for key, (n, *rest) in by_key(exact.fetchall(), 2).items()}
+    expected = {row[:2]: (row[2], *map(near, row[3:])) for row in exact.fetchall()}
     assert by_key(queries.approx_distinct_routes(spark, data_dir).collect(), 2) == expected
 
 

@@ -68,7 +68,8 @@ def test_scheduled_times_ignore_the_change_to_summer_time(spark):
     for row in found.collect():
         offset = minutes[row.scheduled_departure]
         assert row.back == row.minute
-        assert row.at == (None if offset is None else datetime(2015, 3, 8) + timedelta(0, offset * 60))
+        expected = None if offset is None else datetime(2015, 3, 8) + timedelta(minutes=offset)
+        assert row.at == expected
 
 
 def test_split_fields_undoes_writing_a_line(spark):

@@ -127,8 +127,9 @@ def test_few_profiles_get_a_cluster_each(spark, distinct):
 
 def error_against_flat_average(records):
     found = forecast_airport_traffic(records).toPandas()
-    last_year = records.where("year = 2015 AND try_make_timestamp_ntz(year, month, day, 0, 0, 0) > '1900'")
-    yearly = dict(last_year.dropna(subset="origin_airport").groupBy("origin_airport").count().collect())
+    dated = records.where("try_make_timestamp_ntz(year, month, day, 0, 0, 0) IS NOT NULL")
+    last_year = dated.where("year = 2015 AND origin_airport IS NOT NULL")
+    yearly = dict(last_year.groupBy("origin_airport").count().collect())
     assert found.groupby("origin_airport").size().to_dict() == dict.fromkeys(yearly, 91)
     assert (found.forecast >= 0).all()
     flat = found.origin_airport.map(yearly) / 365
@@ -162,8 +163,9 @@ def test_the_forecast_learns_weekdays_and_seasons_from_the_past_alone(spark):
 def test_planted_faults_are_flagged_with_their_measure(spark):
     usual = [{"air_time": 45 + n % 10, "arrival_delay": n} for n in range(40)]
     long_haul = [{"destination_airport": "FAR", "distance": 3000}] * 10
+    way_back = {"origin_airport": "BBB", "destination_airport": "AAA"}
     faults = [
-        {"flight_number": 7, "distance": 3000, "origin_airport": "BBB", "destination_airport": "AAA"},
+        {"flight_number": 7, "distance": 3000, **way_back},
         {"flight_number": 8, "air_time": 450},
         {"flight_number": 9, "arrival_delay": 900, "origin_airport": None},
     ]

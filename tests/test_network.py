@@ -7,7 +7,7 @@ import pytest
 
 from aerotally.network import communities, components, journeys, pagerank
 from aerotally.sources.tables import read_flights
-from tests.support import bag, flights, rows
+from tests.support import ORDINARY_FLIGHT, bag, flights, rows
 
 
 def network(spark, links):
@@ -60,6 +60,16 @@ def test_fewest_legs_beat_fewest_miles(spark):
     assert rows(trips) == bag(*[(a, b, 1, miles) for a, b, miles in links], ("A", "D", 2, 51))
 
 
+def test_trips_along_a_long_chain_with_a_shortcut(spark):
+    size = 70
+    links = [(str(n), str(n + 1)) for n in range(size)] + [("10", "20")]
+    expected = []
+    for a, b in combinations(range(size + 1), 2):
+        legs = b - a - (9 if a <= 10 and b >= 20 else 0)
+        expected.append((str(a), str(b), legs, legs * ORDINARY_FLIGHT["distance"]))
+    assert rows(journeys.fewest_legs(network(spark, links))) == bag(*expected)
+
+
 def test_a_detour_that_lands_earlier_opens_a_further_connection(spark):
     legs = [("S", "B", 1200), ("S", "A", 100), ("A", "B", 245), ("B", "C", 430), ("B", "D", 429)]
     columns = ("origin_airport", "destination_airport", "scheduled_departure")

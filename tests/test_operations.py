@@ -1,12 +1,14 @@
 """Boundaries of the operational analyses, worked out by hand."""
 
+import random
 from datetime import datetime
 
 import pytest
 
 from aerotally.definitions import sql_definition
 from aerotally.operations import aircraft, airports, passengers, queries
-from tests.support import assert_matches_sql, bag, flights, rows
+from tests.awkward import write_data_folder
+from tests.support import ORDINARY_FLIGHT, assert_matches_sql, bag, flights, rows
 
 
 @pytest.mark.parametrize("block_minutes", [1, 200])
@@ -51,6 +53,24 @@ def test_connections_include_both_ends_of_the_gap(spark):
     assert rows(found) == bag(("BBB", "A1", 6, 2, 1 / 3))
 
 
+def test_connections_in_a_dense_timetable_equal_the_count_of_all_pairs(spark, tmp_path):
+    rng = random.Random(8)
+    timetable = [
+        {
+            **ORDINARY_FLIGHT,
+            "origin_airport": rng.choice("AB"),
+            "destination_airport": rng.choice("AB"),
+            "scheduled_departure": rng.randrange(24) * 100 + rng.choice([0, 1, 15, 30, 45, 59]),
+            "departure_delay": rng.choice([-15, -1, 0, 15, 200]),
+            "arrival_delay": rng.choice([0, 14, 15, 16, 30, 150, 400]),
+        }
+        for _ in range(1500)
+    ]
+    folder = write_data_folder(tmp_path, {"flights": timetable})
+    found = queries.missed_connections(spark, folder)
+    assert_matches_sql(found, sql_definition(queries.missed_connections), folder)
+
+
 def test_ten_billion_connections_are_counted_without_forming_them(spark):
     onward = {"origin_airport": "BBB", "destination_airport": "CCC", "scheduled_departure": 1000}
     pair = flights(spark, {"arrival_delay": 45}, onward)

@@ -119,7 +119,8 @@ def test_set_overlaps(spark):
 def test_upsert_and_new_rows_treat_nulls_as_equal(spark):
     stored = frame(spark, "k int, v int", [(1, 1), (1, 1), (None, 2), (None, 3)])
     arrived = frame(spark, "k int, v int", [(None, 2), (2, None), (2, None)])
-    assert rows(upsert(stored, arrived.distinct(), ["k"])) == bag((1, 1), (1, 1), (None, 2), (2, None))
+    merged = upsert(stored, arrived.distinct(), ["k"])
+    assert rows(merged) == bag((1, 1), (1, 1), (None, 2), (2, None))
     assert rows(new_rows(arrived, stored)) == bag((2, None))
 
 

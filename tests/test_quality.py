@@ -1,7 +1,11 @@
 """What the quality checks set aside. The corrupted lines and records are made up for the tests."""
 
-from aerotally.quality import inbox, queries, rules
+from pyspark.sql import functions as F
+
+from aerotally.quality import codes, inbox, queries, rules
+from aerotally.reports.queries import monthly_flight_counts
 from aerotally.schema import CSV_LINES, FLIGHTS, REPORT_COLUMNS
+from aerotally.sources.tables import read_flight_tables
 from aerotally.sources.targets import FolderTarget
 from tests.support import bag, flights, frame, rows
 
@@ -53,3 +57,18 @@ def test_every_record_either_passes_or_is_quarantined(spark, tmp_path, awkward,
 
     listed = quarantine.selectExpr("explode(broken_rules) AS rule").groupBy("rule").count()
     assert rows(listed) == rows(summary, "rule_name", "failed_rows")
+
+
+def test_the_reconciliation_arrives_at_the_reported_counts(spark, awkward):
+    bridge = queries.reconcile_monthly_counts(spark, awkward).where("reported > 0")
+    reported = monthly_flight_counts(spark, awkward).groupBy("month").sum("number_of_flights")
+    assert rows(bridge.groupBy("month").sum("reported")) == rows(reported)
+
+
+def test_a_month_filed_in_another_code_system_is_decoded(spark, sample):
+    records, _, airports = read_flight_tables(spark, sample)
+    recoded = F.expr("IF(year = 2014 AND month = 6, concat('#', origin_airport), origin_airport)")
+    found = codes.suggest_origin_repairs(records.withColumn("origin_airport", recoded), airports)
+    decoded = found.where("code LIKE '#%' AND evidence = 'timetable'").collect()
+    right = sum(row.flights for row in decoded if row.code == f"#{row.suggested_code}")
+    assert right >= 0.95 * sum(row.flights for row in decoded) > 0

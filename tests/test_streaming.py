@@ -47,7 +47,8 @@ def test_each_csv_file_is_ingested_once_however_old(spark, feed):
         return records.ingest_flights(csv_feed(spark, str(feed.inbox), 1), str(feed.output), run)
 
     header = ",".join(FLIGHTS.names)
-    write_files(feed.inbox, {"a +%.csv": [header.upper(), "2015,1", "", "2015,1"], "b.csv": [header]})
+    write_files(feed.inbox, {"a +%.csv": [header.upper(), "2015,1", "", "2015,1"]})
+    write_files(feed.inbox, {"b.csv": [header]})
     feed.run(job)
     write_files(feed.inbox, {"c.csv": [header, "junk,2"]})
     os.utime(feed.inbox / "c.csv", (1e9, 1e9))
