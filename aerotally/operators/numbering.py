@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.operators.slicing import even_ranges
 from aerotally.workspace import materialize, shuffle_partitions
 
 # Below this size, slicing a group costs more than sorting it in one task.
@@ -65,13 +66,9 @@ def _number_in_window(df, keys, order, output, previous) -> DataFrame:
 
 
 def _number_in_slices(df, keys, order, output, previous) -> DataFrame:
-    # The input partition comes last in the ranges, so that even identical rows are spread out.
     # Spark samples the range bounds; storing the slices fixes them for the two reads below.
-    sliced = materialize(
-        df.withColumn("_slice", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_slice")
-        .withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*keys))
+    ranges = even_ranges(df, [*keys, *order]).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranges).withColumn("_group", F.struct(*keys))
 
     slices = sliced.groupBy("_group", "_slice").agg(
         F.count("*").alias("size"), F.max(F.struct(*order)).alias("last_row")
@@ -84,8 +81,9 @@ def _number_in_slices(df, keys, order, output, previous) -> DataFrame:
         F.lag("last_row").over(in_order).alias("_row_before"),
     )
 
+    task_per_slice = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    numbered = _number_in_window(task_per_slice, ["_group", "_slice"], order, output, previous)
     # There is a handover per heavy group and per range bound: under two per shuffle partition.
-    numbered = _number_in_window(sliced, ["_group", "_slice"], order, output, previous)
     numbered = numbered.join(F.broadcast(handovers), ["_group", "_slice"])
     continued = {output: F.col(output) + F.col("_rows_before")}
     if previous:

@@ -2,15 +2,18 @@
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.filesystem import exists, join_path, read_text, resolve, write_text
+from aerotally.operators.slicing import gather_groups
+from aerotally.operators.upserts import new_rows
+from aerotally.workspace import shuffle_partitions
 
 # The values of a table's partition columns. Any of them may be null.
 Partition = tuple[int | None, ...]
@@ -41,18 +44,19 @@ class PartitionedTable:
         rows = rows.select(self.schema.names)
         return rows if partitions is None else rows.where(self._within(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that these rows belong to."""
-        return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions that these rows belong to, each with its number of rows."""
+        return {row[:-1]: row[-1] for row in rows.groupBy(*self.partition_by).count().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, and forget which changes it has taken in."""
-        self._write(self._clustered(rows), "overwrite", partitionOverwriteMode="static")
+        self._write(rows, self.partitions_of(rows), "overwrite", partitionOverwriteMode="static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
+    def append_new(self, rows: DataFrame) -> None:
+        """Add, in new files, the distinct rows that their partitions do not hold yet."""
         self.recover()
-        self._write(self._clustered(rows), "append")
+        sizes = self.partitions_of(rows)
+        self._write(new_rows(rows.select(self.schema.names), self.read(sizes)), sizes, "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make the named partitions hold exactly their share of ``rows``; touch no other file.
@@ -68,7 +72,7 @@ class PartitionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change_id: str | None = None,
-        affected: Callable[[DataFrame], set[Partition]] | None = None,
+        affected: Callable[[DataFrame], Collection[Partition]] | None = None,
     ) -> bool:
         """Replace the partitions that ``changes`` fall in by ``combine(stored rows, changes)``.
 
@@ -108,22 +112,21 @@ class PartitionedTable:
         return exists(self.spark, self._receipt(change_id))
 
     def _swap(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        written = Observation()
-        replacement = self._clustered(rows.where(self._within(partitions))).observe(
-            written, F.to_json(F.collect_set(F.array(*self.partition_by))).alias("partitions")
-        )
-        self._write(replacement, "overwrite", partitionOverwriteMode="dynamic")
+        replacement = rows.where(self._within(partitions))
+        sizes = self.partitions_of(replacement)
+        self._write(replacement, sizes, "overwrite", partitionOverwriteMode="dynamic")
         # Spark replaces only the partitions that received rows.
-        filled = set(map(tuple, json.loads(written.get["partitions"])))
-        for partition in set(map(tuple, partitions)) - filled:
+        for partition in set(map(tuple, partitions)) - set(sizes):
             self._empty(partition)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Give each partition few, even files: Spark merges small ones and splits large ones."""
-        return rows.select(self.schema.names).hint("rebalance", *self.partition_by)
-
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        rows.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode)
+    def _write(
+        self, rows: DataFrame, sizes: Mapping[Partition, int], mode: str, **options: str
+    ) -> None:
+        """Give a partition one file, unless it holds more than one task's fair share of rows."""
+        fair_share = sum(sizes.values()) / shuffle_partitions(self.spark)
+        is_heavy = self._within([p for p, size in sizes.items() if size > fair_share])
+        gathered = gather_groups(rows.select(self.schema.names), self.partition_by, is_heavy)
+        gathered.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode)
 
     def _empty(self, partition: Partition) -> None:
         levels = [

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from aerotally.maintenance.records import IS_DELETE, latest_revisions
-from aerotally.operators.upserts import new_rows
 from aerotally.schema import REVISIONS
 from aerotally.sources.partitioned import Partition, PartitionedTable
 from aerotally.streaming.feeds import StreamRun
@@ -37,11 +36,7 @@ def drop_resent_flights(
     The table is the job's only memory: a batch is compared with the stored rows of its own
     months. Copies collapse before any shuffle, and a replayed batch adds only what is missing.
     """
-
-    def append_new(batch: DataFrame, _: str) -> None:
-        table.append(new_rows(batch, table.read(table.partitions_of(batch))))
-
-    return run.for_each_batch(flights.select(table.schema.names), append_new)
+    return run.for_each_batch(flights, lambda batch, _: table.append_new(batch))
 
 
 def revised_flights_table(spark: SparkSession, path: str) -> PartitionedTable:

@@ -14,7 +14,7 @@ from aerotally.operators.overlaps import set_overlaps
 from aerotally.operators.sampling import sample_per_group
 from aerotally.operators.sessions import merge_spans
 from aerotally.operators.upserts import new_rows, upsert
-from tests.support import bag, frame, rows, settings
+from tests.support import bag, frame, rows
 
 
 def nulls_first(row):
@@ -51,13 +51,12 @@ def test_number_rows(spark, skewed_rows, at_least):
             before = row[1:]
 
     df = frame(spark, "k string, t int, v string", skewed_rows).repartition(8)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        heavy = numbering.heavy_groups(df, ["k"], at_least)
-        numbered = numbering.number_rows(df, ["k"], ["t"], previous=["t", "v"], heavy=heavy)
-        assert rows(numbered) == bag(*expected)
-        if heavy:
-            slices = spark.read.parquet(*numbered.inputFiles()).groupBy("_slice").count()
-            assert max(row["count"] for row in slices.collect()) < 300
+    heavy = numbering.heavy_groups(df, ["k"], at_least)
+    numbered = numbering.number_rows(df, ["k"], ["t"], previous=["t", "v"], heavy=heavy)
+    assert rows(numbered) == bag(*expected)
+    if heavy:
+        rows_per_task = rows(numbered.select("*", F.spark_partition_id()))
+        assert max(Counter(row[-1] for row in rows_per_task).values()) < 300
 
 
 def test_first_and_last_keep_whole_rows(spark):

@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.operators.aggregates import sum_counts
@@ -39,6 +40,13 @@ def test_only_the_named_partitions_are_replaced(table, totals):
     assert data_files(f"{table.path}/year=2015/month=2") == february
 
 
+def test_a_month_of_copies_is_written_by_several_tasks(spark, table):
+    copies = spark.range(0, 9000, 1, 8).selectExpr("2015 AS year", "1 AS month", "0L AS total")
+    table.overwrite(copies)
+    per_file = rows(table.read().select(F.input_file_name()))
+    assert max(per_file.values()) < 3000
+
+
 def test_a_change_takes_effect_once(table, totals):
     change = totals([(2015, None, 1), (None, None, 2)])
     assert [table.merge(change, add_up, "day/1") for _ in range(2)] == [True, False]
