@@ -1,7 +1,7 @@
 """Load, check, report on and publish airline operations data."""
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from aerotally.catalogue import named_queries
 from aerotally.maintenance import monthly_counts, raw_flights
 from aerotally.maintenance.records import merge_revisions
+from aerotally.operators.unions import stack
 from aerotally.plans.loading import CsvDelivery, load_raw_tables
 from aerotally.plans.publishing import RAW_TABLES, publish_all, run_flight_reporting
-from aerotally.plans.receipts import column_receipts, run_receipt, stack
+from aerotally.plans.receipts import column_receipts, run_receipt
 from aerotally.plans.resuming import ResumableTarget
 from aerotally.quality import inbox
 from aerotally.reports.standard import REPORT_YEAR
@@ -49,7 +50,7 @@ def _list() -> None:
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _run(spark: SparkSession, args: Namespace) -> None:
     """Load a CSV delivery, show the seven standard reports and publish six."""
     target = _target(args)
     for name, report in run_flight_reporting(spark, _delivery(args), target, args.year).items():
@@ -58,21 +59,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     run_receipt(spark, target).show(truncate=False)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Copy a CSV delivery to the three raw tables."""
     target = _target(args)
     load_raw_tables(spark, _delivery(args), target)
     _show(stack(column_receipts(target.read(spark, name), name) for name in RAW_TABLES), args)
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the raw tables and the six reports from a data folder."""
     target = _target(args)
     publish_all(read_flight_tables(spark, args.data), target, args.year)
     run_receipt(spark, target).show(truncate=False)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query by name over a data folder."""
     query = named_queries()[args.name]
     parameters = inspect.signature(query).parameters
@@ -85,32 +86,32 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.data, **values), args)
 
 
-def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL text over the views flights, airlines and airports."""
     _deliver(sql_over_views(read_flight_tables(spark, args.data), args.text), args)
 
 
-def _check_inbox(spark: SparkSession, args: argparse.Namespace) -> None:
+def _check_inbox(spark: SparkSession, args: Namespace) -> None:
     """Load unchecked flight CSV files, quarantine their bad lines and show unusual headers."""
     lines = materialize(read_lines(spark, args.files))
     _show(inbox.header_drift(lines).where("NOT usual_layout"), args)
     _show(inbox.load_inbox(lines, _target(args)).groupBy("status").count(), args)
 
 
-def _merge_revisions(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge_revisions(spark: SparkSession, args: Namespace) -> None:
     """Apply a data folder's revisions to a flights table stored by month."""
     table = PartitionedTable(spark, args.table, FLIGHTS)
     merge_revisions(table, read_table(spark, args.data, "flight_revisions"))
 
 
-def _reload_months(spark: SparkSession, args: argparse.Namespace) -> None:
+def _reload_months(spark: SparkSession, args: Namespace) -> None:
     """Replace single months of a stored flights table with a data folder's flights."""
     table = PartitionedTable(spark, args.table, FLIGHTS)
     raw_flights.reload_months(table, read_table(spark, args.data, "flights"), args.months)
     _show(raw_flights.month_receipts(table).orderBy("year", "month", ascending=False), args)
 
 
-def _add_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
+def _add_delivery(spark: SparkSession, args: Namespace) -> None:
     """Add a data folder's flights to the stored monthly flight counts, once."""
     table = monthly_counts.monthly_counts_table(spark, args.table)
     if monthly_counts.add_delivery(table, read_flight_tables(spark, args.data), args.id):
@@ -119,13 +120,13 @@ def _add_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"Delivery {args.id} was already applied")
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     start = _start_report_stream if args.job in REPORT_STREAMS else _start_table_stream
     start(spark, args, StreamRun(args.checkpoint, args.every)).awaitTermination()
 
 
-def _start_report_stream(spark, args, run: StreamRun) -> StreamingQuery:
+def _start_report_stream(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     flights, target = parquet_feed(spark, args.inbox), targets.FolderTarget(args.output)
     airlines, airports = read_airlines(spark, args.data), read_airports(spark, args.data)
     if args.job == "monthly-flight-counts":
@@ -135,7 +136,7 @@ def _start_report_stream(spark, args, run: StreamRun) -> StreamingQuery:
     return reports.keep_airport_reasons(flights, airports, target, run)
 
 
-def _start_table_stream(spark, args, run: StreamRun) -> StreamingQuery:
+def _start_table_stream(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     path = args.output
     if args.job == "csv-ingest":
         return records.ingest_flights(csv_feed(spark, args.inbox), path, run)
@@ -150,11 +151,11 @@ def _start_table_stream(spark, args, run: StreamRun) -> StreamingQuery:
     return duties.keep_aircraft_duties(flights, duties.duties_table(spark, path), run)
 
 
-def _delivery(args: argparse.Namespace) -> CsvDelivery:
+def _delivery(args: Namespace) -> CsvDelivery:
     return CsvDelivery(args.flights, args.lookups, infer_types=not args.fixed_layout)
 
 
-def _target(args: argparse.Namespace) -> targets.Target:
+def _target(args: Namespace) -> targets.Target:
     database, schema, options = args.database.strip(), args.schema.strip(), dict(args.option)
     if args.folder:
         target = targets.FolderTarget(args.folder)
@@ -169,25 +170,25 @@ def _target(args: argparse.Namespace) -> targets.Target:
     return ResumableTarget(target, *args.resumable) if args.resumable else target
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         _show(result, args)
 
 
-def _show(result: DataFrame, args: argparse.Namespace) -> None:
+def _show(result: DataFrame, args: Namespace) -> None:
     result.show(args.rows, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """Describe all commands and their arguments."""
-    parser = argparse.ArgumentParser(prog="aerotally", description=__doc__)
+    parser = ArgumentParser(prog="aerotally", description=__doc__)
     _add_pairs(parser, "--conf", "a Spark setting")
     parser.add_argument("--rows", type=int, default=20, help="rows to show of each result")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, handler: Callable, *groups: Callable) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable, *groups: Callable) -> ArgumentParser:
         sub = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         sub.set_defaults(handler=handler)
         for add_group in groups:
@@ -223,23 +224,23 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_data(parser: argparse.ArgumentParser) -> None:
+def _add_data(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder with flights.parquet and the others")
 
 
-def _add_table(parser: argparse.ArgumentParser) -> None:
+def _add_table(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="folder of the stored table")
 
 
-def _add_year(parser: argparse.ArgumentParser) -> None:
+def _add_year(parser: ArgumentParser) -> None:
     parser.add_argument("--year", type=int, default=REPORT_YEAR, help="of the on-time report")
 
 
-def _add_output(parser: argparse.ArgumentParser) -> None:
+def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the result to this new Parquet folder")
 
 
-def _add_delivery_files(parser: argparse.ArgumentParser) -> None:
+def _add_delivery_files(parser: ArgumentParser) -> None:
     parser.add_argument("--flights", required=True, help="CSV file, folder or pattern")
     parser.add_argument("--lookups", required=True, help="folder of airlines.csv and airports.csv")
     parser.add_argument(
@@ -247,7 +248,7 @@ def _add_delivery_files(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_target(parser: argparse.ArgumentParser) -> None:
+def _add_target(parser: ArgumentParser) -> None:
     kind = parser.add_mutually_exclusive_group(required=True)
     kind.add_argument("--folder", help="write Parquet tables under this folder")
     kind.add_argument("--csv-folder", help="write CSV tables under this folder")
@@ -266,7 +267,7 @@ def _add_target(parser: argparse.ArgumentParser) -> None:
     )
 
 
-def _add_pairs(parser: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+def _add_pairs(parser: ArgumentParser, flag: str, purpose: str) -> None:
     parser.add_argument(
         flag, action="append", default=[], type=key_value, metavar="KEY=VALUE", help=purpose
     )

@@ -1,8 +1,8 @@
 """Forecast each airport's daily departures.
 
-``departures = the airport's level * weekday factor * month factor``. The factors are learned from
-the whole network, since most airports are too small to show them. The level is the airport's
-history with the factors taken out, in which recent days weigh more.
+``departures = the airport's level * weekday factor * month factor * growth``. The last three are
+learned from the whole network, since most airports are too small to show them. The level is the
+airport's history with these taken out, in which recent days weigh more.
 """
 
 from dataclasses import dataclass
@@ -23,16 +23,18 @@ HALF_LIFE_DAYS = DAYS_PER_YEAR
 # Older days would weigh less than a thousandth.
 HISTORY_DAYS = 10 * HALF_LIFE_DAYS
 
-# A factor starts at 1, backed by this many imagined flights. Months need more evidence than
-# weekdays, because traffic drifts for weeks at a time and a month comes only once a year.
+# A factor starts at 1, backed by this many imagined flights. Months and growth need more evidence
+# than weekdays, because traffic drifts for weeks at a time.
 WEEKDAY_PRIOR_FLIGHTS = 500
 MONTH_PRIOR_FLIGHTS = 10_000
+GROWTH_PRIOR_FLIGHTS = 25_000
 
 
 @dataclass(frozen=True)
 class _Calendar:
     weekday_factors: list[float]
     month_factors: list[float]
+    yearly_growth: float
     # The history's length in average days, after weighting.
     exposure: float
 
@@ -63,6 +65,8 @@ def forecast_airport_traffic(
     )
     weekday_factor = F.get(F.lit(calendar.weekday_factors), F.weekday("flight_date"))
     month_factor = F.element_at(F.lit(calendar.month_factors), F.month("flight_date"))
+    years_ahead = F.datediff("flight_date", F.lit(first_day)) / DAYS_PER_YEAR
+    growth = F.pow(calendar.yearly_growth, years_ahead)
     return (
         levels.withColumn("flight_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .join(daily, ["origin_airport", "flight_date"], "left")
@@ -70,13 +74,13 @@ def forecast_airport_traffic(
             "origin_airport",
             "flight_date",
             F.expr("coalesce(flights, 0) AS flights"),
-            (F.col("level") * weekday_factor * month_factor).alias("forecast"),
+            (F.col("level") * weekday_factor * month_factor * growth).alias("forecast"),
         )
     )
 
 
 def _fit_calendar(flights_by_age: dict[int, int], first_day: date) -> _Calendar:
-    """Fit the 19 factors to the network's daily totals, of which there are HISTORY_DAYS at most."""
+    """Fit the factors to the network's daily totals, of which there are HISTORY_DAYS at most."""
     totals = np.array([flights_by_age.get(age, 0) for age in range(1, HISTORY_DAYS + 1)], float)
     # A few mistyped years must not stretch the history back over days without any records.
     length = np.searchsorted(totals.cumsum(), 0.999 * totals.sum()) + 1
@@ -85,12 +89,19 @@ def _fit_calendar(flights_by_age: dict[int, int], first_day: date) -> _Calendar:
     weekdays = np.array([day.weekday() for day in days])
     months = np.array([day.month - 1 for day in days])
 
-    def factors(groups: np.ndarray, size: int, expected: np.ndarray, prior: int) -> np.ndarray:
+    # Comparing each day with the same day a year before keeps the seasons out of the growth.
+    later, earlier = totals[:-DAYS_PER_YEAR].sum(), totals[DAYS_PER_YEAR:].sum()
+    growth = (later + GROWTH_PRIOR_FLIGHTS) / (earlier + GROWTH_PRIOR_FLIGHTS)
+
+    def factors(shape: np.ndarray, groups: np.ndarray, size: int, prior: int) -> np.ndarray:
+        expected = shape * totals.sum() / shape.sum()
         seen, due = np.bincount(groups, totals, size), np.bincount(groups, expected, size)
         return (seen + prior) / (due + prior)
 
-    average = np.full(length, totals.mean())
-    by_weekday = factors(weekdays, 7, average, WEEKDAY_PRIOR_FLIGHTS)
-    by_month = factors(months, 12, average * by_weekday[weekdays], MONTH_PRIOR_FLIGHTS)
-    exposure = (by_weekday[weekdays] * by_month[months]) @ 0.5 ** (ages / HALF_LIFE_DAYS)
-    return _Calendar(by_weekday.tolist(), by_month.tolist(), float(exposure))
+    shape = growth ** (-ages / DAYS_PER_YEAR)
+    by_weekday = factors(shape, weekdays, 7, WEEKDAY_PRIOR_FLIGHTS)
+    shape *= by_weekday[weekdays]
+    by_month = factors(shape, months, 12, MONTH_PRIOR_FLIGHTS)
+    shape *= by_month[months]
+    exposure = shape @ 0.5 ** (ages / HALF_LIFE_DAYS)
+    return _Calendar(by_weekday.tolist(), by_month.tolist(), float(growth), float(exposure))

@@ -13,7 +13,8 @@ WITH timed AS (
     SELECT b.origin_airport AS airport_code, b.airline,
            date_diff('minute', a.instant, b.instant) - a.scheduled_time AS gap,
            gap + b.departure_delay - a.arrival_delay AS real_gap
-    FROM usable a JOIN usable b ON a.airline = b.airline AND a.destination_airport = b.origin_airport
+    FROM usable a
+    JOIN usable b ON a.airline = b.airline AND a.destination_airport = b.origin_airport
 )
 SELECT airport_code, airline, count(*) AS connections, count(*) FILTER (real_gap < 30) AS missed,
        missed / connections AS missed_share

@@ -1,6 +1,6 @@
 """Grouped operators that combine rows before the shuffle, so large groups cost nothing extra."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +48,13 @@ def last_per_group(
     return _one_per_group(df, keys, order, F.max, aggregates)
 
 
-def _one_per_group(df, keys, order, pick, aggregates) -> DataFrame:
+def _one_per_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column], Column],
+    aggregates: Mapping[str, Column],
+) -> DataFrame:
     rest = [name for name in df.columns if name not in (*keys, *order)]
     picked = df.groupBy(*keys).agg(
         pick(F.struct(*order, *rest)).alias("_row"),

@@ -57,7 +57,9 @@ def number_rows(
     return light.unionByName(sliced.select(light.columns))
 
 
-def _number_in_window(df, keys, order, output, previous) -> DataFrame:
+def _number_in_window(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], output: str, previous: Sequence[str]
+) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     added = {output: F.row_number().over(window).cast("long")}
     if previous:
@@ -65,7 +67,9 @@ def _number_in_window(df, keys, order, output, previous) -> DataFrame:
     return df.withColumns(added)
 
 
-def _number_in_slices(df, keys, order, output, previous) -> DataFrame:
+def _number_in_slices(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], output: str, previous: Sequence[str]
+) -> DataFrame:
     # Spark samples the range bounds; storing the slices fixes them for the two reads below.
     ranges = even_ranges(df, [*keys, *order]).withColumn("_slice", F.spark_partition_id())
     sliced = materialize(ranges).withColumn("_group", F.struct(*keys))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.functions.delays import joined
+from aerotally.operators.unions import stack
 from aerotally.plans import publishing
 from aerotally.plans.publishing import RAW_TABLES, REPORT_TABLES
-from aerotally.plans.receipts import stack, table_receipt
+from aerotally.plans.receipts import table_receipt
 from aerotally.sources.databases import configured_database
 from aerotally.sources.tables import read_flight_tables
 from aerotally.sources.targets import CsvTarget, FolderTarget, JdbcTarget, Target, output_folder

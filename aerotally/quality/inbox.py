@@ -27,10 +27,11 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     applies of ``missing_column``, ``repeated_header``, ``bad_shape`` (an unclosed quote or a
     wrong number of fields), ``bad_number`` and ``ok``. Empty fields and ``NA`` numbers are null.
     """
-    headers = _headers(lines).selectExpr(
+    files = _files(lines)
+    layouts = _layouts(files).selectExpr(
         "*", f"transform({_REQUIRED_NAMES}, name -> int(array_position(names, name)) - 1) AS places"
     )
-    texts = _records(lines, materialize(headers)).selectExpr(
+    texts = _records(lines, files, layouts).selectExpr(
         "file_name",
         "line_no",
         "line_text",
@@ -75,18 +76,7 @@ def header_drift(lines: DataFrame) -> DataFrame:
 
     ``usable`` tells whether the file has all report columns, in whatever order.
     """
-    files = materialize(
-        lines.groupBy("file_name")
-        .agg(
-            F.expr("min_by(line_text, line_no) AS header"),
-            F.expr("count_if(line_text <> '') AS filled_lines"),
-        )
-        .selectExpr(
-            "file_name",
-            "split(lower(header), ',') AS names",
-            "filled_lines - int(header <> '') AS records",
-        )
-    )
+    files = _files(lines).withColumn("names", F.expr("split(lower(header), ',')"))
     layouts = files.groupBy("names").agg(
         F.expr("count(*) AS files"), F.expr("min(file_name) AS first_file")
     )
@@ -94,7 +84,7 @@ def header_drift(lines: DataFrame) -> DataFrame:
     return files.withColumn("usual", usual).select(
         "file_name",
         F.size("names").alias("columns_found"),
-        "records",
+        F.expr("filled_lines - int(header <> '') AS records"),
         joined(F.expr("sort_array(array_except(usual, names))")).alias("missing_columns"),
         joined(F.expr("sort_array(array_except(names, usual))")).alias("extra_columns"),
         F.expr("names = usual AS usual_layout"),
@@ -108,16 +98,19 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Lines with an unclosed quote or a wrong number of fields are skipped. A column without values
     is a string, and so is one with an ``NA`` or a repeated header in it.
     """
-    headers = materialize(_headers(lines))
+    files = _files(lines)
+    layouts = _layouts(files)
     values = (
-        _records(lines, headers)
+        _records(lines, files, layouts)
         .selectExpr("file_name", "IF(size(fields) = size(names), fields, NULL) AS fields")
         .selectExpr("file_name", "posexplode_outer(fields) AS (place, value)")
         .where("value <> ''")
         .groupBy("file_name", "place")
         .agg(F.bit_and(fitting_types("value")).alias("fits"), F.count("*").alias("non_empty"))
     )
-    columns = headers.selectExpr("file_name", "posexplode(names) AS (place, column_name)")
+    columns = files.join(layouts, "layout").selectExpr(
+        "file_name", "posexplode(names) AS (place, column_name)"
+    )
     narrowest = " ".join(f"WHEN fits & {bit} > 0 THEN '{name}'" for name, bit in TYPE_BITS.items())
     return columns.join(values, ["file_name", "place"], "left").selectExpr(
         "file_name",
@@ -128,18 +121,30 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return (
-        lines.groupBy("file_name")
-        .agg(F.expr("min(line_no) AS header_no"), F.expr("min_by(line_text, line_no) AS header"))
-        .withColumn("names", F.transform(split_fields("header"), F.lower))
+def _files(lines: DataFrame) -> DataFrame:
+    files = lines.groupBy("file_name").agg(
+        F.expr("min(line_no) AS header_no"),
+        F.expr("min_by(line_text, line_no) AS header"),
+        F.expr("count_if(line_text <> '') AS filled_lines"),
     )
+    return materialize(files.withColumn("layout", F.xxhash64("header")))
+
+
+def _layouts(files: DataFrame) -> DataFrame:
+    distinct = files.select("layout", "header").distinct()
+    return distinct.withColumn("names", F.transform(split_fields("header"), F.lower))
 
 
-def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _records(lines: DataFrame, files: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The record lines with their ``fields`` and their file's layout.
+
+    Headers are joined once per layout. Repeated per file they would compress so well that Spark
+    might broadcast a table that is huge in memory.
+    """
     return (
         lines.where("line_text <> ''")
-        .join(headers, "file_name")
+        .join(files.select("file_name", "header_no", "layout"), "file_name")
         .where("line_no > header_no")
+        .join(layouts, "layout")
         .withColumn("fields", split_fields("line_text"))
     )

@@ -1,12 +1,11 @@
 """What the flight records look like as a whole: their columns and filing times."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from aerotally.functions.clock import flight_date
+from aerotally.operators.unions import stack
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -18,8 +17,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     by_type: dict[DataType, list[str]] = {}
     for field in df.schema:
         by_type.setdefault(field.dataType, []).append(field.name)
-    profiles = [_profile(df, names, data_type) for data_type, names in by_type.items()]
-    return reduce(DataFrame.union, profiles)
+    return stack(_profile(df, names, data_type) for data_type, names in by_type.items())
 
 
 def _profile(df: DataFrame, names: list[str], data_type: DataType) -> DataFrame:

@@ -7,8 +7,8 @@ WITH files AS (
     )
     GROUP BY file_name
 ), compared AS (
-    SELECT *, (SELECT names FROM files GROUP BY names ORDER BY count(*) DESC, min(file_name) LIMIT 1)
-              AS usual
+    SELECT *, (SELECT names FROM files GROUP BY names
+               ORDER BY count(*) DESC, min(file_name) LIMIT 1) AS usual
     FROM files
 )
 SELECT file_name, len(names)::INT AS columns_found, records,

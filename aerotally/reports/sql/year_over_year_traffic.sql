@@ -1,4 +1,5 @@
-SELECT *, (flights - flights_year_before) / nullif(flights_year_before, 0) * 100 AS growth_percentage
+SELECT *,
+       (flights - flights_year_before) / nullif(flights_year_before, 0) * 100 AS growth_percentage
 FROM (
     SELECT origin_airport, month, count(*) FILTER (year = 2015) AS flights,
            count(*) FILTER (year = 2014) AS flights_year_before

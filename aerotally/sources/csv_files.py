@@ -7,7 +7,6 @@ trimmed. Column names come back in lower case.
 
 import re
 from collections.abc import Collection
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql.types import (
 )
 
 from aerotally.filesystem import join_path
+from aerotally.operators.unions import stack
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -60,11 +60,10 @@ def read_csv_dataset(
     groups = _files_by_header(spark, path)
     inferred = [spark.read.options(**options).csv(files, inferSchema=True) for files in groups]
     schemas = _agreed_schemas([df.schema for df in inferred], keep_as_text)
-    parts = [
+    return stack(
         spark.read.schema(schema).options(**options).csv(files)
         for files, schema in zip(groups, schemas)
-    ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    )
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

@@ -35,14 +35,17 @@ class PartitionedTable:
     partition_by: Sequence[str] = ("year", "month")
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Open the table, or only some partitions. A table that was never written is empty."""
-        if exists(self.spark, self.path):
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        else:
-            nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
-            rows = self.spark.range(0).selectExpr(*nulls).limit(0)
-        rows = rows.select(self.schema.names)
-        return rows if partitions is None else rows.where(self._within(partitions))
+        """Open the table, or some partitions without listing the files of the others.
+
+        What was never written is empty.
+        """
+        wanted = [self.path] if partitions is None else set(map(self._folder, partitions))
+        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()})" for field in self.schema]
+            return self.spark.range(0).selectExpr(*nulls).toDF(*self.schema.names).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
         """The partitions that these rows belong to, each with its number of rows."""
@@ -129,13 +132,16 @@ class PartitionedTable:
         gathered.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode)
 
     def _empty(self, partition: Partition) -> None:
+        folder = self._folder(partition)
+        if exists(self.spark, folder):
+            self.read([]).drop(*self.partition_by).write.parquet(folder, "overwrite")
+
+    def _folder(self, partition: Partition) -> str:
         levels = [
             f"{name}={_NULL_FOLDER if value is None else int(value)}"
             for name, value in zip(self.partition_by, partition, strict=True)
         ]
-        folder = join_path(self.path, *levels)
-        if exists(self.spark, folder):
-            self.read([]).drop(*self.partition_by).write.parquet(folder, "overwrite")
+        return join_path(self.path, *levels)
 
     def _within(self, partitions: Collection[Partition]) -> Column:
         wanted = ["/".join("" if v is None else str(int(v)) for v in p) for p in partitions]

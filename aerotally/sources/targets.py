@@ -175,6 +175,11 @@ class JdbcTarget(Target):
                 return
         raise RuntimeError(f"{name} holds {stored} rows after writing {expected}")
 
+    def overwrite_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the tables in turn. Concurrent DDL can deadlock on a database's own catalog."""
+        for name, df in tables.items():
+            self.overwrite(df, name)
+
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """Open a table, in parallel ranges of the integer column ``split_by`` if one is given."""
         options = self._options(dbtable=self._qualified(name))

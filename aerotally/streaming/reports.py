@@ -4,6 +4,7 @@ The standard reports hold their state per code and look names up only when publi
 state stays small and a corrected list takes effect for all history at the next start.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +117,13 @@ def keep_hourly_board(
     return run.for_each_batch(hours, update, "update")
 
 
-def _republish(counts, report, target: Target, name: str, run: StreamRun) -> StreamingQuery:
+def _republish(
+    counts: DataFrame,
+    report: Callable[[DataFrame], DataFrame],
+    target: Target,
+    name: str,
+    run: StreamRun,
+) -> StreamingQuery:
     def publish(so_far: DataFrame, _: str) -> None:
         # Spark saves the state only as the batch is read, and a join to an empty list skips that.
         with cached(so_far):

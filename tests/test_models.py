@@ -141,13 +141,14 @@ def test_the_forecast_does_not_overfit_thin_traffic(spark, scale):
     assert error_against_flat_average(read_flights(spark, sample_dir(scale))) <= 1.05
 
 
-def test_the_forecast_learns_weekdays_and_seasons_from_the_past_alone(spark):
+def test_the_forecast_learns_weekdays_seasons_and_growth_from_the_past_alone(spark):
     rng = np.random.default_rng(6)
     days = [date(2014, 1, 1) + timedelta(n) for n in range(821)]
     counts = [("HUB", 2009, 5, 5, 1), ("HUB", 2015, 2, 30, 50), (None, 2015, 5, 5, 50)]
     for code, level in {"HUB": 300, "SPOKE": 20}.items():
         for day in days:
             mean = level * (0.7 if day.weekday() == 5 else 1) * (0.8 if day.month < 3 else 1)
+            mean *= 1.1 ** ((day - days[0]).days / 365)
             counts.append((code, day.year, day.month, day.day, int(rng.poisson(mean))))
     daily = frame(spark, "origin_airport string, year int, month int, day int, n int", counts)
     records = daily.selectExpr("*", "explode(array_repeat(0, n))")
