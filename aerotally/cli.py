@@ -98,6 +98,12 @@ def _check_inbox(spark: SparkSession, args: Namespace) -> None:
     _show(inbox.load_inbox(lines, _target(args)).groupBy("status").count(), args)
 
 
+def _store_months(spark: SparkSession, args: Namespace) -> None:
+    """Store a data folder's flights by year and month, replacing the whole table."""
+    table = raw_flights.store_flights(read_table(spark, args.data, "flights"), args.table)
+    _show_months(table, args)
+
+
 def _merge_revisions(spark: SparkSession, args: Namespace) -> None:
     """Apply a data folder's revisions to a flights table stored by month."""
     table = PartitionedTable(spark, args.table, FLIGHTS)
@@ -108,7 +114,7 @@ def _reload_months(spark: SparkSession, args: Namespace) -> None:
     """Replace single months of a stored flights table with a data folder's flights."""
     table = PartitionedTable(spark, args.table, FLIGHTS)
     raw_flights.reload_months(table, read_table(spark, args.data, "flights"), args.months)
-    _show(raw_flights.month_receipts(table).orderBy("year", "month", ascending=False), args)
+    _show_months(table, args)
 
 
 def _add_delivery(spark: SparkSession, args: Namespace) -> None:
@@ -177,6 +183,10 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         _show(result, args)
 
 
+def _show_months(table: PartitionedTable, args: Namespace) -> None:
+    _show(raw_flights.month_receipts(table).orderBy("year", "month", ascending=False), args)
+
+
 def _show(result: DataFrame, args: Namespace) -> None:
     result.show(args.rows, truncate=False)
 
@@ -206,6 +216,7 @@ def build_parser() -> ArgumentParser:
 
     command("sql", _sql, _add_data, _add_output).add_argument("text")
     command("check-inbox", _check_inbox, _add_target).add_argument("files")
+    command("store-months", _store_months, _add_data, _add_table)
     command("merge-revisions", _merge_revisions, _add_data, _add_table)
 
     reload = command("reload-months", _reload_months, _add_data, _add_table)

@@ -12,11 +12,13 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 9
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def run_together(
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
     """Return the jobs' results in order. If some fail, the first error is raised once all end.
 
     The jobs keep the caller's job group and tags, so they can be cancelled with it.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in started]

@@ -1,3 +1,4 @@
+-- list_has_all skips nulls, so with [0] it tests that every delay is null or 0.
 SELECT c.airline,
        count(*) FILTER (year = 2015 AND
            list_has_all([0], [arrival_delay, departure_delay, air_system_delay, security_delay,

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from aerotally.concurrency import run_together
-from aerotally.schema import AIRLINES, AIRPORTS, FLIGHTS, text_columns
+from aerotally.schema import AIRLINES, AIRPORTS, FLIGHTS, REPORT_COLUMNS, text_columns
 from aerotally.sources.csv_files import conform, read_csv_dataset, read_csv_table, read_csv_typed
 from aerotally.sources.tables import FlightTables
 from aerotally.sources.targets import Target
@@ -43,6 +43,19 @@ def load_raw_tables(spark: SparkSession, delivery: CsvDelivery, target: Target)
     target.overwrite_all(spark, delivery.read(spark).by_name())
 
 
+def require_report_columns(raw: FlightTables) -> None:
+    """Raise a ValueError that names every column the reports need and the inputs lack."""
+    needed = (REPORT_COLUMNS, ("iata_code", "airline"), ("iata_code", "airport"))
+    missing = [
+        f"{table}.{column}"
+        for (table, df), columns in zip(raw.by_name().items(), needed)
+        for column in columns
+        if column not in df.columns
+    ]
+    if missing:
+        raise ValueError(f"The delivery lacks {', '.join(missing)}")
+
+
 def conform_tables(raw: FlightTables) -> FlightTables:
     """Give the inputs the column types that the reports rely on."""
     return FlightTables(*map(conform, raw, (FLIGHTS, AIRLINES, AIRPORTS)))

@@ -41,6 +41,9 @@ class ResumableTarget(Target):
     def is_columnar(self) -> bool:
         return self.target.is_columnar()
 
+    def writes_at_once(self) -> int:
+        return self.target.writes_at_once()
+
     def pending(self, spark: SparkSession, names: Iterable[str]) -> list[str]:
         """Return those of the named tables that do not yet hold this run's content."""
         return [

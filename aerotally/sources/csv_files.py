@@ -41,7 +41,7 @@ def read_csv_table(
     spark: SparkSession, base: str, name: str, keep_as_text: Collection[str] = (), **options: str
 ) -> DataFrame:
     """Read the file ``name`` under ``base``. See :func:`read_csv_dataset`."""
-    return read_csv_dataset(spark, join_path(base, _literal(name)), keep_as_text, **options)
+    return _read_inferred(spark, [[join_path(base, _literal(name))]], keep_as_text, options)
 
 
 def read_csv_dataset(
@@ -56,14 +56,7 @@ def read_csv_dataset(
 
     Inference costs a pass over the files. :func:`read_csv_typed` avoids it for a known layout.
     """
-    options = {**CSV_OPTIONS, **options}
-    groups = _files_by_header(spark, path)
-    inferred = [spark.read.options(**options).csv(files, inferSchema=True) for files in groups]
-    schemas = _agreed_schemas([df.schema for df in inferred], keep_as_text)
-    return stack(
-        spark.read.schema(schema).options(**options).csv(files)
-        for files, schema in zip(groups, schemas)
-    )
+    return _read_inferred(spark, _files_by_header(spark, path), keep_as_text, options)
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -98,6 +91,19 @@ def _converted(found: StructField, declared: StructField) -> Column:
     return value.cast("string").try_cast(declared.dataType)
 
 
+def _read_inferred(
+    spark: SparkSession, groups: list[list[str]], keep_as_text: Collection[str], options: dict
+) -> DataFrame:
+    """Read groups of paths, each of which has one header throughout, as one table."""
+    options = {**CSV_OPTIONS, **options}
+    inferred = [spark.read.options(**options).csv(files, inferSchema=True) for files in groups]
+    schemas = _agreed_schemas([df.schema for df in inferred], keep_as_text)
+    return stack(
+        spark.read.schema(schema).options(**options).csv(files)
+        for files, schema in zip(groups, schemas)
+    )
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Group the files by header. Only the start of a file that Spark can split is scanned."""
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")

@@ -25,12 +25,17 @@ def embedded_database(spark: SparkSession) -> JdbcTarget:
 
     Executors in other processes cannot see it, so it is refused outside local mode.
     """
-    folder = urlparse(scratch_path(spark, "database"))
-    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme not in ("", "file"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     properties = spark._jvm.java.lang.System.getProperties()
-    # Derby would otherwise leave its log in the current directory.
-    properties.putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
     # A task that inserts many rows may lock the table; the others must wait rather than fail.
     properties.putIfAbsent("derby.locks.waitTimeout", "-1")
-    return JdbcTarget("jdbc:derby:{database};create=true", folder.path, "reporting")
+
+    folder = urlparse(scratch_path(spark, "database"))
+    if folder.scheme in ("", "file"):
+        # Derby would otherwise leave its log in the current directory.
+        properties.putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
+        database = folder.path
+    else:
+        database = f"memory:{folder.path}"
+    return JdbcTarget("jdbc:derby:{database};create=true", database, "reporting")

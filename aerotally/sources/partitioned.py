@@ -55,11 +55,15 @@ class PartitionedTable:
         """Replace the whole table, and forget which changes it has taken in."""
         self._write(rows, self.partitions_of(rows), "overwrite", partitionOverwriteMode="static")
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add, in new files, the distinct rows that their partitions do not hold yet."""
+    def append_new(self, rows: DataFrame, may_match: Column) -> None:
+        """Add, in new files, the distinct rows that their partitions do not hold yet.
+
+        They are compared only with the stored rows for which ``may_match`` holds.
+        """
         self.recover()
         sizes = self.partitions_of(rows)
-        self._write(new_rows(rows.select(self.schema.names), self.read(sizes)), sizes, "append")
+        stored = self.read(sizes).where(may_match)
+        self._write(new_rows(rows.select(self.schema.names), stored), sizes, "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make the named partitions hold exactly their share of ``rows``; touch no other file.

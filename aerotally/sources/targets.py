@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from aerotally.concurrency import run_together
+from aerotally.concurrency import MAX_CONCURRENT_JOBS, run_together
 from aerotally.filesystem import join_path
 from aerotally.workspace import scratch_path
 
@@ -35,9 +35,14 @@ class Target(ABC):
         """Tell whether a table here keeps its types and is cheap for Spark to scan again."""
         return False
 
+    def writes_at_once(self) -> int:
+        """Tell how many tables may be replaced at the same time."""
+        return MAX_CONCURRENT_JOBS
+
     def overwrite_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
-        run_together(spark, [partial(self.overwrite, df, name) for name, df in tables.items()])
+        writes = [partial(self.overwrite, df, name) for name, df in tables.items()]
+        run_together(spark, writes, self.writes_at_once())
 
     def read_all(self, spark: SparkSession, names: Collection[str]) -> dict[str, DataFrame]:
         """Open several tables side by side."""
@@ -175,10 +180,9 @@ class JdbcTarget(Target):
                 return
         raise RuntimeError(f"{name} holds {stored} rows after writing {expected}")
 
-    def overwrite_all(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the tables in turn. Concurrent DDL can deadlock on a database's own catalog."""
-        for name, df in tables.items():
-            self.overwrite(df, name)
+    def writes_at_once(self) -> int:
+        """One, because concurrent DDL can deadlock on a database's own catalog."""
+        return 1
 
     def read(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
         """Open a table, in parallel ranges of the integer column ``split_by`` if one is given."""

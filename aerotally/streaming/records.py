@@ -1,10 +1,13 @@
 """Keep tables of flight records current: raw, without resent copies, and as last revised."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from aerotally.functions.clock import MINUTES_PER_DAY, minute_to_timestamp
 from aerotally.maintenance.records import IS_DELETE, latest_revisions
 from aerotally.schema import REVISIONS
 from aerotally.sources.partitioned import Partition, PartitionedTable
@@ -33,20 +36,33 @@ def drop_resent_flights(
 ) -> StreamingQuery:
     """Append each distinct record once, however often and however late it is resent.
 
-    The table is the job's only memory: a batch is compared with the stored rows of its own
-    months. Copies collapse before any shuffle, and a replayed batch adds only what is missing.
+    The table is the job's only memory. A copy keeps its original's date and filing time, so a
+    batch is compared only with the stored rows of its own months and filing days. Copies collapse
+    before any shuffle, and a replayed batch adds only what is missing.
     """
-    return run.for_each_batch(flights, lambda batch, _: table.append_new(batch))
+    return run.for_each_batch(flights, lambda batch, _: table.append_new(batch, _filed_with(batch)))
+
+
+def _filed_with(batch: DataFrame) -> Column:
+    """Holds for records that are undated or were filed on one of the batch's filing days."""
+    day = "unix_date(date(reported_at))"
+    (days,) = batch.selectExpr(f"collect_set({day})").first()
+    same_day = F.expr(f"{day} IN ({', '.join(map(str, days)) or 'NULL'})")
+    # The plain comparison lets the scan skip the files of earlier deliveries.
+    earliest = minute_to_timestamp(str(min(days, default=0) * MINUTES_PER_DAY))
+    return F.isnull("reported_at") | ((F.col("reported_at") >= earliest) & same_day)
 
 
-def revised_flights_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The latest revision of each flight, by year and month.
+def revised_flights_table(
+    spark: SparkSession, path: str, period: Sequence[str] = ("year", "month")
+) -> PartitionedTable:
+    """The latest revision of each flight. Add ``day`` to ``period`` to rewrite less per batch.
 
     The folder ``withdrawn=0`` is the table of current flights. A deleted flight moves to
     ``withdrawn=1``, which keeps an older revision that arrives later from bringing it back.
     """
     layout = StructType([*REVISIONS, StructField("withdrawn", IntegerType())])
-    return PartitionedTable(spark, path, layout, ["withdrawn", "year", "month"])
+    return PartitionedTable(spark, path, layout, ["withdrawn", *period])
 
 
 def current_flights(table: PartitionedTable) -> DataFrame:
@@ -60,8 +76,8 @@ def keep_latest_revisions(
     """Upsert and delete flights from a feed that repeats itself and arrives out of order."""
 
     def both_sides(changes: DataFrame) -> set[Partition]:
-        months = {partition[1:] for partition in table.partitions_of(changes)}
-        return {(withdrawn, *month) for month in months for withdrawn in (0, 1)}
+        periods = {partition[1:] for partition in table.partitions_of(changes)}
+        return {(withdrawn, *period) for period in periods for withdrawn in (0, 1)}
 
     def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return latest_revisions(stored.unionByName(changes))

@@ -15,6 +15,7 @@ from aerotally.plans.publishing import (
 )
 from aerotally.plans.receipts import column_receipts, run_receipt
 from aerotally.plans.resuming import ResumableTarget
+from aerotally.schema import REPORT_COLUMNS
 from aerotally.sources.targets import CsvTarget, FolderTarget
 from tests.support import Crash, bag, frame, rows, write_files
 
@@ -89,6 +90,13 @@ def test_the_raw_load_keeps_columns_that_no_report_uses(spark, tmp_path):
     }
 
 
+def test_a_delivery_without_a_report_column_replaces_nothing(spark, tmp_path, awkward_csv):
+    folder = write_files(tmp_path, {"flights.csv": [",".join(REPORT_COLUMNS[:-1])]})
+    with pytest.raises(ValueError, match="lacks flights.weather_delay$"):
+        run_flight_reporting(spark, CsvDelivery(folder, awkward_csv), FolderTarget(f"{folder}/out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_column_receipts_sum_only_columns_of_integers(spark):
     layout = "number int, digits string, mixed string, ratio double, nothing string"
     df = frame(spark, layout, [(1, "007", "5", 1.0, None), (None, "-2", "5x", None, None)])

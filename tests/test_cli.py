@@ -58,6 +58,7 @@ def test_maintenance_commands(command, awkward, tmp_path):
     assert "|2015|3 " in command("reload-months", *flights, "2015-03")
     command("merge-revisions", *flights)
     assert (tmp_path / "flights" / "year=2014").exists()
+    assert "|2016 |2 " in command("store-months", *flights)
 
     delivery = ["add-delivery", "--data", awkward, "--table", tmp_path / "counts", "--id", "d1"]
     assert "inserted" in command(*delivery)

@@ -127,9 +127,13 @@ def test_copies_are_dropped_across_batches_and_refiled_records_stay(spark, feed)
     def job(run):
         return records.drop_resent_flights(parquet_feed(spark, str(feed.inbox)), table, run)
 
-    feed.deliver({}, {}, {"year": None}, {"taxi_in": 5})
+    long_ago = {"year": None, "reported_at": datetime(1969, 12, 31)}
+    feed.deliver({}, {}, long_ago, {"taxi_in": 5})
     feed.run(job)
-    feed.deliver({}, {"year": None}, {"remarks": ""}, {"taxi_out": 5})
+    refiled = {"remarks": "", "reported_at": datetime(2015, 3, 9, 23, 59, 59)}
+    feed.deliver({}, long_ago, refiled, {"taxi_out": 5})
+    feed.run(job)
+    feed.deliver({})
     feed.run(job)
     assert rows(table.read(), "year", "remarks", "taxi_in", "taxi_out") == bag(
         (2015, None, None, None),
@@ -140,8 +144,9 @@ def test_copies_are_dropped_across_batches_and_refiled_records_stay(spark, feed)
     )
 
 
-def test_an_older_revision_does_not_undo_a_delete(spark, feed):
-    table = records.revised_flights_table(spark, str(feed.output))
+@pytest.mark.parametrize("period", [("year", "month"), ("year", "month", "day")])
+def test_an_older_revision_does_not_undo_a_delete(spark, feed, period):
+    table = records.revised_flights_table(spark, str(feed.output), period)
 
     def job(run):
         stream = parquet_feed(spark, str(feed.inbox), REVISIONS)
