@@ -3,10 +3,10 @@
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.workspace import materialize_measured
+from aerotally.workspace import materialize_measured, shuffle_partitions
 
 
 def adjusted_airline_delay(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
@@ -35,7 +35,7 @@ def adjusted_airline_delay(flights: DataFrame, penalty: float = 100.0) -> DataFr
     indexer = StringIndexer(inputCol="airline", outputCol="place", stringOrderType="alphabetAsc")
     places = indexer.fit(totals)
     width = len(places.labels)
-    carriers = places.transform(totals).withColumn("features", _vector("i = place", width))
+    carriers = places.transform(totals).select("*", _features("i = place", width))
 
     examples = _without_airport_effects(places.transform(cells), overall["mean"], penalty, width)
     # The penalty on a carrier equals that many extra arrivals that show no effect.
@@ -54,30 +54,34 @@ def _without_airport_effects(
     With the part ``1 - sqrt(penalty / (arrivals + penalty))``, the remaining squared error is
     exactly what the best penalised airport effect would leave (Fuller and Battese, 1973).
     """
-    airport = Window.partitionBy("origin_airport")
-    mix = F.map_from_entries(F.expr("collect_list(struct(int(place), arrivals))").over(airport))
-    return (
-        cells.withColumns(
-            {
-                "all_arrivals": F.sum("arrivals").over(airport),
-                "all_minutes": F.sum("minutes").over(airport),
-                "carrier_mix": mix,
-                "mean": F.lit(mean),
-            }
+    # The cells are few until they become vectors, so their tasks must not be merged by size.
+    airports = (
+        cells.repartition(shuffle_partitions(cells.sparkSession), "origin_airport")
+        .withColumn("excess", F.expr("minutes / arrivals") - mean)
+        .groupBy("origin_airport")
+        .agg(
+            F.expr("sum(arrivals) AS total"),
+            F.expr("sum(arrivals * excess) / sum(arrivals) AS usual_excess"),
+            F.expr("collect_list(struct(int(place) AS place, arrivals, excess)) AS carriers"),
         )
-        .withColumn("part", 1 - F.sqrt(penalty / (F.col("all_arrivals") + penalty)))
+    )
+    return (
+        airports.withColumn("part", 1 - F.sqrt(penalty / (F.col("total") + penalty)))
+        .withColumn("mix", F.expr("map_from_arrays(carriers.place, carriers.arrivals)"))
+        .withColumn("shares", _per_carrier("coalesce(mix[i], 0) / total", width))
+        .selectExpr("part", "usual_excess", "shares", "inline(carriers)")
         .select(
-            _vector(
-                "int(i = place) - part * coalesce(carrier_mix[i], 0) / all_arrivals", width
-            ).alias("features"),
-            F.expr(
-                "minutes / arrivals - mean - part * (all_minutes / all_arrivals - mean) AS label"
-            ),
+            _features("int(i = place) - part * shares[i]", width),
+            F.expr("excess - part * usual_excess AS label"),
             F.expr("double(arrivals) AS weight"),
         )
     )
 
 
-def _vector(element: str, width: int) -> Column:
-    """A feature vector whose element ``i`` is the given SQL expression."""
-    return array_to_vector(F.expr(f"transform(sequence(0, {width - 1}), i -> double({element}))"))
+def _per_carrier(element: str, width: int) -> Column:
+    """An array whose element ``i`` is the given SQL expression."""
+    return F.expr(f"transform(sequence(0, {width - 1}), i -> double({element}))")
+
+
+def _features(element: str, width: int) -> Column:
+    return array_to_vector(_per_carrier(element, width)).alias("features")

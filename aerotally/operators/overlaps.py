@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.workspace import shuffle_partitions
+
 
 def set_overlaps(members: DataFrame, owner: str, item: Sequence[str]) -> DataFrame:
     """Count the items that two owners share, from distinct (owner, item) rows.
@@ -24,7 +26,7 @@ def set_overlaps(members: DataFrame, owner: str, item: Sequence[str]) -> DataFra
     shared = (
         line_ups.selectExpr("items", "owners", "posexplode(owners) AS (place, owner_a)")
         .selectExpr("owner_a", "items", "slice(owners, place + 2, size(owners)) AS partners")
-        .repartition("owner_a")
+        .repartition(shuffle_partitions(members.sparkSession), "owner_a")
         .selectExpr("owner_a", "explode(partners) AS owner_b", "items")
         .groupBy("owner_a", "owner_b")
         .agg(F.expr("sum(items) AS shared"))
