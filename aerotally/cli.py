@@ -25,7 +25,7 @@ from aerotally.sources.partitioned import PartitionedTable
 from aerotally.sources.tables import read_airlines, read_airports, read_flight_tables, read_table
 from aerotally.sources.views import sql_over_views
 from aerotally.streaming import duties, records, reports
-from aerotally.streaming.feeds import StreamRun, csv_feed, parquet_feed
+from aerotally.streaming.feeds import STATE_PARTITIONS, StreamRun, csv_feed, parquet_feed
 from aerotally.workspace import materialize
 
 REPORT_STREAMS = ("monthly-flight-counts", "on-time-percentage", "airport-reasons")
@@ -129,7 +129,8 @@ def _add_delivery(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
     start = _start_report_stream if args.job in REPORT_STREAMS else _start_table_stream
-    start(spark, args, StreamRun(args.checkpoint, args.every)).awaitTermination()
+    run = StreamRun(args.checkpoint, args.every, args.state_partitions)
+    start(spark, args, run).awaitTermination()
 
 
 def _start_report_stream(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
@@ -232,6 +233,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     stream.add_argument("--data", help="data folder with the carrier and airport lists")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    stream.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS)
     return parser
 
 

@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 from aerotally.schema import FLIGHTS
 from aerotally.sources.csv_files import CHECKED_CSV_OPTIONS
 from aerotally.sources.lines import source_file
+from aerotally.workspace import fewer_shuffle_partitions
 
 FILES_PER_BATCH = 1000
+STATE_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -20,10 +22,15 @@ class StreamRun:
 
     With ``every``, such as ``"5 minutes"``, the job runs until it is stopped. Without, it takes
     in what has arrived and then ends. A checkpoint and its output table belong together.
+
+    Spark opens a state store per shuffle partition and saves each of them after every batch. The
+    state is far smaller than the flights, so a job has at most ``state_partitions`` of them. The
+    number is fixed when the checkpoint is created.
     """
 
     checkpoint_dir: str
     every: str | None = None
+    state_partitions: int = STATE_PARTITIONS
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a prepared writer."""
@@ -39,7 +46,9 @@ class StreamRun:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{query_id}-{number}")
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(identified))
+        # A query copies the session's settings as it starts, so the limit can be lifted at once.
+        with fewer_shuffle_partitions(stream.sparkSession, self.state_partitions):
+            return self.start(stream.writeStream.outputMode(mode).foreachBatch(identified))
 
 
 def parquet_feed(

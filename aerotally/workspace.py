@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aerotally.filesystem import join_path, resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 _work_folders: dict[tuple[str, str], str] = {}
 _work_folders_lock = threading.Lock()
@@ -59,7 +60,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the session's shuffle partitions for the length of a block."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_SETTING, min(before, at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, before)
 
 
 def _shared_folder(spark: SparkSession) -> str:

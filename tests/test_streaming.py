@@ -13,6 +13,7 @@ from aerotally.sources.partitioned import PartitionedTable
 from aerotally.sources.targets import FolderTarget
 from aerotally.streaming import duties, records, reports
 from aerotally.streaming.feeds import StreamRun, csv_feed, parquet_feed
+from aerotally.workspace import shuffle_partitions
 from tests.support import ORDINARY_FLIGHT, arrow_table, bag, rows, write_files
 
 
@@ -193,3 +194,13 @@ def test_a_job_with_an_interval_keeps_running(spark, feed):
         assert query.isActive
     finally:
         query.stop()
+
+
+def test_state_partitions_are_limited_for_the_job_alone(spark, feed):
+    feed.deliver({})
+    board = reports.hourly_board_table(spark, str(feed.output))
+    run = StreamRun(str(feed.progress), state_partitions=2)
+    reports.keep_hourly_board(parquet_feed(spark, str(feed.inbox)), board, run).awaitTermination()
+    state = spark.read.format("state-metadata").load(str(feed.progress))
+    assert rows(state, "numPartitions") == bag((2,))
+    assert shuffle_partitions(spark) > 2
