@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 _work_folders: dict[tuple[str, str], str] = {}
 _work_folders_lock = threading.Lock()
+_work_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -30,8 +32,10 @@ def materialize(df: DataFrame) -> DataFrame:
     the table in later joins if it is small and shuffles it otherwise.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.parquet(path, compression="zstd")
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _work_tables[table] = path
+    return table
 
 
 def materialize_measured(df: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
@@ -48,6 +52,17 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["row_count"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free work tables that nothing will read again, such as those of a loop's last step.
+
+    Only tables that :func:`materialize` wrote in this run are removed; others are left alone.
+    """
+    for table in tables:
+        if path := _work_tables.pop(table, None):
+            files, location = resolve(table.sparkSession, path)
+            files.delete(location, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` while several actions read it. Its lineage restores any block that is lost."""
