@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BYTES_PER_WORD = 6
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -17,10 +18,15 @@ def utf8(column: str = "text") -> Column:
 
 
 def text_bytes(docs: DataFrame) -> int:
-    """Measure all texts together, to size the tasks that hold their share of them in memory."""
+    """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def estimated_words(docs: DataFrame) -> int:
+    """About how many words all texts have, to size the tasks that hold a share of them."""
+    return text_bytes(docs) // BYTES_PER_WORD
+
+
 def task_count(spark: SparkSession, amount: float, per_task: int) -> int:
     """Enough tasks for each to get at most ``per_task`` of an amount, and to use every core."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))

@@ -40,9 +40,9 @@ class Words(NamedTuple):
     data: bytes
 
 
-def piece_slices(texts: pa.Array) -> Iterator[slice]:
-    """Divide texts into runs of about ``PIECE_BYTES``. No text is cut."""
-    piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // PIECE_BYTES
+def piece_slices(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
+    """Divide texts into runs of about ``size`` bytes. No text is cut."""
+    piece = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     for first, last in pairwise([*np.flatnonzero(starts_run(piece)), len(texts)]):
         yield slice(first, last)
 
