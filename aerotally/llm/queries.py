@@ -4,14 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.llm import extraction, licenses, mixing, quality, sharding
+from aerotally.llm.decontamination import find_benchmark_items
 from aerotally.llm.frames import utf8
-from aerotally.llm.tables import read_documents, read_pages
+from aerotally.llm.jaccard_join import near_duplicate_groups
+from aerotally.llm.language_model import fit_language_model
+from aerotally.llm.passages import remove_repeated_passages
+from aerotally.llm.perplexity import score_documents
+from aerotally.llm.tables import read_benchmark, read_documents, read_pages
 
 SHARDS = 16
 # Exponents that flatten the shares of sources strongly, and those of languages and topics a little.
 MIXTURE = {"source": 0.3, "lang": 0.8, "topic": 0.9}
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the long passages that an earlier document has, and what was removed."""
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with a size and a checksum to verify the shards by.
 
@@ -28,6 +38,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the lowest id among its near copies."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_pages(spark, data_dir)
@@ -46,6 +61,29 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_documents(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and which ones with how many edits."""
+    searched = find_benchmark_items(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    return searched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of all but a held-out seventh of them."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.expr("crc32(binary(string(doc_id))) % 7 <=> 2")
+    model = fit_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether the rules keep it."""
     return quality.judge_documents(read_documents(spark, data_dir))
