@@ -60,6 +60,9 @@ SIGNALS = {
     "repeated_words": Signal("n_repeat_words", "n_words", 0.07),
     "stutters": Signal("n_stutters", "n_words", 0.05),
 }
+SKETCH_KEYS = ("lang", "source", "signal")
+# A power of two, so that the weights add up exactly in any order.
+PRIOR_POINTS = 8
 
 
 def judge_documents(docs: DataFrame, reach: float = 4.0, prior_docs: int = 30) -> DataFrame:
@@ -95,32 +98,36 @@ def signal_sketches(measured: DataFrame) -> DataFrame:
     values = measured.where(~_base_failed()).select(
         "lang", "source", F.explode(_by_signal(_value)).alias("signal", "value")
     )
-    return materialize(quantile_sketch.sketch(values, ["lang", "source", "signal"], "value"))
+    return materialize(quantile_sketch.sketch(values, SKETCH_KEYS, "value"))
 
 
 def fit_thresholds(sketches: DataFrame, reach: float = 4.0, prior_docs: int = 30) -> DataFrame:
     """Per lang and source, the map ``limits`` from each signal to its ``low`` and ``high``.
 
-    The limits lie ``reach`` interquartile ranges beyond the quartiles. A group's quartiles are
-    drawn towards those of its whole language, which weigh as much as ``prior_docs`` documents, so
-    that a source with a handful of documents cannot set its own standard.
+    The limits lie ``reach`` interquartile ranges beyond the quartiles. A group's sketch is first
+    merged with a miniature of its whole language, which weighs as much as ``prior_docs`` documents,
+    so that a source with a handful of documents cannot set its own standard.
     """
-
-    def quartiles(*keys: str) -> DataFrame:
-        merged = quantile_sketch.merge(sketches, keys)
-        return quantile_sketch.quantiles(merged, keys, {"q1": 0.25, "q3": 0.75})
-
-    both = quartiles("lang", "source", "signal").alias("own").join(
-        quartiles("lang", "signal").alias("wide"),
-        F.expr("own.lang <=> wide.lang AND own.signal = wide.signal"),
+    ranks = {f"point_{n}": (n + 0.5) / PRIOR_POINTS for n in range(PRIOR_POINTS)}
+    by_language = quantile_sketch.merge(sketches, ["lang", "signal"])
+    miniatures = quantile_sketch.quantiles(by_language, ["lang", "signal"], ranks).alias("wide")
+    points = (
+        sketches.select(*SKETCH_KEYS)
+        .distinct()
+        .alias("own")
+        .join(miniatures, F.expr("own.lang <=> wide.lang AND own.signal = wide.signal"))
+        .select("own.*", F.explode(F.array(*ranks)).alias("value"))
     )
-    trust = F.col("own.weight") / (F.col("own.weight") + prior_docs)
-    q1, q3 = (trust * F.col(f"own.{q}") + (1 - trust) * F.col(f"wide.{q}") for q in ("q1", "q3"))
-    least_spread = _by_signal(lambda signal: F.lit(signal.least_spread))[F.col("own.signal")]
+    priors = quantile_sketch.sketch(points, SKETCH_KEYS, "value", prior_docs / PRIOR_POINTS)
+    merged = quantile_sketch.merge(sketches.unionByName(priors), SKETCH_KEYS)
+    quartiles = quantile_sketch.quantiles(merged, SKETCH_KEYS, {"q1": 0.25, "q3": 0.75})
+
+    q1, q3 = F.col("q1"), F.col("q3")
+    least_spread = _by_signal(lambda signal: F.lit(signal.least_spread))[F.col("signal")]
     margin = reach * F.greatest(q3 - q1, least_spread)
     limit = F.struct((q1 - margin).alias("low"), (q3 + margin).alias("high"))
-    limits = F.map_from_entries(F.collect_list(F.struct("own.signal", limit)))
-    return materialize(both.groupBy("own.lang", "own.source").agg(limits.alias("limits")))
+    limits = F.map_from_entries(F.collect_list(F.struct("signal", limit)))
+    return materialize(quartiles.groupBy("lang", "source").agg(limits.alias("limits")))
 
 
 def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:

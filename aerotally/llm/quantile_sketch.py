@@ -17,11 +17,11 @@ GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 SMALLEST_VALUE = 1e-6
 
 
-def sketch(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Summarise a column per key, as rows of the keys, ``bucket`` and ``weight``."""
+def sketch(df: DataFrame, keys: Sequence[str], value: str, weight: float = 1.0) -> DataFrame:
+    """Summarise a column per key, as rows of the keys, ``bucket`` and summed ``weight``."""
     bucket = F.ceil(F.log(F.greatest(value, F.lit(SMALLEST_VALUE))) / math.log(GROWTH))
-    filled = df.where(F.col(value).isNotNull())
-    return filled.groupBy(*keys, bucket.alias("bucket")).agg(F.count("*").alias("weight"))
+    buckets = df.where(F.col(value).isNotNull()).groupBy(*keys, bucket.alias("bucket"))
+    return buckets.agg((F.count("*") * weight).alias("weight"))
 
 
 def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
