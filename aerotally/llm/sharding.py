@@ -103,10 +103,10 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def _in_order(docs: DataFrame) -> DataFrame:
     """Sort the rows into ranges. The ``serial`` holds a row's range and its place in it."""
     hashable = [
-        docs[number]
-        for number, (_, kind) in enumerate(docs.dtypes)
+        F.col("row")[name]
+        for name, kind in docs.dtypes
         if "map<" not in kind and "variant" not in kind
     ]
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(*hashable).alias("hash"))
+    keyed = docs.select(F.struct("*").alias("row"), "doc_id").withColumn("hash", F.xxhash64(*hashable))
     ordered = even_ranges(keyed, ["doc_id", "hash"]).sortWithinPartitions("doc_id", "hash")
     return ordered.select("row", F.monotonically_increasing_id().alias("serial"))
