@@ -50,10 +50,10 @@ HEADLINE_ODDS = 5.0
 # For the blocks under the element that holds the most prose.
 DENSEST_ODDS = 3.0
 # For a block that is nothing but links and stands in no tag for prose, such as a menu entry.
-BARE_LINK_ODDS = -6.0
+BARE_LINK_ODDS = -9.0
 
-ADJACENT_TIE = 0.3
-SIBLING_TIE = 0.7
+ADJACENT_TIE = 0.5
+SIBLING_TIE = 1.2
 # Capacities are whole hundredths, which keeps the flow exact.
 CAPACITY_UNITS = 100
 
