@@ -1,87 +1,98 @@
-"""Compare carriers' delays after allowing for the airports they fly from."""
+"""Compare carriers' delays after allowing for the airports they fly from.
 
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+Each airport's best effect follows directly from the effects of its carriers. Substituting it leaves
+one linear equation per carrier, and these are solved by conjugate gradients in the form of
+Chronopoulos and Gear (1989), which needs one job per step. The matrix is never formed: applying it
+takes two joins and two aggregates over the *cells*, the pairs of carrier and airport that occur.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.workspace import materialize_measured, shuffle_partitions
+from aerotally.workspace import materialize, materialize_measured, release
 
 
-def adjusted_airline_delay(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
+def adjusted_airline_delay(
+    flights: DataFrame, penalty: float = 100.0, tolerance: float = 0.02
+) -> DataFrame:
     """Fit ``arrival delay = mean + carrier effect + origin effect`` by ridge regression.
 
-    ``penalty`` weighs the sum of all squared effects against the sum of squared errors. The
-    solution is exact, and the regression has one feature per carrier however many airports there
-    are: see :func:`_without_airport_effects`.
+    ``penalty`` weighs the sum of all squared effects against the sum of squared errors. Every
+    effect is guaranteed to lie within ``tolerance`` minutes of the exact one.
     """
-    if penalty <= 0:
-        raise ValueError("The effects are unique only with a penalty above 0")
-    cells, overall = materialize_measured(
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError("The penalty and the tolerance must be above 0")
+    counted, overall = materialize_measured(
         flights.where("cancelled = 0 AND arrival_delay IS NOT NULL")
         .where("airline IS NOT NULL AND origin_airport IS NOT NULL")
         .groupBy("airline", "origin_airport")
         .agg(F.expr("count(*) AS arrivals"), F.expr("sum(arrival_delay) AS minutes")),
-        mean="sum(minutes) / sum(arrivals)",
+        mean="coalesce(sum(minutes) / sum(arrivals), 0)",
     )
-    totals = cells.groupBy("airline").agg(
-        F.expr("sum(arrivals) AS arrivals"),
-        F.expr("sum(minutes) / sum(arrivals) AS mean_arrival_delay"),
+    counted = counted.withColumn("excess", F.col("minutes") - F.col("arrivals") * overall["mean"])
+    airports = counted.groupBy("origin_airport").agg(
+        (F.sum("arrivals") + float(penalty)).alias("airport_weight"),
+        F.sum("excess").alias("airport_excess"),
     )
-    if overall["mean"] is None:
-        return totals.withColumn("airline_effect", F.lit(0.0))
+    cells = materialize(counted.join(airports, "origin_airport"))
 
-    indexer = StringIndexer(inputCol="airline", outputCol="place", stringOrderType="alphabetAsc")
-    places = indexer.fit(totals)
-    width = len(places.labels)
-    carriers = places.transform(totals).select("*", _features("i = place", width))
-
-    examples = _without_airport_effects(places.transform(cells), overall["mean"], penalty, width)
-    # The penalty on a carrier equals that many extra arrivals that show no effect.
-    priors = carriers.select("features", F.lit(0.0), F.lit(float(penalty)))
-    model = LinearRegression(weightCol="weight", fitIntercept=False, tol=1e-12, maxIter=1000).fit(
-        examples.union(priors)
+    share = "arrivals / airport_weight"
+    equations = cells.groupBy("airline").agg(
+        F.expr("sum(arrivals) AS arrivals"),
+        F.expr("sum(minutes) / sum(arrivals) AS mean_arrival_delay"),
+        F.expr(f"sum(excess - {share} * airport_excess) AS residual"),
+        (F.expr(f"sum(arrivals * (1 - {share}))") + penalty).alias("diagonal"),
+        (F.expr(f"1 + sum({share})") * penalty).alias("row_sum"),
     )
-    return model.transform(carriers).selectExpr(*totals.columns, "prediction AS airline_effect")
+    solved = _solve(equations, cells, penalty, tolerance)
+    return solved.select("airline", "arrivals", "mean_arrival_delay", "airline_effect")
 
 
-def _without_airport_effects(
-    cells: DataFrame, mean: float, penalty: float, width: int
-) -> DataFrame:
-    """Subtract a part of each airport's average from the delays and the carrier indicators.
+def _solve(equations: DataFrame, cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Add the ``airline_effect`` that removes each equation's ``residual``.
 
-    With the part ``1 - sqrt(penalty / (arrivals + penalty))``, the remaining squared error is
-    exactly what the best penalised airport effect would leave (Fuller and Battese, 1973).
+    The matrix has no positive entry off its diagonal, and positive row sums. No error is therefore
+    larger than the largest ratio of a residual to its row sum.
     """
-    # The cells are few until they become vectors, so their tasks must not be merged by size.
-    airports = (
-        cells.repartition(shuffle_partitions(cells.sparkSession), "origin_airport")
-        .withColumn("excess", F.expr("minutes / arrivals") - mean)
-        .groupBy("origin_airport")
-        .agg(
-            F.expr("sum(arrivals) AS total"),
-            F.expr("sum(arrivals * excess) / sum(arrivals) AS usual_excess"),
-            F.expr("collect_list(struct(int(place) AS place, arrivals, excess)) AS carriers"),
+    unknowns = dict.fromkeys(("airline_effect", "direction", "direction_image"), F.lit(0.0))
+    state = stored = equations.withColumns(unknowns)
+    step, energy = 1.0, float("inf")
+    while True:
+        earlier = stored
+        stored, measured = materialize_measured(
+            _with_image(state.withColumn("guess", F.expr("residual / diagonal")), cells, penalty),
+            energy="sum(residual * guess)",
+            curvature="sum(image * guess)",
+            error="coalesce(max(abs(residual) / row_sum), 0)",
         )
-    )
-    return (
-        airports.withColumn("part", 1 - F.sqrt(penalty / (F.col("total") + penalty)))
-        .withColumn("mix", F.expr("map_from_arrays(carriers.place, carriers.arrivals)"))
-        .withColumn("shares", _per_carrier("coalesce(mix[i], 0) / total", width))
-        .selectExpr("part", "usual_excess", "shares", "inline(carriers)")
-        .select(
-            _features("int(i = place) - part * shares[i]", width),
-            F.expr("excess - part * usual_excess AS label"),
-            F.expr("double(arrivals) AS weight"),
+        release(earlier)
+        if measured["error"] <= tolerance:
+            return stored
+        carry, energy = measured["energy"] / energy, measured["energy"]
+        step = energy / (measured["curvature"] - carry * energy / step)
+        direction = F.col("guess") + carry * F.col("direction")
+        direction_image = F.col("image") + carry * F.col("direction_image")
+        state = stored.withColumns(
+            {
+                "direction": direction,
+                "direction_image": direction_image,
+                "airline_effect": F.col("airline_effect") + step * direction,
+                "residual": F.col("residual") - step * direction_image,
+            }
         )
-    )
-
 
-def _per_carrier(element: str, width: int) -> Column:
-    """An array whose element ``i`` is the given SQL expression."""
-    return F.expr(f"transform(sequence(0, {width - 1}), i -> double({element}))")
 
-
-def _features(element: str, width: int) -> Column:
-    return array_to_vector(_per_carrier(element, width)).alias("features")
+def _with_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Set ``image`` to the matrix times the column ``guess``."""
+    absorbed = (
+        cells.join(state.select("airline", "guess"), "airline")
+        .groupBy("origin_airport")
+        .agg(F.expr("sum(arrivals * guess / airport_weight) AS absorbed"))
+    )
+    returned = (
+        cells.join(absorbed, "origin_airport")
+        .groupBy("airline")
+        .agg(F.expr("sum(arrivals * absorbed) AS returned"))
+    )
+    image = (F.col("arrivals") + penalty) * F.col("guess") - F.col("returned")
+    return state.join(returned, "airline").withColumn("image", image).drop("returned")

@@ -6,25 +6,21 @@ read once for training, and all fitting runs on a table the size of the timetabl
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import MINUTES_PER_HOUR, minute_of_day
 from aerotally.functions.delays import LATE_MINUTES
 from aerotally.functions.routes import DIRECTED_ROUTE
 from aerotally.models.effects import fit_effects, linear_scale, log_odds_scale, predict
+from aerotally.models.robust import fit_robust_line
 from aerotally.schema import FLIGHT_KEY
-from aerotally.workspace import materialize_measured
+from aerotally.workspace import materialize, materialize_measured
 
 FIRST_SCORED_YEAR = 2016
 
-# Minutes gained or lost after leaving the gate count up to this; more is usually a typing error.
-MAX_CHANGE_MINUTES = 180
-
-# The numeric inputs of the delay model, each with its largest plausible value.
-_QUANTITIES = {"taxi_out": 600, "scheduled_time": 1440, "distance": 13_000}
+# The numeric inputs of the delay model. Only a value above 0 is a real one.
+_QUANTITIES = ("taxi_out", "scheduled_time", "distance")
 
 
 def predict_late_arrival(flights: DataFrame, from_year: int = FIRST_SCORED_YEAR) -> DataFrame:
@@ -46,32 +42,24 @@ def predict_arrival_delay(flights: DataFrame, from_year: int = FIRST_SCORED_YEAR
     """The arrival delay expected at take-off: the departure delay plus a learned change.
 
     The change is linear in taxi time, planned time and distance, with effects for the carrier and
-    both airports. A missing or implausible quantity is taken at its average.
+    both airports. A missing quantity is taken at its median. All values are learned from as they
+    are, under a robust loss that gives typing errors next to no weight.
     """
-    plausible = {
-        name: F.expr(f"IF({name} BETWEEN 1 AND {limit}, double({name}), NULL)")
-        for name, limit in _QUANTITIES.items()
-    }
+    quantities = {name: F.expr(f"IF({name} > 0, double({name}), NULL)") for name in _QUANTITIES}
     flown = flights.where("cancelled = 0").dropna(subset=["departure_delay", "arrival_delay"])
-    past, scored = _split(flown.withColumns(plausible), from_year)
-
-    change = f"least(bigint(arrival_delay) - departure_delay, {MAX_CHANGE_MINUTES})"
-    examples, seen = materialize_measured(
-        _examples(
-            past,
-            ["airline", *DIRECTED_ROUTE, *_QUANTITIES],
-            outcome=f"greatest({change}, -{MAX_CHANGE_MINUTES})",
-        ),
-        records="sum(records)",
-        **{q: f"sum({q} * records) / sum(IF({q} > 0, records, NULL))" for q in _QUANTITIES},
+    past, scored = _split(flown.withColumns(quantities), from_year)
+
+    change = F.expr("double(arrival_delay) - departure_delay AS change")
+    grouped = past.groupBy("airline", *DIRECTED_ROUTE, *_QUANTITIES, change)
+    examples = materialize(grouped.agg(F.expr("count(*) AS records")))
+    line = fit_robust_line(examples, _QUANTITIES, "change", "records")
+    weighted = examples.withColumns(
+        {"score": line.value, "records": line.weight, "observed": line.weight * F.col("change")}
     )
-    averages = {name: seen[name] or 0.0 for name in _QUANTITIES}
-    examples, scored = examples.fillna(averages), scored.fillna(averages)
-    start = _linear_change(examples) if seen["records"] else F.lit(0.0)
 
     scale = linear_scale()
-    fitted = fit_effects(examples.withColumn("score", start), [["airline"], DIRECTED_ROUTE], scale)
-    return predict(scored.withColumn("score", start), fitted, scale).selectExpr(
+    fitted = fit_effects(weighted, [["airline"], DIRECTED_ROUTE], scale)
+    return predict(scored.withColumn("score", line.value), fitted, scale).selectExpr(
         *FLIGHT_KEY,
         "departure_delay",
         "arrival_delay",
@@ -79,15 +67,6 @@ def predict_arrival_delay(flights: DataFrame, from_year: int = FIRST_SCORED_YEAR
     )
 
 
-def _linear_change(examples: DataFrame) -> Column:
-    """Regress the outcome on the quantities. A slight penalty copes with collinear ones."""
-    points = VectorAssembler(inputCols=list(_QUANTITIES), outputCol="features").transform(examples)
-    regression = LinearRegression(weightCol="records", regParam=1e-3, solver="normal")
-    model = regression.fit(points.withColumn("label", F.expr("observed / records")))
-    terms = [F.col(name) * slope for name, slope in zip(_QUANTITIES, model.coefficients.toArray())]
-    return sum(terms, F.lit(model.intercept))
-
-
 def _probability_of(outcome: str, flights: DataFrame, from_year: int) -> DataFrame:
     # Four seasons rather than twelve months, which would mostly learn the storms of the past.
     times = {

@@ -6,22 +6,24 @@ airport's history with these taken out, in which recent days weigh more.
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.functions.clock import flight_date, is_real_date
-from aerotally.workspace import materialize
+from aerotally.workspace import materialize, materialize_measured
 
 FIRST_DAY = date(2016, 1, 1)
 LAST_DAY = date(2016, 3, 31)
 
 DAYS_PER_YEAR = 365
 HALF_LIFE_DAYS = DAYS_PER_YEAR
-# Older days would weigh less than a thousandth.
-HISTORY_DAYS = 10 * HALF_LIFE_DAYS
+
+# A month with less than this share of the typical daily records counts as only partly recorded, so
+# that a few mistyped dates do not pass for months in which next to nothing flew.
+FULL_MONTH_SHARE = 0.2
 
 # A factor starts at 1, backed by this many imagined flights. Months and growth need more evidence
 # than weekdays, because traffic drifts for weeks at a time.
@@ -44,7 +46,7 @@ def forecast_airport_traffic(
 ) -> DataFrame:
     """A ``forecast`` next to the actual ``flights``, per day and airport active in the year before.
 
-    Only dates before ``first_day`` are learned from.
+    All dates before ``first_day``, and no others, are learned from.
     """
     daily = materialize(
         flights.where("origin_airport IS NOT NULL")
@@ -52,10 +54,8 @@ def forecast_airport_traffic(
         .groupBy("origin_airport", flight_date().alias("flight_date"))
         .agg(F.expr("count(*) AS flights"))
     )
-    history = daily.withColumn("age", F.datediff(F.lit(first_day), "flight_date")).where(
-        f"age BETWEEN 1 AND {HISTORY_DAYS}"
-    )
-    calendar = _fit_calendar(dict(history.groupBy("age").sum("flights").collect()), first_day)
+    history = daily.withColumn("age", F.datediff(F.lit(first_day), "flight_date")).where("age > 0")
+    calendar = _fit_calendar(_recorded_days(history, first_day))
 
     weighted = F.expr(f"sum(flights * pow(0.5, age / {HALF_LIFE_DAYS}))")
     levels = (
@@ -79,29 +79,47 @@ def forecast_airport_traffic(
     )
 
 
-def _fit_calendar(flights_by_age: dict[int, int], first_day: date) -> _Calendar:
-    """Fit the factors to the network's daily totals, of which there are HISTORY_DAYS at most."""
-    totals = np.array([flights_by_age.get(age, 0) for age in range(1, HISTORY_DAYS + 1)], float)
-    # A few mistyped years must not stretch the history back over days without any records.
-    length = np.searchsorted(totals.cumsum(), 0.999 * totals.sum()) + 1
-    totals, ages = totals[:length], np.arange(1, length + 1)
-    days = [first_day - timedelta(days=age) for age in ages.tolist()]
-    weekdays = np.array([day.weekday() for day in days])
-    months = np.array([day.month - 1 for day in days])
+def _recorded_days(history: DataFrame, first_day: date) -> DataFrame:
+    """Each day of the months that have records, with the network's ``total`` and the month's ``mean``."""
+    totals = history.groupBy("flight_date").agg(F.expr("double(sum(flights)) AS total"))
+    months = totals.select(F.trunc("flight_date", "month").alias("month")).distinct()
+    return (
+        months.withColumn("flight_date", F.explode(F.sequence("month", F.last_day("month"))))
+        .withColumn("age", F.datediff(F.lit(first_day), "flight_date"))
+        .where("age > 0")
+        .join(totals, "flight_date", "left")
+        .fillna({"total": 0.0})
+        .withColumn("mean", F.avg("total").over(Window.partitionBy("month")))
+    )
+
+
+def _fit_calendar(recorded_days: DataFrame) -> _Calendar:
+    """Fit the factors to the sums for each weekday in each month of the year."""
+    days, measured = materialize_measured(
+        recorded_days, typical="coalesce(sum(total * mean) / sum(total), 1)"
+    )
+    full = F.lit(FULL_MONTH_SHARE * measured["typical"])
 
     # Comparing each day with the same day a year before keeps the seasons out of the growth.
-    later, earlier = totals[:-DAYS_PER_YEAR].sum(), totals[DAYS_PER_YEAR:].sum()
-    growth = (later + GROWTH_PRIOR_FLIGHTS) / (earlier + GROWTH_PRIOR_FLIGHTS)
-
-    def factors(shape: np.ndarray, groups: np.ndarray, size: int, prior: int) -> np.ndarray:
-        expected = shape * totals.sum() / shape.sum()
-        seen, due = np.bincount(groups, totals, size), np.bincount(groups, expected, size)
-        return (seen + prior) / (due + prior)
-
-    shape = growth ** (-ages / DAYS_PER_YEAR)
-    by_weekday = factors(shape, weekdays, 7, WEEKDAY_PRIOR_FLIGHTS)
-    shape *= by_weekday[weekdays]
-    by_month = factors(shape, months, 12, MONTH_PRIOR_FLIGHTS)
-    shape *= by_month[months]
-    exposure = shape @ 0.5 ** (ages / HALF_LIFE_DAYS)
-    return _Calendar(by_weekday.tolist(), by_month.tolist(), float(growth), float(exposure))
+    year_before = days.selectExpr(f"age - {DAYS_PER_YEAR} AS age", "mean AS earlier")
+    recorded = F.least("mean", "earlier", full) / full
+    sums = [F.sum(recorded * F.greatest(mean, full)) for mean in ("mean", "earlier")]
+    later, earlier = days.join(year_before, "age").agg(*sums).first()
+    growth = ((later or 0) + GROWTH_PRIOR_FLIGHTS) / ((earlier or 0) + GROWTH_PRIOR_FLIGHTS)
+
+    shape = F.least(F.pow(growth, -F.col("age") / DAYS_PER_YEAR), F.col("mean") / full)
+    cells = days.groupBy(F.weekday("flight_date"), F.month("flight_date")).agg(
+        F.sum("total"), F.sum(shape), F.sum(shape * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
+    )
+    totals, shapes, weights = table = np.zeros((3, 7, 12))
+    for weekday, month, *cell in cells.collect():
+        table[:, weekday, month - 1] = cell
+
+    def factors(due: np.ndarray, across: int, prior: int) -> np.ndarray:
+        expected = due * totals.sum() / (due.sum() or 1)
+        return (totals.sum(across) + prior) / (expected.sum(across) + prior)
+
+    by_weekday = factors(shapes, 1, WEEKDAY_PRIOR_FLIGHTS)
+    by_month = factors(shapes * by_weekday[:, None], 0, MONTH_PRIOR_FLIGHTS)
+    exposure = float(by_weekday @ weights @ by_month) or 1.0
+    return _Calendar(by_weekday.tolist(), by_month.tolist(), growth, exposure)

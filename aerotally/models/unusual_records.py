@@ -1,11 +1,11 @@
 """Find flight records that are out of line with their route.
 
 A measure's score is its distance from the route's median, in robust standard deviations taken
-from the route's percentiles. Wrong records therefore cannot hide by inflating the spread.
+from the route's percentiles. Wrong records therefore cannot hide by inflating the spread. The fewer
+values a route has, the more it is judged by the median and spread of the whole network.
 """
 
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,32 +17,20 @@ from aerotally.workspace import materialize
 
 REVIEW_SCORE = 6.0
 
-# A route needs this many values of a measure before its median means anything.
-MIN_OBSERVATIONS = 5
-
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
-
-class Measure(NamedTuple):
-    """How one column is judged."""
-
-    # The smallest spread, so that a route with identical values does not flag every small change.
-    min_spread: int
-    # The usual value on a route with too few records; None if it depends on the route.
-    default: int | None = None
-
-
-# Delays have a long tail of true values, hence their wide minimum spread.
+# The smallest spread of each measure, so that a route with identical values does not flag every
+# small change. Delays have a long tail of true values, hence their wide one.
 MEASURES = {
-    "distance": Measure(10),
-    "scheduled_time": Measure(6),
-    "elapsed_time": Measure(12),
-    "air_time": Measure(8),
-    "taxi_out": Measure(10, default=15),
-    "taxi_in": Measure(8, default=7),
-    "departure_delay": Measure(45, default=0),
-    "arrival_delay": Measure(45, default=0),
+    "distance": 10,
+    "scheduled_time": 6,
+    "elapsed_time": 12,
+    "air_time": 8,
+    "taxi_out": 10,
+    "taxi_in": 8,
+    "departure_delay": 45,
+    "arrival_delay": 45,
 }
 
 
@@ -53,17 +41,18 @@ def score_flight_records(flights: DataFrame) -> DataFrame:
     """
     known_ends = F.expr("origin_airport IS NOT NULL AND destination_airport IS NOT NULL")
     routed = flights.withColumn("route", F.when(known_ends, F.xxhash64(*route_key())))
+    baselines, network = _baselines(routed)
     usual, scores = {}, {}
-    for name, (min_spread, default) in MEASURES.items():
-        usual[name] = f"usual_{name}" if default is None else f"coalesce(usual_{name}, {default})"
-        weight = f"coalesce(weight_{name}, 1 / {min_spread})"
-        scores[f"score_{name}"] = F.expr(f"abs(double({name}) - {usual[name]}) * {weight}")
+    for name, (median, spread) in network.items():
+        usual[name] = f"coalesce(usual_{name}, {median})"
+        spread = f"coalesce(spread_{name}, {spread!r}D)"
+        scores[f"score_{name}"] = F.expr(f"abs(double({name}) - {usual[name]}) / {spread}")
 
     def of_highest(expressions: Iterable[str]) -> str:
         return f"get(array({', '.join(expressions)}), highest)"
 
     return (
-        routed.join(materialize(_route_baselines(routed)), "route", "left")
+        routed.join(baselines, "route", "left")
         .withColumns(scores)
         .withColumn("score", F.greatest(*scores))
         .withColumn("highest", F.array_position(F.array(*scores), F.col("score")).cast("int") - 1)
@@ -83,18 +72,39 @@ def unusual_flight_records(flights: DataFrame, min_score: float = REVIEW_SCORE)
     return score_flight_records(flights).where(F.col("score") >= min_score)
 
 
-def _route_baselines(routed: DataFrame) -> DataFrame:
-    """Each route's median (``usual_<measure>``) and inverse spread (``weight_<measure>``)."""
+def _baselines(routed: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, float]]]:
+    """Each route's ``usual_<measure>`` and ``spread_<measure>``, and the same two for the network.
+
+    A route with n values takes the share 1/n of its spread from the network, and 1/n^2 of its
+    median: as the values come in, a route is trusted first about its level, then about its spread.
+    """
     cells = ", ".join(f"{place}, {name}" for place, name in enumerate(MEASURES))
-    values = routed.selectExpr("route", f"stack({len(MEASURES)}, {cells}) AS (place, value)")
-    quartiles = exact_percentiles(values, ["route", "place"], "value", [25, 50, 75])
-    columns = []
-    for place, name in enumerate(MEASURES):
+    # The null route stands for the whole network.
+    values = routed.selectExpr(
+        "explode(array_distinct(array(route, NULL))) AS route",
+        f"stack({len(MEASURES)}, {cells}) AS (place, value)",
+    )
+    quartiles = materialize(
+        exact_percentiles(values, ["route", "place"], "value", [25, 50, 75]).selectExpr(
+            "route",
+            "place",
+            "double(observations) AS n",
+            "p50 AS median",
+            f"(bigint(p75) - p25) / {_QUARTILE_SPAN}D AS spread",
+        )
+    )
+    whole = {row.place: row for row in quartiles.where("route IS NULL").collect()}
+
+    network, columns = {}, []
+    for place, (name, least) in enumerate(MEASURES.items()):
+        median, spread = whole[place][-2:] if place in whole else (0, 0.0)
+        network[name] = median, spread = median, float(max(spread, least))
+        # With very few values, a wrong one is itself a quartile, so the route's spread is bounded.
+        own_spread = f"greatest(least(spread, n * {spread!r}D), {least})"
+        usual = f"int(round(median + ({median}D - median) / (n * n)))"
         own = f"FILTER (WHERE place = {place})"
-        spread = f"max(bigint(p75) - p25) {own} / {_QUARTILE_SPAN}D"
         columns += [
-            f"max(p50) {own} AS usual_{name}",
-            f"1 / greatest({spread}, {MEASURES[name].min_spread}) AS weight_{name}",
+            f"max({usual}) {own} AS usual_{name}",
+            f"max(((n - 1) * {own_spread} + {spread!r}D) / n) {own} AS spread_{name}",
         ]
-    reliable = quartiles.where(f"observations >= {MIN_OBSERVATIONS}")
-    return reliable.groupBy("route").agg(*map(F.expr, columns))
+    return materialize(quartiles.groupBy("route").agg(*map(F.expr, columns))), network

@@ -80,11 +80,40 @@ def test_odd_flights_get_a_prediction_however_little_was_learned(spark, history)
     assert [math.isfinite(row.predicted_delay) for row in delays] == [True, True]
 
 
+def test_long_taxis_count_in_full_and_typing_errors_next_to_nothing(spark):
+    past = [{"taxi_out": 5 + n % 30, "arrival_delay": n % 30 + n % 3 - 1} for n in range(300)]
+    typos = [{"taxi_out": 10, "arrival_delay": 99_999}, {"taxi_out": 9_999_999, "arrival_delay": 5}]
+    future = [{"year": 2016, "flight_number": minutes, "taxi_out": minutes} for minutes in (15, 600, 601)]
+    found = outcomes.predict_arrival_delay(flights(spark, *past, *typos * 3, *future))
+    usual, long, longer = (row.predicted_delay for row in found.orderBy("flight_number").collect())
+    assert [usual, long, longer - long] == pytest.approx([10, 595, 1], rel=0.03)
+
+
+def test_airline_effects_keep_their_bound_with_thousands_of_carriers(spark):
+    records = spark.range(60_000).selectExpr(
+        "0 AS cancelled",
+        "string(10000 + id % 5000) AS airline",
+        "string(pmod(hash(id), 3) + id % 5000 DIV 100) AS origin_airport",
+        "pmod(hash(id, 1), 90) + id % 5000 DIV 20 + id % 5000 % 7 * 30 AS arrival_delay",
+    )
+    used = records.toPandas()
+    counts = pd.crosstab(used.airline, used.origin_airport).to_numpy()
+    excess = used.arrival_delay - used.arrival_delay.mean()
+    by_carrier, by_airport = (excess.groupby(used[c]).sum() for c in ("airline", "origin_airport"))
+    # The exact solution, by eliminating the carriers rather than the airports.
+    weights = counts.sum(axis=1) + 100
+    reduced = np.diag(counts.sum(axis=0) + 100) - counts.T / weights @ counts
+    airports = np.linalg.solve(reduced, by_airport - counts.T / weights @ by_carrier)
+    exact = (by_carrier - counts @ airports) / weights
+    found = [row.airline_effect for row in sorted(adjusted_airline_delay(records).collect())]
+    assert found == pytest.approx(list(exact), abs=0.02)
+
+
 def test_airline_effects_solve_the_full_ridge_problem(spark, data_dir):
     records = read_flights(spark, data_dir)
     columns = ["airline", "origin_airport", "arrival_delay"]
     used = records.where("cancelled = 0").select(columns).dropna().toPandas()
-    found = sorted(adjusted_airline_delay(records).collect())
+    found = sorted(adjusted_airline_delay(records, tolerance=1e-6).collect())
     assert [row.airline for row in found] == sorted(set(used.airline))
     if found:
         design = pd.get_dummies(used[columns[:2]], dtype=float).to_numpy()
@@ -161,6 +190,21 @@ def test_the_forecast_learns_weekdays_seasons_and_growth_from_the_past_alone(spa
     assert forecasts[0] == pytest.approx(forecasts[1], rel=1e-12)
 
 
+def test_a_flight_of_any_age_takes_part_in_the_forecast(spark):
+    recent = [{"origin_airport": code} for code in ("NEW", "OLD")]
+    records = flights(spark, *recent, {"origin_airport": "OLD", "year": 2003}, {"year": 1})
+    totals = dict(forecast_airport_traffic(records).groupBy("origin_airport").sum("forecast").collect())
+    assert math.inf > totals["OLD"] > totals["NEW"] > 0
+
+
+@pytest.mark.parametrize("others", [0, 1, 3, 4])
+def test_an_impossible_record_is_flagged_however_thin_its_route(spark, others):
+    network = [{"destination_airport": f"P{n}", "distance": 200 + 40 * n} for n in range(20)]
+    impossible = {"flight_number": 7, "distance": 90_000, "air_time": -500}
+    records = flights(spark, *network, *[{}] * others, impossible)
+    assert rows(unusual_flight_records(records), "flight_number", "measure") == bag((7, "distance"))
+
+
 def test_planted_faults_are_flagged_with_their_measure(spark):
     usual = [{"air_time": 45 + n % 10, "arrival_delay": n} for n in range(40)]
     long_haul = [{"destination_airport": "FAR", "distance": 3000}] * 10
@@ -173,7 +217,7 @@ def test_planted_faults_are_flagged_with_their_measure(spark):
     records = flights(spark, *usual, *long_haul, *faults)
     found = unusual_flight_records(records)
     assert rows(found, "flight_number", "measure", "value", "usual_value") == bag(
-        (7, "distance", 3000, 300), (8, "air_time", 450, 50), (9, "arrival_delay", 900, 0)
+        (7, "distance", 3000, 300), (8, "air_time", 450, 50), (9, "arrival_delay", 900, 14)
     )
 
 
