@@ -10,13 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.network.links import contract, relabel, undirected_links
-from aerotally.workspace import materialize, materialize_measured
+from aerotally.workspace import materialize, materialize_measured, release
 
-# The levels on which all nodes may move. Networks of hubs and spokes settle within them.
-EAGER_LEVELS = 6
-
-# Refining stops once a sweep adds less modularity than this.
-MIN_GAIN = 2e-3
+# Gains below this share of a node's own weight are rounding errors.
+ROUNDING = 1e-9
 
 
 def airport_communities(flights: DataFrame) -> DataFrame:
@@ -51,58 +48,76 @@ def _merge_upwards(links: DataFrame, total_weight: int) -> DataFrame:
     """Let nodes join their best neighbour, contract the groups, and repeat until none moves.
 
     All nodes move at once, so two could trade places. Moving only towards a heavier neighbour
-    rules that out. A chain of ever heavier nodes would still just shift along itself, so on the
-    later levels a changing half of the nodes stays put for the others to join.
+    rules that out. A chain of ever heavier nodes would still just shift along itself, so a node
+    whose neighbour is restless too moves only on the toss of a coin.
     """
     gain = f"weight - strength / {total_weight} * volume AS gain"
-    restless = F.expr("best.gain > 0 AND (best.volume, best.target) > (strength, source)")
+    restless = "best.gain > 0 AND (best.volume, best.target) > (strength, source) AS restless"
     levels = []
     while True:
-        strengths, level = _strengths(links), len(levels)
-        moves = "restless" if level < EAGER_LEVELS else f"restless AND hash({level}, source) < 0"
-        labels, measured = materialize_measured(
+        strengths = _strengths(links)
+        wishes, measured = materialize_measured(
             links.join(strengths.toDF("source", "strength"), "source")
             .join(strengths.toDF("target", "volume"), "target")
             .groupBy("source", "strength")
             .agg(F.expr(f"max(struct(target <> source, {gain}, target, volume)) AS best"))
-            .withColumn("restless", restless)
-            .selectExpr("source AS node", f"IF({moves}, best.target, source) AS label", "restless"),
+            .selectExpr("source", "best.target", restless),
             restless="count_if(restless)",
         )
-        levels.append(labels.drop("restless"))
+        hosts = wishes.selectExpr("source AS target", "NOT restless AS stays")
+        moves = f"restless AND (stays OR hash({len(levels)}, source) < 0)"
+        labels = wishes.join(hosts, "target").selectExpr(
+            "source AS node", f"IF({moves}, target, source) AS label"
+        )
+        levels.append(labels)
         if not measured["restless"]:
             return reduce(relabel, levels)
-        links = materialize(contract(links, labels))
+        finer, links = links, materialize(contract(links, labels))
+        if len(levels) > 1:
+            release(finer)
 
 
 def _refine(links: DataFrame, labels: DataFrame, total_weight: int) -> DataFrame:
-    """Move single airports between the finished groups for as long as modularity rises."""
-    best, best_quality = labels, float("-inf")
-    while True:
-        # The gains of staying put add up to the modularity before the sweep, plus a constant.
-        moved, measured = materialize_measured(
-            _best_labels(links, labels, total_weight),
-            quality=f"coalesce(sum(gain_of_staying) / {total_weight}, 0)",
-        )
-        if measured["quality"] < best_quality + MIN_GAIN:
-            return best
-        best, best_quality, labels = labels, measured["quality"], moved
+    """Move airports between the finished groups until no move raises the modularity.
 
-
-def _best_labels(links: DataFrame, labels: DataFrame, total_weight: int) -> DataFrame:
-    """For each node, the label around it that adds most modularity; its own wins a tie."""
+    Moves that each gain can lose when made together. If all of them do, the one that gains most is
+    made alone, so every step makes progress.
+    """
+    options, now = _options(links, labels, total_weight)
+    while now["best_mover"] is not None:
+        for moving in (F.col("gains"), F.col("node") == now["best_mover"]):
+            label = F.when(moving, F.col("better")).otherwise(F.col("label"))
+            tried, then = _options(links, options.withColumn("label", label), total_weight)
+            if then["quality"] > now["quality"] + ROUNDING * total_weight:
+                break
+        release(options)
+        options, now = tried, then
+    return options.select("node", "strength", "label")
+
+
+def _options(links: DataFrame, labels: DataFrame, total_weight: int) -> tuple[DataFrame, dict]:
+    """Add the ``better`` label around each node, and whether moving there ``gains`` modularity."""
     volumes = labels.groupBy("label").agg(F.expr("sum(strength) AS volume"))
     others = "volume - IF(label = own, strength, 0)"
-    return (
+    options = (
         _ties(links, labels)
         .join(volumes, "label")
         .join(labels.selectExpr("node", "label AS own", "strength"), "node")
         .withColumn("gain", F.expr(f"weight - strength / {total_weight} * ({others})"))
-        .groupBy("node", "strength")
+        .groupBy("node", "strength", "own")
         .agg(
-            F.expr("max_by(label, struct(gain, label = own, label)) AS label"),
-            F.expr("max(gain) FILTER (WHERE label = own) AS gain_of_staying"),
+            F.expr("max_by(label, struct(gain, label)) AS better"),
+            F.expr("max(gain) AS best"),
+            F.expr("max(gain) FILTER (WHERE label = own) AS staying"),
         )
+        .withColumnRenamed("own", "label")
+        .withColumn("gains", F.expr("best - staying") > F.col("strength") * ROUNDING)
+    )
+    # The gains of staying put add up to the modularity, scaled and shifted by constants.
+    return materialize_measured(
+        options,
+        quality="sum(staying)",
+        best_mover="max(IF(gains, struct(best - staying, node), NULL)).node",
     )
 
 

@@ -11,6 +11,7 @@ from aerotally.workspace import (
     materialize,
     materialize_counted,
     materialize_measured,
+    release,
     shuffle_partitions,
 )
 
@@ -88,8 +89,9 @@ def earliest_arrivals(
             "true AS improved",
         )
 
-    candidates = landings(timetable.where(F.col("origin_airport") == start_code))
+    candidates = best = landings(timetable.where(F.col("origin_airport") == start_code))
     while True:
+        earlier = best
         best, measured = materialize_measured(
             candidates.groupBy("flight_date", "airport_code").agg(
                 F.expr("min(arrival_minute) AS arrival_minute"),
@@ -100,6 +102,7 @@ def earliest_arrivals(
             ),
             improvements="count_if(improved)",
         )
+        release(earlier)
         if not measured["improvements"]:
             return best.drop("improved")
         waiting = best.where("improved").withColumnRenamed("airport_code", "origin_airport")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerotally.network.links import directed_links
-from aerotally.workspace import materialize, materialize_measured
+from aerotally.workspace import materialize, materialize_measured, release
 
 STEPS_PER_CYCLE = 6
 
@@ -28,10 +28,12 @@ def airport_pagerank(
     transitions = materialize(_transitions(directed_links(flights), damping))
     airports = transitions.where("source = target").selectExpr("source AS node", "departures")
 
-    start = airports.selectExpr("node", f"{1 / (1 - damping)!r}D AS x0")
+    start = values = airports.selectExpr("node", f"{1 / (1 - damping)!r}D AS x0")
     extrapolate, plain_progress = True, float("inf")
     while True:
+        earlier = values
         values, measured = _cycle(start, transitions)
+        release(earlier)
         # Scaling the values to a sum of 1 can double their relative error.
         if (measured["largest_change"] or 0) <= tolerance / (2 + tolerance):
             break

@@ -98,6 +98,12 @@ def test_communities_of_the_sample_network_have_a_high_modularity(spark, sample)
     # The sequential Louvain method reaches 0.474 to 0.479 on this network.
     assert surplus[labels[:, None] == labels].sum() > 0.46
 
+    np.fill_diagonal(surplus, 0)
+    pull = {name: surplus[:, labels == name].sum(axis=1) for name in set(labels)}
+    for place, row in enumerate(found):
+        assert pull[row.community][place] >= max(own[place] for own in pull.values()) - 1e-12
+        assert row.internal_share > 0 or row.community_size == 1
+
 
 @pytest.mark.parametrize("job", [pagerank.airport_pagerank, communities.airport_communities])
 def test_no_links_give_no_airports(spark, job):
