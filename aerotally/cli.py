@@ -11,7 +11,7 @@ from aerotally.catalogue import named_queries
 from aerotally.maintenance import monthly_counts, raw_flights
 from aerotally.maintenance.records import merge_revisions
 from aerotally.operators.unions import stack
-from aerotally.plans.loading import CsvDelivery, load_raw_tables
+from aerotally.plans.loading import CsvDelivery, conform_tables, load_raw_tables
 from aerotally.plans.publishing import RAW_TABLES, publish_all, run_flight_reporting
 from aerotally.plans.receipts import column_receipts, run_receipt
 from aerotally.plans.resuming import ResumableTarget
@@ -25,8 +25,8 @@ from aerotally.sources.partitioned import PartitionedTable
 from aerotally.sources.tables import read_airlines, read_airports, read_flight_tables, read_table
 from aerotally.sources.views import sql_over_views
 from aerotally.streaming import duties, records, reports
-from aerotally.streaming.feeds import STATE_PARTITIONS, StreamRun, csv_feed, parquet_feed
-from aerotally.workspace import materialize
+from aerotally.streaming.feeds import StreamRun, file_feed, parquet_feed
+from aerotally.workspace import materialize, scratch_path
 
 REPORT_STREAMS = ("monthly-flight-counts", "on-time-percentage", "airport-reasons")
 TABLE_STREAMS = ("csv-ingest", "drop-resent", "revisions", "hourly-board", "aircraft-duties")
@@ -38,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if getattr(args, "job", None) in REPORT_STREAMS and not args.data:
         parser.error(f"{args.job} needs --data, the folder with the carrier and airport lists")
+    if getattr(args, "flights", None) and not args.lookups:
+        parser.error("--flights needs --lookups, the folder of airlines.csv and airports.csv")
     if args.handler is _list:
         _list()
     else:
@@ -67,14 +69,15 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the raw tables and the six reports from a data folder."""
+    """Publish the raw tables and the six reports from a data folder or a CSV delivery."""
     target = _target(args)
-    publish_all(read_flight_tables(spark, args.data), target, args.year)
+    tables = read_flight_tables(spark, _data_folder(spark, args), all_columns=True)
+    publish_all(tables, target, args.year)
     run_receipt(spark, target).show(truncate=False)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a query by name over a data folder."""
+    """Run a query by name over a data folder or a CSV delivery."""
     query = named_queries()[args.name]
     parameters = inspect.signature(query).parameters
     values = {}
@@ -83,12 +86,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
             raise SystemExit(f"{args.name} has no parameter {name}")
         declared = parameters[name].annotation
         values[name] = declared(text) if declared in (int, float) else text
-    _deliver(query(spark, args.data, **values), args)
+    _deliver(query(spark, _data_folder(spark, args), **values), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Answer SQL text over the views flights, airlines and airports."""
-    _deliver(sql_over_views(read_flight_tables(spark, args.data), args.text), args)
+    """Answer SQL text over the views flights, airlines and airports, with all their columns."""
+    if args.data:
+        tables = read_flight_tables(spark, args.data, all_columns=True)
+    else:
+        tables = conform_tables(_delivery(args).read(spark))
+    _deliver(sql_over_views(tables, args.text), args)
 
 
 def _check_inbox(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +153,7 @@ def _start_report_stream(spark: SparkSession, args: Namespace, run: StreamRun) -
 def _start_table_stream(spark: SparkSession, args: Namespace, run: StreamRun) -> StreamingQuery:
     path = args.output
     if args.job == "csv-ingest":
-        return records.ingest_flights(csv_feed(spark, args.inbox), path, run)
+        return records.ingest_csv_files(file_feed(spark, args.inbox), path, run)
     if args.job == "revisions":
         feed = parquet_feed(spark, args.inbox, REVISIONS)
         return records.keep_latest_revisions(feed, records.revised_flights_table(spark, path), run)
@@ -162,6 +169,15 @@ def _delivery(args: Namespace) -> CsvDelivery:
     return CsvDelivery(args.flights, args.lookups, infer_types=not args.fixed_layout)
 
 
+def _data_folder(spark: SparkSession, args: Namespace) -> str:
+    """The given data folder, or a scratch one into which the given CSV delivery is loaded."""
+    if args.data:
+        return args.data
+    folder = scratch_path(spark, "delivery")
+    load_raw_tables(spark, _delivery(args), targets.FolderTarget(folder))
+    return folder
+
+
 def _target(args: Namespace) -> targets.Target:
     database, schema, options = args.database.strip(), args.schema.strip(), dict(args.option)
     if args.folder:
@@ -171,7 +187,13 @@ def _target(args: Namespace) -> targets.Target:
     elif args.jdbc_url:
         target = targets.JdbcTarget(args.jdbc_url, database, schema, options)
     elif args.connector:
-        target = targets.ConnectorTarget(args.connector, options, dict(args.secret))
+        target = targets.ConnectorTarget(
+            args.connector,
+            options,
+            dict(args.secret),
+            nested_types=args.nested_types,
+            at_once=args.writes_at_once,
+        )
     else:
         target = targets.CatalogTarget(schema or "default", database or "spark_catalog")
     return ResumableTarget(target, *args.resumable) if args.resumable else target
@@ -208,14 +230,14 @@ def build_parser() -> ArgumentParser:
 
     command("run", _run, _add_delivery_files, _add_target, _add_year)
     command("load", _load, _add_delivery_files, _add_target)
-    command("publish", _publish, _add_data, _add_target, _add_year)
+    command("publish", _publish, _add_source, _add_target, _add_year)
     command("list", _list)
 
-    query = command("query", _query, _add_data, _add_output)
+    query = command("query", _query, _add_source, _add_output)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see the list command")
     _add_pairs(query, "--set", "a parameter of the query, such as year=2014")
 
-    command("sql", _sql, _add_data, _add_output).add_argument("text")
+    command("sql", _sql, _add_source, _add_output).add_argument("text")
     command("check-inbox", _check_inbox, _add_target).add_argument("files")
     command("store-months", _store_months, _add_data, _add_table)
     command("merge-revisions", _merge_revisions, _add_data, _add_table)
@@ -233,7 +255,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="folder for the job's progress")
     stream.add_argument("--data", help="data folder with the carrier and airport lists")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    stream.add_argument("--state-partitions", type=int, default=STATE_PARTITIONS)
+    stream.add_argument("--state-partitions", type=int, help="use fewer than the session has")
     return parser
 
 
@@ -253,9 +275,20 @@ def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the result to this new Parquet folder")
 
 
+def _add_source(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="data folder, or a folder that load has written")
+    source.add_argument("--flights", help="CSV file, folder or pattern")
+    _add_delivery_options(parser)
+
+
 def _add_delivery_files(parser: ArgumentParser) -> None:
     parser.add_argument("--flights", required=True, help="CSV file, folder or pattern")
-    parser.add_argument("--lookups", required=True, help="folder of airlines.csv and airports.csv")
+    _add_delivery_options(parser)
+
+
+def _add_delivery_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--lookups", help="folder of airlines.csv and airports.csv")
     parser.add_argument(
         "--fixed-layout", action="store_true", help="skip type inference for the flight files"
     )
@@ -272,6 +305,8 @@ def _add_target(parser: ArgumentParser) -> None:
     parser.add_argument("--schema", default="", help="for --catalog and --jdbc-url")
     _add_pairs(parser, "--option", "for --jdbc-url and --connector")
     _add_pairs(parser, "--secret", "a connector option and the environment variable that holds it")
+    parser.add_argument("--nested-types", action="store_true", help="the connector can store lists")
+    parser.add_argument("--writes-at-once", type=int, default=1, help="for --connector")
     parser.add_argument(
         "--resumable",
         nargs=2,

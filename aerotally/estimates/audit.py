@@ -1,6 +1,6 @@
 """An audit sample of equal size from every carrier."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.functions.ratios import percentage
@@ -10,22 +10,20 @@ SAMPLE_TABLE = "audit_sample"
 SAMPLE_SIZE = 1000
 
 
-def draw_audit_sample(flights: DataFrame, seed: int, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Whole records of ``size`` arrivals per carrier code, or of all if it has no more."""
-    return sample_per_group(_arrivals(flights), "airline", size, seed)
+def draw_audit_sample(
+    flights: DataFrame, member: Column, seed: int, size: int = SAMPLE_SIZE
+) -> DataFrame:
+    """Whole records of ``size`` arrivals per carrier code, or of all if it has no more.
 
+    ``member`` tells the records apart. Each comes with the ``population`` that it was drawn from.
+    """
+    arrivals = flights.where("cancelled = 0 AND airline IS NOT NULL AND arrival_delay IS NOT NULL")
+    return sample_per_group(arrivals, "airline", size, seed, member)
 
-def sampled_punctuality(flights: DataFrame, sample: DataFrame) -> DataFrame:
+
+def sampled_punctuality(sample: DataFrame) -> DataFrame:
     """Each carrier's population and sample size, and the sample's percentage that was not late."""
-    populations = _arrivals(flights).groupBy("airline").agg(F.count("*").alias("population"))
-    estimates = sample.groupBy("airline").agg(
-        F.count("*").alias("sample_size"),
-        percentage(F.expr("count_if(arrival_delay <= 0)"), F.count("*")).alias(
-            "punctual_percentage"
-        ),
+    punctual = percentage(F.expr("count_if(arrival_delay <= 0)"), F.count("*"))
+    return sample.groupBy("airline", "population").agg(
+        F.count("*").alias("sample_size"), punctual.alias("punctual_percentage")
     )
-    return populations.join(estimates, "airline")
-
-
-def _arrivals(flights: DataFrame) -> DataFrame:
-    return flights.where("cancelled = 0 AND airline IS NOT NULL AND arrival_delay IS NOT NULL")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.estimates import audit, summaries
+from aerotally.operators.sampling import place_in_files
 from aerotally.sources.tables import read_flights
 from aerotally.sources.targets import FolderTarget, output_folder
 
@@ -40,5 +41,5 @@ def sampled_punctuality(
     """Store a random audit sample of each carrier's flights, and estimate punctuality from it."""
     flights = read_flights(spark, data_dir)
     target = FolderTarget(output_folder(spark, output_dir))
-    target.overwrite(audit.draw_audit_sample(flights, seed), audit.SAMPLE_TABLE)
-    return audit.sampled_punctuality(flights, target.read(spark, audit.SAMPLE_TABLE))
+    target.overwrite(audit.draw_audit_sample(flights, place_in_files(), seed), audit.SAMPLE_TABLE)
+    return audit.sampled_punctuality(target.read(spark, audit.SAMPLE_TABLE))

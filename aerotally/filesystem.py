@@ -20,6 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def move_files(spark: SparkSession, source: str, destination: str) -> None:
+    """Move the files of one folder, if it exists, into another that has none of their names."""
+    files, old = resolve(spark, source)
+    _, new = resolve(spark, destination)
+    if files.exists(old):
+        files.mkdirs(new)
+        for status in files.listStatus(old):
+            if not files.rename(status.getPath(), new.suffix(f"/{status.getPath().getName()}")):
+                raise OSError(f"Could not move {status.getPath()} to {destination}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file, with any missing parent folders."""
     files, location = resolve(spark, path)

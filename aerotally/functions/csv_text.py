@@ -1,15 +1,18 @@
-"""Fields and numbers in lines of CSV text, for checking files that Spark's reader would misread.
+"""Fields and numbers in lines of CSV text.
 
 Commas separate fields, double quotes enclose them and a backslash escapes a quote.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, FractionalType, IntegralType, TimestampNTZType
 
 # The quantifiers are possessive, so a long field needs neither backtracking nor a deep stack.
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _FIELD = rf'(?:[^",\\]++|\\"?+|{_QUOTED})*+'
 _QUOTES_CLOSED = rf'(?s)^(?:[^"\\]++|\\"?+|{_QUOTED})*+\z'
+# A comma and the field after it, for any line: a quote counts only at the start of a field.
+_NEXT_FIELD = r'(?s),((?:"(?:[^"\\]++|\\.?)*+"?)?+[^,]*+)'
 
 _DIGITS = r"[+-]?[0-9]++"
 _NUMBER = rf"^{_DIGITS}(\.[0-9]++)?([eE]{_DIGITS})?\z"
@@ -27,6 +30,13 @@ def split_fields(line: str) -> Column:
     )
 
 
+def split_record(line: str) -> Column:
+    """Like :func:`split_fields`, but a quote that is left unclosed runs to the end of the line."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_NEXT_FIELD))
+    unquoted = F.when(F.contains(line, F.lit('"')), F.transform(quoted_fields, _unquoted))
+    return unquoted.otherwise(F.split(line, ","))
+
+
 def _unquoted(field: Column) -> Column:
     content = F.regexp_replace(field, r'\\(["\\])|"', "$1")
     return F.when(field.startswith('"'), content).otherwise(field)
@@ -38,19 +48,37 @@ def lenient_int(text: str) -> Column:
     return F.expr(f"IF({is_integer}, try_cast(substring_index({text}, '.', 1) AS int), NULL)")
 
 
-def fitting_types(text: str) -> Column:
+def typed_value(text: str, data_type: DataType) -> Column:
+    """The value that a text, given as a SQL expression, has in a type; null if it does not fit.
+
+    A number may have outer spaces, and an integer a fraction of zeros. A timestamp must be written
+    as ``yyyy-MM-dd HH:mm:ss``.
+    """
+    content, pattern = text, ""
+    if isinstance(data_type, IntegralType):
+        content, pattern = f"substring_index({text}, '.', 1)", rf"^ *+{_DIGITS}(\.0*+)? *+\z"
+    elif isinstance(data_type, FractionalType):
+        pattern = rf"^ *+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE]{_DIGITS})? *+\z"
+    elif isinstance(data_type, TimestampNTZType):
+        pattern = _TIMESTAMP
+    return F.expr(f"IF({text} RLIKE r'{pattern}', {content}, NULL)").try_cast(data_type)
+
+
+def fitting_types(text: Column | str) -> Column:
     """The sum of the :data:`TYPE_BITS` of all types that can hold a text, taken untrimmed."""
+    text = F.col(text) if isinstance(text, str) else text
     double = TYPE_BITS["double"]
     bigint = TYPE_BITS["bigint"] | double
-    int32 = TYPE_BITS["int"] | bigint
-    return F.expr(
-        rf"""CASE
-            WHEN {text} RLIKE r'^{_DIGITS}\z' THEN CASE
-                WHEN octet_length({text}) < 10 OR try_cast({text} AS int) IS NOT NULL THEN {int32}
-                WHEN try_cast({text} AS bigint) IS NOT NULL THEN {bigint}
-                ELSE {double} END
-            WHEN {text} RLIKE r'{_NUMBER}' THEN {double}
-            WHEN {text} RLIKE r'{_TIMESTAMP}' AND try_cast({text} AS timestamp_ntz) IS NOT NULL
-                THEN {TYPE_BITS["timestamp"]}
-            ELSE 0 END"""
+    fits_int = (F.octet_length(text) < 10) | text.try_cast("int").isNotNull()
+    integer_types = (
+        F.when(fits_int, TYPE_BITS["int"] | bigint)
+        .when(text.try_cast("bigint").isNotNull(), bigint)
+        .otherwise(double)
+    )
+    is_timestamp = text.rlike(_TIMESTAMP) & text.try_cast("timestamp_ntz").isNotNull()
+    return (
+        F.when(text.rlike(rf"^{_DIGITS}\z"), integer_types)
+        .when(text.rlike(_NUMBER), double)
+        .when(is_timestamp, TYPE_BITS["timestamp"])
+        .when(text.isNotNull(), 0)
     )

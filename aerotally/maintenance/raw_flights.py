@@ -22,10 +22,7 @@ def reload_months(
 
     A named month without rows ends up empty. The files of all other months stay untouched.
     """
-    wanted = " OR ".join(f"(year = {year:d} AND month = {month:d})" for year, month in months)
-    if wanted:
-        # Spelled out as comparisons, the filter lets the scan skip other months' row groups.
-        table.replace_partitions(flights.where(wanted), months)
+    table.replace_partitions(flights, months)
 
 
 def month_receipts(table: PartitionedTable) -> DataFrame:

@@ -8,7 +8,7 @@ from aerotally.operators.aggregates import last_per_group
 from aerotally.operators.upserts import without_keys
 from aerotally.schema import FLIGHT_KEY
 from aerotally.sources.partitioned import PartitionedTable
-from aerotally.workspace import materialize
+from aerotally.workspace import materialize, release
 
 IS_DELETE = "change_kind = 'delete'"
 
@@ -42,12 +42,11 @@ def apply_latest_revisions(flights: DataFrame, latest: DataFrame) -> DataFrame:
 def merge_revisions(table: PartitionedTable, revisions: DataFrame) -> None:
     """Apply revisions to a stored flights table, rewriting only the months that they touch.
 
-    Applying them again changes nothing.
+    Applying them again changes nothing, and finishes a merge that was interrupted.
     """
-    table.recover()
     latest = materialize(latest_revisions(revisions))
-    months = table.partitions_of(latest)
-    table.replace_partitions(apply_latest_revisions(table.read(months), latest), months)
+    table.merge(latest, apply_latest_revisions)
+    release(latest)
 
 
 def revision_impact(flights: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -6,48 +6,26 @@ from pyspark.sql import functions as F
 from aerotally.workspace import materialize
 
 
-def sample_per_group(df: DataFrame, key: str, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows without replacement for each non-null ``key``, or all if it has fewer.
+def place_in_files() -> Column:
+    """Tells the rows of Parquet files apart, copies included, however the files are split up."""
+    return F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
 
-    Every row is equally likely, and copies of a row are separate members. The draw depends only
-    on the rows and the seed, not on their order or partitioning, so a retried task repeats it.
+def sample_per_group(df: DataFrame, key: str, size: int, seed: int, member: Column) -> DataFrame:
+    """Draw ``size`` rows without replacement for each non-null ``key``, or all if it has fewer.
 
-    Each row waits an exponentially distributed time, derived from its hash, and the first
-    ``size`` are taken. Only rows with a real chance, about twice ``size``, are ever sorted.
+    Each drawn row comes with the ``population`` of its key. ``member`` identifies a row, and with
+    the seed decides its lot, so every row is equally likely and a retried task repeats the draw.
+    The lowest lots win. Only the rows with a real chance, about twice ``size``, are shuffled.
     """
-    # A hash skips nulls, so their places are hashed too.
-    nulls = [F.isnull(name) for name in df.columns]
-    rows = df.withColumn("_hash", F.xxhash64(F.lit(seed), *df.columns, *nulls))
     populations = materialize(df.groupBy(key).agg(F.expr("count(*) AS population")))
-
-    # The chance that fewer than `size` rows beat this quantile is below 1e-40.
-    quantile = f"{2 * size + 100} / population"
-    contenders = (
-        rows.groupBy(key, "_hash")
-        .agg(F.expr("count(*) AS copies"))
-        .join(populations, key)
-        .withColumn("copy", F.lit(0).cast("long"))
-        .where(-F.expm1(-_wait_for_copy()) <= F.expr(quantile))
-        .withColumn("copy", F.expr(f"explode(sequence(0L, least(copies, {size:d}) - 1))"))
-    )
-    copies_in_turn = Window.partitionBy(key, "_hash").orderBy("copy")
-    queue = Window.partitionBy(key).orderBy("wait", "_hash")
-    drawn = materialize(
-        contenders.withColumn("wait", F.sum(_wait_for_copy()).over(copies_in_turn))
-        .withColumn("place", F.row_number().over(queue))
-        .where(f"place <= {size:d}")
-        .groupBy(key, "_hash")
-        .agg(F.expr("int(count(*)) AS _times"))
-    )
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), member), 11) / float(1 << 53)
     return (
-        rows.join(drawn, [key, "_hash"])
-        .distinct()
-        .withColumn("_copy", F.expr("explode(sequence(1, _times))"))
-        .select(df.columns)
+        df.withColumn("_lot", lot)
+        .join(populations, key)
+        # The chance that fewer than `size` rows beat this quantile is below 1e-40.
+        .where(f"_lot * population <= {2 * size + 100}")
+        .withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy("_lot")))
+        .where(f"_place <= {size:d}")
+        .select(*df.columns, "population")
     )
-
-
-def _wait_for_copy() -> Column:
-    """The time from one copy of a row to its next: the least of the remaining copies' waits."""
-    uniform = "(shiftrightunsigned(xxhash64(_hash, copy), 11) + 1) / pow(2, 53)"
-    return F.expr(f"-ln({uniform}) / (copies - copy)")

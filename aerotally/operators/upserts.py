@@ -12,11 +12,6 @@ def without_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     return stored.alias("stored").join(changes.alias("changes"), F.expr(same_key), "left_anti")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows, with ``changes`` in place of those that have the same key."""
-    return without_keys(stored, changes, key).unionByName(changes)
-
-
 def new_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of ``arrived`` that are not stored yet.
 

@@ -1,15 +1,17 @@
 """Load a CSV delivery into the raw tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from aerotally.concurrency import run_together
-from aerotally.schema import AIRLINES, AIRPORTS, FLIGHTS, REPORT_COLUMNS, text_columns
+from aerotally.schema import AIRLINES, AIRPORTS, FLIGHTS, REPORT_COLUMNS
 from aerotally.sources.csv_files import conform, read_csv_dataset, read_csv_table, read_csv_typed
 from aerotally.sources.tables import FlightTables
 from aerotally.sources.targets import Target
+from aerotally.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -17,22 +19,21 @@ class CsvDelivery:
     """Where the three CSV inputs lie.
 
     ``flights_path`` is a file, folder or pattern. ``lookup_dir`` holds ``airlines.csv`` and
-    ``airports.csv``. For flight files in the regular layout, ``infer_types=False`` saves the
-    passes that read their headers and infer their types.
+    ``airports.csv``. If all flight files have exactly the columns of ``flights_layout``,
+    ``infer_types=False`` saves the pass that reads their headers and infers their types.
     """
 
     flights_path: str
     lookup_dir: str
     infer_types: bool = True
+    flights_layout: StructType = field(default=FLIGHTS, repr=False)
 
     def read(self, spark: SparkSession) -> FlightTables:
         """Open the inputs with all of their rows and columns. Codes and names always stay text."""
-        if self.infer_types:
-            flights = partial(read_csv_dataset, spark, self.flights_path, text_columns(FLIGHTS))
-        else:
-            flights = partial(read_csv_typed, spark, self.flights_path, FLIGHTS)
+        read_flights = read_csv_dataset if self.infer_types else read_csv_typed
+        flights = partial(read_flights, spark, self.flights_path, self.flights_layout)
         lists = [
-            partial(read_csv_table, spark, self.lookup_dir, name, text_columns(layout))
+            partial(read_csv_table, spark, self.lookup_dir, name, layout)
             for name, layout in [("airlines.csv", AIRLINES), ("airports.csv", AIRPORTS)]
         ]
         return FlightTables(*run_together(spark, [flights, *lists]))
@@ -40,7 +41,17 @@ class CsvDelivery:
 
 def load_raw_tables(spark: SparkSession, delivery: CsvDelivery, target: Target) -> None:
     """Replace the tables ``flights``, ``airlines`` and ``airports`` with a delivery, as it is."""
-    target.overwrite_all(spark, delivery.read(spark).by_name())
+    store_raw_tables(spark, delivery.read(spark), target)
+
+
+def store_raw_tables(spark: SparkSession, raw: FlightTables, target: Target) -> FlightTables:
+    """Replace the three raw tables, reading the inputs once, and return columnar copies of them."""
+    if target.is_columnar():
+        target.overwrite_all(spark, raw.by_name())
+        return FlightTables(**target.read_all(spark, FlightTables._fields))
+    landed = FlightTables(*run_together(spark, [partial(materialize, df) for df in raw]))
+    target.overwrite_all(spark, landed.by_name())
+    return landed
 
 
 def require_report_columns(raw: FlightTables) -> None:

@@ -1,157 +1,203 @@
 """Readers for CSV deliveries.
 
-A file starts with a header. Commas separate fields, double quotes enclose them and a backslash
-escapes a quote. Empty and missing fields are null, surplus fields are ignored and nothing is
-trimmed. Column names come back in lower case.
+A file starts with a header, and every other line that is not empty is a record. Commas separate
+fields, double quotes enclose them and a backslash escapes a quote. Empty and missing fields are null,
+surplus fields are ignored and nothing is trimmed. Column names come back in lower case.
+
+Fields are read as text and converted once, so a value never depends on other records or on how they
+are split over files.
 """
 
 import re
-from collections.abc import Collection
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    FractionalType,
-    IntegralType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from aerotally.filesystem import join_path
-from aerotally.operators.unions import stack
-
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-CSV_OPTIONS = {
-    "header": "true",
-    "mode": "PERMISSIVE",
-    "timestampFormat": TIMESTAMP_FORMAT,
-    "timestampNTZFormat": TIMESTAMP_FORMAT,
-}
+from aerotally.functions.csv_text import TYPE_BITS, fitting_types, split_record, typed_value
+from aerotally.sources.lines import source_file
+from aerotally.workspace import materialize
 
-# Makes Spark compare each file's header with the schema and fail, instead of binding by position.
-CHECKED_CSV_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false"}
+# With a separator that is no character, Spark's CSV reader gives whole lines without the headers.
+_WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": ""}
 
 
 def read_csv_table(
-    spark: SparkSession, base: str, name: str, keep_as_text: Collection[str] = (), **options: str
+    spark: SparkSession, base: str, name: str, layout: StructType | None = None, null_text: str = ""
 ) -> DataFrame:
     """Read the file ``name`` under ``base``. See :func:`read_csv_dataset`."""
-    return _read_inferred(spark, [[join_path(base, _literal(name))]], keep_as_text, options)
+    return read_csv_dataset(spark, join_path(base, literal_path(name)), layout, null_text)
 
 
 def read_csv_dataset(
-    spark: SparkSession, path: str, keep_as_text: Collection[str] = (), **options: str
+    spark: SparkSession,
+    path: str | Sequence[str],
+    layout: StructType | None = None,
+    null_text: str = "",
+    infer: bool = True,
+    file_column: str | None = None,
 ) -> DataFrame:
-    """Read a file, folder or pattern, taking names from the headers and types from the values.
+    """Read files, folders or patterns, taking names from the headers and types from the values.
 
-    Files may order their columns differently or have extra ones; they are matched by name.
-    Columns in ``keep_as_text`` are exempt from inference, which would turn the code ``00123``
-    into a number. Timestamps are read without a zone. ``options`` go to Spark's CSV reader,
-    such as ``nullValue="NA"``.
+    Files may order their columns differently or have other ones; they are matched by name. A column
+    gets a type only if every value fits it, and else stays text, so nothing is lost. For the same
+    reason, a column that ``layout`` declares as text stays text (``00123`` is a code), and one that
+    it declares as an integer never becomes a double. ``null_text``, such as ``NA``, is read as
+    null. Without ``infer``, all columns stay text. ``file_column`` names a further column for each
+    record's file name.
 
-    Inference costs a pass over the files. :func:`read_csv_typed` avoids it for a known layout.
+    Finding the headers and types takes one pass over the files, before the one that reads them.
+    :func:`read_csv_typed` saves it for a fixed layout.
     """
-    return _read_inferred(spark, _files_by_header(spark, path), keep_as_text, options)
+    paths = [path] if isinstance(path, str) else list(path)
+    files = materialize(_survey_files(spark.read.text(paths), null_text))
+    columns = _survey_columns(files)
+
+    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
+    lines = spark.read.schema("value string").options(**_WHOLE_LINES).csv(paths)
+    lines = lines.select(file_id, source_file().alias("file_name"), "value")
+    if any(column.beside_blank_lines for column in columns):
+        # Spark's reader skips the lines that have only white space.
+        lines = lines.union(_blank_lines(files))
+
+    usual = columns[0].header if columns else []
+    places = [usual.index(column.name) if column.name in usual else -1 for column in columns]
+    if any(column.header != usual or column.in_several_headers for column in columns):
+        names = F.lit([column.name for column in columns])
+        own = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+        unusual = files.where(F.col("header") != F.lit(usual)).select("file_id", own.alias("places"))
+        lines = lines.join(unusual, "file_id", "left")
+        places = [F.coalesce(F.col("places")[n], F.lit(place)) for n, place in enumerate(places)]
+
+    declared = {field.name: field.dataType for field in layout or ()}
+    values = {
+        column.name: _nulled(F.get("fields", place), null_text).cast(
+            _inferred_type(column.fitting, declared.get(column.name)) if infer else "string"
+        )
+        for column, place in zip(columns, places)
+    }
+    if file_column:
+        values[file_column] = F.col("file_name")
+    records = lines.withColumn("fields", split_record("value"))
+    return records.select([value.alias(name) for name, value in values.items()])
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read files of a known layout in one pass. A value that doesn't fit its type is null.
+def read_csv_typed(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """Read files of a fixed layout in one pass, with the values that :func:`conform` gives.
 
-    A file whose header differs from the layout fails the job rather than being misread.
+    A file whose header differs from the layout fails the job rather than being misread. Lines that
+    have only white space are skipped.
     """
-    return spark.read.schema(schema).options(**{**CHECKED_CSV_OPTIONS, **options}).csv(path)
+    as_text = StructType([StructField(name, StringType()) for name in layout.names])
+    return conform(spark.read.csv(path, as_text, header=True, enforceSchema=False), layout)
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Give the columns that ``schema`` knows their declared types, and keep the others.
+def conform(df: DataFrame, layout: StructType) -> DataFrame:
+    """Give the columns that ``layout`` knows their declared types, and keep the others.
 
-    Inferred types drift from one delivery to the next: an empty column comes out as text, and a
-    single ``5.0`` makes a column double. A value that doesn't fit the declared type becomes null.
+    Inferred types drift from one delivery to the next: a single ``5.0`` or ``NA`` leaves a column
+    as text. A value that doesn't fit the declared type becomes null.
     """
-    declared = {field.name: field for field in schema}
+    declared = {field.name: field.dataType for field in layout}
     return df.withColumns(
         {
-            found.name: _converted(found, declared[found.name])
+            found.name: typed_value(f"string(`{found.name}`)", declared[found.name])
             for found in df.schema
-            if found.name in declared and found.dataType != declared[found.name].dataType
+            if found.dataType != declared.get(found.name, found.dataType)
         }
     )
 
 
-def _converted(found: StructField, declared: StructField) -> Column:
-    value = F.col(found.name)
-    if isinstance(found.dataType, FractionalType) and isinstance(declared.dataType, IntegralType):
-        whole = value.try_cast(declared.dataType)
-        return F.when(whole == value, whole)
-    return value.cast("string").try_cast(declared.dataType)
+def complete(df: DataFrame, layout: StructType) -> DataFrame:
+    """Like :func:`conform`, and add the columns of ``layout`` that are missing, as nulls."""
+    missing = [field for field in layout if field.name not in df.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
+    return conform(df, layout).withColumns(nulls)
 
 
-def _read_inferred(
-    spark: SparkSession, groups: list[list[str]], keep_as_text: Collection[str], options: dict
-) -> DataFrame:
-    """Read groups of paths, each of which has one header throughout, as one table."""
-    options = {**CSV_OPTIONS, **options}
-    inferred = [spark.read.options(**options).csv(files, inferSchema=True) for files in groups]
-    schemas = _agreed_schemas([df.schema for df in inferred], keep_as_text)
-    return stack(
-        spark.read.schema(schema).options(**options).csv(files)
-        for files, schema in zip(groups, schemas)
+def literal_path(path: str) -> str:
+    """Keep Spark from reading the characters of a file name as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _nulled(field: Column, null_text: str) -> Column:
+    return F.when(~field.isin("", null_text), field)
+
+
+def _survey_files(text: DataFrame, null_text: str) -> DataFrame:
+    """Each file's ``header``, the types ``fitting`` each of its columns, and its blank lines.
+
+    Which line is the header is known only after the scan. So lines are first counted by their
+    *shape*, the types that fit each field, and the header is then taken out of its shape's count.
+    """
+    lines = text.where("value <> ''").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        source_file().alias("file_name"),
+        F.expr(r"IF(value RLIKE r'^[\x00-\x20]*+\z', value, NULL) AS blank"),
+        F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+        split_record("value").alias("fields"),
+    )
+    shape = F.transform("fields", lambda field: fitting_types(_nulled(field, null_text)))
+    shapes = lines.groupBy("file_id", "blank", shape.alias("shape")).agg(
+        F.expr("count(*) AS lines"),
+        F.expr("first(file_name) AS file_name"),
+        F.expr("min(place) FILTER (WHERE blank IS NULL) AS place"),
+        F.expr("min_by(fields, place) AS fields"),
+    )
+    files = shapes.groupBy("file_id", "file_name").agg(
+        F.expr("min(place) AS header_place"),
+        F.expr("transform(min_by(fields, place), name -> lower(name)) AS names"),
+        F.expr("collect_list(struct(shape, lines, place, blank)) AS shapes"),
+    )
+    return files.selectExpr(
+        "file_id",
+        "file_name",
+        # As in Spark's own reader, empty and repeated names are told apart by their place.
+        """transform(names, (name, i) -> CASE WHEN name = '' THEN concat('_c', i)
+                                              WHEN array_position(names, name) <= i THEN name || i
+                                              ELSE name END) AS header""",
+        """aggregate(
+                filter(shapes, s -> s.lines > 1 OR NOT s.place <=> header_place).shape,
+                CAST(array() AS array<int>),
+                (so_far, shape) -> zip_with(so_far, shape, (a, b) -> coalesce(a & b, a, b))
+            ) AS fitting""",
+        "filter(shapes, s -> s.blank IS NOT NULL) AS blanks",
     )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Group the files by header. Only the start of a file that Spark can split is scanned."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
-    headers = (
-        lines.selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_block_length < _metadata.file_size AS goes_on",
-            "monotonically_increasing_id() AS line",
-            "xxhash64(value) AS line_hash",
+def _survey_columns(files: DataFrame) -> list[Row]:
+    """One row per column name, in the order of the commonest ``header`` that has it."""
+    return sorted(
+        files.selectExpr("*", "posexplode(header) AS (place, name)")
+        .groupBy("header", "place", "name")
+        .agg(
+            F.expr("count(*) AS files"),
+            F.expr("bit_and(get(fitting, place)) AS fitting"),
+            F.expr("bool_or(size(blanks) > 0) AS beside_blank_lines"),
         )
-        .groupBy("file_path")
+        .groupBy("name")
         .agg(
-            F.expr("min_by(line_hash, line) AS header"),
-            F.expr("count(*) > 1 OR bool_or(goes_on) AS filled"),
+            F.expr("min(struct(-files AS rarity, header, place)) AS first"),
+            F.expr("count(*) > 1 AS in_several_headers"),
+            F.expr("coalesce(bit_and(fitting), 0) AS fitting"),
+            F.expr("bool_or(beside_blank_lines) AS beside_blank_lines"),
         )
+        .select("first.*", "name", "in_several_headers", "fitting", "beside_blank_lines")
+        .collect()
     )
-    if not headers.selectExpr("min(header) < max(header) AS differ").first().differ:
-        return [[path]]
-    # One short row per file: no more than the file listing that Spark already holds.
-    files = sorted(headers.collect())
-    # A file without records has no say in the types; it would make every column text.
-    groups: dict[int, list[str]] = {}
-    for file in [file for file in files if file.filled] or files:
-        groups.setdefault(file.header, []).append(_literal(unquote(file.file_path)))
-    return list(groups.values())
-
-
-def _agreed_schemas(inferred: list[StructType], keep_as_text: Collection[str]) -> list[StructType]:
-    """Adjust the inferred schemas of several layouts so that their union loses no value."""
-    kinds: dict[str, set[str]] = {}
-    for field in (field for schema in inferred for field in schema):
-        is_number = isinstance(field.dataType, (IntegralType, FractionalType))
-        kind = "number" if is_number else field.dataType.typeName()
-        kinds.setdefault(field.name.lower(), set()).add(kind)
-    as_text = {name.lower() for name in keep_as_text}
-    as_text |= {name for name, found in kinds.items() if len(found) > 1}
-
-    def adjusted(field: StructField) -> StructField:
-        name = field.name.lower()
-        if name in as_text:
-            return StructField(name, StringType())
-        if isinstance(field.dataType, TimestampType):
-            return StructField(name, TimestampNTZType())
-        return StructField(name, field.dataType)
-
-    return [StructType([adjusted(field) for field in schema]) for schema in inferred]
-
-
-def _literal(path: str) -> str:
-    """Keep Spark from reading the characters of a file name as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def _blank_lines(files: DataFrame) -> DataFrame:
+    counted = files.selectExpr("file_id", "file_name", "inline(blanks)")
+    return counted.selectExpr("file_id", "file_name", "explode(array_repeat(blank, int(lines)))")
+
+
+def _inferred_type(fitting: int, declared: DataType | None) -> str:
+    if isinstance(declared, StringType):
+        return "string"
+    if isinstance(declared, IntegralType):
+        fitting &= ~TYPE_BITS["double"]
+    narrowest = next((name for name, bit in TYPE_BITS.items() if fitting & bit), "string")
+    return "timestamp_ntz" if narrowest == "timestamp" else narrowest

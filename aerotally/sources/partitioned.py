@@ -2,21 +2,25 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerotally.filesystem import exists, join_path, read_text, resolve, write_text
+from aerotally.concurrency import run_together
+from aerotally.filesystem import exists, join_path, move_files, read_text, resolve, write_text
 from aerotally.operators.slicing import gather_groups
 from aerotally.operators.upserts import new_rows
 from aerotally.workspace import shuffle_partitions
 
 # The values of a table's partition columns. Any of them may be null.
 Partition = tuple[int | None, ...]
+Sizes = Mapping[Partition, int]
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -25,6 +29,9 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 class PartitionedTable:
     """A Parquet folder, partitioned by integer columns, that any Parquet reader can open.
 
+    A change is written once, beside the table and in its final layout, and its files are then moved
+    in. A note of what is left to do lets the next change finish one that was interrupted.
+
     It supports one writer at a time. Partitions should be coarse, such as months, because the
     list of those that a change touches is held in memory.
     """
@@ -53,7 +60,14 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, and forget which changes it has taken in."""
-        self._write(rows, self.partitions_of(rows), "overwrite", partitionOverwriteMode="static")
+        self._write(rows, self.partitions_of(rows), self.path, "overwrite")
+
+    def append(self, rows: DataFrame, change_id: str) -> bool:
+        """Add rows in new files, once: a ``change_id`` that is repeated returns False."""
+        if self.has_applied(change_id):
+            return False
+        self._commit(rows, self.partitions_of(rows), change_id, replace=False)
+        return True
 
     def append_new(self, rows: DataFrame, may_match: Column) -> None:
         """Add, in new files, the distinct rows that their partitions do not hold yet.
@@ -63,94 +77,101 @@ class PartitionedTable:
         self.recover()
         sizes = self.partitions_of(rows)
         stored = self.read(sizes).where(may_match)
-        self._write(new_rows(rows.select(self.schema.names), stored), sizes, "append")
+        self._write(new_rows(rows.select(self.schema.names), stored), sizes, self.path, "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        """Make the named partitions hold exactly their share of ``rows``; touch no other file.
-
-        ``rows`` may come from this table, since the files are swapped only after all tasks have
-        succeeded. The swap itself is not atomic; :meth:`merge` survives a crash even then.
-        """
+        """Make the named partitions hold exactly their share of ``rows``; touch no other file."""
         self.recover()
-        self._swap(rows, partitions)
+        replacement = rows.where(self._within(partitions))
+        self._commit(replacement, dict.fromkeys(partitions, 0) | self.partitions_of(replacement))
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         change_id: str | None = None,
-        affected: Callable[[DataFrame], Collection[Partition]] | None = None,
+        affected: Callable[[DataFrame], Sizes] | None = None,
     ) -> bool:
         """Replace the partitions that ``changes`` fall in by ``combine(stored rows, changes)``.
 
-        The new content is staged in full before any file is replaced, and the next merge first
-        finishes one that was interrupted. A ``change_id`` takes effect only once, which matters
-        when ``combine`` adds counts up; a repeat returns False. ``affected`` names the partitions
-        to rewrite, for changes that reach beyond their own. ``changes`` is read twice.
+        A ``change_id`` takes effect only once, which matters when ``combine`` adds counts up; a
+        repeat returns False. For changes that reach beyond their own partitions, ``affected`` names
+        those to rewrite, each with about how many rows it gains. ``changes`` is read twice.
         """
         self.recover()
         if change_id and self.has_applied(change_id):
             return False
-        partitions = (affected or self.partitions_of)(changes)
-        staging = f"staged-{uuid.uuid4().hex}"
-        combined = combine(self.read(partitions), changes).select(self.schema.names)
-        combined.write.parquet(self._journal(staging))
-        pending = {"staging": staging, "partitions": list(partitions), "change_id": change_id}
-        write_text(self.spark, self._journal("pending"), json.dumps(pending))
-        self.recover()
-        files, own_staging = resolve(self.spark, self._journal(staging))
-        files.delete(own_staging, True)
+        sizes = Counter((affected or self.partitions_of)(changes))
+        stored = self.read(sizes)
+        sizes.update(self.partitions_of(stored))
+        self._commit(combine(stored, changes), sizes, change_id)
         return True
 
+    def has_applied(self, change_id: str) -> bool:
+        """Tell whether the change with this id has been taken in, finishing it if need be."""
+        self.recover()
+        return exists(self.spark, self._receipt(change_id))
+
     def recover(self) -> None:
-        """Publish the staged merge, if there is one. Doing so again does no harm."""
+        """Publish the staged change, if there is one. Doing so again does no harm."""
         note = read_text(self.spark, self._journal("pending"))
         if not note:
             return
         pending = json.loads(note)
-        staged = self.spark.read.schema(self.schema).parquet(self._journal(pending["staging"]))
-        self._swap(staged, pending["partitions"])
+        staging = self._journal(pending["staging"])
+        # Once a staged file has moved in, its partition must not be emptied again.
+        moving = join_path(staging, "_moving")
+        if pending["replace"] and not exists(self.spark, moving):
+            nothing = self.read([])
+            run_together(self.spark, [partial(self._empty, p, nothing) for p in pending["partitions"]])
+            write_text(self.spark, moving, "")
+        for partition in pending["partitions"]:
+            move_files(self.spark, self._folder(partition, staging), self._folder(partition))
         if pending["change_id"]:
             write_text(self.spark, self._receipt(pending["change_id"]), "")
         write_text(self.spark, self._journal("pending"), "")
 
-    def has_applied(self, change_id: str) -> bool:
-        """Tell whether a merge with this id has been completed."""
-        return exists(self.spark, self._receipt(change_id))
-
-    def _swap(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
-        replacement = rows.where(self._within(partitions))
-        sizes = self.partitions_of(replacement)
-        self._write(replacement, sizes, "overwrite", partitionOverwriteMode="dynamic")
-        # Spark replaces only the partitions that received rows.
-        for partition in set(map(tuple, partitions)) - set(sizes):
-            self._empty(partition)
-
-    def _write(
-        self, rows: DataFrame, sizes: Mapping[Partition, int], mode: str, **options: str
+    def _commit(
+        self, rows: DataFrame, sizes: Sizes, change_id: str | None = None, replace: bool = True
     ) -> None:
+        staging = f"staged-{uuid.uuid4().hex}"
+        self._write(rows, sizes, self._journal(staging), "errorifexists")
+        pending = dict(staging=staging, partitions=list(sizes), replace=replace, change_id=change_id)
+        write_text(self.spark, self._journal("pending"), json.dumps(pending))
+        self.recover()
+        files, own_staging = resolve(self.spark, self._journal(staging))
+        files.delete(own_staging, True)
+
+    def _write(self, rows: DataFrame, sizes: Sizes, path: str, mode: str) -> None:
         """Give a partition one file, unless it holds more than one task's fair share of rows."""
         fair_share = sum(sizes.values()) / shuffle_partitions(self.spark)
         is_heavy = self._within([p for p, size in sizes.items() if size > fair_share])
         gathered = gather_groups(rows.select(self.schema.names), self.partition_by, is_heavy)
-        gathered.write.options(**options).partitionBy(*self.partition_by).parquet(self.path, mode)
+        gathered.write.option("partitionOverwriteMode", "static").parquet(path, mode, self.partition_by)
 
-    def _empty(self, partition: Partition) -> None:
-        folder = self._folder(partition)
-        if exists(self.spark, folder):
-            self.read([]).drop(*self.partition_by).write.parquet(folder, "overwrite")
+    def _empty(self, partition: Partition, nothing: DataFrame) -> None:
+        """Overwrite a partition with no rows. Being partitioned, the write leaves no data file."""
+        if exists(self.spark, self._folder(partition)):
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self._folder(partition), "overwrite", self.partition_by)
 
-    def _folder(self, partition: Partition) -> str:
+    def _folder(self, partition: Partition, base: str | None = None) -> str:
         levels = [
             f"{name}={_NULL_FOLDER if value is None else int(value)}"
             for name, value in zip(self.partition_by, partition, strict=True)
         ]
-        return join_path(self.path, *levels)
+        return join_path(base or self.path, *levels)
 
     def _within(self, partitions: Collection[Partition]) -> Column:
-        wanted = ["/".join("" if v is None else str(int(v)) for v in p) for p in partitions]
-        values = ", ".join(f"string({name})" for name in self.partition_by)
-        return F.expr(f"array_join(array({values}), '/', '')").isin(wanted)
+        """Spelled out as comparisons, which let a scan skip the row groups of other partitions."""
+        conditions = [
+            " AND ".join(
+                f"{name} IS NULL" if value is None else f"{name} = {int(value)}"
+                for name, value in zip(self.partition_by, partition, strict=True)
+            )
+            for partition in partitions
+        ]
+        return F.expr(" OR ".join(conditions) or "false")
 
     def _journal(self, name: str) -> str:
         """Readers of the table skip this folder because of its leading underscore."""

@@ -1,11 +1,15 @@
-"""A data folder: one ``<table>.parquet`` file or folder for each input table."""
+"""A data folder: one ``<table>.parquet`` file or folder for each input table.
+
+A folder into which a CSV delivery was loaded serves too; its tables have no suffix.
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally import schema
-from aerotally.filesystem import join_path
+from aerotally.filesystem import exists, join_path
+from aerotally.sources.csv_files import complete
 
 LAYOUTS = {
     "flights": schema.FLIGHTS,
@@ -32,7 +36,15 @@ class FlightTables(NamedTuple):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open one table of a data folder. Its layout is declared, so no job runs to infer it."""
-    return spark.read.schema(LAYOUTS[name]).parquet(join_path(data_dir, f"{name}.parquet"))
+    path = _table_path(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.schema(LAYOUTS[name]).parquet(path)
+    return read_all_columns(spark, data_dir, name).select(LAYOUTS[name].names)
+
+
+def read_all_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, and keep the columns that the table has beyond its layout."""
+    return complete(spark.read.parquet(_table_path(spark, data_dir, name)), LAYOUTS[name])
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +62,15 @@ def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "airports")
 
 
-def read_flight_tables(spark: SparkSession, data_dir: str) -> FlightTables:
+def read_flight_tables(
+    spark: SparkSession, data_dir: str, all_columns: bool = False
+) -> FlightTables:
     """Open the flight records and both lists of a data folder."""
-    return FlightTables(*(read_table(spark, data_dir, name) for name in FlightTables._fields))
+    read = read_all_columns if all_columns else read_table
+    return FlightTables(*(read(spark, data_dir, name) for name in FlightTables._fields))
+
+
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    loaded = join_path(data_dir, name)
+    usual = f"{loaded}.parquet"
+    return usual if exists(spark, usual) or not exists(spark, loaded) else loaded

@@ -2,7 +2,8 @@
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from aerotally.concurrency import MAX_CONCURRENT_JOBS, run_together
-from aerotally.filesystem import join_path
-from aerotally.workspace import scratch_path
+from aerotally.filesystem import exists, join_path
+from aerotally.workspace import materialize, release, scratch_path
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 
@@ -51,13 +52,18 @@ class Target(ABC):
 
 @dataclass(frozen=True)
 class FolderTarget(Target):
-    """One folder per table under ``path``, in a format that carries its schema."""
+    """One folder per table under ``path``, in a format that carries its schema.
+
+    An existing table is kept until its new content has been computed in full.
+    """
 
     path: str
     format: str = "parquet"
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.save(_table_folder(self.path, name), format=self.format, mode="overwrite")
+        folder = _table_folder(self.path, name)
+        with _ready_to_replace(df, folder) as rows:
+            rows.write.save(folder, format=self.format, mode="overwrite")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.load(_table_folder(self.path, name), format=self.format)
@@ -85,8 +91,9 @@ class CsvTarget(Target):
     }
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        writer = nested_as_json(df).write.options(**self._DIALECT)
-        writer.csv(_table_folder(self.path, name), mode="overwrite")
+        folder = _table_folder(self.path, name)
+        with _ready_to_replace(nested_as_json(df), folder) as rows:
+            rows.write.options(**self._DIALECT).csv(folder, mode="overwrite")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         # With Spark's default nullValue, the quoted empty text would be read as null too.
@@ -129,15 +136,23 @@ class ConnectorTarget(Target):
     """Tables behind any Spark connector on the classpath, such as a cloud warehouse's.
 
     ``secrets`` maps connector options to the environment variables that hold their values.
+    Lists become JSON text unless ``nested_types`` says that the connector has them. ``at_once``
+    tables are replaced at a time; more than one can deadlock on a database's own catalog.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
     secrets: Mapping[str, str] = field(default_factory=dict)
     table_option: str = "dbtable"
+    nested_types: bool = False
+    at_once: int = 1
 
     def overwrite(self, df: DataFrame, name: str) -> None:
-        df.write.format(self.format).options(**self._options(name)).save(mode="overwrite")
+        rows = df if self.nested_types else nested_as_json(df)
+        rows.write.format(self.format).options(**self._options(name)).save(mode="overwrite")
+
+    def writes_at_once(self) -> int:
+        return self.at_once
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.format(self.format).options(**self._options(name)).load()
@@ -229,6 +244,17 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "output")
 
 
+@contextmanager
+def _ready_to_replace(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Spark empties a folder before it computes the new rows, so they are computed elsewhere first."""
+    if not exists(df.sparkSession, folder):
+        yield df
+        return
+    staged = materialize(df)
+    yield staged
+    release(staged)
+
+
 def _table_folder(base: str, name: str) -> str:
     """Overwriting empties the folder, so a name must not reach beyond its own table."""
     if not name.isidentifier():

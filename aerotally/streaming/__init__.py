@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables and reports current.
 
 Records are filed up to months late and none may be lost, so no job uses a watermark. Spark's
-state holds only what is bounded by the network or the calendar; whatever grows with the flights
+state holds only what is bounded by the network; whatever grows with the flights or with time
 is kept in the output table itself. Every job can be stopped and started again on its checkpoint.
 """

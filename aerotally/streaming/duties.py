@@ -13,7 +13,7 @@ from aerotally.functions.clock import (
 )
 from aerotally.operations.aircraft import aircraft_legs
 from aerotally.operators.sessions import merge_spans
-from aerotally.sources.partitioned import Partition, PartitionedTable
+from aerotally.sources.partitioned import Partition, PartitionedTable, Sizes
 from aerotally.streaming.feeds import StreamRun
 
 # A longer pause between two scheduled departures starts a new duty.
@@ -62,27 +62,31 @@ def _dated(spans: DataFrame) -> DataFrame:
     return spans.withColumns(ends).withColumns(month_of("first_departure"))
 
 
-def _months_in_reach(table: PartitionedTable, legs: DataFrame) -> set[Partition]:
+def _months_in_reach(table: PartitionedTable, legs: DataFrame) -> Sizes:
     """The months of the new legs, and the stored months with a duty that one of them may touch.
 
     A duty can last for months, so what counts is the time that a stored month's duties cover.
     """
     new = _covered_minutes(_dated(legs))
     if not new:
-        return set()
+        return {}
     # Lets the scan skip all files whose duties ended before the batch's earliest leg.
-    horizon = min(first for first, _ in new.values()) - DUTY_GAP_MINUTES
+    horizon = min(first for first, _, _ in new.values()) - DUTY_GAP_MINUTES
     recent = table.read().where(F.col("last_departure") >= minute_to_timestamp(str(horizon)))
-    return set(new) | {
-        month
-        for month, (first, last) in _covered_minutes(recent).items()
-        for new_first, new_last in new.values()
+    reached = {
+        month: 0
+        for month, (first, last, _) in _covered_minutes(recent).items()
+        for new_first, new_last, _ in new.values()
         if first - DUTY_GAP_MINUTES <= new_last and new_first <= last + DUTY_GAP_MINUTES
     }
+    return reached | {month: size for month, (_, _, size) in new.items()}
 
 
-def _covered_minutes(duties: DataFrame) -> dict[Partition, tuple[int, int]]:
+def _covered_minutes(duties: DataFrame) -> dict[Partition, tuple[int, int, int]]:
+    """The first and last minute of each month's duties, and their number."""
     spans = duties.groupBy("year", "month").agg(
-        timestamp_to_minute("min(first_departure)"), timestamp_to_minute("max(last_departure)")
+        timestamp_to_minute("min(first_departure)"),
+        timestamp_to_minute("max(last_departure)"),
+        F.count("*"),
     )
-    return {(year, month): (first, last) for year, month, first, last in spans.collect()}
+    return {row[:2]: row[2:] for row in spans.collect()}

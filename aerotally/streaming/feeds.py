@@ -8,12 +8,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from aerotally.schema import FLIGHTS
-from aerotally.sources.csv_files import CHECKED_CSV_OPTIONS
-from aerotally.sources.lines import source_file
 from aerotally.workspace import fewer_shuffle_partitions
 
 FILES_PER_BATCH = 1000
-STATE_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -23,14 +20,14 @@ class StreamRun:
     With ``every``, such as ``"5 minutes"``, the job runs until it is stopped. Without, it takes
     in what has arrived and then ends. A checkpoint and its output table belong together.
 
-    Spark opens a state store per shuffle partition and saves each of them after every batch. The
-    state is far smaller than the flights, so a job has at most ``state_partitions`` of them. The
-    number is fixed when the checkpoint is created.
+    Spark opens a state store per shuffle partition and saves each of them after every batch. A job
+    has as many as the session, unless ``state_partitions`` limits them. The number is fixed when the
+    checkpoint is created.
     """
 
     checkpoint_dir: str
     every: str | None = None
-    state_partitions: int = STATE_PARTITIONS
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a prepared writer."""
@@ -46,9 +43,12 @@ class StreamRun:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{query_id}-{number}")
 
+        writer = stream.writeStream.outputMode(mode).foreachBatch(identified)
+        if self.state_partitions is None:
+            return self.start(writer)
         # A query copies the session's settings as it starts, so the limit can be lifted at once.
         with fewer_shuffle_partitions(stream.sparkSession, self.state_partitions):
-            return self.start(stream.writeStream.outputMode(mode).foreachBatch(identified))
+            return self.start(writer)
 
 
 def parquet_feed(
@@ -61,16 +61,16 @@ def parquet_feed(
     return _arrivals(spark, schema, files_per_batch).parquet(folder)
 
 
-def csv_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream flight CSV files in the regular layout, with each record's ``file_name``.
-
-    A file with another header stops the stream rather than being misread.
-    """
-    records = _arrivals(spark, FLIGHTS, files_per_batch).options(**CHECKED_CSV_OPTIONS).csv(folder)
-    return records.withColumn("file_name", source_file())
+def file_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the ``path`` of each non-empty file that arrives, without reading its content."""
+    layout = "path string, modificationTime timestamp, length long, content binary"
+    files = _arrivals(spark, layout, files_per_batch).format("binaryFile").load(folder)
+    return files.where("length > 0").select("path")
 
 
-def _arrivals(spark: SparkSession, schema: StructType, files_per_batch: int) -> DataStreamReader:
+def _arrivals(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int
+) -> DataStreamReader:
     # By default Spark skips a file that is dated a week before the newest, such as a late copy.
     return spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"

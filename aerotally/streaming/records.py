@@ -5,21 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from aerotally.functions.clock import MINUTES_PER_DAY, minute_to_timestamp
+from aerotally.filesystem import exists, join_path
 from aerotally.maintenance.records import IS_DELETE, latest_revisions
-from aerotally.schema import REVISIONS
-from aerotally.sources.partitioned import Partition, PartitionedTable
+from aerotally.schema import FLIGHTS, REVISIONS
+from aerotally.sources.csv_files import complete, literal_path, read_csv_dataset
+from aerotally.sources.partitioned import PartitionedTable, Sizes
 from aerotally.streaming.feeds import StreamRun
 
 
-def ingest_flights(flights: DataFrame, table_dir: str, run: StreamRun) -> StreamingQuery:
-    """Append every arriving record to a Parquet table, exactly once.
+def ingest_csv_files(files: DataFrame, table_dir: str, run: StreamRun) -> StreamingQuery:
+    """Append the records of each arriving flight file to a Parquet table, exactly once.
 
-    Read the table with Spark, which follows the sink's log and ignores files of failed attempts.
+    Fields are bound by each file's own header. Missing columns are null, extra ones are kept as
+    text, and ``file_name`` tells the source. Each batch has its own folder, which a replay rewrites.
     """
-    return run.start(flights.writeStream.format("parquet").option("path", table_dir))
+
+    def ingest(batch: DataFrame, batch_id: str) -> None:
+        # The feed bounds the number of files in a batch.
+        if paths := [literal_path(file.path) for file in batch.collect()]:
+            found = read_csv_dataset(batch.sparkSession, paths, infer=False, file_column="file_name")
+            folder = join_path(table_dir, f"batch={batch_id}")
+            complete(found, FLIGHTS).write.parquet(folder, "overwrite")
+
+    return run.for_each_batch(files, ingest)
+
+
+def read_ingested(spark: SparkSession, table_dir: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Open the table of :func:`ingest_csv_files`, with the ``extra`` columns that are wanted."""
+    texts = [StructField(name, StringType()) for name in ("file_name", *extra)]
+    layout = StructType([*FLIGHTS, *texts])
+    folders = [table_dir] if exists(spark, table_dir) else []
+    return spark.read.schema(layout).parquet(*folders).select(layout.names)
 
 
 def file_receipts(ingested: DataFrame) -> DataFrame:
@@ -37,20 +55,18 @@ def drop_resent_flights(
     """Append each distinct record once, however often and however late it is resent.
 
     The table is the job's only memory. A copy keeps its original's date and filing time, so a
-    batch is compared only with the stored rows of its own months and filing days. Copies collapse
+    batch is compared only with the stored rows of its own months and filing times. Copies collapse
     before any shuffle, and a replayed batch adds only what is missing.
     """
     return run.for_each_batch(flights, lambda batch, _: table.append_new(batch, _filed_with(batch)))
 
 
 def _filed_with(batch: DataFrame) -> Column:
-    """Holds for records that are undated or were filed on one of the batch's filing days."""
-    day = "unix_date(date(reported_at))"
-    (days,) = batch.selectExpr(f"collect_set({day})").first()
-    same_day = F.expr(f"{day} IN ({', '.join(map(str, days)) or 'NULL'})")
-    # The plain comparison lets the scan skip the files of earlier deliveries.
-    earliest = minute_to_timestamp(str(min(days, default=0) * MINUTES_PER_DAY))
-    return F.isnull("reported_at") | ((F.col("reported_at") >= earliest) & same_day)
+    """Holds for records that are undated or were filed between the batch's first and last one."""
+    first, last = batch.selectExpr("string(min(reported_at))", "string(max(reported_at))").first()
+    # The plain comparisons let the scan skip the files of earlier deliveries.
+    span = [F.lit(moment).cast("timestamp_ntz") for moment in (first, last)]
+    return F.isnull("reported_at") | F.col("reported_at").between(*span)
 
 
 def revised_flights_table(
@@ -75,9 +91,9 @@ def keep_latest_revisions(
 ) -> StreamingQuery:
     """Upsert and delete flights from a feed that repeats itself and arrives out of order."""
 
-    def both_sides(changes: DataFrame) -> set[Partition]:
-        periods = {partition[1:] for partition in table.partitions_of(changes)}
-        return {(withdrawn, *period) for period in periods for withdrawn in (0, 1)}
+    def both_sides(changes: DataFrame) -> Sizes:
+        sizes = table.partitions_of(changes)
+        return {(1 - withdrawn, *period): 0 for withdrawn, *period in sizes} | sizes
 
     def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return latest_revisions(stored.unionByName(changes))

@@ -22,7 +22,6 @@ from aerotally.functions.clock import (
 from aerotally.functions.delays import LATE_MINUTES
 from aerotally.operators.aggregates import sum_counts
 from aerotally.operators.lookups import name_origins
-from aerotally.operators.upserts import upsert
 from aerotally.reports import standard
 from aerotally.sources.partitioned import PartitionedTable
 from aerotally.sources.targets import Target
@@ -92,29 +91,32 @@ def keep_hourly_board(
 ) -> StreamingQuery:
     """Keep departures, cancellations and delays per airport and scheduled hour.
 
-    A late record updates its own hour, however old. Only the months that a batch changes are
-    rewritten.
+    A late record updates its own hour, however old. Each batch's counts are added to the board
+    once, under the batch's id, so the board is the job's only memory. Only the months that a batch
+    changes are rewritten.
     """
-    hours = (
+    hour = F.floor(scheduled_minute() / MINUTES_PER_HOUR)
+    departures = (
         flights.where("origin_airport IS NOT NULL")
         .where(is_scheduled())
-        .groupBy("origin_airport", F.floor(scheduled_minute() / MINUTES_PER_HOUR).alias("hour"))
-        .agg(
-            F.expr("count(*) AS flights"),
-            F.expr("count_if(cancelled = 1) AS cancelled_flights"),
-            F.expr(f"count_if(departure_delay >= {LATE_MINUTES}) AS late_departures"),
-            F.expr("max(departure_delay) AS max_departure_delay"),
+        .withColumn("hour", hour)
+        .select(
+            "origin_airport",
+            minute_to_timestamp(f"hour * {MINUTES_PER_HOUR}").alias("hour_start"),
+            F.expr("1L AS flights"),
+            F.expr("IF(cancelled = 1, 1L, 0L) AS cancelled_flights"),
+            F.expr(f"IF(departure_delay >= {LATE_MINUTES}, 1L, 0L) AS late_departures"),
+            F.expr("departure_delay AS max_departure_delay"),
         )
-        .withColumn("hour_start", minute_to_timestamp(f"hour * {MINUTES_PER_HOUR}"))
         .withColumns(month_of("hour_start"))
-        .select(board.schema.names)
     )
+    return run.for_each_batch(departures, lambda batch, name: board.merge(batch, _add_hours, name))
 
-    def update(changed: DataFrame, _: str) -> None:
-        with cached(changed):
-            board.merge(changed, partial(upsert, key=["origin_airport", "hour_start"]))
 
-    return run.for_each_batch(hours, update, "update")
+def _add_hours(board: DataFrame, departures: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("flights", "cancelled_flights", "late_departures")]
+    hours = board.unionByName(departures).groupBy("origin_airport", "hour_start", "year", "month")
+    return hours.agg(*sums, F.expr("max(max_departure_delay) AS max_departure_delay"))
 
 
 def _republish(

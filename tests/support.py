@@ -6,10 +6,13 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +53,22 @@ class Crash(Exception):
     """A failure that a test brings about."""
 
 
+@contextmanager
+def crash_after(module: ModuleType, function: str, calls: int = 1) -> Iterator[None]:
+    """Break off a block once one of a module's functions has run this many times."""
+    real, made = getattr(module, function), count(1)
+
+    def crashing(*arguments):
+        result = real(*arguments)
+        if next(made) == calls:
+            raise Crash
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(module, function, crashing)
+        yield
+
+
 def sample_dir(scale: str) -> str:
     """The folder of one of the sample data sets, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

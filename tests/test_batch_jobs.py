@@ -1,5 +1,6 @@
 """The reporting run from CSV files to published tables, and its restart."""
 
+import uuid
 from dataclasses import dataclass, field
 
 import pytest
@@ -15,9 +16,9 @@ from aerotally.plans.publishing import (
 )
 from aerotally.plans.receipts import column_receipts, run_receipt
 from aerotally.plans.resuming import ResumableTarget
-from aerotally.schema import REPORT_COLUMNS
-from aerotally.sources.targets import CsvTarget, FolderTarget
-from tests.support import Crash, bag, frame, rows, write_files
+from aerotally.schema import FLIGHTS, REPORT_COLUMNS
+from aerotally.sources.targets import ConnectorTarget, CsvTarget, FolderTarget
+from tests.support import Crash, bag, frame, rows, settings, write_files
 
 ALL_TABLES = [*RAW_TABLES, *REPORT_TABLES]
 
@@ -75,6 +76,42 @@ def test_a_run_to_a_text_target_has_the_same_control_totals(spark, tmp_path, awk
     assert receipt["flights"][1] is None
 
 
+class RereadingFolder(FolderTarget):
+    """Like a database, it reads its input twice and is not worth reading back."""
+
+    def overwrite(self, df, name):
+        df.count()
+        super().overwrite(df, name)
+
+    def is_columnar(self):
+        return False
+
+
+@pytest.mark.parametrize("kind", [FolderTarget, RereadingFolder])
+@pytest.mark.parametrize(("infer_types", "passes"), [(True, 2), (False, 1)])
+def test_a_run_reads_the_csv_text_at_most_twice(
+    spark, tmp_path, awkward_csv, kind, infer_types, passes
+):
+    def bytes_read():
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        return statistics.get("file").getLong("bytesRead")
+
+    # Equal lines take next to no room in Parquet, so nearly all bytes that are read are CSV.
+    lines = [",".join(FLIGHTS.names), *["2015,3,9,1,A1,1,T1,AAA" + "," * 25 + "x" * 950] * 16_000]
+    delivery = CsvDelivery(write_files(tmp_path, {"f.csv": lines}) + "/f.csv", awkward_csv, infer_types)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        before = bytes_read()
+        run_flight_reporting(spark, delivery, kind(str(tmp_path / "tables")))
+    assert passes <= (bytes_read() - before) / (tmp_path / "f.csv").stat().st_size < passes + 0.5
+
+
+def test_all_nine_tables_are_published_through_a_connector(spark, inputs, expected):
+    target = ConnectorTarget("jdbc", {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
+    publish_all(inputs, target)
+    counts = [(name, table.total()) for name, table in expected.items()]
+    assert rows(run_receipt(spark, target), "table_name", "row_count") == bag(*counts)
+
+
 def test_the_raw_load_keeps_columns_that_no_report_uses(spark, tmp_path):
     files = {
         "flights.csv": ["GATE,ORIGIN_AIRPORT", "7,00123"],

@@ -4,7 +4,7 @@ import pytest
 
 from aerotally.cli import REPORT_STREAMS, TABLE_STREAMS, main
 from aerotally.reports.queries import punctuality_rate
-from tests.support import rows
+from tests.support import bag, rows, write_files
 
 
 @pytest.fixture
@@ -48,6 +48,21 @@ def test_sql(command, awkward):
     assert "Never flies" in command("sql", "--data", awkward, "SELECT airline FROM airlines")
 
 
+@pytest.mark.parametrize("loaded", [False, True], ids=["from CSV", "from loaded tables"])
+def test_a_delivery_is_queried_and_published_with_its_extra_column(
+    spark, command, awkward_csv, tmp_path, loaded
+):
+    write_files(tmp_path, {"f.csv": ["GATE,AIRLINE,YEAR,CANCELLED,ARRIVAL_DELAY", "G7,A1,2015,0,-3.0"]})
+    source = ["--flights", tmp_path / "f.csv", "--lookups", awkward_csv]
+    if loaded:
+        command("load", *source, "--folder", tmp_path / "raw")
+        source = ["--data", tmp_path / "raw"]
+    assert "G7:-4" in command("sql", *source, "SELECT gate || ':' || (arrival_delay - 1) FROM flights")
+    assert "100.0" in command("query", "punctuality_rate", *source)
+    command("publish", *source, "--folder", tmp_path / "out")
+    assert rows(spark.read.parquet(f"{tmp_path}/out/flights"), "gate") == bag(("G7",))
+
+
 def test_check_inbox(command, awkward_csv, tmp_path):
     shown = command("check-inbox", awkward_csv, "--folder", tmp_path)
     assert "airports.csv" in shown and "missing_column" in shown

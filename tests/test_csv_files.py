@@ -14,7 +14,7 @@ from tests.support import bag, rows, settings, write_files
 def test_names_come_from_the_header_and_types_from_the_values(spark, tmp_path):
     lines = ["CODE,Clock,Ratio,AT,Note", '00123,0005,1.5,2015-03-08 02:30:00," a, \\"b\\" "']
     write_files(tmp_path, {"wanted[1].csv": lines, "wanted1.csv": ["x", "1"]})
-    df = read_csv_table(spark, f"{tmp_path}/", "wanted[1].csv", keep_as_text=["CODE"])
+    df = read_csv_table(spark, f"{tmp_path}/", "wanted[1].csv", StructType.fromDDL("code string"))
     assert df.schema == StructType.fromDDL(
         "code string, clock int, ratio double, at timestamp_ntz, note string"
     )
@@ -35,8 +35,8 @@ def test_files_with_different_headers_are_matched_by_name(spark, tmp_path):
     assert rows(df) == bag((1, "007", 2.0, None), (3, "x", 2.5, "G1"))
 
 
-def test_reader_options_pass_through(spark, tmp_path):
-    df = read_csv_dataset(spark, write_files(tmp_path, {"1.csv": ["a", "NA", "4"]}), nullValue="NA")
+def test_a_chosen_text_is_read_as_null(spark, tmp_path):
+    df = read_csv_dataset(spark, write_files(tmp_path, {"1.csv": ["a", "NA", "4"]}), null_text="NA")
     assert rows(df) == bag((None,), (4,))
 
 
@@ -48,6 +48,47 @@ def test_conform_repairs_drifted_types_and_keeps_other_columns(spark, tmp_path):
     assert rows(df) == bag((None, 5, None, None, "e"), (None, None, 7, 8, "f"))
 
 
+VALUES = {
+    "5.0,9007199254740993,12d,2015": (5, 9007199254740993, None, None),
+    ",1.5,NaN,2015-03-08 02:30:00": (None, None, None, datetime(2015, 3, 8, 2, 30)),
+    "NA,12d,-.5e1,2015-02-30 00:00:00": (None, None, -5.0, None),
+    "12d, 007 ,3,2015-03-08T02:30:00": (None, 7, 3.0, None),
+    '"0045",9223372036854775808,Infinity': (45, None, None, None),
+}
+
+
+@pytest.mark.parametrize("way", ["one file", "a file each", "each alone", "fixed layout"])
+def test_a_value_depends_on_its_own_text_only(spark, tmp_path, way):
+    layout = StructType.fromDDL("delay int, number bigint, latitude double, at timestamp_ntz")
+    header = ",".join(layout.names)
+    files = {f"{n}.csv": [header.upper() if n % 2 else header, line] for n, line in enumerate(VALUES)}
+    folder = write_files(tmp_path, {"all.csv": [header, *VALUES]} if way == "one file" else files)
+    read = read_csv_typed if way == "fixed layout" else read_csv_dataset
+    paths = [f"{folder}/{name}" for name in files] if way == "each alone" else [folder]
+    found = (rows(conform(read(spark, path, layout), layout)) for path in paths)
+    assert sum(found, bag()) == bag(*VALUES.values())
+
+
+def test_repeated_headers_lines_of_spaces_and_unclosed_quotes_are_records(spark, tmp_path):
+    lines = ["YEAR,NOTE", '2014,"cut off, then', "YEAR,NOTE", "  ", "  ", '2015,5" of "snow",x']
+    df = read_csv_dataset(spark, write_files(tmp_path, {"1.csv": lines, "2.csv": ["note", "\t"]}))
+    assert rows(df, "year", "note") == bag(
+        ("2014", "cut off, then"),
+        ("YEAR", "NOTE"),
+        *[("  ", None)] * 2,
+        ("2015", '5" of "snow"'),
+        (None, "\t"),
+    )
+
+
+def test_a_split_file_has_one_header_whatever_its_names(spark, tmp_path):
+    lines = ["1,,a,A", *(f"{n},{n},{n},{n}" for n in range(2000)), "0,0,0,0.5"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        df = read_csv_dataset(spark, write_files(tmp_path, {"1.csv": lines, "2.csv": []}))
+        assert df.dtypes == [("1", "int"), ("_c1", "int"), ("a", "int"), ("a3", "double")]
+        assert df.count() == 2001
+
+
 def test_a_typed_read_refuses_reordered_columns(spark, tmp_path):
     layout = StructType.fromDDL("a int, b string")
     write_files(tmp_path, {"good.csv": ["A,B", "junk,007"], "bad.csv": ["B,A", "1,2"]})

@@ -72,6 +72,6 @@ def test_the_audit_sample_is_stored_and_close_to_the_population(spark, tmp_path,
     found = queries.sampled_punctuality(spark, data_dir, 7, str(tmp_path))
     assert by_key(found.collect(), 1) == expected
 
-    stored = rows(FolderTarget(str(tmp_path)).read(spark, audit.SAMPLE_TABLE))
+    stored = rows(FolderTarget(str(tmp_path)).read(spark, audit.SAMPLE_TABLE).drop("population"))
     assert stored.total() == sum(size for _, size, _ in expected.values())
     assert stored <= rows(read_flights(spark, data_dir))

@@ -11,10 +11,10 @@ from aerotally.operators import numbering
 from aerotally.operators.aggregates import exact_percentiles, first_per_group, last_per_group
 from aerotally.operators.asof import join_next
 from aerotally.operators.overlaps import set_overlaps
-from aerotally.operators.sampling import sample_per_group
+from aerotally.operators.sampling import place_in_files, sample_per_group
 from aerotally.operators.sessions import merge_spans
-from aerotally.operators.upserts import new_rows, upsert
-from tests.support import bag, frame, rows
+from aerotally.operators.upserts import new_rows, without_keys
+from tests.support import bag, frame, plan_of, rows, settings
 
 
 def nulls_first(row):
@@ -115,30 +115,38 @@ def test_set_overlaps(spark):
     assert rows(found, "owner_a", "owner_b", "shared", "size_a", "size_b") == bag(*expected)
 
 
-def test_upsert_and_new_rows_treat_nulls_as_equal(spark):
+def test_without_keys_and_new_rows_treat_nulls_as_equal(spark):
     stored = frame(spark, "k int, v int", [(1, 1), (1, 1), (None, 2), (None, 3)])
     arrived = frame(spark, "k int, v int", [(None, 2), (2, None), (2, None)])
-    merged = upsert(stored, arrived.distinct(), ["k"])
-    assert rows(merged) == bag((1, 1), (1, 1), (None, 2), (2, None))
+    assert rows(without_keys(stored, arrived, ["k"])) == bag((1, 1), (1, 1))
     assert rows(new_rows(arrived, stored)) == bag((2, None))
 
 
-def test_a_sample_has_its_exact_size_and_depends_only_on_rows_and_seed(spark):
+def test_a_sample_has_its_exact_size_and_depends_only_on_files_and_seed(spark, tmp_path):
     population = [("large", v % 700) for v in range(1000)] + [("small", None)] * 3 + [("small", 1)]
-    df = frame(spark, "k string, v int", population)
-    sample = rows(sample_per_group(df, "k", 50, seed=1))
+    frame(spark, "k string, v int", population).write.parquet(str(tmp_path / "rows"))
+
+    def drawn(seed):
+        return sample_per_group(spark.read.parquet(str(tmp_path / "rows")), "k", 50, seed, place_in_files())
+
+    sample = rows(drawn(1), "k", "v")
     assert sample <= Counter(population)
-    assert Counter(key for key, _ in sample.elements()) == {"large": 50, "small": 4}
-    assert rows(sample_per_group(df.repartition(5, "v"), "k", 50, seed=1)) == sample
-    assert rows(sample_per_group(df, "k", 50, seed=2)) != sample
+    assert rows(drawn(1), "k", "population") == {("large", 1000): 50, ("small", 4): 4}
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert rows(drawn(1), "k", "v") == sample
+    assert rows(drawn(2), "k", "v") != sample
+
+    _, before_the_only_shuffle = plan_of(drawn(1)).split("Exchange hashpartitioning")
+    assert "<= 200.0" in before_the_only_shuffle
 
 
 def test_copies_are_sampled_as_separate_members(spark):
     groups, members, copies, size = 400, 600, 200, 30
     df = spark.range(groups * members).selectExpr(
-        f"id DIV {members} AS k", f"greatest(id % {members} - {copies - 1}, 0) AS v"
+        "id", f"id DIV {members} AS k", f"greatest(id % {members} - {copies - 1}, 0) AS v"
     )
-    drawn = sample_per_group(df, "k", size, seed=0).groupBy("k").agg(F.expr("count_if(v = 0) AS n"))
+    sample = sample_per_group(df, "k", size, 0, F.col("id"))
+    drawn = sample.groupBy("k").agg(F.expr("count_if(v = 0) AS n"))
     mean, variance = drawn.agg(F.avg("n"), F.variance("n")).first()
     # The moments of the hypergeometric distribution, within four standard errors.
     share = copies / members

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerotally.operators.aggregates import sum_counts
+from aerotally.sources import partitioned
 from aerotally.sources.partitioned import PartitionedTable
-from tests.support import Crash, bag, data_files, frame, rows
+from tests.support import bag, crash_after, data_files, frame, rows
 
 LAYOUT = "year int, month int, total long"
 STORED = [(2015, 1, 10), (2015, 2, 20), (2015, None, 30), (None, -1, 40)]
@@ -54,23 +55,29 @@ def test_a_change_takes_effect_once(table, totals):
     assert not list(Path(table.path).glob("_changes/staged-*"))
 
 
-@pytest.mark.parametrize("moment", ["before the swap", "during the swap", "after the swap"])
-@pytest.mark.parametrize("replayed", [True, False], ids=["replayed", "followed by another"])
-def test_an_interrupted_merge_is_neither_lost_nor_doubled(
-    table, totals, monkeypatch, moment, replayed
-):
-    swap = PartitionedTable._swap
-
-    def crashing_swap(self, staged, partitions):
-        if moment == "during the swap":
-            self._empty((2015, 1))
-        elif moment == "after the swap":
-            swap(self, staged, partitions)
-        raise Crash
+def test_a_changed_partition_is_computed_and_written_once(spark, table, totals):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(total):
+        computed.add(1)
+        return total
+
+    table.merge(totals([(2015, 1, 1)]), lambda *both: add_up(*both).withColumn("total", counted("total")))
+    assert computed.value == 1
+    (written,) = data_files(f"{table.path}/year=2015/month=1").values()
+    assert written < Path(table.path, "year=2015/month=1/_SUCCESS").stat().st_mtime_ns
 
+
+@pytest.mark.parametrize(
+    ("step", "calls"),
+    [("write_text", 1), ("run_together", 1), ("move_files", 1), ("move_files", 2)],
+    ids=["staged", "emptied", "half moved", "all moved"],
+)
+@pytest.mark.parametrize("replayed", [True, False], ids=["replayed", "followed by another"])
+def test_an_interrupted_merge_is_neither_lost_nor_doubled(table, totals, step, calls, replayed):
     change = totals([(2015, 1, 1), (2015, 2, 2)])
-    with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(PartitionedTable, "_swap", crashing_swap)
+    with crash_after(partitioned, step, calls):
         table.merge(change, add_up, "first")
 
     if replayed:

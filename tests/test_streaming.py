@@ -12,8 +12,8 @@ from aerotally.schema import FLIGHTS, REVISIONS
 from aerotally.sources.partitioned import PartitionedTable
 from aerotally.sources.targets import FolderTarget
 from aerotally.streaming import duties, records, reports
-from aerotally.streaming.feeds import StreamRun, csv_feed, parquet_feed
-from aerotally.workspace import shuffle_partitions
+from aerotally.streaming.feeds import StreamRun, file_feed, parquet_feed
+from aerotally.workspace import SHUFFLE_SETTING, shuffle_partitions
 from tests.support import ORDINARY_FLIGHT, arrow_table, bag, rows, write_files
 
 
@@ -45,7 +45,7 @@ def feed(tmp_path):
 
 def test_each_csv_file_is_ingested_once_however_old(spark, feed):
     def job(run):
-        return records.ingest_flights(csv_feed(spark, str(feed.inbox), 1), str(feed.output), run)
+        return records.ingest_csv_files(file_feed(spark, str(feed.inbox), 1), str(feed.output), run)
 
     header = ",".join(FLIGHTS.names)
     write_files(feed.inbox, {"a +%.csv": [header.upper(), "2015,1", "", "2015,1"]})
@@ -58,6 +58,22 @@ def test_each_csv_file_is_ingested_once_however_old(spark, feed):
     assert rows(receipts) == bag(("a +%.csv", 2015, 1, 2, 0, None), ("c.csv", None, 2, 1, 0, None))
 
 
+def test_csv_files_are_bound_by_their_own_headers_across_a_restart(spark, feed):
+    def job(run):
+        return records.ingest_csv_files(file_feed(spark, str(feed.inbox)), str(feed.output), run)
+
+    feed.run(job)
+    assert records.read_ingested(spark, str(feed.output)).count() == 0
+    write_files(feed.inbox, {"a.csv": ["YEAR,MONTH,DAY", "2015,1,5.0"], "[b].csv": ["day,year", "6,2014"]})
+    feed.run(job)
+    write_files(feed.inbox, {"c.csv": ["GATE,Month,Year", "007,2,2016"], "empty.csv": []})
+    feed.run(job)
+    ingested = records.read_ingested(spark, str(feed.output), ["gate"])
+    assert rows(ingested, "file_name", "year", "month", "day", "gate") == bag(
+        ("a.csv", 2015, 1, 5, None), ("[b].csv", 2014, None, 6, None), ("c.csv", 2016, 2, None, "007")
+    )
+
+
 def stream_in_two_runs(spark, feed, awkward, job):
     for part in Path(awkward, "flights.parquet").iterdir():
         (feed.inbox / part.name).write_bytes(part.read_bytes())
@@ -120,6 +136,7 @@ def test_a_late_record_updates_its_own_hour(spark, feed):
     assert rows(board.read().drop("origin_airport", "year", "month")) == bag(
         (datetime(2015, 1, 1, 0), 2, 1, 1, 15), (datetime(2016, 3, 9, 8), 1, 0, 0, 0)
     )
+    assert not (feed.progress / "state").exists()
 
 
 def test_copies_are_dropped_across_batches_and_refiled_records_stay(spark, feed):
@@ -188,7 +205,7 @@ def test_a_late_leg_joins_duties_that_began_months_apart(spark, feed):
 
 def test_a_job_with_an_interval_keeps_running(spark, feed):
     run = StreamRun(str(feed.progress), every="100 milliseconds")
-    query = records.ingest_flights(parquet_feed(spark, str(feed.inbox)), str(feed.output), run)
+    query = records.ingest_csv_files(file_feed(spark, str(feed.inbox)), str(feed.output), run)
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -196,11 +213,14 @@ def test_a_job_with_an_interval_keeps_running(spark, feed):
         query.stop()
 
 
-def test_state_partitions_are_limited_for_the_job_alone(spark, feed):
+@pytest.mark.parametrize(("limit", "expected"), [(None, 20), (2, 2)])
+def test_a_job_has_the_sessions_partitions_unless_it_is_limited(spark, feed, limit, expected):
     feed.deliver({})
-    board = reports.hourly_board_table(spark, str(feed.output))
-    run = StreamRun(str(feed.progress), state_partitions=2)
-    reports.keep_hourly_board(parquet_feed(spark, str(feed.inbox)), board, run).awaitTermination()
+    session = spark.newSession()
+    session.conf.set(SHUFFLE_SETTING, 20)
+    counts = parquet_feed(session, str(feed.inbox)).groupBy("airline").count()
+    run = StreamRun(str(feed.progress), state_partitions=limit)
+    run.for_each_batch(counts, lambda batch, _: batch.count(), "complete").awaitTermination()
     state = spark.read.format("state-metadata").load(str(feed.progress))
-    assert rows(state, "numPartitions") == bag((2,))
-    assert shuffle_partitions(spark) > 2
+    assert rows(state, "numPartitions") == bag((expected,))
+    assert shuffle_partitions(session) == 20

@@ -49,7 +49,7 @@ def test_overwriting_leaves_nothing_behind_and_keeps_text_exact(spark, target):
     assert (emptied.columns, emptied.count()) == (["kind", "note"], 0)
 
 
-@pytest.mark.parametrize("target", ["csv", "jdbc"], indirect=True)
+@pytest.mark.parametrize("target", ["csv", "jdbc", "connector"], indirect=True)
 def test_lists_become_json_where_the_format_has_none(spark, target):
     target.overwrite(frame(spark, "k string, v array<string>", [("a", ["X", "Y"]), ("b", [])]), "t")
     assert rows(target.read(spark, "t")) == bag(("a", '["X","Y"]'), ("b", "[]"))
@@ -63,6 +63,14 @@ def test_flight_records_keep_their_types_and_values(spark, target, awkward_input
     assert rows(stored) == rows(awkward_inputs.flights)
 
 
+@pytest.mark.parametrize("target", ["parquet", "csv"], indirect=True)
+def test_a_failed_overwrite_keeps_the_old_table(spark, target):
+    target.overwrite(spark.range(3), "t")
+    with pytest.raises(Exception, match="made-up failure"):
+        target.overwrite(spark.range(9).where("id < 8 OR raise_error('made-up failure')"), "t")
+    assert target.read(spark, "t").count() == 3
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_name_cannot_reach_beyond_its_table(spark, tmp_path, name):
     with pytest.raises(ValueError, match="Not a table name"):
