@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.filesystem import join_path
 from aerotally.maintenance import records
+from aerotally.maintenance.history import flight_history
 from aerotally.maintenance.raw_flights import store_flights
 from aerotally.schema import FLIGHT_KEY
 from aerotally.sources.tables import read_flights, read_table
@@ -11,6 +12,7 @@ from aerotally.sources.targets import FolderTarget, output_folder
 
 LATEST_FLIGHTS_TABLE = "latest_flights"
 REVISED_FLIGHTS_TABLE = "revised_flights"
+HISTORY_TABLE = "flight_history"
 
 
 def deduplicate_flights(
@@ -39,3 +41,13 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carriers' monthly figures that the pending revisions would change."""
     revisions = read_table(spark, data_dir, "flight_revisions")
     return records.revision_impact(read_flights(spark, data_dir), revisions)
+
+
+def flight_record_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store every version of each flight's outcome with the period it was valid, and return them."""
+    target = FolderTarget(output_folder(spark, output_dir))
+    revisions = read_table(spark, data_dir, "flight_revisions")
+    target.overwrite(flight_history(read_flights(spark, data_dir), revisions), HISTORY_TABLE)
+    return target.read(spark, HISTORY_TABLE)

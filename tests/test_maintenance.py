@@ -2,10 +2,25 @@
 
 from datetime import datetime
 
-from aerotally.maintenance import monthly_counts, raw_flights, records
+import pytest
+
+from aerotally.definitions import sql_definition
+from aerotally.maintenance import history, monthly_counts, queries, raw_flights, records
+from aerotally.maintenance.mart import FlightMart
 from aerotally.reports.standard import monthly_flight_totals, tally
-from aerotally.schema import REVISIONS
-from tests.support import ORDINARY_FLIGHT, bag, data_files, flights, frame, rows
+from aerotally.schema import FLIGHTS, REVISIONS
+from aerotally.sources import partitioned
+from aerotally.sources.tables import read_table
+from tests.support import (
+    ORDINARY_FLIGHT,
+    assert_matches_sql,
+    bag,
+    crash_after,
+    data_files,
+    flights,
+    frame,
+    rows,
+)
 
 
 def test_the_latest_record_is_kept_whole(spark):
@@ -40,6 +55,19 @@ def test_revisions_rewrite_only_their_months_and_can_be_merged_twice(spark, tmp_
     assert data_files(f"{tmp_path}/year=2015/month=4") == april
 
 
+@pytest.mark.parametrize("step", ["run_together", "move_files"], ids=["emptied", "half moved"])
+def test_a_merge_of_revisions_that_crashed_loses_no_row(spark, tmp_path, step):
+    stored = [{"month": month, "day": day} for month in (1, 2) for day in (1, 2)]
+    table = raw_flights.store_flights(flights(spark, *stored), str(tmp_path))
+    upsert = ORDINARY_FLIGHT | {"change_kind": "upsert", "day": 1, "arrival_delay": 7}
+    revisions = frame(spark, REVISIONS, [upsert | {"revision_id": n, "month": n} for n in (1, 2)])
+    with crash_after(partitioned, step):
+        records.merge_revisions(table, revisions)
+    records.merge_revisions(table, revisions)
+    found = rows(table.read(), "month", "day", "arrival_delay")
+    assert found == bag((1, 1, 7), (1, 2, 0), (2, 1, 7), (2, 2, 0))
+
+
 def test_a_reload_replaces_or_empties_only_the_named_months(spark, tmp_path):
     first = flights(spark, {"month": 1}, {"month": 2}, {"month": 3}, {"year": None})
     table = raw_flights.store_flights(first, str(tmp_path))
@@ -70,3 +98,44 @@ def test_deliveries_add_up_to_a_full_recount_and_count_once(spark, tmp_path, awk
     added = monthly_flight_totals(tally(everything.where("year = 2016")), airlines, airports)
     assert rows(changes, *key, "number_of_flights") == rows(recount)
     assert rows(changes.where("row_change <> 'unchanged'"), *key, "added_flights") == rows(added)
+
+
+def test_the_mart_holds_every_flight_once_under_ids_that_last(spark, tmp_path, awkward_inputs):
+    everything, mart = awkward_inputs.flights, FlightMart(spark, str(tmp_path))
+    newcomer = flights(spark, {"airline": "NEW", "destination_airport": "NEW"})
+    assert mart.load(awkward_inputs, "first")
+    members, files = rows(mart.dimension("origin_airport").read()), data_files(mart.facts.path)
+    second = awkward_inputs._replace(flights=newcomer)
+    assert [mart.load(second, "second") for _ in range(2)] == [True, False]
+
+    assert rows(mart.read(), *FLIGHTS.names) == rows(everything) + rows(newcomer)
+    assert members < rows(mart.dimension("origin_airport").read())
+    assert files.items() < data_files(mart.facts.path).items()
+    for column, names in zip(["airline", "origin_airport"], awkward_inputs[1:]):
+        ids, codes, found, _ = zip(*mart.dimension(column).read().collect())
+        assert len(set(ids) - {None}) == len(set(codes)) == len(codes)
+        listed = [row[:2] for row in names.collect()]
+        assert set(codes) >= {None, "NEW", *(code for code, _ in listed)}
+        smallest = dict(sorted((pair for pair in listed if None not in pair), reverse=True))
+        assert list(found) == [smallest.get(code) for code in codes]
+
+
+def test_history_is_the_same_in_blocks_of_any_size(spark, awkward, awkward_inputs):
+    revisions = read_table(spark, awkward, "flight_revisions")
+    found = history.flight_history(awkward_inputs.flights, revisions, block_size=3)
+    assert_matches_sql(found, sql_definition(queries.flight_record_history), awkward)
+
+
+@pytest.mark.parametrize("block_size", [2, history.BLOCK_SIZE])
+def test_only_a_change_opens_a_version_and_time_never_runs_back(spark, block_size):
+    day = [datetime(2015, 3, 10 + n) for n in range(4)]
+    columns = ("revision_id", "change_kind", "arrival_delay", "reported_at")
+    changes = [(1, "upsert", 0, day[2]), (2, "upsert", 9, day[1]), (3, "delete", 9, day[3])]
+    changes += [(4, "delete", None, None), (4, "delete", None, None)]
+    revisions = frame(spark, REVISIONS, [ORDINARY_FLIGHT | dict(zip(columns, c)) for c in changes])
+    versions = history.flight_history(flights(spark, {"reported_at": day[0]}), revisions, block_size)
+    assert rows(versions, "version_no", "revision_id", "arrival_delay", "valid_from", "valid_to") == bag(
+        (1, None, 0, day[0], day[2]), (2, 2, 9, day[2], day[3]), (3, 3, None, day[3], None)
+    )
+    known = [rows(history.as_known_at(versions, moment), "arrival_delay") for moment in day[1:]]
+    assert known == [bag((0,)), bag((9,)), bag()]
