@@ -13,5 +13,7 @@ from importlib import resources
 def sql_definition(query: Callable) -> str | None:
     """Return the SQL that defines a query function's result, or None if it has none."""
     package = inspect.getmodule(query).__package__
+    if not package:
+        return None
     definition = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None
