@@ -52,8 +52,8 @@ def flight_history(
 def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
     """The flights as they stood at a moment, without the deleted ones."""
     now = f"TIMESTAMP_NTZ '{moment.isoformat()}'"
-    begun, not_ended = f"valid_from IS NULL OR valid_from <= {now}", f"is_current OR valid_to > {now}"
-    return history.where(begun).where(not_ended).where("NOT deleted")
+    begun = history.where(f"valid_from IS NULL OR valid_from <= {now}")
+    return begun.where(f"is_current OR valid_to > {now}").where("NOT deleted")
 
 
 def _entries(flights: DataFrame, revisions: DataFrame, block_size: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """A star schema of flights whose joins neither drop nor double a record.
 
-The carrier and airport lists have gaps and repeated codes. A dimension instead has exactly one member
-for every code that is listed or flown, and one for the null code.
+The carrier and airport lists have gaps and repeated codes. A dimension instead has exactly one
+member for every code that is listed or flown, and one for the null code.
 """
 
 from dataclasses import dataclass
@@ -78,7 +78,9 @@ class FlightMart:
         null_code = self.spark.sql("SELECT string(NULL), string(NULL)")
         codes = names.toDF("code", "name").where("code IS NOT NULL").union(flown).union(null_code)
         whole_table = {(0,): 0, (1,): 0}
-        self.dimension(code_columns[0]).merge(codes, _with_new_members, affected=lambda _: whole_table)
+        self.dimension(code_columns[0]).merge(
+            codes, _with_new_members, affected=lambda _: whole_table
+        )
 
 
 def _with_new_members(members: DataFrame, codes: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_record_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every version of each flight's outcome with the period it was valid, and return them."""
+    """Store and return every version of each flight's outcome, with the period it was valid."""
     target = FolderTarget(output_folder(spark, output_dir))
     revisions = read_table(spark, data_dir, "flight_revisions")
     target.overwrite(flight_history(read_flights(spark, data_dir), revisions), HISTORY_TABLE)

@@ -1,7 +1,7 @@
 """Linear regression that wild values cannot sway, in the outcome or in the inputs.
 
-It minimises the Cauchy loss by iteratively reweighted least squares, with a further weight that falls
-as an example's inputs lie further from their medians. Each step is one aggregate.
+It minimises the Cauchy loss by iteratively reweighted least squares, with a further weight that
+falls as an example's inputs lie further from their medians. Each step is one aggregate.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,9 @@ def fit_robust_line(
 ) -> RobustLine:
     """Regress ``outcome`` on ``inputs``, of which a null one is taken at its median."""
     names = [*inputs, outcome]
-    quartiles = [own or [0.0] * 3 for own in examples.approxQuantile(names, [0.25, 0.5, 0.75], 1e-4)]
+    quartiles = [
+        own or [0.0] * 3 for own in examples.approxQuantile(names, [0.25, 0.5, 0.75], 1e-4)
+    ]
     medians = [middle for _, middle, _ in quartiles]
     spreads = [max(high - low, 1.0) for low, _, high in quartiles]
     *scaled, target = [
@@ -55,5 +57,7 @@ def fit_robust_line(
         sums = examples.selectExpr(*names, f"{trust} AS trust").selectExpr(*products).first()
         moments = np.reshape(sums, (len(terms), -1))
         ridge = RIDGE * (1 + moments[0, 0]) * np.eye(len(terms))
-        earlier, coefficients = coefficients, np.linalg.solve(moments[:, :-1] + ridge, moments[:, -1])
+        earlier, coefficients = coefficients, np.linalg.solve(
+            moments[:, :-1] + ridge, moments[:, -1]
+        )
         moved = np.abs(coefficients - earlier).max()

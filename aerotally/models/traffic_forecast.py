@@ -80,7 +80,7 @@ def forecast_airport_traffic(
 
 
 def _recorded_days(history: DataFrame, first_day: date) -> DataFrame:
-    """Each day of the months that have records, with the network's ``total`` and the month's ``mean``."""
+    """Each day of the months that have records, with its ``total`` and the month's ``mean``."""
     totals = history.groupBy("flight_date").agg(F.expr("double(sum(flights)) AS total"))
     months = totals.select(F.trunc("flight_date", "month").alias("month")).distinct()
     return (

@@ -1,8 +1,8 @@
 """Readers for CSV deliveries.
 
 A file starts with a header, and every other line that is not empty is a record. Commas separate
-fields, double quotes enclose them and a backslash escapes a quote. Empty and missing fields are null,
-surplus fields are ignored and nothing is trimmed. Column names come back in lower case.
+fields, double quotes enclose them and a backslash escapes a quote. Empty and missing fields are
+null, surplus fields are ignored and nothing is trimmed. Column names come back in lower case.
 
 Fields are read as text and converted once, so a value never depends on other records or on how they
 are split over files.
@@ -67,8 +67,8 @@ def read_csv_dataset(
     if any(column.header != usual or column.in_several_headers for column in columns):
         names = F.lit([column.name for column in columns])
         own = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-        unusual = files.where(F.col("header") != F.lit(usual)).select("file_id", own.alias("places"))
-        lines = lines.join(unusual, "file_id", "left")
+        unusual = files.where(F.col("header") != F.lit(usual))
+        lines = lines.join(unusual.select("file_id", own.alias("places")), "file_id", "left")
         places = [F.coalesce(F.col("places")[n], F.lit(place)) for n, place in enumerate(places)]
 
     declared = {field.name: field.dataType for field in layout or ()}

@@ -123,7 +123,9 @@ class PartitionedTable:
         moving = join_path(staging, "_moving")
         if pending["replace"] and not exists(self.spark, moving):
             nothing = self.read([])
-            run_together(self.spark, [partial(self._empty, p, nothing) for p in pending["partitions"]])
+            run_together(
+                self.spark, [partial(self._empty, p, nothing) for p in pending["partitions"]]
+            )
             write_text(self.spark, moving, "")
         for partition in pending["partitions"]:
             move_files(self.spark, self._folder(partition, staging), self._folder(partition))
@@ -136,7 +138,9 @@ class PartitionedTable:
     ) -> None:
         staging = f"staged-{uuid.uuid4().hex}"
         self._write(rows, sizes, self._journal(staging), "errorifexists")
-        pending = dict(staging=staging, partitions=list(sizes), replace=replace, change_id=change_id)
+        pending = dict(
+            staging=staging, partitions=list(sizes), replace=replace, change_id=change_id
+        )
         write_text(self.spark, self._journal("pending"), json.dumps(pending))
         self.recover()
         files, own_staging = resolve(self.spark, self._journal(staging))
@@ -147,7 +151,8 @@ class PartitionedTable:
         fair_share = sum(sizes.values()) / shuffle_partitions(self.spark)
         is_heavy = self._within([p for p, size in sizes.items() if size > fair_share])
         gathered = gather_groups(rows.select(self.schema.names), self.partition_by, is_heavy)
-        gathered.write.option("partitionOverwriteMode", "static").parquet(path, mode, self.partition_by)
+        writer = gathered.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode, self.partition_by)
 
     def _empty(self, partition: Partition, nothing: DataFrame) -> None:
         """Overwrite a partition with no rows. Being partitioned, the write leaves no data file."""

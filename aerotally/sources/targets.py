@@ -246,7 +246,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 @contextmanager
 def _ready_to_replace(df: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Spark empties a folder before it computes the new rows, so they are computed elsewhere first."""
+    """Spark empties a folder before computing its new rows, so compute them elsewhere first."""
     if not exists(df.sparkSession, folder):
         yield df
         return

@@ -21,8 +21,8 @@ class StreamRun:
     in what has arrived and then ends. A checkpoint and its output table belong together.
 
     Spark opens a state store per shuffle partition and saves each of them after every batch. A job
-    has as many as the session, unless ``state_partitions`` limits them. The number is fixed when the
-    checkpoint is created.
+    has as many as the session, unless ``state_partitions`` limits them. The number is fixed when
+    the checkpoint is created.
     """
 
     checkpoint_dir: str
@@ -61,7 +61,9 @@ def parquet_feed(
     return _arrivals(spark, schema, files_per_batch).parquet(folder)
 
 
-def file_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def file_feed(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Stream the ``path`` of each non-empty file that arrives, without reading its content."""
     layout = "path string, modificationTime timestamp, length long, content binary"
     files = _arrivals(spark, layout, files_per_batch).format("binaryFile").load(folder)

@@ -19,13 +19,16 @@ def ingest_csv_files(files: DataFrame, table_dir: str, run: StreamRun) -> Stream
     """Append the records of each arriving flight file to a Parquet table, exactly once.
 
     Fields are bound by each file's own header. Missing columns are null, extra ones are kept as
-    text, and ``file_name`` tells the source. Each batch has its own folder, which a replay rewrites.
+    text, and ``file_name`` tells the source. Each batch has its own folder, which a replay
+    rewrites.
     """
 
     def ingest(batch: DataFrame, batch_id: str) -> None:
         # The feed bounds the number of files in a batch.
         if paths := [literal_path(file.path) for file in batch.collect()]:
-            found = read_csv_dataset(batch.sparkSession, paths, infer=False, file_column="file_name")
+            found = read_csv_dataset(
+                batch.sparkSession, paths, infer=False, file_column="file_name"
+            )
             folder = join_path(table_dir, f"batch={batch_id}")
             complete(found, FLIGHTS).write.parquet(folder, "overwrite")
 

@@ -98,7 +98,9 @@ def test_a_run_reads_the_csv_text_at_most_twice(
 
     # Equal lines take next to no room in Parquet, so nearly all bytes that are read are CSV.
     lines = [",".join(FLIGHTS.names), *["2015,3,9,1,A1,1,T1,AAA" + "," * 25 + "x" * 950] * 16_000]
-    delivery = CsvDelivery(write_files(tmp_path, {"f.csv": lines}) + "/f.csv", awkward_csv, infer_types)
+    delivery = CsvDelivery(
+        write_files(tmp_path, {"f.csv": lines}) + "/f.csv", awkward_csv, infer_types
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
         before = bytes_read()
         run_flight_reporting(spark, delivery, kind(str(tmp_path / "tables")))

@@ -52,12 +52,16 @@ def test_sql(command, awkward):
 def test_a_delivery_is_queried_and_published_with_its_extra_column(
     spark, command, awkward_csv, tmp_path, loaded
 ):
-    write_files(tmp_path, {"f.csv": ["GATE,AIRLINE,YEAR,CANCELLED,ARRIVAL_DELAY", "G7,A1,2015,0,-3.0"]})
+    write_files(
+        tmp_path, {"f.csv": ["GATE,AIRLINE,YEAR,CANCELLED,ARRIVAL_DELAY", "G7,A1,2015,0,-3.0"]}
+    )
     source = ["--flights", tmp_path / "f.csv", "--lookups", awkward_csv]
     if loaded:
         command("load", *source, "--folder", tmp_path / "raw")
         source = ["--data", tmp_path / "raw"]
-    assert "G7:-4" in command("sql", *source, "SELECT gate || ':' || (arrival_delay - 1) FROM flights")
+    assert "G7:-4" in command(
+        "sql", *source, "SELECT gate || ':' || (arrival_delay - 1) FROM flights"
+    )
     assert "100.0" in command("query", "punctuality_rate", *source)
     command("publish", *source, "--folder", tmp_path / "out")
     assert rows(spark.read.parquet(f"{tmp_path}/out/flights"), "gate") == bag(("G7",))

@@ -61,7 +61,9 @@ VALUES = {
 def test_a_value_depends_on_its_own_text_only(spark, tmp_path, way):
     layout = StructType.fromDDL("delay int, number bigint, latitude double, at timestamp_ntz")
     header = ",".join(layout.names)
-    files = {f"{n}.csv": [header.upper() if n % 2 else header, line] for n, line in enumerate(VALUES)}
+    files = {
+        f"{n}.csv": [header.upper() if n % 2 else header, line] for n, line in enumerate(VALUES)
+    }
     folder = write_files(tmp_path, {"all.csv": [header, *VALUES]} if way == "one file" else files)
     read = read_csv_typed if way == "fixed layout" else read_csv_dataset
     paths = [f"{folder}/{name}" for name in files] if way == "each alone" else [folder]

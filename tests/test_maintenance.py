@@ -133,8 +133,12 @@ def test_only_a_change_opens_a_version_and_time_never_runs_back(spark, block_siz
     changes = [(1, "upsert", 0, day[2]), (2, "upsert", 9, day[1]), (3, "delete", 9, day[3])]
     changes += [(4, "delete", None, None), (4, "delete", None, None)]
     revisions = frame(spark, REVISIONS, [ORDINARY_FLIGHT | dict(zip(columns, c)) for c in changes])
-    versions = history.flight_history(flights(spark, {"reported_at": day[0]}), revisions, block_size)
-    assert rows(versions, "version_no", "revision_id", "arrival_delay", "valid_from", "valid_to") == bag(
+    versions = history.flight_history(
+        flights(spark, {"reported_at": day[0]}), revisions, block_size
+    )
+    assert rows(
+        versions, "version_no", "revision_id", "arrival_delay", "valid_from", "valid_to"
+    ) == bag(
         (1, None, 0, day[0], day[2]), (2, 2, 9, day[2], day[3]), (3, 3, None, day[3], None)
     )
     known = [rows(history.as_known_at(versions, moment), "arrival_delay") for moment in day[1:]]

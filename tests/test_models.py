@@ -83,7 +83,9 @@ def test_odd_flights_get_a_prediction_however_little_was_learned(spark, history)
 def test_long_taxis_count_in_full_and_typing_errors_next_to_nothing(spark):
     past = [{"taxi_out": 5 + n % 30, "arrival_delay": n % 30 + n % 3 - 1} for n in range(300)]
     typos = [{"taxi_out": 10, "arrival_delay": 99_999}, {"taxi_out": 9_999_999, "arrival_delay": 5}]
-    future = [{"year": 2016, "flight_number": minutes, "taxi_out": minutes} for minutes in (15, 600, 601)]
+    future = [
+        {"year": 2016, "flight_number": minutes, "taxi_out": minutes} for minutes in (15, 600, 601)
+    ]
     found = outcomes.predict_arrival_delay(flights(spark, *past, *typos * 3, *future))
     usual, long, longer = (row.predicted_delay for row in found.orderBy("flight_number").collect())
     assert [usual, long, longer - long] == pytest.approx([10, 595, 1], rel=0.03)
@@ -193,7 +195,9 @@ def test_the_forecast_learns_weekdays_seasons_and_growth_from_the_past_alone(spa
 def test_a_flight_of_any_age_takes_part_in_the_forecast(spark):
     recent = [{"origin_airport": code} for code in ("NEW", "OLD")]
     records = flights(spark, *recent, {"origin_airport": "OLD", "year": 2003}, {"year": 1})
-    totals = dict(forecast_airport_traffic(records).groupBy("origin_airport").sum("forecast").collect())
+    totals = dict(
+        forecast_airport_traffic(records).groupBy("origin_airport").sum("forecast").collect()
+    )
     assert math.inf > totals["OLD"] > totals["NEW"] > 0
 
 

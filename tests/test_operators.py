@@ -127,7 +127,9 @@ def test_a_sample_has_its_exact_size_and_depends_only_on_files_and_seed(spark, t
     frame(spark, "k string, v int", population).write.parquet(str(tmp_path / "rows"))
 
     def drawn(seed):
-        return sample_per_group(spark.read.parquet(str(tmp_path / "rows")), "k", 50, seed, place_in_files())
+        return sample_per_group(
+            spark.read.parquet(str(tmp_path / "rows")), "k", 50, seed, place_in_files()
+        )
 
     sample = rows(drawn(1), "k", "v")
     assert sample <= Counter(population)

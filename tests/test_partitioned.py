@@ -63,7 +63,9 @@ def test_a_changed_partition_is_computed_and_written_once(spark, table, totals):
         computed.add(1)
         return total
 
-    table.merge(totals([(2015, 1, 1)]), lambda *both: add_up(*both).withColumn("total", counted("total")))
+    table.merge(
+        totals([(2015, 1, 1)]), lambda *both: add_up(*both).withColumn("total", counted("total"))
+    )
     assert computed.value == 1
     (written,) = data_files(f"{table.path}/year=2015/month=1").values()
     assert written < Path(table.path, "year=2015/month=1/_SUCCESS").stat().st_mtime_ns

@@ -64,13 +64,17 @@ def test_csv_files_are_bound_by_their_own_headers_across_a_restart(spark, feed):
 
     feed.run(job)
     assert records.read_ingested(spark, str(feed.output)).count() == 0
-    write_files(feed.inbox, {"a.csv": ["YEAR,MONTH,DAY", "2015,1,5.0"], "[b].csv": ["day,year", "6,2014"]})
+    write_files(
+        feed.inbox, {"a.csv": ["YEAR,MONTH,DAY", "2015,1,5.0"], "[b].csv": ["day,year", "6,2014"]}
+    )
     feed.run(job)
     write_files(feed.inbox, {"c.csv": ["GATE,Month,Year", "007,2,2016"], "empty.csv": []})
     feed.run(job)
     ingested = records.read_ingested(spark, str(feed.output), ["gate"])
     assert rows(ingested, "file_name", "year", "month", "day", "gate") == bag(
-        ("a.csv", 2015, 1, 5, None), ("[b].csv", 2014, None, 6, None), ("c.csv", 2016, 2, None, "007")
+        ("a.csv", 2015, 1, 5, None),
+        ("[b].csv", 2014, None, 6, None),
+        ("c.csv", 2016, 2, None, "007"),
     )
 
 

@@ -32,7 +32,15 @@ CASES = {
         [("Alder", 4, 2, 50.0), ("Birch", 2, 0, 0.0)],
     ),
     "late_flight_counts": (
-        each("airline weather_delay", ("A1", 1), ("A2", 9), ("A1", -1), ("B1", 1), ("N1", 0), ("X", 9)),
+        each(
+            "airline weather_delay",
+            ("A1", 1),
+            ("A2", 9),
+            ("A1", -1),
+            ("B1", 1),
+            ("N1", 0),
+            ("X", 9),
+        ),
         [("Alder", 3, 2, 1), ("Birch", 2, 2, 1), (None, 1, 0, 3)],
     ),
     "cancellation_reason_shares": (
@@ -61,7 +69,10 @@ CASES = {
     "airline_monthly_scorecard": (
         each("arrival_delay origin_airport diverted", (15, "P", 0), (-4, None, 0), (None, "p", 1))
         + each("month cancelled", (None, 1)),
-        [("Alder", 2015, 3, 3, 0, 1, 2, 0.5, 5.5, 2), ("Alder", 2015, None, 1, 1, 0, 0, None, None, 1)],
+        [
+            ("Alder", 2015, 3, 3, 0, 1, 2, 0.5, 5.5, 2),
+            ("Alder", 2015, None, 1, 1, 0, 0, None, None, 1),
+        ],
     ),
     "airport_movements": (
         each("origin_airport departure_delay arrival_delay", ("BBB", 4, None), (None, 0, 6))
@@ -73,7 +84,9 @@ CASES = {
         ],
     ),
     "year_over_year_traffic": (
-        each("year month", (2014, 1), (2015, 2), (2014, 12), *[(2015, 12)] * 3, (2015, 13), (2016, 1)),
+        each(
+            "year month", (2014, 1), (2015, 2), (2014, 12), *[(2015, 12)] * 3, (2015, 13), (2016, 1)
+        ),
         [("AAA", 1, 0, 1, -100.0), ("AAA", 2, 1, 0, None), ("AAA", 12, 3, 1, 200.0)],
     ),
     "delay_cause_shares": (
@@ -86,7 +99,13 @@ CASES = {
     ),
     # The ninth of March 2015 was a Monday.
     "delays_by_weekday_hour": (
-        each("day scheduled_departure departure_delay", (8, 2400, 15), (9, 59, 14), (9, 60, 0), (8, 2359, -2)),
+        each(
+            "day scheduled_departure departure_delay",
+            (8, 2400, 15),
+            (9, 59, 14),
+            (9, 60, 0),
+            (8, 2359, -2),
+        ),
         [("AAA", 1, 0, 2, 1, 14.5), ("AAA", 7, 23, 1, 0, -2.0)],
     ),
     "rolling_punctuality": (
@@ -101,7 +120,10 @@ CASES = {
         each("departure_delay", *[9] * 9, 1, weather_delay=0)
         + each("departure_delay airline_delay weather_delay", (5, 2, 2), (5, 2, 3)),
         [("AAA", 1, 2015, 3, 9, "A1", 1, 9, None)] * 9
-        + [("AAA", 10, 2015, 3, 9, "A1", 1, 5, cause) for cause in ("AIRLINE_DELAY", "WEATHER_DELAY")],
+        + [
+            ("AAA", 10, 2015, 3, 9, "A1", 1, 5, cause)
+            for cause in ("AIRLINE_DELAY", "WEATHER_DELAY")
+        ],
     ),
     "chronically_late_flights": (
         each("cancelled arrival_delay", (1, None), (None, 31), (0, 40), (0, 30), (None, None))
@@ -156,12 +178,20 @@ CASES = {
         ],
     ),
     "airport_disruption_spells": (
-        each("month day departure_delay", (2, 28, 15), (3, 1, 15), (3, 1, 14), (3, 1, None), (3, 3, 99))
+        each(
+            "month day departure_delay",
+            (2, 28, 15),
+            (3, 1, 15),
+            (3, 1, 14),
+            (3, 1, None),
+            (3, 3, 99),
+        )
         + each("cancelled", 1, 0, 2, None, day=4),
         [("AAA", date(2015, 2, 28), date(2015, 3, 1), 2, 4, 2)],
     ),
     "approx_busiest_routes": (
-        each("destination_airport", *["B"] * 997, "C", "D", "AAA", None) + each(ROUTES, (None, "C", "AAA")),
+        each("destination_airport", *["B"] * 997, "C", "D", "AAA", None)
+        + each(ROUTES, (None, "C", "AAA")),
         [("AAA", "B", 997, 1000), ("AAA", "C", 2, 1000)],
     ),
 }
@@ -196,14 +226,23 @@ def test_column_profiles_compare_in_each_columns_own_type(answer):
 
 
 def test_revision_impact_lists_only_the_months_that_change(answer):
-    changes = [(2, "upsert", 1, 15), (1, "delete", 1, 0), (3, "upsert", 2, 14), (4, "delete", None, 0)]
+    changes = [
+        (2, "upsert", 1, 15), (1, "delete", 1, 0), (3, "upsert", 2, 14), (4, "delete", None, 0)
+    ]
     revisions = each("revision_id change_kind month arrival_delay", *changes, (5, "delete", 9, 0))
-    found = answer("revision_impact", flights=each("month", 1, 1, 2, None), flight_revisions=revisions)
-    assert rows(found) == bag(("A1", 2015, 1, 2, 1, 0, 0, 0, 1), ("A1", 2015, None, 1, 0, 0, 0, 0, 0))
+    found = answer(
+        "revision_impact", flights=each("month", 1, 1, 2, None), flight_revisions=revisions
+    )
+    assert rows(found) == bag(
+        ("A1", 2015, 1, 2, 1, 0, 0, 0, 1), ("A1", 2015, None, 1, 0, 0, 0, 0, 0)
+    )
 
 
 def test_header_drift_takes_the_first_file_as_usual_on_a_tie(answer):
-    inbox = lines(B=[",".join(REPORT_COLUMNS).upper()], a=[",".join(["z, year", *REPORT_COLUMNS[1:]]), "", "x"])
+    inbox = lines(
+        B=[",".join(REPORT_COLUMNS).upper()],
+        a=[",".join(["z, year", *REPORT_COLUMNS[1:]]), "", "x"],
+    )
     assert rows(answer("csv_header_drift", inbox_csv=inbox)) == bag(
         ("B", 14, 0, "", "", True, True), ("a", 15, 1, "year", " year;z", False, False)
     )
