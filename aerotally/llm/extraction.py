@@ -41,19 +41,27 @@ MAX_SHAPE_ODDS = 3.0
 # The log-odds of each region, by the most specific kind of content that the page marks at all.
 REGION_ODDS = {
     ARTICLE: {ARTICLE: 6.0, CONTENT: -4.0, UNMARKED: -4.0, FRAME: -9.0, ASIDE: -9.0},
-    CONTENT: {CONTENT: 2.0, UNMARKED: -4.0, FRAME: -9.0, ASIDE: -9.0},
-    UNMARKED: {UNMARKED: -1.5, FRAME: -9.0, ASIDE: -9.0},
-    FRAME: {FRAME: -4.0, ASIDE: -9.0},
-    ASIDE: {ASIDE: -9.0},
+    CONTENT: {CONTENT: -1.0, UNMARKED: -4.0, FRAME: -9.0, ASIDE: -9.0},
+    UNMARKED: {UNMARKED: -3.5, FRAME: -9.0, ASIDE: -9.0},
+    FRAME: {FRAME: -6.0, ASIDE: -9.0},
+    ASIDE: {ASIDE: -15.0},
 }
+# For the blocks within the *core*, the element that holds the most prose closest under it.
+CORE_ODDS = 5.5
+# The shares of a block's length that count for its own element and for those around it.
+CONTAINER_TAGS = frozenset(("article", "body", "div", "main", "section", "td"))
+CONTAINER_CREDITS, PARAGRAPH_CREDITS = (1.0, 0.7, 0.3), (0.0, 1.0, 0.6)
+# Prose counts this many times if the headline is close by.
+HEADLINE_FACTOR = 4
 HEADLINE_ODDS = 5.0
-# For the blocks under the element that holds the most prose.
-DENSEST_ODDS = 3.0
+# Article elements other than that of the core are comments or teasers.
+OTHER_ARTICLE_ODDS = -18.0
 # For a block that is nothing but links and stands in no tag for prose, such as a menu entry.
 BARE_LINK_ODDS = -9.0
 
 ADJACENT_TIE = 0.5
 SIBLING_TIE = 1.2
+SAME_ELEMENT_TIE = 3.0
 # Capacities are whole hundredths, which keeps the flow exact.
 CAPACITY_UNITS = 100
 
@@ -117,35 +125,49 @@ def _shape(block: Block) -> tuple[int, ...]:
 def _content_odds(blocks: list[Block], weights: Sequence[float]) -> Iterator[float]:
     regions = {block.region for block in blocks}
     best_region = next((region for region in REGION_ODDS if region in regions), ASIDE)
-    prose: Counter[int] = Counter()
-    for block in blocks:
-        if block.region == best_region:
-            prose[block.parent] += round(len(block.text) * (1 - block.link_share))
-    densest = max(prose, key=prose.get, default=None)
-    has_headline = any(block.tag == "h1" and block.region == best_region for block in blocks)
+    candidates = [block for block in blocks if block.region == best_region]
+    headlines = [block for block in candidates if block.tag == "h1"]
+    core, article = _core(candidates, headlines)
 
     for block in blocks:
         shape_odds = sum(map(mul, weights, _shape(block)))
-        is_headline = block.tag == "h1" and (block.region == best_region or not has_headline)
+        is_headline = block.tag == "h1" and (block.region == best_region or not headlines)
         is_bare_link = block.link_share > 0.9 and block.tag not in PROSE_TAGS | HEADINGS
+        in_core = core in block.lineage and block.region == best_region
         yield (
             max(-MAX_SHAPE_ODDS, min(shape_odds, MAX_SHAPE_ODDS))
             + REGION_ODDS[best_region][block.region]
             + HEADLINE_ODDS * (is_headline and not block.link_share)
-            + DENSEST_ODDS * (block.parent == densest and block.region == best_region)
-            + BARE_LINK_ODDS * is_bare_link
+            + (BARE_LINK_ODDS if is_bare_link else CORE_ODDS * in_core)
+            + OTHER_ARTICLE_ODDS * (block.article not in (0, article))
         )
 
 
+def _core(blocks: list[Block], headlines: list[Block]) -> tuple[int, int]:
+    """The ids of the page's core, and of the article element that its prose is in."""
+    prose: Counter[tuple[int, int]] = Counter()
+    near_headline = {element for block in headlines for element in block.lineage[1:3]}
+    for block in blocks:
+        length = len(block.text) * (1 - block.link_share)
+        credits = CONTAINER_CREDITS if block.tag in CONTAINER_TAGS else PARAGRAPH_CREDITS
+        for element, credit in zip(block.lineage, credits):
+            factor = HEADLINE_FACTOR if element in near_headline else 1
+            prose[element, block.article] += length * credit * factor
+    return max(prose, key=prose.get, default=(0, 0))
+
+
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it, and to the last one under the same element."""
     last_child: dict[int, int] = {}
     for number, block in enumerate(blocks):
+        parent = block.lineage[1]
         if number:
-            yield number - 1, number, round(ADJACENT_TIE * CAPACITY_UNITS)
-        if block.parent in last_child:
-            yield last_child[block.parent], number, round(SIBLING_TIE * CAPACITY_UNITS)
-        last_child[block.parent] = number
+            same_element = block.lineage[0] == blocks[number - 1].lineage[0]
+            strength = SAME_ELEMENT_TIE if same_element else ADJACENT_TIE
+            yield number - 1, number, round(strength * CAPACITY_UNITS)
+        if parent in last_child:
+            yield last_child[parent], number, round(SIBLING_TIE * CAPACITY_UNITS)
+        last_child[parent] = number
 
 
 def _tally_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

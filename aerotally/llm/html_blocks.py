@@ -14,13 +14,15 @@ from typing import NamedTuple
 # "sidebar-layout" wraps the page, but nothing inside an ASIDE is the article.
 UNMARKED, CONTENT, ARTICLE, FRAME, ASIDE = "unmarked", "content", "article", "frame", "aside"
 
+LINEAGE_DEPTH = 8
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 # The open elements that a start tag ends, and the containers that it does not reach out of.
 IMPLIED_ENDS = {
@@ -47,10 +49,10 @@ REGION_OF_TAG = {
 # Words in an element's class, id or role.
 ASIDE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog discussion disqus foot footer gdpr modal newsletter notice notices pager
-    pagination popup promo promotion recommended related replies reply respond share sharing signup
-    social sponsor sponsored subscribe teaser teasers""".split()
+    breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog discussion disqus foot footer gdpr meta modal newsletter notice notices pager
+    pagination popup promo promotion recommended related replies reply respond responses share
+    sharing signup social sponsor sponsored subscribe tags teaser teasers""".split()
 )
 FRAME_WORDS = frozenset(
     """aside banner form header login masthead menu menus nav navbar navigation rail search side
@@ -78,13 +80,18 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 
 class Block(NamedTuple):
-    """A run of text between block tags. ``parent`` identifies the element around its own."""
+    """A run of text between block tags.
+
+    ``lineage`` has the ids of its own element and of the nearest ones around it, and ``article``
+    that of the nearest article element, or 0.
+    """
 
     text: str
     link_share: float
     tag: str
     region: str
-    parent: int
+    lineage: tuple[int, ...]
+    article: int
 
 
 @dataclass(slots=True)
@@ -95,9 +102,9 @@ class _Element:
     region: str = UNMARKED
     unread: bool = False
     linked: bool = False
+    article: int = 0
     block_tag: str = "body"
-    block_id: int = 0
-    parent_id: int = -1
+    lineage: tuple[int, ...] = (0, -1)
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -143,7 +150,8 @@ class _Page:
         if self.longest_part:
             text, home = " ".join("".join(self.parts).split()), self.home
             link_share = self.characters[True] / self.characters.total()
-            self.blocks.append(Block(text, link_share, home.block_tag, home.region, home.parent_id))
+            markup = home.block_tag, home.region, home.lineage, home.article
+            self.blocks.append(Block(text, link_share, *markup))
             self.characters.clear()
         self.parts, self.longest_part = [], 0
 
@@ -154,8 +162,8 @@ class _Page:
             if tag != "br":
                 self._unwind_to(self._depth("p"))
         if tag in IMPLIED_ENDS:
-            ended, containers = (max(map(self._depth, tags), default=0) for tags in IMPLIED_ENDS[tag])
-            self._unwind_to(ended if ended > containers else 0)
+            ended, limit = (max(map(self._depth, tags), default=0) for tags in IMPLIED_ENDS[tag])
+            self._unwind_to(ended if ended > limit else 0)
         if tag in VOID_TAGS or (tag in UNREAD_TAGS and attributes.endswith("/")):
             return
 
@@ -163,7 +171,7 @@ class _Page:
         words, hidden = _read_attributes(attributes) if attributes else (frozenset(), False)
         if tag in ("html", "body"):
             words, hidden = frozenset(), False
-        own_block = (tag, element_id, outer.block_id)
+        own_block = (tag, (element_id, *outer.lineage[: LINEAGE_DEPTH - 1]))
         self.depths.setdefault(tag, []).append(len(self.stack))
         self.stack.append(
             _Element(
@@ -171,7 +179,8 @@ class _Page:
                 _region(outer.region, tag, words),
                 outer.unread or hidden or tag in UNREAD_TAGS,
                 outer.linked or (tag == "a" and "href" in attributes.lower()),
-                *(own_block if is_block else (outer.block_tag, outer.block_id, outer.parent_id)),
+                element_id if tag == "article" else outer.article,
+                *(own_block if is_block else (outer.block_tag, outer.lineage)),
             )
         )
 
@@ -180,8 +189,8 @@ class _Page:
             self.end_block()
         depth = self._depth(tag)
         # The end of a formatting element that was left open earlier must not end a later block.
-        element, in_same_block = self.stack[depth], self.stack[-1].block_id
-        if tag in BLOCK_TAGS or tag == "a" or element.unread or element.block_id == in_same_block:
+        in_same_block = self.stack[depth].lineage is self.stack[-1].lineage
+        if tag in BLOCK_TAGS or tag == "a" or self.stack[depth].unread or in_same_block:
             self._unwind_to(depth)
 
     def _depth(self, tag: str) -> int:

@@ -30,6 +30,13 @@ LAYOUTS = {
         <div class="comment-content">{CHATTER}</div>""",
     "main only": f"<div>{CHATTER}</div><main>{ARTICLE}<form>Your name <input></form></main>",
     "no hints": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}<div>© Example Ltd.</div></div>",
+    "unmarked comments": f"""<div class="a1">{CHATTER}</div><div><div class="b2">{ARTICLE}</div>
+        <div><h3>Three replies</h3>{f"<div><b>A reader</b>{CHATTER}</div>" * 3}</div></div>""",
+    "articles as comments": f"""<article>{ARTICLE}<article>{CHATTER}</article></article>
+        <article><h2>Next story</h2>{CHATTER}</article>""",
+    "sections": """<div><h1>{}</h1><section><p>{}<ul><li>{}</ul></section>
+        <section><h2>{}</h2><p>{}<p>{}</section></div>""".format(*LINES),
+    "line breaks": f"<div>{MENU}</div><div>{'<br>'.join(LINES)}</div><div>© Example Ltd.</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>© Example Ltd.</table>",
     "wrapped": f'<body class="ads"><form><div class="sidebar-layout"><article>{ARTICLE}{MENU}',
     "own header": "<article><header><h1>{}</h1>1 May</header><p>{}<p>{}<h2>{}</h2><p>{}<p>{}".format(
@@ -66,9 +73,9 @@ def test_blocks_hold_the_visible_text(html, expected):
 
 
 def test_neighbours_decide_a_block_that_is_in_doubt():
-    doubtful = "<div>Four quite plain words.</div>"
-    assert "plain" in main_text(f"<div>{CHATTER * 3}</div><div>{CHATTER}{doubtful}{CHATTER}</div>")
-    assert "plain" not in main_text(f"<div>{CHATTER * 3}</div><div>{MENU}{doubtful}{MENU}</div>")
+    doubtful, link = "<div>Plain words</div>", '<div><a href="/">Home</a></div>'
+    assert "Plain" in main_text(f"<div>{CHATTER * 3}{doubtful}{CHATTER}</div>")
+    assert "Plain" not in main_text(f"<div>{CHATTER * 3}{link}{doubtful}{link}</div>")
 
 
 @pytest.mark.parametrize("unit", ["<div>word ", "<p><b>word</i>", '<a x="', "<!--", "<", "<li></ul>w"])
