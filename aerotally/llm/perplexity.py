@@ -87,7 +87,7 @@ def _document_sums(texts: DataFrame, model: LanguageModel, tasks: Lists) -> Data
             blocks = bigrams.block_of(found["context"], found["word"], grid)
             places = np.flatnonzero(copies[blocks])
             own = {name: values[places] for name, values in found.items()}
-            own["part"] = tasks.bounds[blocks[places]] + places % copies[blocks[places]]
+            own["part"] = tasks.bounds[blocks[places]] + own["document"] % copies[blocks[places]]
             yield own
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

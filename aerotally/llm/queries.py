@@ -11,6 +11,7 @@ from aerotally.llm.language_model import fit_language_model
 from aerotally.llm.passages import remove_repeated_passages
 from aerotally.llm.perplexity import score_documents
 from aerotally.llm.tables import read_benchmark, read_documents, read_pages
+from aerotally.workspace import release
 
 SHARDS = 16
 # Exponents that flatten the shares of sources strongly, and those of languages and topics a little.
@@ -72,7 +73,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     held_out = F.expr("crc32(binary(string(doc_id))) % 7 <=> 2")
     model = fit_language_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    scores = score_documents(docs, model)
+    release(model.pairs, model.seating, model.vocabulary)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
