@@ -9,6 +9,8 @@ columns are values like any other, repeated rows stay or go together, and of nea
 stays. An empty input gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerotally.llm.decontamination import drop_contaminated
@@ -16,8 +18,9 @@ from aerotally.llm.jaccard_join import drop_near_duplicates
 from aerotally.llm.mixing import keyword_topic, mix_documents
 from aerotally.llm.quality import keep_good_documents
 from aerotally.llm.queries import MIXTURE, SHARDS
-from aerotally.llm.sharding import assign_shards
+from aerotally.llm.sharding import assign_shards, write_shards
 from aerotally.llm.tables import read_benchmark, read_documents
+from aerotally.session import build_session
 from aerotally.workspace import materialize, release
 
 
@@ -62,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
