@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from aerotally.llm import queries
+from aerotally.llm.__main__ import main
 from aerotally.llm.tables import read_benchmark, read_documents
 from aerotally.workspace import materialize
 from tests.llm.corpus import by_id, components_of, shingles_of
@@ -22,7 +23,7 @@ def outputs_of(spark, docs, data_dir) -> list:
     return outputs[1:]
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, tmp_path):
     outputs = outputs_of(spark, read_documents(spark, sample), sample)
     good, distinct, clean, mixed, _ = (by_id(output, "text") for output in outputs)
 
@@ -36,7 +37,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
     assert 0.4 < len(mixed) / len(clean) < 0.6
 
     assert rows(outputs[-1], "slot", "shard") == Counter(divmod(n, 16) for n in range(len(mixed)))
-    assert rows(corpus_pipeline.run(spark, sample)) == rows(outputs[-1])
+    corpus_pipeline.main([sample, f"{tmp_path}/shards"])
+    assert rows(spark.read.parquet(f"{tmp_path}/shards"), *outputs[-1].columns) == rows(outputs[-1])
+
+
+def test_a_single_operator_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    main(["page_texts", odd_corpus, f"{tmp_path}/texts"])
+    assert rows(spark.read.parquet(f"{tmp_path}/texts"), "n_chars") == {(0,): 2, (3,): 1}
 
 
 @pytest.mark.parametrize("row_count", [7, 0])
