@@ -26,13 +26,20 @@ class BloomFilter(NamedTuple):
 
     def possible_hits(self, df: DataFrame, key: str) -> DataFrame:
         """The rows whose key is in the filter, and a few more. They are not shuffled."""
+        return self._probe(df, key, "left_semi")
+
+    def certain_misses(self, df: DataFrame, key: str) -> DataFrame:
+        """All other rows."""
+        return self._probe(df, key, "left_anti")
+
+    def _probe(self, df: DataFrame, key: str, how: str) -> DataFrame:
         name = unused_name(df, "bloom")
         blocks = F.broadcast(self.blocks.select(F.struct("block", "words").alias(name)))
         tests = [
             F.col(name)["words"][word].bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(key))
         ]
         in_block = F.col(name)["block"] == _block(key, self.block_count)
-        return df.join(blocks, reduce(and_, tests, in_block), "left_semi")
+        return df.join(blocks, reduce(and_, tests, in_block), how)
 
 
 def build_filter(df: DataFrame, key: str, key_count: int, bits_per_key: float = 16) -> BloomFilter:
@@ -43,6 +50,19 @@ def build_filter(df: DataFrame, key: str, key_count: int, bits_per_key: float =
     return BloomFilter(df.groupBy(_block(key, block_count).alias("block")).agg(words), block_count)
 
 
+def attach(docs: DataFrame, notes: DataFrame, note_count: int, name: str) -> DataFrame:
+    """Add the row of ``notes`` that has a document's doc_id, or null, as the struct ``name``.
+
+    It is a left join for notes on few documents: only the texts that may have one are shuffled.
+    """
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
+    packed = notes.select(F.col("doc_id").cast("long").alias(key), F.struct("*").alias(name))
+    bloom = build_filter(packed, key, note_count)
+    joined = bloom.possible_hits(keyed, key).join(packed, key, "left").drop(key)
+    return joined.union(bloom.certain_misses(keyed, key).drop(key).withColumn(name, F.lit(None)))
+
+
 def _block(key: str, block_count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(block_count))
 

@@ -1,12 +1,13 @@
 """From buckets of candidate sets to clusters of similar ones, without listing a bucket's pairs.
 
 1. Equal sets become one node.
-2. Buckets with the same lowest node merge into one *star*, so that a set is shipped a few times
-   however many buckets it is in.
-3. A star is verified in *tiles* of bounded size. A tile skips pairs that are already connected or
+2. Buckets with the same lowest node merge into one *star*.
+3. Sets are verified in *tiles* of bounded size. A tile skips pairs that are already connected or
    whose parity sketches are too far apart, and returns at most one edge per member.
-4. Most stars are one tile. A larger one is dealt into tiles at random, again and again while that
-   connects it. Then only its members outside its largest cluster are held against all the others.
+4. At first each set is shipped once, to a tile of its lowest star. That settles most stars, whose
+   members are then all in one cluster. The others are pooled by their largest cluster.
+5. A pool is dealt into tiles at random, again and again while that connects it. In the end, only
+   the members outside its largest cluster are held against all the others.
 
 So a group of near copies costs time in proportion to its size, and no link is lost.
 """
@@ -67,73 +68,85 @@ def first_documents(
 
 
 def _cluster(sets: DataFrame, buckets: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
-    def tiles_for(weight: str) -> Column:
-        return F.ceil(F.col(weight) / limit)
-
-    def dealt(tiles: Column, salt: int) -> Column:
-        return F.pmod(F.xxhash64("star", "node", F.lit(salt)), tiles)
-
     def merged(labels: DataFrame, tiled: DataFrame, weight: int) -> DataFrame:
         tasks = task_count(sets.sparkSession, weight, TILE_WEIGHT)
         return merge_labels(labels, _verified_edges(tiled, sets, threshold, tasks))
 
+    stars = materialize(_stars(buckets))
+    release(buckets)
+    weights = sets.select("node", (F.col("size") + MEMBER_WEIGHT).alias("weight"))
     labels = sets.selectExpr("node", "node AS label")
-    members, measured = _stars(sets, buckets)
-    tiles, outside = tiles_for("star_weight"), measured["weight"]
+    pools, measured = _weighed(_first_pools(stars), weights)
     for deal in count():
-        tiled = members.withColumns({"tile": dealt(tiles, deal), "probes": F.lit(True)})
-        labels = merged(labels, tiled, measured["weight"])
-        if measured["heaviest_star"] <= limit:
-            return labels
-        members, measured = _unsettled(members.where(tiles > 1), labels)
-        if not measured["outside"]:
-            return labels
-        if measured["outside"] <= limit or 2 * measured["outside"] > outside:
+        labels = merged(labels, _dealt_tiles(pools, limit, deal), measured["weight"])
+        release(pools)
+        before = measured["outside"]
+        pools, measured = _weighed(_unsettled_pools(stars, labels), weights)
+        if measured["most_outside"] <= limit or 2 * measured["outside"] > before:
             break
-        outside = measured["outside"]
+    if measured["outside"]:
+        labels = merged(labels, _covering_tiles(pools, limit), 2 * measured["weight"])
+    release(stars, pools)
+    return labels
 
-    # A grid of tiles: each row has some of the outsiders, and each column some of all members.
-    rows = tiles_for("outside_weight")
-    across = F.transform(F.sequence(F.lit(0), tiles - 1), lambda at: dealt(rows, -1) * tiles + at)
-    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: at * tiles + dealt(tiles, -2))
-    probing = members.where("is_outside").select("*", F.explode(across).alias("tile"))
-    probed = members.select("*", F.explode(down).alias("tile"))
-    grid = probing.withColumn("probes", F.lit(True)).union(probed.withColumn("probes", F.lit(False)))
-    return merged(labels, grid, 2 * measured["weight"])
 
+def _stars(buckets: DataFrame) -> DataFrame:
+    shared = buckets.groupBy("key").agg(F.min("node").alias("star"), F.max("node").alias("last"))
+    return buckets.join(shared.where("star < last"), "key").select("star", "node").distinct()
 
-def _measured_members(members: DataFrame, **more: str) -> tuple[DataFrame, dict]:
-    return materialize_measured(
-        members,
-        weight="coalesce(sum(weight), 0)",
-        heaviest_star="coalesce(max(star_weight), 0)",
-        **more,
+
+def _first_pools(stars: DataFrame) -> DataFrame:
+    lowest = stars.groupBy("node").agg(F.min("star").alias("pool"))
+    with_centres = lowest.selectExpr("pool", "explode(array(pool, node)) AS node")
+    return with_centres.distinct().withColumn("label", F.col("node"))
+
+
+def _unsettled_pools(stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of the stars that span several clusters. A pool has its largest cluster's label."""
+    members = stars.join(labels, "node")
+    clusters = members.groupBy("star", "label").count()
+    unsettled = clusters.groupBy("star").agg(
+        F.expr("max_by(label, struct(count, label)) AS pool"), F.expr("count(*) AS clusters")
     )
+    pooled = members.join(unsettled.where("clusters > 1"), "star")
+    return pooled.select("pool", "node", "label").distinct()
 
 
-def _stars(sets: DataFrame, buckets: DataFrame) -> tuple[DataFrame, dict]:
-    shared = buckets.groupBy("key").agg(F.min("node").alias("star"), F.max("node").alias("last"))
-    weights = sets.select("node", (F.col("size") + MEMBER_WEIGHT).alias("weight"))
-    pairs = buckets.join(shared.where("star < last"), "key").select("star", "node").distinct()
-    members = materialize(pairs.join(weights, "node"))
-    totals = members.groupBy("star").agg(F.sum("weight").alias("star_weight"))
-    return _measured_members(members.join(totals, "star").withColumn("label", F.col("node")))
-
-
-def _unsettled(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, dict]:
-    """The members of the stars that span several clusters, marked if outside the largest."""
-    labelled = members.select("star", "node", "weight", "star_weight").join(labels, "node")
-    clusters = labelled.groupBy("star", "label").agg(F.sum("weight").alias("weight"))
-    stars = clusters.groupBy("star").agg(
-        F.max_by("label", "weight").alias("largest"),
-        (F.sum("weight") - F.max("weight")).alias("outside_weight"),
+def _weighed(pools: DataFrame, weights: DataFrame) -> tuple[DataFrame, dict]:
+    """Add the weight of each member's pool, and of that pool's part outside its cluster."""
+    outside = "sum(IF(label = pool, 0, weight))"
+    members = materialize(pools.join(weights, "node"))
+    totals = members.groupBy("pool").agg(
+        F.expr("sum(weight) AS pool_weight"), F.expr(f"{outside} AS outside_weight")
     )
-    return _measured_members(
-        labelled.join(stars.where("outside_weight > 0"), "star").withColumn(
-            "is_outside", F.col("label") != F.col("largest")
-        ),
-        outside="coalesce(sum(if(is_outside, weight, 0)), 0)",
+    weighed = materialize_measured(
+        members.join(totals, "pool"),
+        weight="coalesce(sum(weight), 0)",
+        outside=f"coalesce({outside}, 0)",
+        most_outside="coalesce(max(outside_weight), 0)",
     )
+    release(members)
+    return weighed
+
+
+def _lot(choices: Column, salt: int) -> Column:
+    return F.pmod(F.xxhash64("pool", "node", F.lit(salt)), choices)
+
+
+def _dealt_tiles(pools: DataFrame, limit: int, deal: int) -> DataFrame:
+    """Put each member in one tile, where it is held against all others."""
+    tile = _lot(F.ceil(F.col("pool_weight") / limit), deal)
+    return pools.withColumns({"tile": tile, "probes": F.lit(True)})
+
+
+def _covering_tiles(pools: DataFrame, limit: int) -> DataFrame:
+    """A grid of tiles, in which each row has some of the outsiders and each column some of all."""
+    rows, columns = (F.ceil(F.col(weight) / limit) for weight in ("outside_weight", "pool_weight"))
+    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: _lot(rows, -1) * columns + at)
+    down = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: at * columns + _lot(columns, -2))
+    outsiders = pools.where("label <> pool")
+    probing = outsiders.withColumns({"tile": F.explode(across), "probes": F.lit(True)})
+    return probing.union(pools.withColumns({"tile": F.explode(down), "probes": F.lit(False)}))
 
 
 def _verified_edges(tiled: DataFrame, sets: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
@@ -153,9 +166,9 @@ def _verified_edges(tiled: DataFrame, sets: DataFrame, threshold: Fraction, task
 
     return (
         tiled.join(sets.select("node", "shingles"), "node")
-        .select("star", "tile", "probes", "label", "shingles")
-        .repartition(tasks, "star", "tile")
-        .sortWithinPartitions("star", "tile", F.desc("probes"))
+        .select("pool", "tile", "probes", "label", "shingles")
+        .repartition(tasks, "pool", "tile")
+        .sortWithinPartitions("pool", "tile", F.desc("probes"))
         .mapInArrow(verify, "source long, target long")
     )
 

@@ -1,5 +1,7 @@
 """Connected components of a graph of duplicates, by repeated contraction."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,16 @@ def merge_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Give one ``label`` to all nodes whose labels are connected by edges (source, target)."""
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     links, remaining = materialize_counted(edges.selectExpr(both_ways, "1 AS weight"))
-    steps = [links]
+    steps = []
     while remaining:
         around = links.selectExpr("source AS node", "explode(array(source, target)) AS candidate")
-        at_random = len(steps) % RANDOM_STEP_PERIOD == 0
+        at_random = (len(steps) + 1) % RANDOM_STEP_PERIOD == 0
         rank = F.xxhash64(F.lit(len(steps)), "candidate") if at_random else F.col("candidate")
-        lowest = around.groupBy("node").agg(F.min_by("candidate", rank).alias("label"))
-        labels = relabel(labels, lowest)
-        links, remaining = materialize_counted(contract(links, lowest).where("source <> target"))
-        steps.append(links)
-    merged = materialize(labels)
-    release(*steps)
+        lowest = materialize(around.groupBy("node").agg(F.min_by("candidate", rank).alias("label")))
+        steps.append(lowest)
+        contracted, remaining = materialize_counted(contract(links, lowest).where("source <> target"))
+        release(links)
+        links = contracted
+    merged = materialize(reduce(relabel, steps, labels)) if steps else labels
+    release(links, *steps)
     return merged

@@ -17,6 +17,11 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
 
 
+def ids_and_bytes(docs: DataFrame) -> DataFrame:
+    """Just the doc_id, as a long, and the bytes of the text."""
+    return docs.select(F.col("doc_id").cast("long"), utf8())
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

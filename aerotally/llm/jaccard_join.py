@@ -19,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotally.llm.arrays import hash_lists
+from aerotally.llm.arrays import Lists, hash_lists
+from aerotally.llm.bloom import attach
 from aerotally.llm.clustering import TILE_WEIGHT, fingerprint, first_documents
 from aerotally.llm.collisions import colliding_keys
-from aerotally.llm.frames import estimated_words, prompt_shuffle_cleanup, utf8
+from aerotally.llm.frames import estimated_words, ids_and_bytes, prompt_shuffle_cleanup, unused_name
 from aerotally.llm.packing import Arrays
 from aerotally.llm.parity import parity_blocks
 from aerotally.llm.words import pieces, text_shingles
-from aerotally.workspace import materialize, release
+from aerotally.workspace import materialize, materialize_counted, release
 
 # Sketches have at least 2 ** 6 blocks, so that even a small set is spread over enough of them.
 MIN_BLOCK_BITS = 6
@@ -46,7 +47,7 @@ def near_duplicate_groups(
         raise ValueError("The threshold must be above 0.5 and at most 1")
     exact = Fraction(threshold).limit_denominator(10_000)
     with prompt_shuffle_cleanup(docs.sparkSession):
-        sets = materialize(_possible_partners(docs.select("doc_id", utf8()), exact, width))
+        sets = materialize(_possible_partners(ids_and_bytes(docs), exact, width))
         stored = sets.where(F.col("shingles").isNotNull())
         firsts = first_documents(stored, partial(_rarest_blocks, exact), exact, tile_weight)
     # Rows without a stored set get distinct keys, or they would all meet in one task.
@@ -62,8 +63,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     Rows that share an id stay or go together. Rows without an id or without words all stay.
     """
     groups = near_duplicate_groups(docs, threshold, width)
-    surplus = materialize(groups.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    surplus = materialize_counted(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    name = unused_name(docs, "surplus")
+    return attach(docs, *surplus, name).where(F.col(name).isNull()).drop(name)
 
 
 def _possible_partners(texts: DataFrame, threshold: Fraction, width: int) -> DataFrame:
@@ -75,18 +77,26 @@ def _possible_partners(texts: DataFrame, threshold: Fraction, width: int) -> Dat
     examined_share = min(1, (1 - threshold) * 3 / 2 + Fraction(1, 30))
     highest_examined = int(examined_share * ((1 << 64) - 1))
 
+    def examine(piece: pa.RecordBatch) -> tuple[Lists, Lists, np.ndarray]:
+        """The sets, their examined parts, and how much of these must occur elsewhere."""
+        sets = text_shingles(piece["text"].to_pylist(), width)
+        examined = sets.where(sets.values <= highest_examined)
+        own = 1 - threshold
+        return sets, examined, examined.sizes - sets.sizes * own.numerator // own.denominator
+
     def examined_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for piece in pieces(batches):
-            sets = text_shingles(piece["text"].to_pylist(), width)
-            examined = sets.where(sets.values <= highest_examined)
-            yield {"key": examined.values, "doc_id": piece["doc_id"].to_numpy()[examined.owners]}
+            _, examined, needed = examine(piece)
+            yield {
+                "key": examined.values,
+                "doc_id": piece["doc_id"].to_numpy().repeat(examined.sizes),
+                "needed": needed.astype(np.int32).repeat(examined.sizes),
+            }
 
     def sets_worth_storing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            sets = text_shingles(piece["text"].to_pylist(), width)
-            examined = sets.where(sets.values <= highest_examined).sizes
-            sharable = sets.sizes - examined + piece["shared"].fill_null(0).to_numpy()
-            possible = sharable * threshold.denominator >= sets.sizes * threshold.numerator
+            sets, _, needed = examine(piece)
+            possible = (needed <= 0) | piece["shares_enough"].is_valid().to_numpy(False)
             possible &= (sets.sizes > 0) & piece["doc_id"].is_valid().to_numpy(False)
             kept = [sets.at(row).tobytes() if keep else None for row, keep in enumerate(possible)]
             yield pa.record_batch(
@@ -94,10 +104,12 @@ def _possible_partners(texts: DataFrame, threshold: Fraction, width: int) -> Dat
                 ["doc_id", "n_shingles", "shingles"],
             )
 
-    expected = estimated_words(texts) * examined_share
-    hits = colliding_keys(texts.dropna(), examined_shingles, {"doc_id": np.int64}, expected)
-    shared = materialize(hits.groupBy("doc_id").agg(F.count("*").alias("shared")))
-    return texts.join(shared, "doc_id", "left").mapInArrow(
+    payload = {"doc_id": np.int64, "needed": np.int32}
+    hits = colliding_keys(
+        texts.dropna(), examined_shingles, payload, estimated_words(texts) * examined_share
+    )
+    sharing = hits.groupBy("doc_id").agg(F.expr("count(*) >= min(needed) AS enough")).where("enough")
+    return attach(texts, *materialize_counted(sharing), "shares_enough").mapInArrow(
         sets_worth_storing, "doc_id long, n_shingles long, shingles binary"
     )
 
