@@ -16,17 +16,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import GOLDEN_RATIO, Lists, hash_lists, ranges
+from aerotally.llm.bloom import attach
 from aerotally.llm.clustering import fingerprint, first_documents
 from aerotally.llm.collisions import colliding_keys
-from aerotally.llm.frames import estimated_words, prompt_shuffle_cleanup, unused_name, utf8
+from aerotally.llm.frames import estimated_words, ids_and_bytes, prompt_shuffle_cleanup, unused_name
 from aerotally.llm.minhash import Banding, tune_banding
 from aerotally.llm.packing import Arrays
 from aerotally.llm.words import Words, pieces, span_hashes, split_words, text_shingles, window_starts
-from aerotally.workspace import materialize, release
+from aerotally.workspace import materialize, materialize_counted, release
 
 # A span of a document's bytes. ``check`` is 0 for a paragraph, and a second hash for a stretch.
 SPAN_FIELDS = {"doc_id": np.int64, "start": np.int32, "stop": np.int32, "check": np.int32}
@@ -53,7 +54,7 @@ def remove_repeated_passages(
     if not 0 < threshold <= 1 or min_words < width:
         raise ValueError("The threshold must be in (0, 1], and a passage at least one n-gram long")
     banding = tune_banding(threshold, recall)
-    texts = docs.select("doc_id", utf8()).dropna()
+    texts = ids_and_bytes(docs).dropna()
     keys_per_word = banding.bands / min_words + 2 / (min_words // 5 + 2)
 
     with prompt_shuffle_cleanup(docs.sparkSession):
@@ -71,9 +72,10 @@ def remove_repeated_passages(
             .join(firsts, "fingerprint")
             .unionByName(stretches.join(owners, ["key", "check"]), allowMissingColumns=True)
         )
-        removals = materialize(_spans_by_document(clustered.where("doc_id > first_doc")))
+        name = unused_name(docs, "removal")
+        marked = _with_spans(docs, clustered.where("doc_id > first_doc"), name)
         release(hits, paragraphs, firsts)
-    return _cut_spans(docs, removals)
+    return _cut_spans(marked, F.col(name)["spans"]).drop(name)
 
 
 def _span_keys(
@@ -124,9 +126,11 @@ def _winnow(hashes: np.ndarray, run: int) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
-def _spans_by_document(spans: DataFrame) -> DataFrame:
-    gathered = F.sort_array(F.collect_set(F.array("start", "stop")))
-    return spans.groupBy("doc_id").agg(gathered.alias("spans"))
+def _with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """Add a struct with the document's distinct ``spans`` in order, or null if it has none."""
+    gathered = F.sort_array(F.collect_list(F.array("start", "stop"))).alias("spans")
+    by_document = spans.select("doc_id", "start", "stop").distinct().groupBy("doc_id").agg(gathered)
+    return attach(docs, *materialize_counted(by_document), name)
 
 
 def _with_shingles(spans: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -137,10 +141,11 @@ def _with_shingles(spans: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             yield piece.drop_columns("text").append_column("shingles", pa.array(shingles))
 
     return (
-        texts.join(_spans_by_document(spans.select("doc_id", "start", "stop").distinct()), "doc_id")
+        _with_spans(texts, spans, "found")
+        .where("found IS NOT NULL")
         .selectExpr(
             "doc_id",
-            """inline(transform(spans, at -> struct(
+            """inline(transform(found.spans, at -> struct(
                 at[0] AS start, at[1] AS stop, substring(text, at[0] + 1, at[1] - at[0]) AS text
             )))""",
         )
@@ -159,7 +164,7 @@ def _band_buckets(banding: Banding, sets: DataFrame, _elements: int) -> DataFram
     return materialize(sets.select("node", "shingles").mapInArrow(band_keys, "key long, node long"))
 
 
-def _cut_spans(docs: DataFrame, removals: DataFrame) -> DataFrame:
+def _cut_spans(docs: DataFrame, spans: Column) -> DataFrame:
     @F.arrow_udf(CUT_LAYOUT)
     def cut_batch(texts: pa.Array, spans: pa.Array) -> pa.Array:
         cuts = [_cut(text.as_py() or b"", own.as_py() or []) for text, own in zip(texts, spans)]
@@ -167,9 +172,6 @@ def _cut_spans(docs: DataFrame, removals: DataFrame) -> DataFrame:
         layout = {"text": pa.binary(), "n_removed_words": pa.int64(), "removed": pa.list_(span)}
         return pa.array(cuts, pa.struct(layout))
 
-    name = unused_name(docs, "removal")
-    own = removals.select(F.struct("*").alias(name))
-    spans = F.col(name)["spans"]
     # Texts that lose nothing make no trip to Python.
     cut = cut_batch(F.when(spans.isNotNull(), F.col("text").cast("binary")), spans)
     results = {
@@ -177,8 +179,7 @@ def _cut_spans(docs: DataFrame, removals: DataFrame) -> DataFrame:
         "n_removed_words": cut["n_removed_words"],
         "removed": cut["removed"],
     }
-    joined = docs.join(own, F.col("doc_id") == F.col(name)["doc_id"], "left")
-    return joined.withColumns(results).drop(name)
+    return docs.withColumns(results)
 
 
 def _cut(text: bytes, spans: list[list[int]]) -> tuple[bytes, int, list[tuple[int, int]]]:
