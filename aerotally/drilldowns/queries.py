@@ -23,12 +23,14 @@ from aerotally.operators.aggregates import (
     count_flights,
     count_non_null,
     first_per_group,
+    sum_counts,
 )
 from aerotally.operators.numbering import number_rows
 from aerotally.reports import standard
 from aerotally.schema import DELAYS, FLIGHT_KEY
 from aerotally.sources import views
 from aerotally.sources.tables import read_airlines, read_airports, read_flight_tables, read_flights
+from aerotally.workspace import materialize
 
 INPUT_ROW_COUNTS = """
     SELECT 'flights' AS view_name, count(*) AS row_count FROM flights
@@ -183,7 +185,8 @@ def cancelled_percentage_by_code(spark: SparkSession, data_dir: str) -> DataFram
 
 def on_time_against_delay_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two carrier reports side by side. One flight can be counted in both."""
-    counts = standard.tally(read_flights(spark, data_dir))
+    tallied = standard.tally(read_flights(spark, data_dir))
+    counts = materialize(sum_counts(tallied, ["airline"], ["on_time", "total_flights", "delays"]))
     airlines = read_airlines(spark, data_dir)
     delays = standard.delay_counts_by_airline(counts, airlines)
     return standard.on_time_percentage(counts, airlines).join(delays, "airline")
