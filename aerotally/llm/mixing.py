@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.frames import WORD_PATTERN, unused_name
-from aerotally.workspace import materialize, materialize_measured
+from aerotally.workspace import materialize, materialize_measured, release
 
 # Weights by value, or the exponent that turns the values' token counts into their weights:
 # 0 gives equal shares, and 1 leaves them as they are.
@@ -60,7 +60,8 @@ def fit_rates(
     cells, measured = materialize_measured(
         docs.select(_cell(targets).alias("cell"), F.coalesce(tokens, F.lit(0)).alias("tokens"))
         .groupBy("cell")
-        .agg(F.sum("tokens").alias("tokens"), F.lit(float(token_share)).alias("rate")),
+        .agg(F.sum("tokens").alias("tokens"), F.lit(float(token_share)).alias("weight"))
+        .withColumn("rate", F.col("weight")),
         total="coalesce(sum(tokens), 0)",
     )
     budget = token_share * measured["total"]
@@ -70,10 +71,12 @@ def fit_rates(
         raked = cells.withColumn("earlier", F.col("rate"))
         for axis, goal in enumerate(goals):
             raked = _rake(raked, axis, goal)
-        cells, measured = materialize_measured(raked, moved="coalesce(max(abs(rate - earlier)), 0)")
+        raked, measured = materialize_measured(raked, moved="coalesce(max(abs(rate - earlier)), 0)")
+        release(cells)
+        cells = raked
         if measured["moved"] <= tolerance:
             break
-    return cells.drop("earlier")
+    return cells.select("cell", "tokens", "rate")
 
 
 def draw(docs: DataFrame, rates: DataFrame, columns: Sequence[str], seed: int = 0) -> DataFrame:
@@ -133,7 +136,10 @@ def _cell(columns: Sequence[str]) -> Column:
 
 def _margins(cells: DataFrame, axis: int) -> DataFrame:
     return cells.groupBy(F.col("cell")[axis].alias("value")).agg(
-        F.sum("tokens").alias("available"), F.sum(F.col("tokens") * F.col("rate")).alias("expected")
+        F.expr("sum(tokens) AS available"),
+        F.expr("sum(tokens * rate) AS expected"),
+        F.expr("sum(tokens * rate) FILTER (WHERE weight < 1) AS adjustable"),
+        F.expr("min(weight) FILTER (WHERE tokens * rate > 0) AS least_weight"),
     )
 
 
@@ -150,8 +156,20 @@ def _goal(cells: DataFrame, axis: int, target: Target, budget: float) -> Column:
 
 
 def _rake(cells: DataFrame, axis: int, goal: Column) -> DataFrame:
-    factor = F.coalesce(F.try_divide(goal, "expected"), F.lit(0.0))
+    """Scale the weights towards one dimension's goals. A rate is its weight, but at most 1.
+
+    Cells that are taken whole do not respond, so the others make up the whole difference. Where all
+    are taken whole, a surplus brings the lightest of them back below 1.
+    """
+    ratio = F.try_divide(goal, "expected")
+    made_up = 1 + F.try_divide(goal - F.col("expected"), "adjustable")
+    factor = (
+        F.when(F.col("adjustable") > 0, F.greatest(made_up, ratio / 2))
+        .when(ratio < 1, ratio / F.col("least_weight"))
+        .otherwise((goal > 0).cast("double"))
+    )
     factors = _margins(cells, axis).select("value", factor.alias("factor"))
     scaled = cells.join(factors, F.col("cell")[axis].eqNullSafe(F.col("value")))
-    rate = F.least(F.col("rate") * F.col("factor"), F.lit(1.0))
-    return scaled.withColumn("rate", rate).drop("value", "factor")
+    weight = F.col("weight") * F.col("factor")
+    results = {"weight": weight, "rate": F.least(weight, F.lit(1.0))}
+    return scaled.withColumns(results).drop("value", "factor")
