@@ -15,13 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from aerotally.llm.arrays import look_up, starts_run
-from aerotally.llm.frames import estimated_words, task_count, utf8
+from aerotally.llm.frames import estimated_words, utf8
 from aerotally.llm.packing import Arrays, Layout, batched, by_part
 from aerotally.llm.words import pieces, split_words
 
 # The token that ends each text, and the context of its first word.
 BOUNDARY = np.uint64(0)
 TOKENS_PER_BLOCK = 1_500_000
+MIN_SLICES = 3
 
 # A block lists its contexts and words. Each of its sorted ``pairs`` is the place of the context
 # times the number of words, plus the place of the word.
@@ -32,7 +33,7 @@ PAIR_COUNTS = Layout(context=np.uint64, word=np.uint64, count=np.int32)
 
 def grid_size(docs: DataFrame, tokens_per_block: int) -> int:
     """The number of slices that gives blocks of about this many tokens."""
-    return math.isqrt(task_count(docs.sparkSession, estimated_words(docs), tokens_per_block) - 1) + 1
+    return max(MIN_SLICES, math.ceil(math.sqrt(estimated_words(docs) / tokens_per_block)))
 
 
 def slice_of(words: np.ndarray, grid: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aerotally.llm import bigrams
 from aerotally.llm.frames import prompt_shuffle_cleanup
-from aerotally.llm.packing import Layout, by_part
+from aerotally.llm.packing import Layout, by_part, with_roles
 from aerotally.llm.seating import Restaurant
 from aerotally.workspace import materialize_measured, release
 
@@ -75,7 +75,7 @@ def fit_language_model(
 
     The seatings of ``samples`` sweeps after the ``burn_in`` are kept. A null text counts as empty
     and has only its end, repeated rows count each time, and ids play no part. A model of no rows
-    knows only the unknown word. The draws also depend on the number of blocks.
+    knows only the unknown word. The same rows and parameters give the same model on any cluster.
     """
     if samples < 1 or not all(0 < r.discount < 1 and r.strength > 0 for r in (contexts, parent)):
         raise ValueError("A model needs a sample, discounts between 0 and 1 and positive strengths")
@@ -123,7 +123,7 @@ class _Sweep(NamedTuple):
             if not len(own):
                 return own
             part, block = key[0].as_py(), SEATING.gather(own)
-            first, second = (VOCABULARY.gather(slices.sort_by("role")[n : n + 1]) for n in (0, 1))
+            first, second = (VOCABULARY.in_role(slices, role) for role in ("contexts", "words"))
             auxiliaries = first.auxiliaries[np.searchsorted(first.active, block.contexts)]
             weights = second.dish_weights[np.searchsorted(second.active, block.words)]
             chances = (weights.astype(float) + base_weight) / (self.parent.strength + customers)
@@ -133,14 +133,15 @@ class _Sweep(NamedTuple):
             block.table_sums = block.table_sums + self.is_kept * block.tables
             return SEATING.pack(part, **vars(block))
 
-        spread = vocabulary.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.grid - 1))))
-        as_contexts = spread.selectExpr(
-            f"part * {self.grid} + other AS part", "0 AS role", "active", "auxiliaries", "X''"
-        ).toDF("part", "role", "active", "auxiliaries", "dish_weights")
-        as_dishes = spread.selectExpr(
-            f"other * {self.grid} + part", "1", "active", "X''", "dish_weights"
+        def spread(block: str, draws: str) -> DataFrame:
+            blocks = f"transform(sequence(0, {self.grid - 1}), other -> {block})"
+            return vocabulary.selectExpr(f"explode({blocks}) AS part", "active", draws)
+
+        needed = with_roles(
+            contexts=spread(f"part * {self.grid} + other", "auxiliaries"),
+            words=spread(f"other * {self.grid} + part", "dish_weights"),
         )
-        blocks, slices = (by_part(df, self.grid**2) for df in (seating, as_contexts.union(as_dishes)))
+        blocks, slices = (by_part(rows, self.grid**2) for rows in (seating, needed))
         return blocks.cogroup(slices).applyInArrow(reseat, SEATING.schema)
 
     def reseat_parent(self, seating: DataFrame, vocabulary: DataFrame, tables: int) -> DataFrame:

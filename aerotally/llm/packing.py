@@ -10,9 +10,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import starts_run
+from aerotally.operators.unions import stack
 
 Arrays = dict[str, np.ndarray]
 
@@ -43,12 +46,16 @@ class Layout:
         """The arrays that the rows have, each joined end to end."""
         return SimpleNamespace(
             **{
-                name: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+                name: np.frombuffer(b"".join(rows[name].drop_null().to_pylist()), kind)
                 for name, kind in self.types.items()
                 if name in rows.column_names
             }
         )
 
+    def in_role(self, rows: pa.Table, role: str) -> SimpleNamespace:
+        """The arrays of the rows that :func:`with_roles` gave this role."""
+        return self.gather(rows.filter(pc.equal(rows["role"], role)))
+
     def each(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, SimpleNamespace]]:
         """The part and the arrays of one row at a time."""
         for batch in batches:
@@ -68,6 +75,11 @@ def by_part(rows: DataFrame, parts: int) -> GroupedData:
     return rows.repartitionById(parts, "part").groupBy("part")
 
 
+def with_roles(**tables: DataFrame) -> DataFrame:
+    """Put tables that a task needs together below each other, told apart by ``role``."""
+    return stack(rows.withColumn("role", F.lit(role)) for role, rows in tables.items())
+
+
 def batched(small: Iterable[Arrays]) -> Iterator[Arrays]:
     """Join sets of equally long arrays until they have ``ENTRIES_PER_BATCH`` entries."""
     waiting, entries = [], 0

@@ -11,7 +11,6 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from aerotally.llm import bigrams
 from aerotally.llm.arrays import Lists, ranges
 from aerotally.llm.frames import prompt_shuffle_cleanup, utf8
 from aerotally.llm.language_model import SEATING, VOCABULARY, LanguageModel
-from aerotally.llm.packing import Arrays, Layout, batched, by_part
+from aerotally.llm.packing import Arrays, Layout, batched, by_part, with_roles
 from aerotally.workspace import materialize
 
 TOKENS = Layout(context=np.uint64, word=np.uint64, document=np.int64)
@@ -117,32 +116,25 @@ def _model_shares(model: LanguageModel, tasks: Lists) -> DataFrame:
     # One short row per task.
     plan = F.broadcast(model.pairs.sparkSession.createDataFrame(plan))
     words = model.vocabulary.select("part", "words", "counts", "sampled_tables", "sampled_weights")
-    needs = {
-        "pairs": (model.pairs, "block"),
-        "seating": (model.seating.drop("counts", "tables"), "block"),
-        "contexts": (words.drop("sampled_weights"), f"block DIV {model.grid}"),
-        "words": (words.drop("sampled_tables"), f"block % {model.grid}"),
-    }
-    shares = (
-        rows.join(plan, F.expr(f"part = {part}")).withColumn("role", F.lit(role))
-        for role, (rows, part) in needs.items()
+
+    def copied(rows: DataFrame, part: str) -> DataFrame:
+        return rows.join(plan, F.expr(f"part = {part}")).withColumn("part", F.col("task"))
+
+    return with_roles(
+        pairs=copied(model.pairs, "block"),
+        seating=copied(model.seating.select("part", "table_sums"), "block"),
+        contexts=copied(words.drop("sampled_weights"), f"block DIV {model.grid}"),
+        words=copied(words.drop("sampled_tables"), f"block % {model.grid}"),
     )
-    united = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), shares)
-    return united.drop("part").withColumnRenamed("task", "part")
 
 
 def _token_scores(tokens: SimpleNamespace, shares: pa.Table, model: LanguageModel) -> Arrays:
-    def share(role: str, layout: Layout) -> SimpleNamespace:
-        row = pc.index(shares["role"], role).as_py()
-        own = shares[row : row + 1] if row >= 0 else shares[:0]
-        return layout.gather(own.select([n for n in own.column_names if not own[n].null_count]))
-
     def padded(values: np.ndarray) -> np.ndarray:
         """Add the 0 that a missing word or pair finds."""
         return np.append(values, 0.0)
 
-    pairs, seating = share("pairs", bigrams.BLOCKS), share("seating", SEATING)
-    contexts, words = share("contexts", VOCABULARY), share("words", VOCABULARY)
+    pairs, seating = bigrams.BLOCKS.in_role(shares, "pairs"), SEATING.in_role(shares, "seating")
+    contexts, words = (VOCABULARY.in_role(shares, role) for role in ("contexts", "words"))
     samples = len(model.parent_totals)
     mean_tables = np.ones(len(pairs.counts))
     mean_tables[pairs.counts > 1] = seating.table_sums / samples
@@ -151,14 +143,15 @@ def _token_scores(tokens: SimpleNamespace, shares: pa.Table, model: LanguageMode
 
     context = bigrams.places_in(contexts.words, tokens.context)
     word = bigrams.places_in(words.words, tokens.word)
-    for tables, parent_weights, (parent_customers, parent_tables) in zip(
+    for own_tables, dish_weights, (customers, tables) in zip(
         np.split(contexts.sampled_tables, samples),
         np.split(words.sampled_weights, samples),
         model.parent_totals,
     ):
-        base_weight = model.parent.new_table_weight(parent_tables) / (model.distinct_tokens + 1)
-        in_parent = (padded(parent_weights) + base_weight) / (model.parent.strength + parent_customers)
-        weights += (model.contexts.new_table_weight(padded(tables)) / samples)[context] * in_parent[word]
+        base_weight = model.parent.new_table_weight(tables) / (model.distinct_tokens + 1)
+        in_parent = (padded(dish_weights) + base_weight) / (model.parent.strength + customers)
+        asks_parent = model.contexts.new_table_weight(padded(own_tables)) / samples
+        weights += asks_parent[context] * in_parent[word]
 
     weights /= (model.contexts.strength + padded(contexts.counts))[context]
     add_one = (padded(words.counts) + 1) / (model.tokens + model.distinct_tokens + 1)
