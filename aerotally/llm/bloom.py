@@ -53,14 +53,16 @@ def build_filter(df: DataFrame, key: str, key_count: int, bits_per_key: float =
 def attach(docs: DataFrame, notes: DataFrame, note_count: int, name: str) -> DataFrame:
     """Add the row of ``notes`` that has a document's doc_id, or null, as the struct ``name``.
 
-    It is a left join for notes on few documents: only the texts that may have one are shuffled.
+    It is a left join for notes on few documents: only the texts that may have one are shuffled,
+    and a hash join spares them a sort.
     """
     key = unused_name(docs, "key")
     keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
     packed = notes.select(F.col("doc_id").cast("long").alias(key), F.struct("*").alias(name))
     bloom = build_filter(packed, key, note_count)
-    joined = bloom.possible_hits(keyed, key).join(packed, key, "left").drop(key)
-    return joined.union(bloom.certain_misses(keyed, key).drop(key).withColumn(name, F.lit(None)))
+    hits = bloom.possible_hits(keyed, key).join(packed.hint("shuffle_hash"), key, "left")
+    misses = bloom.certain_misses(keyed, key).withColumn(name, F.lit(None))
+    return hits.drop(key).union(misses.drop(key))
 
 
 def _block(key: str, block_count: int) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import Lists, hash_lists
+from aerotally.llm.bloom import build_filter
 from aerotally.llm.components import merge_labels
 from aerotally.llm.frames import task_count
 from aerotally.llm.parity import parity_bits
@@ -68,9 +69,11 @@ def first_documents(
 
 
 def _cluster(sets: DataFrame, buckets: DataFrame, threshold: Fraction, limit: int) -> DataFrame:
-    def merged(labels: DataFrame, tiled: DataFrame, weight: int) -> DataFrame:
-        tasks = task_count(sets.sparkSession, weight, TILE_WEIGHT)
-        return merge_labels(labels, _verified_edges(tiled, sets, threshold, tasks))
+    def merged(labels: DataFrame, tiled: DataFrame, measured: dict) -> DataFrame:
+        needed = build_filter(tiled, "node", measured["members"]).possible_hits(sets, "node")
+        filled = needed.select("node", "shingles").join(tiled.hint("shuffle_hash"), "node")
+        tasks = task_count(sets.sparkSession, measured["weight"], TILE_WEIGHT)
+        return merge_labels(labels, _verified_edges(filled, threshold, tasks))
 
     stars = materialize(_stars(buckets))
     release(buckets)
@@ -78,14 +81,14 @@ def _cluster(sets: DataFrame, buckets: DataFrame, threshold: Fraction, limit: in
     labels = sets.selectExpr("node", "node AS label")
     pools, measured = _weighed(_first_pools(stars), weights)
     for deal in count():
-        labels = merged(labels, _dealt_tiles(pools, limit, deal), measured["weight"])
+        labels = merged(labels, _dealt_tiles(pools, limit, deal), measured)
         release(pools)
         before = measured["outside"]
         pools, measured = _weighed(_unsettled_pools(stars, labels), weights)
         if measured["most_outside"] <= limit or 2 * measured["outside"] > before:
             break
     if measured["outside"]:
-        labels = merged(labels, _covering_tiles(pools, limit), 2 * measured["weight"])
+        labels = merged(labels, _covering_tiles(pools, limit), measured)
     release(stars, pools)
     return labels
 
@@ -121,6 +124,7 @@ def _weighed(pools: DataFrame, weights: DataFrame) -> tuple[DataFrame, dict]:
     )
     weighed = materialize_measured(
         members.join(totals, "pool"),
+        members="count(*)",
         weight="coalesce(sum(weight), 0)",
         outside=f"coalesce({outside}, 0)",
         most_outside="coalesce(max(outside_weight), 0)",
@@ -149,7 +153,7 @@ def _covering_tiles(pools: DataFrame, limit: int) -> DataFrame:
     return probing.union(pools.withColumns({"tile": F.explode(down), "probes": F.lit(False)}))
 
 
-def _verified_edges(tiled: DataFrame, sets: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
+def _verified_edges(tiled: DataFrame, threshold: Fraction, tasks: int) -> DataFrame:
     """Edges between the labels that each tile finds to be connected."""
 
     def edges_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
@@ -165,8 +169,7 @@ def _verified_edges(tiled: DataFrame, sets: DataFrame, threshold: Fraction, task
             yield pa.record_batch(list(map(list, zip(*some))), ["source", "target"])
 
     return (
-        tiled.join(sets.select("node", "shingles"), "node")
-        .select("pool", "tile", "probes", "label", "shingles")
+        tiled.select("pool", "tile", "probes", "label", "shingles")
         .repartition(tasks, "pool", "tile")
         .sortWithinPartitions("pool", "tile", F.desc("probes"))
         .mapInArrow(verify, "source long, target long")

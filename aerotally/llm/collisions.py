@@ -23,7 +23,8 @@ def colliding_keys(
 
     ``keys_of`` turns batches of ``df`` into arrays of 64-bit keys and of the payload's fields. A
     key that repeats within a batch is already known to collide. It is sent to its own task once,
-    and its other occurrences are spread over all tasks, so that no key is ever hot.
+    and its other occurrences are spread over all tasks, so that no key is ever hot. For a retried
+    task to spread them alike, ``df`` must repeat its order of rows, as a scan of files does.
     """
     layout = Layout(key=np.uint64, known=np.bool_, **payload)
     parts = task_count(df.sparkSession, expected_keys, ENTRIES_PER_BATCH)
