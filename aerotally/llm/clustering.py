@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from aerotally.llm.arrays import Lists, hash_lists
 from aerotally.llm.bloom import build_filter
 from aerotally.llm.components import merge_labels
-from aerotally.llm.frames import task_count
+from aerotally.llm.frames import join_back, task_count
 from aerotally.llm.parity import parity_bits
 from aerotally.workspace import materialize, materialize_measured, release
 
@@ -63,7 +63,7 @@ def first_documents(
     labels = _cluster(sets, buckets_of(sets, measured["elements"]), threshold, tile_weight)
     labelled = sets.select("node", "doc_id", "fingerprint").join(labels, "node")
     firsts = labelled.groupBy("label").agg(F.min("doc_id").alias("first_doc"))
-    result = materialize(labelled.join(firsts, "label").select("fingerprint", "first_doc"))
+    result = materialize(join_back(labelled, firsts, "label").select("fingerprint", "first_doc"))
     release(sets, labels)
     return result
 
@@ -95,7 +95,7 @@ def _cluster(sets: DataFrame, buckets: DataFrame, threshold: Fraction, limit: in
 
 def _stars(buckets: DataFrame) -> DataFrame:
     shared = buckets.groupBy("key").agg(F.min("node").alias("star"), F.max("node").alias("last"))
-    return buckets.join(shared.where("star < last"), "key").select("star", "node").distinct()
+    return join_back(buckets, shared.where("star < last"), "key").select("star", "node").distinct()
 
 
 def _first_pools(stars: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def _unsettled_pools(stars: DataFrame, labels: DataFrame) -> DataFrame:
     unsettled = clusters.groupBy("star").agg(
         F.expr("max_by(label, struct(count, label)) AS pool"), F.expr("count(*) AS clusters")
     )
-    pooled = members.join(unsettled.where("clusters > 1"), "star")
+    pooled = join_back(members, unsettled.where("clusters > 1"), "star")
     return pooled.select("pool", "node", "label").distinct()
 
 
@@ -123,7 +123,7 @@ def _weighed(pools: DataFrame, weights: DataFrame) -> tuple[DataFrame, dict]:
         F.expr("sum(weight) AS pool_weight"), F.expr(f"{outside} AS outside_weight")
     )
     weighed = materialize_measured(
-        members.join(totals, "pool"),
+        join_back(members, totals, "pool"),
         members="count(*)",
         weight="coalesce(sum(weight), 0)",
         outside=f"coalesce({outside}, 0)",

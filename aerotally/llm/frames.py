@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.workspace import materialize
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BYTES_PER_WORD = 6
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -37,6 +39,15 @@ def task_count(spark: SparkSession, amount: float, per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(amount / per_task))
 
 
+def join_back(rows: DataFrame, totals: DataFrame, *keys: str) -> DataFrame:
+    """Join rows with an aggregate of their own groups.
+
+    The aggregate is stored first, since Spark cannot split a hot key in a join that reuses an
+    aggregate's partitioning.
+    """
+    return rows.join(materialize(totals), list(keys))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in df.columns}

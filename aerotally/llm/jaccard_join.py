@@ -23,7 +23,13 @@ from aerotally.llm.arrays import Lists, hash_lists
 from aerotally.llm.bloom import attach
 from aerotally.llm.clustering import TILE_WEIGHT, fingerprint, first_documents
 from aerotally.llm.collisions import colliding_keys
-from aerotally.llm.frames import estimated_words, ids_and_bytes, prompt_shuffle_cleanup, unused_name
+from aerotally.llm.frames import (
+    estimated_words,
+    ids_and_bytes,
+    join_back,
+    prompt_shuffle_cleanup,
+    unused_name,
+)
 from aerotally.llm.packing import Arrays
 from aerotally.llm.parity import parity_blocks
 from aerotally.llm.words import pieces, text_shingles
@@ -125,7 +131,7 @@ def _rarest_blocks(threshold: Fraction, sets: DataFrame, elements: int) -> DataF
     blocks = materialize(colliding_keys(sets.select("node", "shingles"), sketch, payload, elements))
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("count"), "key")
     rarest = materialize(
-        blocks.join(blocks.groupBy("key").count(), "key")
+        join_back(blocks, blocks.groupBy("key").count(), "key")
         .withColumn("rank", F.row_number().over(commonest_first))
         .where("rank > spare")
         .select("key", "node")

@@ -23,7 +23,13 @@ from aerotally.llm.arrays import GOLDEN_RATIO, Lists, hash_lists, ranges
 from aerotally.llm.bloom import attach
 from aerotally.llm.clustering import fingerprint, first_documents
 from aerotally.llm.collisions import colliding_keys
-from aerotally.llm.frames import estimated_words, ids_and_bytes, prompt_shuffle_cleanup, unused_name
+from aerotally.llm.frames import (
+    estimated_words,
+    ids_and_bytes,
+    join_back,
+    prompt_shuffle_cleanup,
+    unused_name,
+)
 from aerotally.llm.minhash import Banding, tune_banding
 from aerotally.llm.packing import Arrays
 from aerotally.llm.words import Words, pieces, span_hashes, split_words, text_shingles, window_starts
@@ -70,7 +76,7 @@ def remove_repeated_passages(
         clustered = (
             paragraphs.select("*", fingerprint())
             .join(firsts, "fingerprint")
-            .unionByName(stretches.join(owners, ["key", "check"]), allowMissingColumns=True)
+            .unionByName(join_back(stretches, owners, "key", "check"), allowMissingColumns=True)
         )
         name = unused_name(docs, "removal")
         marked = _with_spans(docs, clustered.where("doc_id > first_doc"), name)
