@@ -5,7 +5,7 @@
 3. Sets are verified in *tiles* of bounded size. A tile skips pairs that are already connected or
    whose parity sketches are too far apart, and returns at most one edge per member.
 4. At first each set is shipped once, to a tile of its lowest star. That settles most stars, whose
-   members are then all in one cluster. The others are pooled by their largest cluster.
+   members have then met, or are in one cluster. The others are pooled by their largest cluster.
 5. A pool is dealt into tiles at random, again and again while that connects it. In the end, only
    the members outside its largest cluster are held against all the others.
 
@@ -80,16 +80,17 @@ def _cluster(sets: DataFrame, buckets: DataFrame, threshold: Fraction, limit: in
     weights = sets.select("node", (F.col("size") + MEMBER_WEIGHT).alias("weight"))
     labels = sets.selectExpr("node", "node AS label")
     pools, measured = _weighed(_first_pools(stars), weights)
+    homes = materialize(_homes(_dealt_tiles(pools, limit, 0)))
     for deal in count():
         labels = merged(labels, _dealt_tiles(pools, limit, deal), measured)
         release(pools)
         before = measured["outside"]
-        pools, measured = _weighed(_unsettled_pools(stars, labels), weights)
+        pools, measured = _weighed(_unsettled_pools(stars, labels.join(homes, "node")), weights)
         if measured["most_outside"] <= limit or 2 * measured["outside"] > before:
             break
     if measured["outside"]:
         labels = merged(labels, _covering_tiles(pools, limit), measured)
-    release(stars, pools)
+    release(stars, homes, pools)
     return labels
 
 
@@ -104,14 +105,22 @@ def _first_pools(stars: DataFrame) -> DataFrame:
     return with_centres.distinct().withColumn("label", F.col("node"))
 
 
-def _unsettled_pools(stars: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of the stars that span several clusters. A pool has its largest cluster's label."""
-    members = stars.join(labels, "node")
-    clusters = members.groupBy("star", "label").count()
-    unsettled = clusters.groupBy("star").agg(
-        F.expr("max_by(label, struct(count, label)) AS pool"), F.expr("count(*) AS clusters")
+def _homes(tiled: DataFrame) -> DataFrame:
+    """An id of each node's first tile. Nodes with the same one have been held against each other."""
+    return tiled.groupBy("node").agg(F.expr("min_by(xxhash64(pool, tile), pool) AS home"))
+
+
+def _unsettled_pools(stars: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of the stars that span clusters and homes, under their largest cluster's label."""
+    members = stars.join(nodes, "node")
+    clusters = members.groupBy("star", "label").agg(
+        F.expr("count(*) AS size"), F.expr("min(home) AS low"), F.expr("max(home) AS high")
+    )
+    verdicts = clusters.groupBy("star").agg(
+        F.expr("max_by(label, struct(size, label)) AS pool"),
+        F.expr("count(*) > 1 AND min(low) < max(high) AS unsettled"),
     )
-    pooled = join_back(members, unsettled.where("clusters > 1"), "star")
+    pooled = join_back(members, verdicts.where("unsettled"), "star")
     return pooled.select("pool", "node", "label").distinct()
 
 

@@ -56,11 +56,15 @@ def near_duplicate_groups(
         sets = materialize(_possible_partners(ids_and_bytes(docs), exact, width))
         stored = sets.where(F.col("shingles").isNotNull())
         firsts = first_documents(stored, partial(_rarest_blocks, exact), exact, tile_weight)
-    # Rows without a stored set get distinct keys, or they would all meet in one task.
-    key = F.coalesce(fingerprint(), F.col("doc_id").cast("string").cast("binary"))
-    return sets.join(firsts, key == firsts.fingerprint, "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_doc", "doc_id").alias("component_id")
-    )
+        # Rows without a stored set get distinct keys, or they would all meet in one task.
+        key = F.coalesce(fingerprint(), F.col("doc_id").cast("string").cast("binary"))
+        groups = materialize(
+            sets.select("doc_id", "n_shingles", key.alias("fingerprint"))
+            .join(firsts, "fingerprint", "left")
+            .select("doc_id", "n_shingles", F.coalesce("first_doc", "doc_id").alias("component_id"))
+        )
+    release(sets, firsts)
+    return groups
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
