@@ -1,8 +1,9 @@
 """The word pairs of a corpus as a sparse matrix, cut into a square grid of blocks.
 
-Words are dealt into *slices* by their hash. Block ``i * grid + j`` has the pairs whose first word (the
-context) is in slice ``i`` and whose second is in slice ``j``. A block thus needs only two slices of
-the vocabulary, and the pairs of a frequent word are spread over a whole row or column of blocks.
+Words are dealt into *slices* by their hash. Block ``i * grid + j`` has the pairs whose first word
+(the context) is in slice ``i`` and whose second is in slice ``j``. A block thus needs only two
+slices of the vocabulary, and the pairs of a frequent word are spread over a whole row or column of
+blocks.
 """
 
 import math

@@ -3,7 +3,8 @@
 The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks along a sequence. At each step it
 writes down the current symbol and moves on or stays, as a coin decides that depends on the step and
 the symbol. Two walks that an edit has put out of step drift until they meet again, and then stay
-together. So a small edit distance becomes a small Hamming distance, which a few sampled steps detect.
+together. So a small edit distance becomes a small Hamming distance, which a few sampled steps
+detect.
 """
 
 import math

@@ -51,7 +51,8 @@ def first_documents(
 
     ``occurrences`` has a doc_id and ``shingles``, the bytes of a sorted array of hashes.
     ``buckets_of`` gets the distinct sets (node, shingles) and their total size, and returns rows of
-    ``key`` and ``node``. Sets that share a key link if their Jaccard similarity reaches the threshold.
+    ``key`` and ``node``. Sets that share a key link if their Jaccard similarity reaches the
+    threshold.
     """
     sets, measured = materialize_measured(
         occurrences.groupBy("shingles")
@@ -111,7 +112,7 @@ def _homes(tiled: DataFrame) -> DataFrame:
 
 
 def _unsettled_pools(stars: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The members of the stars that span clusters and homes, under their largest cluster's label."""
+    """The members of the stars that span clusters and homes, pooled by their largest cluster."""
     members = stars.join(nodes, "node")
     clusters = members.groupBy("star", "label").agg(
         F.expr("count(*) AS size"), F.expr("min(home) AS low"), F.expr("max(home) AS high")
@@ -155,7 +156,9 @@ def _dealt_tiles(pools: DataFrame, limit: int, deal: int) -> DataFrame:
 def _covering_tiles(pools: DataFrame, limit: int) -> DataFrame:
     """A grid of tiles, in which each row has some of the outsiders and each column some of all."""
     rows, columns = (F.ceil(F.col(weight) / limit) for weight in ("outside_weight", "pool_weight"))
-    across = F.transform(F.sequence(F.lit(0), columns - 1), lambda at: _lot(rows, -1) * columns + at)
+    across = F.transform(
+        F.sequence(F.lit(0), columns - 1), lambda at: _lot(rows, -1) * columns + at
+    )
     down = F.transform(F.sequence(F.lit(0), rows - 1), lambda at: at * columns + _lot(columns, -2))
     outsiders = pools.where("label <> pool")
     probing = outsiders.withColumns({"tile": F.explode(across), "probes": F.lit(True)})

@@ -25,7 +25,9 @@ def merge_labels(labels: DataFrame, edges: DataFrame) -> DataFrame:
         rank = F.xxhash64(F.lit(len(steps)), "candidate") if at_random else F.col("candidate")
         lowest = materialize(around.groupBy("node").agg(F.min_by("candidate", rank).alias("label")))
         steps.append(lowest)
-        contracted, remaining = materialize_counted(contract(links, lowest).where("source <> target"))
+        contracted, remaining = materialize_counted(
+            contract(links, lowest).where("source <> target")
+        )
         release(links)
         links = contracted
     merged = materialize(reduce(relabel, steps, labels)) if steps else labels

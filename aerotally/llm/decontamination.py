@@ -47,8 +47,8 @@ def find_benchmark_items(
 
     An item is there if some run of the text's words is within ``max_edit_share`` of the item's
     words in edit distance; a distance right at the limit counts. Case (A-Z), ASCII punctuation and
-    white space are ignored. Unedited copies are always found, and copies with the most edits, placed
-    at random, with the chance ``recall``. Every reported match is real.
+    white space are ignored. Unedited copies are always found, and copies with the most edits,
+    placed at random, with the chance ``recall``. Every reported match is real.
 
     Items with fewer than ``min_words`` words, null and empty ones included, match nothing, and null
     or empty texts have no matches. A repeated item is reported once. Ids of documents play no part.
@@ -134,7 +134,9 @@ class _ItemIndex:
         for bit, grade in enumerate(distinct(grades)):
             own = np.flatnonzero(grades == grade)
             self.pair_classes[slots[ranges(starts[own], lengths[own] - 1).values]] |= 1 << bit
-            hasher = tuned_hasher(lengths[own].min(), lengths[own].max(), edits[own].max(), recall, 0)
+            hasher = tuned_hasher(
+                lengths[own].min(), lengths[own].max(), edits[own].max(), recall, 0
+            )
             keys = hasher.keys(self.words.values, starts[own]).ravel()
             order = np.argsort(keys)
             # An edit breaks at most two pairs.
@@ -146,7 +148,9 @@ class _ItemIndex:
         """The matches of each text."""
         matches = []
         for rows in piece_slices(texts, SEARCH_BYTES):
-            matches += self._matches(split_words(texts[rows].to_pylist(), WITHOUT_PUNCTUATION).hashes)
+            matches += self._matches(
+                split_words(texts[rows].to_pylist(), WITHOUT_PUNCTUATION).hashes
+            )
         return pa.array(matches, pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()})))
 
     def _pair_slots(self, symbols: np.ndarray) -> np.ndarray:

@@ -194,7 +194,7 @@ class _Page:
             self._unwind_to(depth)
 
     def _depth(self, tag: str) -> int:
-        """The place in the stack of the innermost open element with this tag; 0 if there is none."""
+        """The place in the stack of the innermost open element with this tag, or 0."""
         depths = self.depths.get(tag)
         return depths[-1] if depths else 0
 

@@ -73,7 +73,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     Rows that share an id stay or go together. Rows without an id or without words all stay.
     """
     groups = near_duplicate_groups(docs, threshold, width)
-    surplus = materialize_counted(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    surplus = materialize_counted(
+        groups.where("doc_id <> component_id").select("doc_id").distinct()
+    )
     name = unused_name(docs, "surplus")
     return attach(docs, *surplus, name).where(F.col(name).isNull()).drop(name)
 
@@ -118,14 +120,14 @@ def _possible_partners(texts: DataFrame, threshold: Fraction, width: int) -> Dat
     hits = colliding_keys(
         texts.dropna(), examined_shingles, payload, estimated_words(texts) * examined_share
     )
-    sharing = hits.groupBy("doc_id").agg(F.expr("count(*) >= min(needed) AS enough")).where("enough")
-    return attach(texts, *materialize_counted(sharing), "shares_enough").mapInArrow(
+    sharing = hits.groupBy("doc_id").agg(F.expr("count(*) >= min(needed) AS enough"))
+    return attach(texts, *materialize_counted(sharing.where("enough")), "shares_enough").mapInArrow(
         sets_worth_storing, "doc_id long, n_shingles long, shingles binary"
     )
 
 
 def _rarest_blocks(threshold: Fraction, sets: DataFrame, elements: int) -> DataFrame:
-    """The keys that each set is joined on: those of its k + 1 rarest blocks that another set has."""
+    """The keys to join on: those of each set's k + 1 rarest blocks that another set has too."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for piece in pieces(batches, "shingles"):

@@ -2,12 +2,13 @@
 
 Each word has a restaurant for the tokens that follow it. Every table there sends one customer to a
 parent restaurant that all share, whose own tables draw evenly from the vocabulary and one unknown
-word. A Gibbs sweep has two steps: each block of word pairs reseats its customers, and then each slice
-of the vocabulary reseats the parent's. A pair seen once has one table for good, so sweeps pass it by.
+word. A Gibbs sweep has two steps: each block of word pairs reseats its customers, and then each
+slice of the vocabulary reseats the parent's. A pair seen once has one table for good, so sweeps
+pass it by.
 
-The parent's probabilities are drawn afresh in each sweep, except that their sum and the share of the
-even base are taken at their expected values, which lets the slices work apart. All draws are seeded
-by sweep and task, so a task that is retried repeats them.
+The parent's probabilities are drawn afresh in each sweep, except that their sum and the share of
+the even base are taken at their expected values, which lets the slices work apart. All draws are
+seeded by sweep and task, so a task that is retried repeats them.
 """
 
 from collections.abc import Iterator
@@ -145,7 +146,7 @@ class _Sweep(NamedTuple):
         return blocks.cogroup(slices).applyInArrow(reseat, SEATING.schema)
 
     def reseat_parent(self, seating: DataFrame, vocabulary: DataFrame, tables: int) -> DataFrame:
-        """Draw the parent's tables and each word's variables, given the other restaurants' tables."""
+        """Draw the parent's tables and each word's variables, given all other tables."""
         rate = self.parent.draw_auxiliary(tables, self._random(1, 0)) / (self.distinct_tokens + 1)
 
         def reseat(key: tuple, own: pa.Table, sums: pa.Table) -> pa.Table:
@@ -157,7 +158,9 @@ class _Sweep(NamedTuple):
             own_tables[active] += found.as_context
             customers[active] += found.as_word
 
-            parent_tables = self.parent.draw_tables(customers, np.full(len(customers), rate), random)
+            parent_tables = self.parent.draw_tables(
+                customers, np.full(len(customers), rate), random
+            )
             weights = customers - self.parent.discount * parent_tables
             words.auxiliaries = self.contexts.draw_auxiliary(own_tables[active], random)
             words.dish_weights = random.gamma(weights[active])
@@ -187,7 +190,8 @@ def _first_seating(pairs: DataFrame, restaurant: Restaurant) -> DataFrame:
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in bigrams.BLOCKS.each(batches):
-            block.pairs, block.counts = block.pairs[block.counts > 1], block.counts[block.counts > 1]
+            again = block.counts > 1
+            block.pairs, block.counts = block.pairs[again], block.counts[again]
             repeated = bigrams.sum_pairs(*bigrams.pair_words(block), block.counts)
             repeated.tables = np.floor(repeated.counts**restaurant.discount)
             repeated.table_sums = np.zeros_like(repeated.counts)
@@ -223,11 +227,11 @@ def _word_sums(blocks: DataFrame, grid: int, amounts_of) -> DataFrame:
             rows, columns = bigrams.pair_places(block)
             columns += len(block.contexts)
             amounts = amounts_of(block)
-            sums = [
-                np.bincount(places, weights, len(words)).astype(np.int64)
-                for places, weights in ((rows, amounts), (columns, amounts), (columns, block.counts))
-            ]
-            yield pa.record_batch([bigrams.slice_of(words, grid), words.view(np.int64), *sums], names)
+            summed = (rows, amounts), (columns, amounts), (columns, block.counts)
+            sums = [np.bincount(*terms, len(words)).astype(np.int64) for terms in summed]
+            yield pa.record_batch(
+                [bigrams.slice_of(words, grid), words.view(np.int64), *sums], names
+            )
 
     schema = "part int, word long, as_context long, as_word long, count long"
     partial_sums = blocks.mapInArrow(sums_of_blocks, schema)

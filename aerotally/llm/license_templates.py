@@ -15,7 +15,9 @@ class Template(NamedTuple):
 LICENSES = {
     "MIT": ("permissive", ["the MIT License"]),
     "ISC": ("permissive", ["the ISC License"]),
-    "BSD": ("permissive", ["the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"]),
+    "BSD": (
+        "permissive", ["the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"]
+    ),
     "Apache-2.0": ("permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
     "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2", "the GPLv2"]),

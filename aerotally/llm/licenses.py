@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.license_templates import TEMPLATES, Template
 
+Bigram = tuple[str, str]
+
 # What separates paragraphs, lines and sentences.
 PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?])\s")
 NON_WORD = r"[^\p{L}\p{N}]+"
+# Words of templates that say nothing about a text.
+COMMON_WORDS = frozenset("a all an and any by in is it of or that the this to with you".split())
 TEMPLATE_LAYOUT = "array<struct<license string, terms string, bigrams array<string>>>"
 
 
@@ -70,18 +74,22 @@ def _statements(templates: Sequence[Template], threshold: Fraction) -> Column:
 
         return F.array_max(F.transform(F.filter(known, fits_in_size), match))
 
-    text = F.col("text")
-    telltales = sorted({word for own in bigram_sets for word in _telltale_words(own, ratio)})
-    passages = F.when(
-        F.exists(_words(text), lambda word: word.isin(telltales)),
-        F.array_distinct(F.concat(F.array(text), *(F.split(text, at) for at in PASSAGE_BREAKS))),
-    ).otherwise(F.array())
+    telltales = sorted({bigram for own in bigram_sets for bigram in _telltales(own, ratio)})
+
+    def worth_comparing(texts: Column) -> Column:
+        return F.filter(texts, lambda text: _has_any(text, telltales))
+
+    def passages_of(text: Column) -> Column:
+        return F.concat(F.array(text), *(F.split(text, at) for at in PASSAGE_BREAKS))
+
+    whole = worth_comparing(F.array(F.lower("text")))
+    passages = F.array_distinct(worth_comparing(F.flatten(F.transform(whole, passages_of))))
     matches = F.transform(F.transform(F.transform(passages, _words), _bigrams), best_match)
     return F.filter(matches, lambda match: match["dice"] >= float(threshold))
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), NON_WORD), "")
+    return F.array_remove(F.split(text, NON_WORD), "")
 
 
 def _bigrams(words: Column) -> Column:
@@ -90,16 +98,27 @@ def _bigrams(words: Column) -> Column:
     return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
 
 
-def _template_bigrams(text: str) -> list[tuple[str, str]]:
+def _template_bigrams(text: str) -> list[Bigram]:
     return sorted(set(pairwise(re.findall(r"[^\W_]+", text.lower()))))
 
 
-def _telltale_words(bigrams: list[tuple[str, str]], ratio: Fraction) -> list[str]:
-    """Long words of which any passage that matches the template has at least one.
+def _rarity(word: str) -> tuple[bool, int]:
+    return word not in COMMON_WORDS, len(word)
 
-    They come from one bigram more than such a passage can lack, so skipping the texts that have
-    none of them loses no match.
+
+def _telltales(bigrams: list[Bigram], ratio: Fraction) -> list[Bigram]:
+    """The template's least common bigrams: one more than a passage that matches it can lack.
+
+    Skipping the texts that have none of them therefore loses no match.
     """
     may_lack = len(bigrams) - math.ceil(ratio * len(bigrams))
-    longer_words = [max(bigram, key=len) for bigram in bigrams]
-    return sorted(longer_words, key=len, reverse=True)[: may_lack + 1]
+    return sorted(bigrams, key=lambda words: max(map(_rarity, words)))[-1 - may_lack :]
+
+
+def _has_any(text: Column, bigrams: list[Bigram]) -> Column:
+    """A plain search for each bigram's rarer word spares most of the pattern matching."""
+    patterns: dict[str, list[str]] = {}
+    for bigram in bigrams:
+        patterns.setdefault(max(bigram, key=_rarity), []).append(NON_WORD.join(bigram))
+    tests = [text.contains(word) & text.rlike("|".join(own)) for word, own in patterns.items()]
+    return F.array_contains(F.array(F.lit(False), *tests), True)

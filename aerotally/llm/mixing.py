@@ -82,8 +82,8 @@ def fit_rates(
 def draw(docs: DataFrame, rates: DataFrame, columns: Sequence[str], seed: int = 0) -> DataFrame:
     """Add each row's ``probability`` and whether it is ``sampled``.
 
-    The draw depends on the seed and the doc_id alone, so it survives retries, and rows with the same
-    id (or with none) share one. A combination of ``columns`` without a rate is never sampled.
+    The draw depends on the seed and the doc_id alone, so it survives retries, and rows with the
+    same id (or with none) share one. A combination of ``columns`` without a rate is never sampled.
     """
     fitted = unused_name(docs, "fitted")
     rated = docs.join(

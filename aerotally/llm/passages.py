@@ -5,9 +5,9 @@ verified by exact Jaccard similarity and clustered by connected components, and
 with the lowest id keeps its members of a cluster.
 
 A passage that is pasted into the middle of a paragraph, or spread over short lines, makes no two
-paragraphs alike. To catch it too, stretches of text that start where the content says so are treated
-as further paragraphs. They are picked by winnowing (Schleimer, Wilkerson and Aiken, 2003), so that
-both copies of a passage have one in common, and they match only word for word.
+paragraphs alike. To catch it too, stretches of text that start where the content says so are
+treated as further paragraphs. They are picked by winnowing (Schleimer, Wilkerson and Aiken, 2003),
+so that both copies of a passage have one in common, and they match only word for word.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,14 @@ from aerotally.llm.frames import (
 )
 from aerotally.llm.minhash import Banding, tune_banding
 from aerotally.llm.packing import Arrays
-from aerotally.llm.words import Words, pieces, span_hashes, split_words, text_shingles, window_starts
+from aerotally.llm.words import (
+    Words,
+    pieces,
+    span_hashes,
+    split_words,
+    text_shingles,
+    window_starts,
+)
 from aerotally.workspace import materialize, materialize_counted, release
 
 # A span of a document's bytes. ``check`` is 0 for a paragraph, and a second hash for a stretch.

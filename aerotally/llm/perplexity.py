@@ -1,8 +1,8 @@
 """Scoring documents under a fitted language model.
 
-The model is too large to send to the texts, so each token travels to the block that has its pair, and
-the blocks return sums per document. A block with more than its share of the tokens, as one with a very
-common pair has, is copied to as many tasks as it needs.
+The model is too large to send to the texts, so each token travels to the block that has its pair,
+and the blocks return sums per document. A block with more than its share of the tokens, as one with
+a very common pair has, is copied to as many tasks as it needs.
 """
 
 from collections.abc import Iterator
@@ -76,7 +76,7 @@ def _block_loads(texts: DataFrame, grid: int) -> np.ndarray:
 
 
 def _document_sums(texts: DataFrame, model: LanguageModel, tasks: Lists) -> DataFrame:
-    """Sum up the tokens of some blocks. ``tasks`` has a list for each block, empty for the others."""
+    """Sum up the tokens of those blocks whose list in ``tasks`` is not empty."""
     grid, parts = model.grid, max(len(tasks.values), 1)
     numbers = model._replace(pairs=None, seating=None, vocabulary=None)
 

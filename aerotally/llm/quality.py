@@ -71,14 +71,16 @@ def judge_documents(docs: DataFrame, reach: float = 4.0, prior_docs: int = 30) -
     The texts are read once. See :func:`fit_thresholds` for the parameters.
     """
     measured = materialize(docs.select("doc_id", "lang", "source", text_counts()))
-    judged = apply_thresholds(measured, fit_thresholds(signal_sketches(measured), reach, prior_docs))
+    thresholds = fit_thresholds(signal_sketches(measured), reach, prior_docs)
+    judged = apply_thresholds(measured, thresholds)
     return judged.select("doc_id", "counts.*", "base_failed", "kept", "out_of_bounds")
 
 
 def keep_good_documents(docs: DataFrame, reach: float = 4.0, prior_docs: int = 30) -> DataFrame:
     """The rows that :func:`judge_documents` keeps. Texts are measured twice but never stored."""
     measured = docs.select(F.struct("*").alias("document"), "lang", "source", text_counts())
-    judged = apply_thresholds(measured, fit_thresholds(signal_sketches(measured), reach, prior_docs))
+    thresholds = fit_thresholds(signal_sketches(measured), reach, prior_docs)
+    judged = apply_thresholds(measured, thresholds)
     return judged.where("kept").select("document.*")
 
 
@@ -177,6 +179,7 @@ def _count_piece(texts: list[bytes]) -> dict[str, np.ndarray]:
     word_bytes = np.diff(np.concatenate(([0], np.cumsum(split.ends - split.starts)))[words.bounds])
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
     pairs = window_starts(words, 2)
+    stutters = pairs.where(words.values[pairs.values] == words.values[pairs.values + 1])
     return {
         "n_words": words.sizes,
         "word_chars": word_bytes - occurrences(UTF8_CONTINUATIONS),
@@ -185,7 +188,7 @@ def _count_piece(texts: list[bytes]) -> dict[str, np.ndarray]:
         "n_repeat_words": _repeated_words(words),
         "n_lines": np.array([len(own) for own in lines]),
         "n_capitals": occurrences(CAPITALS),
-        "n_stutters": pairs.where(words.values[pairs.values] == words.values[pairs.values + 1]).sizes,
+        "n_stutters": stutters.sizes,
     }
 
 

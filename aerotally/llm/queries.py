@@ -48,7 +48,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_pages(spark, data_dir)
     extracted = extraction.extract_main_text(pages, extraction.fit_block_classifier(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which ones with how many edits."""
-    searched = find_benchmark_items(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    searched = find_benchmark_items(
+        read_documents(spark, data_dir), read_benchmark(spark, data_dir)
+    )
     return searched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 

@@ -2,10 +2,10 @@
 
 Predictions depend on a seating only through the number of tables that serve each dish. Given an
 auxiliary Gamma variable for its restaurant, that number is independent of the other dishes: ``c``
-customers sit at ``t`` tables with a chance proportional to ``S(c, t) * (discount * rate) ** t``. Here
-``S`` are the generalised Stirling numbers, which sum over all seatings, and ``rate`` is the variable
-times the dish's probability in the parent. So all of a dish's customers are reseated in one draw, and
-the dishes of one restaurant may lie in different tasks.
+customers sit at ``t`` tables with a chance proportional to ``S(c, t) * (discount * rate) ** t``.
+Here ``S`` are the generalised Stirling numbers, which sum over all seatings, and ``rate`` is the
+variable times the dish's probability in the parent. So all of a dish's customers are reseated in
+one draw, and the dishes of one restaurant may lie in different tasks.
 """
 
 from typing import NamedTuple

@@ -107,6 +107,7 @@ def _in_order(docs: DataFrame) -> DataFrame:
         for name, kind in docs.dtypes
         if "map<" not in kind and "variant" not in kind
     ]
-    keyed = docs.select(F.struct("*").alias("row"), "doc_id").withColumn("hash", F.xxhash64(*hashable))
+    packed = docs.select(F.struct("*").alias("row"), "doc_id")
+    keyed = packed.withColumn("hash", F.xxhash64(*hashable))
     ordered = even_ranges(keyed, ["doc_id", "hash"]).sortWithinPartitions("doc_id", "hash")
     return ordered.select("row", F.monotonically_increasing_id().alias("serial"))

@@ -53,8 +53,9 @@ def judge_urls(
     its own. The longest fitting rule decides, and ``block`` wins a tie. Without one, a page is
     blocked if its canonical URL is that of a ``url`` in the blocklist, and else allowed.
 
-    A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated pages get
-    the same verdict. Repeated rules and list entries count once, and those with a null never fit.
+    A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated pages
+    get the same verdict. Repeated rules and list entries count once, and those with a null never
+    fit.
     """
     entries, measured = materialize_measured(
         _entries(rules, blocklist),

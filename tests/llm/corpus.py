@@ -24,7 +24,9 @@ LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: int, length: int) -> str:
     """Random words that have next to nothing in common with those of another seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(length))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(length)
+    )
 
 
 def edited(text: str, edits: int, seed: int) -> str:

@@ -43,7 +43,9 @@ def test_the_query_flags_every_copy_without_a_shuffle(spark, corpus_dir):
         assert copied <= {item_id for item_id, edits in matches if not edits}
         assert contaminated == bool(matches)
         for item_id, edits in matches:
-            pattern, text = (re.findall(r"\w+", t.lower()) for t in (dict(items)[item_id], texts[doc_id]))
+            pattern, text = (
+                re.findall(r"\w+", t.lower()) for t in (dict(items)[item_id], texts[doc_id])
+            )
             assert edits == plain_distance(pattern, text) <= len(pattern) // 5
 
 
@@ -56,7 +58,9 @@ def test_copies_with_the_most_edits_reach_the_recall_and_none_is_false(spark):
         texts.append(f"{prose(1000 + n, n % 7)} {copy} {prose(2000 + n, n % 3)}")
         if (edits := plain_distance(item, texts[-1].split())) <= len(item) // 5:
             truth.add((n, n % 10, edits))
-    searched = find_benchmark_items(documents(spark, texts), frame(spark, BENCHMARK, enumerate(items)))
+    searched = find_benchmark_items(
+        documents(spark, texts), frame(spark, BENCHMARK, enumerate(items))
+    )
     found = set(rows(searched.selectExpr("doc_id", "inline(matches)")))
     assert 400 <= len(truth) < 480
     assert found <= truth
@@ -66,12 +70,18 @@ def test_copies_with_the_most_edits_reach_the_recall_and_none_is_false(spark):
 def test_case_and_punctuation_hide_nothing_and_blocks_change_nothing(spark):
     item = "What is the sum of seven and five, in words?"
     items = [(1, item), (1, item), (2, "Yes"), (3, None), (4, prose(4, 30)), (5, prose(5, 30))]
-    texts = [f"{prose(5, 30)} WHAT is\nthe sum of (seven) and five - in words {prose(4, 30)}", "Yes"]
-    searched = find_benchmark_items(documents(spark, texts), frame(spark, BENCHMARK, items), block_bytes=200)
+    texts = [
+        f"{prose(5, 30)} WHAT is\nthe sum of (seven) and five - in words {prose(4, 30)}", "Yes"
+    ]
+    searched = find_benchmark_items(
+        documents(spark, texts), frame(spark, BENCHMARK, items), block_bytes=200
+    )
     assert by_id(searched, "matches") == {0: [(1, 0), (4, 0), (5, 0)], 1: []}
 
 
-@pytest.mark.parametrize("leak", [None, " ".join(prose(5, 150_000).split()[-20:])], ids=["none", "end"])
+@pytest.mark.parametrize(
+    "leak", [None, " ".join(prose(5, 150_000).split()[-20:])], ids=["none", "end"]
+)
 def test_unruly_rows_pass_unchanged_unless_they_hold_an_item(spark, unruly, leak):
     docs = unruly.selectExpr("*", "1 AS matches")
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, [(None, leak)]))

@@ -9,7 +9,12 @@ from itertools import combinations, product
 import pytest
 
 from aerotally.llm import queries
-from aerotally.llm.extraction import PRIOR_WEIGHTS, extract_main_text, fit_block_classifier, main_text
+from aerotally.llm.extraction import (
+    PRIOR_WEIGHTS,
+    extract_main_text,
+    fit_block_classifier,
+    main_text,
+)
 from aerotally.llm.html_blocks import page_blocks
 from aerotally.llm.min_cut import best_labels
 from aerotally.llm.tables import read_pages
@@ -39,9 +44,8 @@ LAYOUTS = {
     "line breaks": f"<div>{MENU}</div><div>{'<br>'.join(LINES)}</div><div>© Example Ltd.</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>© Example Ltd.</table>",
     "wrapped": f'<body class="ads"><form><div class="sidebar-layout"><article>{ARTICLE}{MENU}',
-    "own header": "<article><header><h1>{}</h1>1 May</header><p>{}<p>{}<h2>{}</h2><p>{}<p>{}".format(
-        *LINES
-    ),
+    "own header": """<article><header><h1>{}</h1>1 May</header>
+        <p>{}<p>{}<h2>{}</h2><p>{}<p>{}""".format(*LINES),
 }
 
 
@@ -78,7 +82,9 @@ def test_neighbours_decide_a_block_that_is_in_doubt():
     assert "Plain" not in main_text(f"<div>{CHATTER * 3}{link}{doubtful}{link}</div>")
 
 
-@pytest.mark.parametrize("unit", ["<div>word ", "<p><b>word</i>", '<a x="', "<!--", "<", "<li></ul>w"])
+@pytest.mark.parametrize(
+    "unit", ["<div>word ", "<p><b>word</i>", '<a x="', "<!--", "<", "<li></ul>w"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
     main_text("<article>" + unit * 20_000)

@@ -35,7 +35,9 @@ def borderline_texts() -> list[str]:
         words = prose(length, 2 * length).split()
         extension = (length - 4) // 4
         texts += [" ".join(words[: length + more]) for more in (0, extension + length % 2)]
-        texts += [edited(prose(-length, length), n, n) for n in range(length // 60, length // 30 + 2)]
+        texts += [
+            edited(prose(-length, length), n, n) for n in range(length // 60, length // 30 + 2)
+        ]
     drifting = prose(1, 300)
     for step in range(25):
         texts.append(drifting := edited(drifting, 5, step))

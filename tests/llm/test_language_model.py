@@ -60,7 +60,9 @@ def test_draws_for_many_customers_follow_the_exact_distribution(rate):
     chances = np.exp(logs - np.logaddexp.reduce(logs))
     mean = chances @ counts
     deviation = math.sqrt(chances @ (counts - mean) ** 2)
-    drawn = RESTAURANT.draw_tables(np.full(5_000, 700), np.full(5_000, rate), np.random.default_rng(0))
+    drawn = RESTAURANT.draw_tables(
+        np.full(5_000, 700), np.full(5_000, rate), np.random.default_rng(0)
+    )
     assert drawn.mean() == pytest.approx(mean, rel=0.03)
     assert drawn.std() == pytest.approx(deviation, rel=0.15, abs=0.3)
 
@@ -83,8 +85,8 @@ def test_probabilities_sum_to_one_and_follow_the_word_order(spark):
     scored = score_documents(documents(spark, texts), model, passes=2)
     scores = {texts[doc_id]: score for doc_id, score in by_id(scored, "score").items()}
 
-    # With s(w) = P(w | start) and e(w) = P(end | w), a text of one word has s(w) e(w), and one of two
-    # s(u) P(w | u) e(w). If each P(. | u) sums to one, these fix e, and then s must sum to one too.
+    # With s(w) = P(w | start) and e(w) = P(end | w), a text of one word has s(w) e(w), and one of
+    # two s(u) P(w | u) e(w). If each P(. | u) sums to one, these fix e, and then s must sum to one.
     ratios = np.array([[10 ** (scores[f"{u} {w}"] - scores[u]) for w in words] for u in words])
     inverse_ends = np.linalg.solve(np.eye(4) - ratios, np.ones(4))
     starts = np.array([10 ** scores[word] for word in words]) * inverse_ends

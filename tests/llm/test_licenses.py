@@ -51,7 +51,7 @@ def test_a_statement_may_be_a_wrapped_comment_or_one_sentence_of_a_line(spark):
     header = "\n".join(f" * {line}" for line in textwrap.wrap(PARAGRAPHS["GPL-3.0"], 30))
     texts = [
         f"/* {prose(1, 40)}\n *\n{header}\n */\n{prose(2, 90)}",
-        f"{prose(3, 20_000)}. RELEASED under the (MIT) license! {prose(4, 9)}\nAll rights reserved.",
+        f"{prose(3, 20_000)}. RELEASED under the (MIT) license! More words\nAll rights reserved.",
         f"{prose(5, 20)} got a driving license under the new rules.",
     ]
     found = by_id(scan_licenses(documents(spark, texts)), "licenses")

@@ -51,8 +51,12 @@ def test_unruly_rows_keep_their_columns_and_only_the_wordless_go(unruly):
 
 
 def test_merged_sketches_equal_one_sketch_and_are_accurate(spark):
-    values = spark.range(20_000).selectExpr("id % 7 AS crawl", "0 AS key", "pow(id, 3) / 1e7 AS value")
-    merged = quantile_sketch.merge(quantile_sketch.sketch(values, ["key", "crawl"], "value"), ["key"])
+    values = spark.range(20_000).selectExpr(
+        "id % 7 AS crawl", "0 AS key", "pow(id, 3) / 1e7 AS value"
+    )
+    merged = quantile_sketch.merge(
+        quantile_sketch.sketch(values, ["key", "crawl"], "value"), ["key"]
+    )
     assert rows(merged) == rows(quantile_sketch.sketch(values, ["key"], "value"))
     found = quantile_sketch.quantiles(merged, ["key"], {"low": 0.05, "high": 0.99}).first()
     exact = np.quantile(np.arange(20_000) ** 3 / 1e7, [0.05, 0.99], method="inverted_cdf")

@@ -39,9 +39,10 @@ def test_the_shuffle_forgets_the_order_and_depends_on_the_seed():
 def test_the_query_places_each_document_by_the_rank_of_its_id(spark, corpus_dir):
     texts = sorted(by_id(read_documents(spark, corpus_dir), "text").items())
     positions = FeistelPermutation(len(texts)).forward(np.arange(len(texts)))
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in texts]
     expected = [
-        (doc_id, len(data := (text or "").encode()) + 1, zlib.crc32(data), "rows", p % 16, p // 16, None)
-        for (doc_id, text), p in zip(texts, positions)
+        (doc_id, len(data) + 1, zlib.crc32(data), "rows", p % 16, p // 16, None)
+        for (doc_id, data), p in zip(encoded, positions)
     ]
     assert rows(queries.document_shards(spark, corpus_dir)) == bag(*expected)
 
@@ -58,4 +59,6 @@ def test_written_shards_hold_their_slots_in_file_order(spark, tmp_path):
     write_shards(assign_shards(docs, shards=4), str(tmp_path / "shards"))
     for shard in range(4):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [n for file in files for n in pq.read_table(file)["slot"].to_pylist()] == [*range(25)]
+        assert [
+            n for file in files for n in pq.read_table(file)["slot"].to_pylist()
+        ] == [*range(25)]

@@ -18,7 +18,9 @@ RULES = [
     (None, "/", "block"),
     ("net", None, "block"),
 ]
-BLOCKLIST = ["http://spam.test/a?x=1&y=2", "http://spam.test/a?x=1&y=2", "http://a.org/b", "x", None]
+BLOCKLIST = [
+    "http://spam.test/a?x=1&y=2", "http://spam.test/a?x=1&y=2", "http://a.org/b", "x", None
+]
 # A URL, with its host, path, rule, verdict and whether it is listed.
 CASES = [
     (None, "", "", None, "allow", False),
@@ -27,10 +29,24 @@ CASES = [
     ("http:///es/", "", "/es/", None, "allow", False),
     ("http://org/", "org", "/", "org/", "allow", False),
     ("http://example.org?to=/es/", "example.org", "", None, "allow", False),
-    ("HTTP://A.b.EXAMPLE.org/es/1#x", "a.b.example.org", "/es/1", "example.org/es/", "block", False),
+    (
+        "HTTP://A.b.EXAMPLE.org/es/1#x",
+        "a.b.example.org",
+        "/es/1",
+        "example.org/es/",
+        "block",
+        False,
+    ),
     ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow", False),
     ("http://example.org/es", "example.org", "/es", "org/", "allow", False),
-    ("http://example.org/es/freed", "example.org", "/es/freed", "example.org/es/free", "allow", False),
+    (
+        "http://example.org/es/freed",
+        "example.org",
+        "/es/freed",
+        "example.org/es/free",
+        "allow",
+        False,
+    ),
     ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow", False),
     ("http://É.net/x://example.org/es/", "É.net", "/x://example.org/es/", None, "allow", False),
     ("http://tie.test", "tie.test", "", "tie.test", "block", False),
@@ -65,12 +81,14 @@ def test_empty_tables_block_nothing(spark):
 
 def test_spellings_of_one_page_have_one_canonical_url(spark):
     spellings = {
-        "https://user@WWW.Example.com:443/a/index.html?b=2&utm_source=x&a=1#top": "example.com/a?a=1&b=2",
+        "https://user@WWW.A.test:443/a/index.html?b=2&utm_source=x&a=1#top": "a.test/a?a=1&b=2",
         "http://m.example.com./a/?&ref=x": "example.com/a",
         "http://example.com:8080/A?refund=1": "example.com:8080/A?refund=1",
         "no scheme": None,
     }
-    assert dict(urls(spark, spellings).select("url", canonical_url(F.col("url"))).collect()) == spellings
+    assert dict(
+        urls(spark, spellings).select("url", canonical_url(F.col("url"))).collect()
+    ) == spellings
 
 
 def test_the_filter_passes_all_its_keys_and_few_others(spark):
