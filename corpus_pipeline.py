@@ -1,12 +1,12 @@
 """From raw documents to shuffled training shards.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and works on all that the
-stage before it kept. All but the last return rows of their input unchanged; the last adds ``shard``
-and ``slot``, in place of any columns of those names. Other extra columns pass through.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and works on all that
+the stage before it kept. All but the last return rows of their input unchanged; the last adds
+``shard`` and ``slot``, in place of any columns of those names. Other extra columns pass through.
 
 Null, empty and very short texts go in the first stage. Long texts are read whole. Nulls in other
-columns are values like any other, repeated rows stay or go together, and of near copies the lowest id
-stays. An empty input gives an empty result.
+columns are values like any other, repeated rows stay or go together, and of near copies the lowest
+id stays. An empty input gives an empty result.
 """
 
 from argparse import ArgumentParser
