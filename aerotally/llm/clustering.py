@@ -107,7 +107,7 @@ def _first_pools(stars: DataFrame) -> DataFrame:
 
 
 def _homes(tiled: DataFrame) -> DataFrame:
-    """An id of each node's first tile. Nodes with the same one have been held against each other."""
+    """An id of each node's first tile. Nodes with the same one have already been compared."""
     return tiled.groupBy("node").agg(F.expr("min_by(xxhash64(pool, tile), pool) AS home"))
 
 

@@ -22,7 +22,8 @@ def seatings(customers: int) -> list[list[int]]:
     if not customers:
         return [[]]
     return [
-        [size + (table == chosen) for table, size in enumerate(sizes)] + [1] * (chosen == len(sizes))
+        [size + (table == chosen) for table, size in enumerate(sizes)]
+        + [1] * (chosen == len(sizes))
         for sizes in seatings(customers - 1)
         for chosen in range(len(sizes) + 1)
     ]

@@ -59,7 +59,8 @@ def test_a_statement_may_be_a_wrapped_comment_or_one_sentence_of_a_line(spark):
 
 
 def test_a_tie_goes_to_the_last_id(spark):
-    templates = [Template(name, "own", "same short wording") for name in "BCA"] + [Template("D", "", "")]
+    templates = [Template(name, "own", "same short wording") for name in "BCA"]
+    templates.append(Template("D", "own", ""))
     scanned = scan_licenses(documents(spark, ["Same short wording."]), templates)
     assert rows(scanned) == bag((0, "C", "own", 1.0, ("C",)))
 

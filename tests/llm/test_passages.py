@@ -61,7 +61,8 @@ def test_a_passage_is_found_inside_paragraphs_and_across_short_lines(spark):
 
 def test_short_boilerplate_and_repeats_within_a_document_stay(spark):
     texts = [f"{prose(0, 39)}\n{prose(n, 60)}\n{prose(n, 60)}" for n in range(1, 4)]
-    assert by_id(remove_repeated_passages(documents(spark, texts)), "text") == dict(enumerate(texts))
+    cleaned = remove_repeated_passages(documents(spark, texts))
+    assert by_id(cleaned, "text") == dict(enumerate(texts))
 
 
 def test_unruly_rows_keep_their_columns_and_only_the_later_copies_are_emptied(unruly):
