@@ -5,6 +5,7 @@ A Spark row costs far more than the few bytes of such an entry. Entries that are
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import starts_run
-from aerotally.operators.unions import stack
 
 Arrays = dict[str, np.ndarray]
 
@@ -77,7 +77,8 @@ def by_part(rows: DataFrame, parts: int) -> GroupedData:
 
 def with_roles(**tables: DataFrame) -> DataFrame:
     """Put tables that a task needs together below each other, told apart by ``role``."""
-    return stack(rows.withColumn("role", F.lit(role)) for role, rows in tables.items())
+    marked = (rows.withColumn("role", F.lit(role)) for role, rows in tables.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), marked)
 
 
 def batched(small: Iterable[Arrays]) -> Iterator[Arrays]:

@@ -2,13 +2,16 @@
 
 import math
 import random
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from aerotally.llm import queries
-from aerotally.llm.language_model import fit_language_model
+from aerotally.llm.language_model import _Sweep, fit_language_model
 from aerotally.llm.perplexity import score_documents
 from aerotally.llm.seating import Restaurant
 from tests.llm.corpus import assert_matches_sql_file, by_id, documents
@@ -104,3 +107,8 @@ def test_unruly_rows_are_scored_even_by_a_model_of_nothing(unruly):
     scored = score_documents(unruly, model, passes=1)
     sizes = [(1, 81), (2, 81), (2, 81), (None, 81), (3, 1), (4, 1), (5, 150_001)]
     assert rows(scored) == bag(*[(*size, 0, 0.0, 0.0, 1.0) for size in sizes])
+
+
+def test_a_sweep_loads_on_a_worker_without_the_package():
+    worker = "import pickle, sys; sys.modules['aerotally'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(_Sweep), check=True)
