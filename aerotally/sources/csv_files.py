@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructField, S
 from aerotally.filesystem import join_path
 from aerotally.functions.csv_text import TYPE_BITS, fitting_types, split_record, typed_value
 from aerotally.sources.lines import source_file
-from aerotally.workspace import materialize
+from aerotally.workspace import cached, materialize
 
 # With a separator that is no character, Spark's CSV reader gives whole lines without the headers.
 _WHOLE_LINES = {"header": "true", "sep": "\uffff", "quote": ""}
@@ -52,19 +52,23 @@ def read_csv_dataset(
     :func:`read_csv_typed` saves it for a fixed layout.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    files = materialize(_survey_files(spark.read.text(paths), null_text))
-    columns = _survey_columns(files)
+    with cached(_survey_files(spark.read.text(paths), null_text)) as files:
+        columns = _survey_columns(files)
+        usual = columns[0].header if columns else []
+        has_blank_lines = any(column.beside_blank_lines for column in columns)
+        headers_differ = any(c.header != usual or c.in_several_headers for c in columns)
+        if has_blank_lines or headers_differ:
+            files = materialize(files)
 
     file_id = F.xxhash64("_metadata.file_path").alias("file_id")
     lines = spark.read.schema("value string").options(**_WHOLE_LINES).csv(paths)
     lines = lines.select(file_id, source_file().alias("file_name"), "value")
-    if any(column.beside_blank_lines for column in columns):
+    if has_blank_lines:
         # Spark's reader skips the lines that have only white space.
         lines = lines.union(_blank_lines(files))
 
-    usual = columns[0].header if columns else []
     places = [usual.index(column.name) if column.name in usual else -1 for column in columns]
-    if any(column.header != usual or column.in_several_headers for column in columns):
+    if headers_differ:
         names = F.lit([column.name for column in columns])
         own = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
         unusual = files.where(F.col("header") != F.lit(usual))
@@ -131,27 +135,31 @@ def _survey_files(text: DataFrame, null_text: str) -> DataFrame:
 
     Which line is the header is known only after the scan. So lines are first counted by their
     *shape*, the types that fit each field, and the header is then taken out of its shape's count.
+    Spark sorts the lines to count them, so only those in a file's first split keep their text.
     """
+    in_first_split = F.expr("_metadata.file_block_start = 0")
     lines = text.where("value <> ''").select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        source_file().alias("file_name"),
+        F.when(in_first_split, source_file()).alias("file_name"),
+        F.when(in_first_split, F.col("value")).alias("line"),
         F.expr(r"IF(value RLIKE r'^[\x00-\x20]*+\z', value, NULL) AS blank"),
-        F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+        F.when(in_first_split, F.monotonically_increasing_id()).alias("place"),
         split_record("value").alias("fields"),
     )
     shape = F.transform("fields", lambda field: fitting_types(_nulled(field, null_text)))
     shapes = lines.groupBy("file_id", "blank", shape.alias("shape")).agg(
         F.expr("count(*) AS lines"),
-        F.expr("first(file_name) AS file_name"),
+        F.expr("first(file_name, true) AS file_name"),
         F.expr("min(place) FILTER (WHERE blank IS NULL) AS place"),
-        F.expr("min_by(fields, place) AS fields"),
+        F.expr("min_by(line, place) AS line"),
     )
-    files = shapes.groupBy("file_id", "file_name").agg(
+    files = shapes.groupBy("file_id").agg(
+        F.expr("first(file_name, true) AS file_name"),
         F.expr("min(place) AS header_place"),
-        F.expr("transform(min_by(fields, place), name -> lower(name)) AS names"),
+        F.expr("lower(min_by(line, place)) AS line"),
         F.expr("collect_list(struct(shape, lines, place, blank)) AS shapes"),
     )
-    return files.selectExpr(
+    return files.withColumn("names", split_record("line")).selectExpr(
         "file_id",
         "file_name",
         # As in Spark's own reader, empty and repeated names are told apart by their place.

@@ -91,6 +91,19 @@ def test_a_split_file_has_one_header_whatever_its_names(spark, tmp_path):
         assert df.count() == 2001
 
 
+def test_a_blank_line_in_a_later_split_keeps_its_file_name(spark, tmp_path):
+    folder = write_files(tmp_path, {"1.csv": ["a", *map(str, range(2000)), " "]})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        df = read_csv_dataset(spark, folder, file_column="file")
+        assert rows(df.where("a = ' '")) == bag((" ", "1.csv"))
+
+
+def test_a_file_that_is_delivered_again_is_surveyed_again(spark, tmp_path):
+    for header, value, kind in [("a", "1", "int"), ("b", "x", "string")]:
+        df = read_csv_dataset(spark, write_files(tmp_path, {"1.csv": [header, value]}))
+        assert df.dtypes == [(header, kind)]
+
+
 def test_a_typed_read_refuses_reordered_columns(spark, tmp_path):
     layout = StructType.fromDDL("a int, b string")
     write_files(tmp_path, {"good.csv": ["A,B", "junk,007"], "bad.csv": ["B,A", "1,2"]})
