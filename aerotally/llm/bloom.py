@@ -50,15 +50,23 @@ def build_filter(df: DataFrame, key: str, key_count: int, bits_per_key: float =
     return BloomFilter(df.groupBy(_block(key, block_count).alias("block")).agg(words), block_count)
 
 
-def attach(docs: DataFrame, notes: DataFrame, note_count: int, name: str) -> DataFrame:
+def attach(
+    docs: DataFrame,
+    notes: DataFrame,
+    note_count: int,
+    name: str,
+    on: tuple[Column, Column] | None = None,
+) -> DataFrame:
     """Add the row of ``notes`` that has a document's doc_id, or null, as the struct ``name``.
 
     It is a left join for notes on few documents: only the texts that may have one are shuffled,
-    and a hash join spares them a sort.
+    and a hash join spares them a sort. ``on`` replaces the doc_id by a key of the documents and
+    one of the notes, which must have the same type.
     """
+    document_key, note_key = on or (F.col("doc_id").cast("long"),) * 2
     key = unused_name(docs, "key")
-    keyed = docs.withColumn(key, F.col("doc_id").cast("long"))
-    packed = notes.select(F.col("doc_id").cast("long").alias(key), F.struct("*").alias(name))
+    keyed = docs.withColumn(key, document_key)
+    packed = notes.select(note_key.alias(key), F.struct("*").alias(name))
     bloom = build_filter(packed, key, note_count)
     hits = bloom.possible_hits(keyed, key).join(packed.hint("shuffle_hash"), key, "left")
     misses = bloom.certain_misses(keyed, key).withColumn(name, F.lit(None))

@@ -29,6 +29,7 @@ from aerotally.llm.frames import (
     join_back,
     prompt_shuffle_cleanup,
     unused_name,
+    utf8,
 )
 from aerotally.llm.minhash import Banding, tune_banding
 from aerotally.llm.packing import Arrays
@@ -42,8 +43,9 @@ from aerotally.llm.words import (
 )
 from aerotally.workspace import materialize, materialize_counted, release
 
-# A span of a document's bytes. ``check`` is 0 for a paragraph, and a second hash for a stretch.
-SPAN_FIELDS = {"doc_id": np.int64, "start": np.int32, "stop": np.int32, "check": np.int32}
+# A span of a document's bytes. ``version`` tells apart different texts under one id. ``check`` is 0
+# for a paragraph, and a second hash for a stretch.
+SPAN_FIELDS = {"doc_id": np.int64} | dict.fromkeys(("version", "start", "stop", "check"), np.int32)
 CUT_LAYOUT = "text binary, n_removed_words long, removed array<struct<start int, stop int>>"
 
 
@@ -62,12 +64,13 @@ def remove_repeated_passages(
     Letters A-Z are compared in lower case. Spans count code points of the original text from 0.
 
     Repeats within one document stay. Null and empty texts, and rows without an id, are left as they
-    are. Rows that share an id must be copies, and are cut alike.
+    are. Rows that share an id count as versions of one document: they lose nothing to each other,
+    and each is cut by its own text.
     """
     if not 0 < threshold <= 1 or min_words < width:
         raise ValueError("The threshold must be in (0, 1], and a passage at least one n-gram long")
     banding = tune_banding(threshold, recall)
-    texts = ids_and_bytes(docs).dropna()
+    texts = ids_and_bytes(docs).dropna().select("*", _version())
     keys_per_word = banding.bands / min_words + 2 / (min_words // 5 + 2)
 
     with prompt_shuffle_cleanup(docs.sparkSession):
@@ -91,6 +94,10 @@ def remove_repeated_passages(
     return _cut_spans(marked, F.col(name)["spans"]).drop(name)
 
 
+def _version() -> Column:
+    return F.hash(utf8()).alias("version")
+
+
 def _span_keys(
     banding: Banding, min_words: int, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Arrays]:
@@ -98,7 +105,7 @@ def _span_keys(
     slack = min_words // 5
     for piece in pieces(batches):
         words = split_words(piece["text"].to_pylist())
-        hashes, ids = words.hashes.values, piece["doc_id"].to_numpy()
+        hashes = words.hashes.values
 
         line_feeds = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
         lines = Lists(hashes, np.searchsorted(words.starts, line_feeds))
@@ -106,7 +113,7 @@ def _span_keys(
         firsts, lengths = lines.bounds[long], lines.sizes[long]
         grams = ranges(firsts, lengths - width + 1)
         keys = banding.keys(Lists(span_hashes(hashes, grams.values, width), grams.bounds)).ravel()
-        spans = _spans(words, ids, firsts, lengths)
+        spans = _spans(words, piece, firsts, lengths)
         spans = {name: values.repeat(banding.bands) for name, values in spans.items()}
         yield {"key": keys, **spans, "check": np.zeros(len(keys), np.int32)}
 
@@ -115,13 +122,16 @@ def _span_keys(
         keys = span_hashes(hashes, firsts, length)
         chosen = _winnow(keys, slack + 1)
         checks = span_hashes(hashes, firsts[chosen], length, GOLDEN_RATIO).astype(np.int32) | 1
-        yield {"key": keys[chosen], **_spans(words, ids, firsts[chosen], length), "check": checks}
+        yield {"key": keys[chosen], **_spans(words, piece, firsts[chosen], length), "check": checks}
 
 
-def _spans(words: Words, ids: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int) -> Arrays:
+def _spans(
+    words: Words, piece: pa.RecordBatch, firsts: np.ndarray, lengths: np.ndarray | int
+) -> Arrays:
     rows = np.searchsorted(words.hashes.bounds, firsts, side="right") - 1
     return {
-        "doc_id": ids[rows],
+        "doc_id": piece["doc_id"].to_numpy()[rows],
+        "version": piece["version"].to_numpy()[rows],
         "start": (words.starts[firsts] - words.text_starts[rows]).astype(np.int32),
         "stop": (words.ends[firsts + lengths - 1] - words.text_starts[rows]).astype(np.int32),
     }
@@ -142,8 +152,10 @@ def _winnow(hashes: np.ndarray, run: int) -> np.ndarray:
 def _with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
     """Add a struct with the document's distinct ``spans`` in order, or null if it has none."""
     gathered = F.sort_array(F.collect_list(F.array("start", "stop"))).alias("spans")
-    by_document = spans.select("doc_id", "start", "stop").distinct().groupBy("doc_id").agg(gathered)
-    return attach(docs, *materialize_counted(by_document), name)
+    owned = spans.select(F.xxhash64("doc_id", "version").alias("owner"), "start", "stop")
+    by_owner = materialize_counted(owned.distinct().groupBy("owner").agg(gathered))
+    owner = F.xxhash64(F.col("doc_id").cast("long"), _version())
+    return attach(docs, *by_owner, name, on=(owner, F.col("owner")))
 
 
 def _with_shingles(spans: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -158,11 +170,12 @@ def _with_shingles(spans: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         .where("found IS NOT NULL")
         .selectExpr(
             "doc_id",
+            "version",
             """inline(transform(found.spans, at -> struct(
                 at[0] AS start, at[1] AS stop, substring(text, at[0] + 1, at[1] - at[0]) AS text
             )))""",
         )
-        .mapInArrow(shingle, "doc_id long, start int, stop int, shingles binary")
+        .mapInArrow(shingle, "doc_id long, version int, start int, stop int, shingles binary")
         .where("length(shingles) > 0")
     )
 

@@ -12,7 +12,7 @@ from aerotally.llm.minhash import tune_banding
 from aerotally.llm.passages import remove_repeated_passages
 from aerotally.llm.tables import read_documents
 from tests.llm.corpus import by_id, components_of, documents, edited, prose, shingles_of, words_of
-from tests.support import bag, rows
+from tests.support import bag, frame, rows
 
 
 def later_documents_sharing(texts: dict, length: int) -> set:
@@ -71,6 +71,14 @@ def test_unruly_rows_keep_their_columns_and_only_the_later_copies_are_emptied(un
     assert rows(cleaned.where("doc_id = 2"), "text", "spans") == bag(*[("", "spans")] * 2)
 
 
+def test_different_texts_under_one_id_are_each_cut_by_their_own_repeats(spark):
+    passage, own, other = prose(0, 60), prose(1, 90), prose(2, 70)
+    before = [(1, passage), (2, f"{passage}\n{own}"), (2, f"{own}\n{passage}"), (2, other)]
+    cleaned = remove_repeated_passages(frame(spark, "doc_id int, text string", before))
+    after = [(1, passage, 0), (2, own, 60), (2, own, 60), (2, other, 0)]
+    assert rows(cleaned, "doc_id", "text", "n_removed_words") == bag(*after)
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.999])
 def test_tuned_bands_reach_their_recall_at_the_threshold(recall):
     banding = tune_banding(0.8, recall)
