@@ -113,8 +113,8 @@ def _document_sums(texts: DataFrame, model: LanguageModel, tasks: Lists) -> Data
 def _model_shares(model: LanguageModel, tasks: Lists) -> DataFrame:
     """For each task, the rows of the model that it needs, told apart by their ``role``."""
     plan = pa.table({"task": np.arange(len(tasks.values), dtype=np.int32), "block": tasks.owners})
-    # One short row per task.
-    plan = F.broadcast(model.pairs.sparkSession.createDataFrame(plan))
+    # Spark knows the size of a local table, and broadcasts it only while it is small.
+    plan = model.pairs.sparkSession.createDataFrame(plan)
     words = model.vocabulary.select("part", "words", "counts", "sampled_tables", "sampled_weights")
 
     def copied(rows: DataFrame, part: str) -> DataFrame:
