@@ -1,17 +1,30 @@
 """Spread rows evenly over tasks, even when many of them are identical.
 
-Both operators tell identical rows apart by their input partition, which a retried task repeats.
-Both also fix the number of tasks. Spark would size tasks by compressed bytes, and since copies
+The operators tell identical rows apart by their input partition, which a retried task repeats.
+They also fix the number of tasks. Spark would size tasks by compressed bytes, and since copies
 compress to almost nothing, it would merge them back into one.
 """
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.workspace import shuffle_partitions
 
+# A sort or an aggregate holds its task's rows in memory: about 100 MB for this many flight records.
+ROWS_PER_TASK = 250_000
+
+# About how many rows each group has, by the values of its integer keys. Any of them may be null.
+GroupSizes = Mapping[tuple[int | None, ...], int]
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or more if a task's share of ``rows`` is too large."""
+    return max(shuffle_partitions(spark), math.ceil(rows / ROWS_PER_TASK))
+
 
 def even_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Partition into consecutive ranges of ``order`` with about equally many rows."""
@@ -20,7 +33,60 @@ def even_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return salted.repartitionByRange(tasks, *order, "_salt").drop("_salt")
 
 
-def gather_groups(df: DataFrame, keys: Sequence[str], is_heavy: Column) -> DataFrame:
-    """Bring each group into one task, except the heavy ones, which are spread over many."""
-    salted = df.withColumn("_salt", F.when(is_heavy, F.spark_partition_id()))
-    return salted.repartition(shuffle_partitions(df.sparkSession), *keys, "_salt").drop("_salt")
+def collapse_copies(
+    df: DataFrame, keys: Sequence[str], tasks: int, *aggregates: Column
+) -> DataFrame:
+    """Aggregate by ``keys`` within each input partition, so a key keeps one row for each of them.
+
+    Spark's own partial aggregate holds a whole input partition in memory, however many rows its
+    compressed bytes stand for. Here the work is shared among ``tasks`` tasks.
+    """
+    salted = df.withColumn("_salt", F.spark_partition_id()).repartition(tasks, *keys, "_salt")
+    return salted.groupBy(*keys, "_salt").agg(*aggregates).drop("_salt")
+
+
+def gather_groups(df: DataFrame, keys: Sequence[str], sizes: GroupSizes) -> DataFrame:
+    """Bring each group into one task, except the heavy ones, which are cut into fair shares."""
+    return _deal(df, keys, sizes, _row_hash(df) + F.spark_partition_id()).drop("_task")
+
+
+def aggregate_gathered(
+    df: DataFrame, grain: Sequence[str], keys: Sequence[str], sizes: GroupSizes, *aggregates: Column
+) -> DataFrame:
+    """Aggregate by ``grain``, which includes ``keys``, in the shuffle that gathers their groups.
+
+    All rows of one result row meet in one task, so collapse frequent copies first.
+    """
+    dealt = _deal(df, keys, sizes, _row_hash(df.select(*grain)))
+    return dealt.groupBy(*grain, "_task").agg(*aggregates).drop("_task")
+
+
+def _deal(df: DataFrame, keys: Sequence[str], sizes: GroupSizes, spread: Column) -> DataFrame:
+    """Send each row to its ``_task``. A heavy group has its own, among which ``spread`` chooses."""
+    total = sum(sizes.values())
+    tasks = tasks_for(df.sparkSession, total)
+    fair_share = max(1, math.ceil(total / tasks))
+    heavy = {group: size for group, size in sizes.items() if size > fair_share}
+
+    shared = max(1, tasks - sum(heavy.values()) // fair_share)
+    used, firsts, counts = shared, [], []
+    for group, size in heavy.items():
+        slices = math.ceil(size / fair_share)
+        firsts.append(F.when(_in_group(keys, group), used))
+        counts.append(F.when(_in_group(keys, group), slices))
+        used += slices
+    first = F.coalesce(*firsts, F.pmod(_row_hash(df.select(*keys)), shared))
+    task = first + F.pmod(spread, F.coalesce(*counts, F.lit(1)))
+    return df.withColumn("_task", task.cast("int")).repartitionById(used, "_task")
+
+
+def _in_group(keys: Sequence[str], group: Sequence[int | None]) -> Column:
+    values = ["NULL" if value is None else int(value) for value in group]
+    same = [f"{key} <=> {value}" for key, value in zip(keys, values, strict=True)]
+    return F.expr(" AND ".join(same) or "true")
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """Leaves out what Spark cannot hash, and floats, which a retried sum may round differently."""
+    exact = [name for name, kind in df.dtypes if not re.search("map<|variant|float|double", kind)]
+    return F.hash(*exact or [F.lit(0)]).cast("long")

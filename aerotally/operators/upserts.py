@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.operators.slicing import GroupSizes, aggregate_gathered, collapse_copies, tasks_for
+
 
 def without_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows, repeats included, whose key does not occur in ``changes``."""
@@ -12,14 +14,24 @@ def without_keys(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     return stored.alias("stored").join(changes.alias("changes"), F.expr(same_key), "left_anti")
 
 
-def new_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``arrived`` that are not stored yet.
+def new_rows(
+    arrived: DataFrame, stored: DataFrame, keys: Sequence[str] = (), sizes: GroupSizes | None = None
+) -> DataFrame:
+    """The distinct rows of ``arrived`` that are not stored yet, gathered by coarse ``keys``.
+
+    ``sizes`` has the rows of both inputs per value of these integer keys; they are counted if it
+    is missing. The number of tasks follows from it, so more rows do not make a task larger.
 
-    ``subtract`` gives the same rows, but joins first and so sends all copies of a row to one
-    task. As an aggregate, they collapse before the only shuffle.
+    ``subtract`` gives the same rows, but joins first and so sends all arriving copies of a row to
+    one task. Here they collapse before they are compared.
     """
+    columns = stored.columns
+    if sizes is None:
+        counts = stored.unionByName(arrived).groupBy(*keys).count()
+        sizes = {row[:-1]: row[-1] for row in counts.collect()}
+    tasks = tasks_for(stored.sparkSession, sum(sizes.values()))
     both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        arrived.withColumn("_stored", F.lit(False))
+        collapse_copies(arrived, columns, tasks, F.lit(False).alias("_stored"))
     )
-    seen = both.groupBy(stored.columns).agg(F.expr("bool_or(_stored) AS _stored"))
+    seen = aggregate_gathered(both, columns, keys, sizes, F.expr("bool_or(_stored) AS _stored"))
     return seen.where("NOT _stored").drop("_stored")

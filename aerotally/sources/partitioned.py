@@ -16,7 +16,6 @@ from aerotally.concurrency import run_together
 from aerotally.filesystem import exists, join_path, move_files, read_text, resolve, write_text
 from aerotally.operators.slicing import gather_groups
 from aerotally.operators.upserts import new_rows
-from aerotally.workspace import shuffle_partitions
 
 # The values of a table's partition columns. Any of them may be null.
 Partition = tuple[int | None, ...]
@@ -75,9 +74,11 @@ class PartitionedTable:
         They are compared only with the stored rows for which ``may_match`` holds.
         """
         self.recover()
-        sizes = self.partitions_of(rows)
+        sizes = Counter(self.partitions_of(rows))
         stored = self.read(sizes).where(may_match)
-        self._write(new_rows(rows.select(self.schema.names), stored), sizes, self.path, "append")
+        sizes.update(self.partitions_of(stored))
+        missing = new_rows(rows.select(self.schema.names), stored, self.partition_by, sizes)
+        self._save(missing, self.path, "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Make the named partitions hold exactly their share of ``rows``; touch no other file."""
@@ -148,9 +149,10 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame, sizes: Sizes, path: str, mode: str) -> None:
         """Give a partition one file, unless it holds more than one task's fair share of rows."""
-        fair_share = sum(sizes.values()) / shuffle_partitions(self.spark)
-        is_heavy = self._within([p for p, size in sizes.items() if size > fair_share])
-        gathered = gather_groups(rows.select(self.schema.names), self.partition_by, is_heavy)
+        gathered = gather_groups(rows.select(self.schema.names), self.partition_by, sizes)
+        self._save(gathered, path, mode)
+
+    def _save(self, gathered: DataFrame, path: str, mode: str) -> None:
         writer = gathered.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode, self.partition_by)
 

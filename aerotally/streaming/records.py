@@ -59,7 +59,7 @@ def drop_resent_flights(
 
     The table is the job's only memory. A copy keeps its original's date and filing time, so a
     batch is compared only with the stored rows of its own months and filing times. Copies collapse
-    before any shuffle, and a replayed batch adds only what is missing.
+    before that comparison, and a replayed batch adds only what is missing.
     """
     return run.for_each_batch(flights, lambda batch, _: table.append_new(batch, _filed_with(batch)))
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from aerotally.operators.aggregates import sum_counts
 from aerotally.sources import partitioned
 from aerotally.sources.partitioned import PartitionedTable
+from aerotally.workspace import fewer_shuffle_partitions
 from tests.support import bag, crash_after, data_files, frame, rows
 
 LAYOUT = "year int, month int, total long"
@@ -48,6 +49,40 @@ def test_a_month_of_copies_is_written_by_several_tasks(spark, table):
     assert max(per_file.values()) < 3000
 
 
+def january(spark, start, end):
+    return spark.range(start, end, 1, 1).selectExpr("2015 AS year", "1 AS month", "id AS total")
+
+
+def rows_per_file(table):
+    files = table.read().select(F.input_file_name().alias("file"))
+    return [row["count"] for row in files.groupBy("file").count().collect()]
+
+
+def test_a_large_month_is_cut_up_however_few_tasks_the_session_has(spark, table):
+    with fewer_shuffle_partitions(spark, 1):
+        table.overwrite(january(spark, 0, 600_000))
+    written = rows_per_file(table)
+    assert sum(written) == 600_000
+    assert max(written) <= 250_000
+
+
+def test_many_new_rows_are_found_and_written_by_tasks_of_bounded_size(spark, table):
+    with fewer_shuffle_partitions(spark, 1):
+        table.overwrite(january(spark, 0, 200_000))
+        resent = january(spark, 100_000, 800_000).union(january(spark, 750_000, 800_000))
+        table.append_new(resent, F.lit(True))
+    written = rows_per_file(table)
+    assert sum(written) == table.read().distinct().count() == 800_000
+    assert max(written) <= 250_000
+
+
+def test_a_heavy_month_may_have_columns_that_cannot_be_hashed(spark, tmp_path):
+    tagged = january(spark, 0, 100).withColumn("tags", F.expr("map('total', total)"))
+    table = PartitionedTable(spark, str(tmp_path / "tagged"), tagged.schema)
+    table.overwrite(tagged)
+    assert rows(table.read(), "tags.total") == rows(tagged, "total")
+
+
 def test_a_change_takes_effect_once(table, totals):
     change = totals([(2015, None, 1), (None, None, 2)])
     assert [table.merge(change, add_up, "day/1") for _ in range(2)] == [True, False]
