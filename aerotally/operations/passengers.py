@@ -12,6 +12,7 @@ from aerotally.functions.clock import (
 from aerotally.functions.routes import DIRECTED_ROUTE
 from aerotally.operators.aggregates import sum_counts
 from aerotally.operators.asof import join_next
+from aerotally.operators.slicing import collapse_copies, tasks_for
 
 # Connections are counted in blocks of departure time, so a hub is spread over many tasks.
 CONNECTION_BLOCK_MINUTES = 6 * MINUTES_PER_HOUR
@@ -53,9 +54,13 @@ def missed_connections(
     after it. The connection is missed if fewer than ``transfer_minutes`` were really left.
 
     Pairs of flights grow with the square of a hub's traffic, so they are counted with running
-    sums and never formed.
+    sums and never formed. The flights are counted first, so that more of them make more tasks
+    rather than larger ones.
     """
-    visits = _visit_slots(_movements(flights, min_gap, transfer_minutes), max_gap - min_gap)
+    # Each flight is a departure and an arrival.
+    tasks = tasks_for(flights.sparkSession, 2 * flights.count())
+    movements = _movements(flights, min_gap, transfer_minutes, tasks)
+    visits = _visit_slots(movements, max_gap - min_gap, tasks)
     slot = [*_STATION, "block", "visited"]
     so_far = F.sum("departures").over(Window.partitionBy(*slot).orderBy("actual"))
     return (
@@ -71,11 +76,12 @@ def missed_connections(
     )
 
 
-def _movements(flights: DataFrame, min_gap: int, transfer_minutes: int) -> DataFrame:
+def _movements(flights: DataFrame, min_gap: int, transfer_minutes: int, tasks: int) -> DataFrame:
     """Count ``departures`` and ``arrivals`` per airport, carrier, ``slot`` and ``actual`` time.
 
     For a departure these are its planned and its real minute. For an arrival they are the first
-    planned minute that it connects to, and the minute its passengers are ready to board.
+    planned minute that it connects to, and the minute its passengers are ready to board. A count
+    may be split over several rows, which the later sums add up.
     """
     ends = (
         _timetable(flights)
@@ -91,10 +97,11 @@ def _movements(flights: DataFrame, min_gap: int, transfer_minutes: int) -> DataF
             ) AS (airport_code, slot, actual, departures, arrivals)""",
         )
     )
-    return sum_counts(ends, [*_STATION, "slot", "actual"], ["departures", "arrivals"])
+    counts = [F.expr(f"sum({name}) AS {name}") for name in ("departures", "arrivals")]
+    return collapse_copies(ends, [*_STATION, "slot", "actual"], tasks, *counts)
 
 
-def _visit_slots(movements: DataFrame, reach: int) -> DataFrame:
+def _visit_slots(movements: DataFrame, reach: int, tasks: int) -> DataFrame:
     """Repeat each arrival for the slots that it might miss, and count its ``connections`` once.
 
     Beyond its own slot, an arrival has ``visited`` only those with departures that would be gone
@@ -120,6 +127,7 @@ def _visit_slots(movements: DataFrame, reach: int) -> DataFrame:
     return (
         movements.withColumn("block", F.explode(F.expr(blocks)))
         .withColumn("departures", F.expr(f"IF(block = floor(slot / {size}), departures, 0)"))
+        .repartition(tasks, *_STATION, "block")
         .withColumns(surroundings)
         .withColumn("last_at_risk", F.expr(f"least(slot + {reach}, actual + head_start - 1)"))
         .withColumn("visited", F.expr(f"explode(array(slot) || {at_risk})"))

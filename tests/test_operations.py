@@ -1,14 +1,16 @@
 """Boundaries of the operational analyses, worked out by hand."""
 
 import random
+import re
 from datetime import datetime
 
 import pytest
 
 from aerotally.definitions import sql_definition
 from aerotally.operations import aircraft, airports, passengers, queries
+from aerotally.workspace import fewer_shuffle_partitions
 from tests.awkward import write_data_folder
-from tests.support import ORDINARY_FLIGHT, assert_matches_sql, bag, flights, rows
+from tests.support import ORDINARY_FLIGHT, assert_matches_sql, bag, flights, plan_of, rows
 
 
 @pytest.mark.parametrize("block_minutes", [1, 200])
@@ -76,3 +78,15 @@ def test_ten_billion_connections_are_counted_without_forming_them(spark):
     pair = flights(spark, {"arrival_delay": 45}, onward)
     hub = pair.selectExpr("*", "explode(sequence(1, 100000))")
     assert rows(passengers.missed_connections(hub)) == bag(("BBB", "A1", 10**10, 10**10, 1.0))
+
+
+@pytest.mark.parametrize(("copies", "tasks"), [(125_000, 2), (500_000, 8)])
+def test_more_flights_are_connected_by_more_tasks(spark, copies, tasks):
+    onward = {"origin_airport": "BBB", "destination_airport": "CCC", "scheduled_departure": 1000}
+    pair = flights(spark, {"arrival_delay": 45}, onward)
+    hub = spark.range(0, copies, 1, 3).crossJoin(pair)
+    with fewer_shuffle_partitions(spark, 1):
+        found = passengers.missed_connections(hub)
+        by_block = re.findall(r"block#\w+, (\d+)\), REPARTITION_BY_NUM", plan_of(found))
+        assert by_block == [str(tasks)]
+        assert rows(found) == bag(("BBB", "A1", copies**2, copies**2, 1.0))
