@@ -12,10 +12,9 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from aerotally.llm.arrays import look_up, starts_run
+from aerotally.llm.arrays import GOLDEN_RATIO, distinct, look_up, starts_run
 from aerotally.llm.frames import estimated_words, utf8
 from aerotally.llm.packing import Arrays, Layout, batched, by_part
 from aerotally.llm.words import pieces, split_words
@@ -61,9 +60,8 @@ def count_pairs(docs: DataFrame, grid: int) -> DataFrame:
     """A row of ``BLOCKS`` for each block that has a pair, with its tokens as the total."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in batched(text_pairs(batches)):
-            ones = np.ones(len(found["word"]), np.int32)
-            matrix = sum_pairs(found["context"], found["word"], ones)
+        for found in batched({"word": piece["word"]} for piece in text_pairs(batches)):
+            matrix = _neighbours(found["word"])
             context, word = pair_words(matrix)
             blocks = block_of(context, word, grid)
             yield PAIR_COUNTS.scatter(blocks, context=context, word=word, count=matrix.counts)
@@ -78,25 +76,58 @@ def count_pairs(docs: DataFrame, grid: int) -> DataFrame:
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in order, and the place of each value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
+    """The distinct 64-bit values in order, and the place of each value among them."""
+    ordered = distinct(values)
+    return ordered, places_in(ordered, values)
 
 
-def places_in(distinct: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value among distinct ones, or their number if it is missing."""
-    return pc.index_in(pa.array(values), pa.array(distinct)).fill_null(len(distinct)).to_numpy()
+def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each 64-bit value among sorted, distinct ones, or their number if it is missing.
+
+    A table by hash guesses each place, so that only the few wrong guesses cost a binary search.
+    """
+    if not len(ordered):
+        return np.zeros(len(values), np.int64)
+    bits = len(ordered).bit_length() + 2
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN_RATIO >> (64 - bits)).view(np.int64)
+
+    guesses = np.zeros(1 << bits, np.int32)
+    guesses[slots(ordered)] = np.arange(len(ordered), dtype=np.int32)
+    places = guesses.take(slots(values)).astype(np.int64)
+    wrong = np.flatnonzero(ordered.take(places) != values)
+    places[wrong] = look_up(ordered, values[wrong])
+    return places
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of at least 0 in order, and the place that each came from.
+
+    Where the places fit into the keys' spare bits, a plain sort replaces the far slower argsort.
+    """
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        order = np.argsort(keys)
+        return keys[order], order
+    marked = keys << bits | np.arange(len(keys))
+    marked.sort()
+    return marked >> bits, marked & ((1 << bits) - 1)
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value and the length of each run of equal values."""
+    firsts = np.flatnonzero(starts_run(values))
+    return values[firsts], np.diff(firsts, append=len(values))
 
 
 def sum_pairs(context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> SimpleNamespace:
     """The ``MATRIX`` of some pairs. It does not depend on their order."""
     (contexts, rows), (words, columns) = encode(context), encode(word)
-    pairs = rows * len(words) + columns
-    order = np.argsort(pairs)
-    firsts = np.flatnonzero(starts_run(pairs[order]))
+    pairs, order = sort_keys(rows * len(words) + columns)
+    firsts = np.flatnonzero(starts_run(pairs))
     sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    return SimpleNamespace(contexts=contexts, words=words, pairs=pairs[order[firsts]], counts=sums)
+    return SimpleNamespace(contexts=contexts, words=words, pairs=pairs[firsts], counts=sums)
 
 
 def pair_places(matrix: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
@@ -110,12 +141,14 @@ def pair_words(matrix: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
     return matrix.contexts[rows], matrix.words[columns]
 
 
-def find_pairs(matrix: SimpleNamespace, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """The place of each given pair among those of the matrix, or their number if it is missing."""
-    rows = places_in(matrix.contexts, context).astype(np.int64)
-    columns = places_in(matrix.words, word)
-    wanted = np.where(columns < len(matrix.words), rows * len(matrix.words) + columns, -1)
-    # Searching in order keeps the memory accesses close together.
-    order = np.argsort(wanted)
-    wanted[order] = look_up(matrix.pairs, wanted[order])
-    return wanted
+def pairs_among(matrix: SimpleNamespace, contexts: np.ndarray, words: np.ndarray) -> tuple:
+    """Like :func:`pair_places`, for longer sorted lists that hold those of the matrix."""
+    rows, columns = pair_places(matrix)
+    return look_up(contexts, matrix.contexts)[rows], look_up(words, matrix.words)[columns]
+
+
+def _neighbours(tokens: np.ndarray) -> SimpleNamespace:
+    """The ``MATRIX`` of whole texts that lie end to end, where every token is a context too."""
+    words, places = encode(tokens)
+    pairs, counts = runs(np.sort(np.roll(places, 1) * len(words) + places))
+    return SimpleNamespace(contexts=words, words=words, pairs=pairs, counts=counts)

@@ -8,7 +8,7 @@ pass it by.
 
 The parent's probabilities are drawn afresh in each sweep, except that their sum and the share of
 the even base are taken at their expected values, which lets the slices work apart. All draws are
-seeded by sweep and task, so a task that is retried repeats them.
+seeded by sweep and by block or slice, so a task that is retried repeats them.
 """
 
 from collections.abc import Iterator
@@ -18,10 +18,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerotally.llm import bigrams
-from aerotally.llm.frames import prompt_shuffle_cleanup
+from aerotally.llm.frames import prompt_shuffle_cleanup, task_count
 from aerotally.llm.packing import Layout, by_part, with_roles
 from aerotally.llm.seating import Restaurant
 from aerotally.workspace import materialize_measured, release
@@ -43,6 +42,10 @@ VOCABULARY = Layout(
     sampled_tables=np.float32,
     sampled_weights=np.float32,
 )
+# Words with an amount summed over their pairs in either role, and their count.
+WORD_SUMS = Layout(word=np.uint64, as_context=np.int64, as_word=np.int64, count=np.int64)
+# Starting a task costs more than reseating a block, so blocks share tasks of about this many pairs.
+REPEATED_PAIRS_PER_TASK = 500_000
 CONTEXT_RESTAURANTS = Restaurant(discount=0.8, strength=5.0)
 PARENT_RESTAURANT = Restaurant(discount=0.6, strength=10.0)
 
@@ -83,14 +86,15 @@ def fit_language_model(
     grid = bigrams.grid_size(docs, tokens_per_block)
     with prompt_shuffle_cleanup(docs.sparkSession):
         pairs, tokens = _stored(bigrams.count_pairs(docs, grid))
-        seating, _ = _stored(_first_seating(pairs, contexts))
+        seating, repeated = _stored(_first_seating(pairs, contexts))
         vocabulary, distinct = _stored(_first_vocabulary(pairs, grid))
+        tasks = min(grid**2, task_count(docs.sparkSession, repeated, REPEATED_PAIRS_PER_TASK))
 
         parent_tables, parent_totals = distinct, []
         for number in range(burn_in + samples + 1):
             sweep = _Sweep(contexts, parent, grid, distinct, (seed, number), number > burn_in)
             if number:
-                reseated = sweep.reseat_contexts(seating, vocabulary, *parent_totals[-1])
+                reseated = sweep.reseat_contexts(seating, vocabulary, *parent_totals[-1], tasks)
                 seating, _ = _stored(reseated, replacing=seating)
             reseated, measured = materialize_measured(
                 sweep.reseat_parent(seating, vocabulary, parent_tables),
@@ -115,7 +119,7 @@ class _Sweep(NamedTuple):
     is_kept: bool
 
     def reseat_contexts(
-        self, seating: DataFrame, vocabulary: DataFrame, customers: int, tables: int
+        self, seating: DataFrame, vocabulary: DataFrame, customers: int, tables: int, tasks: int
     ) -> DataFrame:
         """Draw the tables of every repeated pair, given the parent's state and totals."""
         base_weight = self.parent.new_table_weight(tables) / (self.distinct_tokens + 1)
@@ -142,7 +146,7 @@ class _Sweep(NamedTuple):
             contexts=spread(f"part * {self.grid} + other", "auxiliaries"),
             words=spread(f"other * {self.grid} + part", "dish_weights"),
         )
-        blocks, slices = (by_part(rows, self.grid**2) for rows in (seating, needed))
+        blocks, slices = (by_part(rows, tasks) for rows in (seating, needed))
         return blocks.cogroup(slices).applyInArrow(reseat, SEATING.schema)
 
     def reseat_parent(self, seating: DataFrame, vocabulary: DataFrame, tables: int) -> DataFrame:
@@ -195,7 +199,7 @@ def _first_seating(pairs: DataFrame, restaurant: Restaurant) -> DataFrame:
             repeated = bigrams.sum_pairs(*bigrams.pair_words(block), block.counts)
             repeated.tables = np.floor(repeated.counts**restaurant.discount)
             repeated.table_sums = np.zeros_like(repeated.counts)
-            yield from SEATING.pack(part, **vars(repeated)).to_batches()
+            yield from SEATING.pack(part, len(repeated.pairs), **vars(repeated)).to_batches()
 
     return pairs.mapInArrow(seat, SEATING.schema)
 
@@ -218,8 +222,10 @@ def _first_vocabulary(pairs: DataFrame, grid: int) -> DataFrame:
 
 
 def _word_sums(blocks: DataFrame, grid: int, amounts_of) -> DataFrame:
-    """Each word's slice, its count, and an amount summed over its pairs in either role."""
-    names = ["part", "word", "as_context", "as_word", "count"]
+    """Rows of ``WORD_SUMS`` that have each word once, with its slice as the part.
+
+    Each slice is summed in ``grid`` pieces, so that a group stays the size of one block's words.
+    """
 
     def sums_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in SEATING.each(batches):
@@ -227,20 +233,28 @@ def _word_sums(blocks: DataFrame, grid: int, amounts_of) -> DataFrame:
             rows, columns = bigrams.pair_places(block)
             columns += len(block.contexts)
             amounts = amounts_of(block)
-            summed = (rows, amounts), (columns, amounts), (columns, block.counts)
-            sums = [np.bincount(*terms, len(words)).astype(np.int64) for terms in summed]
-            yield pa.record_batch(
-                [bigrams.slice_of(words, grid), words.view(np.int64), *sums], names
+            yield WORD_SUMS.scatter(
+                bigrams.slice_of(words, grid * grid),
+                word=words,
+                as_context=np.bincount(rows, amounts, len(words)),
+                as_word=np.bincount(columns, amounts, len(words)),
+                count=np.bincount(columns, block.counts, len(words)),
             )
 
-    schema = "part int, word long, as_context long, as_word long, count long"
-    partial_sums = blocks.mapInArrow(sums_of_blocks, schema)
-    return partial_sums.groupBy(*names[:2]).agg(*(F.sum(name).alias(name) for name in names[2:]))
+    def add_up(key: tuple, rows: pa.Table) -> pa.Table:
+        found = vars(WORD_SUMS.gather(rows))
+        words, places = bigrams.encode(found.pop("word"))
+        sums = {name: np.bincount(places, amounts) for name, amounts in found.items()}
+        return WORD_SUMS.pack(key[0].as_py() // grid, word=words, **sums)
+
+    partial_sums = blocks.mapInArrow(sums_of_blocks, WORD_SUMS.schema)
+    return partial_sums.groupBy("part").applyInArrow(add_up, WORD_SUMS.schema)
 
 
 def _by_word(sums: pa.Table) -> tuple[np.ndarray, SimpleNamespace]:
-    """The words of some sums in order, and the other columns in that order."""
-    words = sums["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    columns = {name: sums[name].to_numpy()[order] for name in sums.column_names}
-    return words[order], SimpleNamespace(**columns)
+    """The words of some sums in order, and the other arrays in that order."""
+    found = vars(WORD_SUMS.gather(sums))
+    # Each row's words are in order already, and a stable sort only has to merge them.
+    order = np.argsort(found["word"], kind="stable")
+    ordered = {name: values[order] for name, values in found.items()}
+    return ordered.pop("word"), SimpleNamespace(**ordered)

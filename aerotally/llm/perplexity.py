@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm import bigrams
-from aerotally.llm.arrays import Lists, ranges
+from aerotally.llm.arrays import Lists, look_up, ranges
 from aerotally.llm.frames import prompt_shuffle_cleanup, utf8
 from aerotally.llm.language_model import SEATING, VOCABULARY, LanguageModel
 from aerotally.llm.packing import Arrays, Layout, batched, by_part, with_roles
@@ -139,10 +139,18 @@ def _token_scores(tokens: SimpleNamespace, shares: pa.Table, model: LanguageMode
     mean_tables = np.ones(len(pairs.counts))
     mean_tables[pairs.counts > 1] = seating.table_sums / samples
     own_weights = padded(pairs.counts - model.contexts.discount * mean_tables)
-    weights = own_weights[bigrams.find_pairs(pairs, tokens.context, tokens.word)]
 
-    context = bigrams.places_in(contexts.words, tokens.context)
-    word = bigrams.places_in(words.words, tokens.word)
+    # Each distinct pair is scored once. The last column is that of all unknown words.
+    width = len(words.words) + 1
+    columns = bigrams.places_in(words.words, tokens.word)
+    keys, order = bigrams.sort_keys(
+        bigrams.places_in(contexts.words, tokens.context) * width + columns
+    )
+    keys, repeats = bigrams.runs(keys)
+    seen_contexts, seen_words = bigrams.pairs_among(pairs, contexts.words, words.words)
+    weights = own_weights[look_up(seen_contexts * width + seen_words, keys)]
+
+    context, word = np.divmod(keys, width)
     for own_tables, dish_weights, (customers, tables) in zip(
         np.split(contexts.sampled_tables, samples),
         np.split(words.sampled_weights, samples),
@@ -154,17 +162,22 @@ def _token_scores(tokens: SimpleNamespace, shares: pa.Table, model: LanguageMode
         weights += asks_parent[context] * in_parent[word]
 
     weights /= (model.contexts.strength + padded(contexts.counts))[context]
+    scores = np.empty(len(order))
+    scores[order] = np.log10(weights).repeat(repeats)
     add_one = (padded(words.counts) + 1) / (model.tokens + model.distinct_tokens + 1)
     return {
         "ends": tokens.word == bigrams.BOUNDARY,
-        "n_tokens": np.ones(len(word), bool),
-        "n_known": word < len(words.words),
-        "base_score": np.log10(add_one)[word],
-        "score": np.log10(weights),
+        "n_tokens": np.ones(len(columns), bool),
+        "n_known": columns < len(words.words),
+        "base_score": np.log10(add_one)[columns],
+        "score": scores,
     }
 
 
 def _sum_by(documents: np.ndarray, amounts: Arrays) -> Arrays:
+    # A document's tokens arrive side by side, so one look-up serves them all.
+    documents, lengths = bigrams.runs(documents)
     distinct, places = bigrams.encode(documents)
+    places = places.repeat(lengths)
     sums = {n: np.bincount(places, amounts[n]).astype(kind) for n, kind in SUM_TYPES.items()}
     return {"document": distinct, **sums}

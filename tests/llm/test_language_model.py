@@ -4,17 +4,19 @@ import math
 import random
 import subprocess
 import sys
-from itertools import product
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from aerotally.llm import queries
+from aerotally.llm import bigrams, language_model, queries
 from aerotally.llm.language_model import _Sweep, fit_language_model
 from aerotally.llm.perplexity import score_documents
 from aerotally.llm.seating import Restaurant
-from tests.llm.corpus import assert_matches_sql_file, by_id, documents
+from aerotally.llm.words import split_words
+from tests.llm.corpus import assert_matches_sql_file, by_id, documents, prose
 from tests.support import bag, rows
 
 RESTAURANT = Restaurant(discount=0.75, strength=2.0)
@@ -112,3 +114,54 @@ def test_unruly_rows_are_scored_even_by_a_model_of_nothing(unruly):
 def test_a_sweep_loads_on_a_worker_without_the_package():
     worker = "import pickle, sys; sys.modules['aerotally'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(_Sweep), check=True)
+
+
+def test_word_sums_are_exact_and_take_a_few_rows_however_many_words_there_are(spark):
+    texts = [prose(seed % 15, 300) for seed in range(20)]
+    blocks = bigrams.count_pairs(documents(spark, texts), 3)
+    sums = language_model._word_sums(blocks, 3, lambda block: block.counts == 1).toArrow()
+    assert len(sums) == 9
+
+    pairs, expected = Counter(), {}
+    for text in texts:
+        pairs.update(pairwise([0, *split_words([text.encode()]).hashes.values.tolist(), 0]))
+    for (context, word), count in pairs.items():
+        expected.setdefault(context, [0, 0, 0])[0] += count == 1
+        expected.setdefault(word, [0, 0, 0])[1] += count == 1
+        expected[word][2] += count
+    found = []
+    for part, own in language_model.WORD_SUMS.each(sums.to_batches()):
+        assert set(bigrams.slice_of(own.word, 3)) == {part}
+        amounts = np.column_stack((own.as_context, own.as_word, own.count))
+        found += zip(own.word.tolist(), amounts.tolist())
+    assert sorted(found) == sorted(expected.items())
+
+
+def test_small_blocks_share_the_tasks_of_a_sweep_and_draw_the_same_seating(spark, monkeypatch):
+    docs = documents(spark, [prose(seed % 5, 200) for seed in range(20)])
+    shared = fit_language_model(docs, burn_in=0, samples=1, tokens_per_block=150)
+    assert len(shared.seating.inputFiles()) <= spark.sparkContext.defaultParallelism
+
+    monkeypatch.setattr(language_model, "REPEATED_PAIRS_PER_TASK", 1)
+    apart = fit_language_model(docs, burn_in=0, samples=1, tokens_per_block=150)
+    assert len(apart.seating.inputFiles()) == apart.grid**2 == 36
+    assert shared.seating.toArrow().sort_by("part") == apart.seating.toArrow().sort_by("part")
+
+
+@pytest.mark.parametrize("kind", [np.int64, np.uint64])
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+def test_places_are_exact_for_values_that_share_a_slot_or_are_missing(kind, size):
+    values = np.random.default_rng(0).integers(-(2**63), 2**63, 2 * size + 3).view(kind)
+    ordered = np.sort(values[:size])
+    places = {value: place for place, value in enumerate(ordered.tolist())}
+    expected = [places.get(value, size) for value in values.tolist()]
+    assert bigrams.places_in(ordered, values).tolist() == expected
+
+
+@pytest.mark.parametrize("bits", [1, 53, 54, 63])
+@pytest.mark.parametrize("size", [0, 1_000])
+def test_keys_are_sorted_with_or_without_spare_bits(bits, size):
+    keys = np.random.default_rng(0).integers(0, 2**bits, size)
+    ordered, order = bigrams.sort_keys(keys)
+    assert ordered.tolist() == keys[order].tolist() == sorted(keys.tolist())
+    assert sorted(order.tolist()) == list(range(size))
