@@ -13,22 +13,34 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerotally.llm.arrays import GOLDEN_RATIO, distinct, look_up, starts_run
-from aerotally.llm.frames import estimated_words, utf8
-from aerotally.llm.packing import Arrays, Layout, batched, by_part
+from aerotally.llm.compact import CompactLayout, Counts, Runs
+from aerotally.llm.frames import estimated_words, task_count, utf8
+from aerotally.llm.packing import Arrays, batched
 from aerotally.llm.words import pieces, split_words
 
 # The token that ends each text, and the context of its first word.
 BOUNDARY = np.uint64(0)
 TOKENS_PER_BLOCK = 1_500_000
 MIN_SLICES = 3
-
-# A block lists its contexts and words. Each of its sorted ``pairs`` is the place of the context
-# times the number of words, plus the place of the word.
-MATRIX = {"contexts": np.uint64, "words": np.uint64, "pairs": np.int64, "counts": np.int64}
-BLOCKS = Layout(**MATRIX)
-PAIR_COUNTS = Layout(context=np.uint64, word=np.uint64, count=np.int32)
+# Starting a task costs as much as adding up one block's entries, so such steps take several.
+BLOCKS_PER_TASK = 4
+# So many values stay in the processor's cache from one step of a look-up to the next.
+VALUES_AT_ONCE = 1 << 15
+
+# A block lists its contexts and words, and its pairs in the order of both. ``sizes`` has the number
+# of pairs of each context, and ``columns`` the place of each pair's word.
+MATRIX = {
+    "contexts": np.uint64,
+    "words": np.uint64,
+    "sizes": Counts(),
+    "columns": np.int32,
+    "counts": Counts(),
+}
+BLOCKS = CompactLayout(**MATRIX)
+PAIR_COUNTS = CompactLayout(context=Runs(np.uint64), word=np.uint64, count=Counts())
 
 
 def grid_size(docs: DataFrame, tokens_per_block: int) -> int:
@@ -69,10 +81,14 @@ def count_pairs(docs: DataFrame, grid: int) -> DataFrame:
     def count_block(key: tuple, rows: pa.Table) -> pa.Table:
         found = PAIR_COUNTS.gather(rows)
         matrix = sum_pairs(found.context, found.word, found.count)
-        return BLOCKS.pack(key[0].as_py(), matrix.counts.sum(), **vars(matrix))
+        return BLOCKS.pack(key[1].as_py(), matrix.counts.sum(), **vars(matrix))
 
     partial_counts = docs.select(utf8()).mapInArrow(count_batches, PAIR_COUNTS.schema)
-    return by_part(partial_counts, grid * grid).applyInArrow(count_block, BLOCKS.schema)
+    # Neighbouring blocks share a task, and with it a file that readers of other blocks can skip.
+    tasks = min(grid**2, task_count(docs.sparkSession, grid**2, BLOCKS_PER_TASK))
+    dealt = partial_counts.withColumn("task", F.expr(f"int(bigint(part) * {tasks} DIV {grid**2})"))
+    blocks = dealt.repartitionById(tasks, "task").groupBy("task", "part")
+    return blocks.applyInArrow(count_block, BLOCKS.schema)
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +111,14 @@ def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 
     guesses = np.zeros(1 << bits, np.int32)
     guesses[slots(ordered)] = np.arange(len(ordered), dtype=np.int32)
-    places = guesses.take(slots(values)).astype(np.int64)
-    wrong = np.flatnonzero(ordered.take(places) != values)
+    places, is_wrong = np.empty(len(values), np.int64), np.empty(len(values), bool)
+    for first in range(0, len(values), VALUES_AT_ONCE):
+        some = slice(first, first + VALUES_AT_ONCE)
+        places[some] = guesses.take(slots(values[some]))
+        is_wrong[some] = ordered.take(places[some]) != values[some]
+    # Binary searches in the order of their values follow nearly the same path.
+    wrong = np.flatnonzero(is_wrong)
+    wrong = wrong[np.argsort(values[wrong])]
     places[wrong] = look_up(ordered, values[wrong])
     return places
 
@@ -110,9 +132,12 @@ def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if keys.max(initial=0) >> (63 - bits):
         order = np.argsort(keys)
         return keys[order], order
-    marked = keys << bits | np.arange(len(keys))
+    marked, order = keys << bits, np.arange(len(keys))
+    marked |= order
     marked.sort()
-    return marked >> bits, marked & ((1 << bits) - 1)
+    np.bitwise_and(marked, (1 << bits) - 1, out=order)
+    marked >>= bits
+    return marked, order
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,32 +148,65 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def sum_pairs(context: np.ndarray, word: np.ndarray, counts: np.ndarray) -> SimpleNamespace:
     """The ``MATRIX`` of some pairs. It does not depend on their order."""
+    # The pairs of a context mostly arrive side by side, so one look-up serves them all.
+    context, lengths = runs(context)
     (contexts, rows), (words, columns) = encode(context), encode(word)
-    pairs, order = sort_keys(rows * len(words) + columns)
+    pairs, order = sort_keys(pair_keys(rows.repeat(lengths), columns, words))
     firsts = np.flatnonzero(starts_run(pairs))
     sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
-    return SimpleNamespace(contexts=contexts, words=words, pairs=pairs[firsts], counts=sums)
+    return _matrix(contexts, words, *key_places(pairs[firsts], words), sums)
+
+
+def select_pairs(matrix: SimpleNamespace, wanted: np.ndarray) -> SimpleNamespace:
+    """The ``MATRIX`` of the pairs that a mask selects. It lists only their contexts and words."""
+
+    def in_use(listed: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        used = np.bincount(places, minlength=len(listed)) > 0
+        return listed[used], (np.cumsum(used) - 1)[places]
+
+    kept = np.flatnonzero(wanted)
+    rows, columns = (places[kept] for places in pair_places(matrix))
+    contexts, rows = in_use(matrix.contexts, rows)
+    words, columns = in_use(matrix.words, columns)
+    return _matrix(contexts, words, rows, columns, matrix.counts[kept])
+
+
+def pair_keys(rows: np.ndarray, columns: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A number that sorts each pair by its context's place, and then by its place in ``words``."""
+    return rows << len(words).bit_length() | columns
+
+
+def key_places(keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that :func:`pair_keys` was given."""
+    bits = len(words).bit_length()
+    return keys >> bits, keys & ((1 << bits) - 1)
 
 
 def pair_places(matrix: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
     """The place of each pair's context, and of its word, in the matrix's lists."""
-    return np.divmod(matrix.pairs, max(len(matrix.words), 1))
+    return np.arange(len(matrix.contexts)).repeat(matrix.sizes), matrix.columns.astype(np.int64)
 
 
 def pair_words(matrix: SimpleNamespace) -> tuple[np.ndarray, np.ndarray]:
     """Each pair's context and word."""
-    rows, columns = pair_places(matrix)
-    return matrix.contexts[rows], matrix.words[columns]
+    return matrix.contexts.repeat(matrix.sizes), matrix.words.take(matrix.columns)
 
 
 def pairs_among(matrix: SimpleNamespace, contexts: np.ndarray, words: np.ndarray) -> tuple:
     """Like :func:`pair_places`, for longer sorted lists that hold those of the matrix."""
-    rows, columns = pair_places(matrix)
-    return look_up(contexts, matrix.contexts)[rows], look_up(words, matrix.words)[columns]
+    rows, columns = look_up(contexts, matrix.contexts), look_up(words, matrix.words)
+    return rows.repeat(matrix.sizes), columns.take(matrix.columns)
 
 
 def _neighbours(tokens: np.ndarray) -> SimpleNamespace:
     """The ``MATRIX`` of whole texts that lie end to end, where every token is a context too."""
     words, places = encode(tokens)
-    pairs, counts = runs(np.sort(np.roll(places, 1) * len(words) + places))
-    return SimpleNamespace(contexts=words, words=words, pairs=pairs, counts=counts)
+    pairs, counts = runs(np.sort(pair_keys(np.roll(places, 1), places, words)))
+    return _matrix(words, words, *key_places(pairs, words), counts)
+
+
+def _matrix(contexts, words, rows, columns, counts) -> SimpleNamespace:
+    sizes = np.bincount(rows, minlength=len(contexts))
+    return SimpleNamespace(
+        contexts=contexts, words=words, sizes=sizes, columns=columns, counts=counts
+    )

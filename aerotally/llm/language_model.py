@@ -20,30 +20,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aerotally.llm import bigrams
+from aerotally.llm.compact import CompactLayout, Counts
 from aerotally.llm.frames import prompt_shuffle_cleanup, task_count
-from aerotally.llm.packing import Layout, by_part, with_roles
+from aerotally.llm.packing import by_part, with_roles
 from aerotally.llm.seating import Restaurant
 from aerotally.workspace import materialize_measured, release
 
 # A block's repeated pairs, with their tables now and summed over the kept samples.
-SEATING = Layout(**bigrams.MATRIX, tables=np.int64, table_sums=np.int64)
+SEATING = CompactLayout(**bigrams.MATRIX, tables=Counts(), table_sums=Counts())
 # A slice's sorted words, and the parent's tables for them as the total.
-VOCABULARY = Layout(
+VOCABULARY = CompactLayout(
     words=np.uint64,
-    counts=np.int64,
+    counts=Counts(),
     # The pairs seen once that have the word as their context, and as their second word.
-    lone_tables=np.int64,
-    lone_customers=np.int64,
+    lone_tables=Counts(),
+    lone_customers=Counts(),
     # The words in repeated pairs, with this sweep's draws for them as context and as dish.
     active=np.uint64,
     auxiliaries=np.float32,
     dish_weights=np.float32,
     # A row per kept sample: the tables in the word's restaurant, and its weight in the parent.
-    sampled_tables=np.float32,
+    sampled_tables=Counts(),
     sampled_weights=np.float32,
 )
 # Words with an amount summed over their pairs in either role, and their count.
-WORD_SUMS = Layout(word=np.uint64, as_context=np.int64, as_word=np.int64, count=np.int64)
+WORD_SUMS = CompactLayout(word=np.uint64, as_context=Counts(), as_word=Counts(), count=Counts())
 # Starting a task costs more than reseating a block, so blocks share tasks of about this many pairs.
 REPEATED_PAIRS_PER_TASK = 500_000
 CONTEXT_RESTAURANTS = Restaurant(discount=0.8, strength=5.0)
@@ -194,12 +195,10 @@ def _first_seating(pairs: DataFrame, restaurant: Restaurant) -> DataFrame:
 
     def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in bigrams.BLOCKS.each(batches):
-            again = block.counts > 1
-            block.pairs, block.counts = block.pairs[again], block.counts[again]
-            repeated = bigrams.sum_pairs(*bigrams.pair_words(block), block.counts)
+            repeated = bigrams.select_pairs(block, block.counts > 1)
             repeated.tables = np.floor(repeated.counts**restaurant.discount)
             repeated.table_sums = np.zeros_like(repeated.counts)
-            yield from SEATING.pack(part, len(repeated.pairs), **vars(repeated)).to_batches()
+            yield from SEATING.pack(part, len(repeated.counts), **vars(repeated)).to_batches()
 
     return pairs.mapInArrow(seat, SEATING.schema)
 

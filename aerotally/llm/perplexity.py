@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm import bigrams
-from aerotally.llm.arrays import Lists, look_up, ranges
-from aerotally.llm.frames import prompt_shuffle_cleanup, utf8
+from aerotally.llm.arrays import Lists, look_up, ranges, starts_run
+from aerotally.llm.compact import CompactLayout, Counts, Runs
+from aerotally.llm.frames import prompt_shuffle_cleanup, task_count, utf8
 from aerotally.llm.language_model import SEATING, VOCABULARY, LanguageModel
-from aerotally.llm.packing import Arrays, Layout, batched, by_part, with_roles
+from aerotally.llm.packing import Arrays, batched, by_part, with_roles
 from aerotally.workspace import materialize
 
-TOKENS = Layout(context=np.uint64, word=np.uint64, document=np.int64)
+TOKENS = CompactLayout(context=np.uint64, word=np.uint64, document=Runs(np.int64))
 SUM_TYPES = {
     "ends": np.int64,
     "n_tokens": np.int64,
@@ -29,7 +30,9 @@ SUM_TYPES = {
     "base_score": np.float64,
     "score": np.float64,
 }
-SUMS = Layout(document=np.int64, **SUM_TYPES)
+SUMS = CompactLayout(
+    document=np.int64, **SUM_TYPES | dict.fromkeys(("ends", "n_tokens", "n_known"), Counts())
+)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, passes: int = 3) -> DataFrame:
@@ -47,7 +50,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, passes: int = 3) -> D
     texts = docs.select(document, utf8())
     with prompt_shuffle_cleanup(docs.sparkSession):
         copies = -(-_block_loads(texts, model.grid) // (2 * model.tokens_per_block))
-        turns = np.arange(len(copies)) % passes
+        # A pass serves neighbouring blocks, so that it can skip the files of all other pairs.
+        turns = np.arange(len(copies)) * passes // len(copies)
         served = (ranges(np.zeros_like(copies), copies * (turns == turn)) for turn in range(passes))
         sums = [materialize(_document_sums(texts, model, tasks)) for tasks in served]
 
@@ -78,6 +82,7 @@ def _block_loads(texts: DataFrame, grid: int) -> np.ndarray:
 def _document_sums(texts: DataFrame, model: LanguageModel, tasks: Lists) -> DataFrame:
     """Sum up the tokens of those blocks whose list in ``tasks`` is not empty."""
     grid, parts = model.grid, max(len(tasks.values), 1)
+    adders = min(parts, task_count(texts.sparkSession, parts, bigrams.BLOCKS_PER_TASK))
     numbers = model._replace(pairs=None, seating=None, vocabulary=None)
 
     def served(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
@@ -104,7 +109,7 @@ def _document_sums(texts: DataFrame, model: LanguageModel, tasks: Lists) -> Data
 
     tokens = by_part(texts.mapInArrow(send, TOKENS.schema), parts)
     scored = tokens.cogroup(by_part(_model_shares(model, tasks), parts))
-    return by_part(scored.applyInArrow(score, SUMS.schema), parts).applyInArrow(
+    return by_part(scored.applyInArrow(score, SUMS.schema), adders).applyInArrow(
         add_up,
         "document long, ends long, n_tokens long, n_known long, base_score double, score double",
     )
@@ -115,13 +120,14 @@ def _model_shares(model: LanguageModel, tasks: Lists) -> DataFrame:
     plan = pa.table({"task": np.arange(len(tasks.values), dtype=np.int32), "block": tasks.owners})
     # Spark knows the size of a local table, and broadcasts it only while it is small.
     plan = model.pairs.sparkSession.createDataFrame(plan)
+    first, last = tasks.owners.min(initial=model.grid**2), tasks.owners.max(initial=0)
     words = model.vocabulary.select("part", "words", "counts", "sampled_tables", "sampled_weights")
 
     def copied(rows: DataFrame, part: str) -> DataFrame:
         return rows.join(plan, F.expr(f"part = {part}")).withColumn("part", F.col("task"))
 
     return with_roles(
-        pairs=copied(model.pairs, "block"),
+        pairs=copied(model.pairs.where(f"part BETWEEN {first} AND {last}"), "block"),
         seating=copied(model.seating.select("part", "table_sums"), "block"),
         contexts=copied(words.drop("sampled_weights"), f"block DIV {model.grid}"),
         words=copied(words.drop("sampled_tables"), f"block % {model.grid}"),
@@ -141,16 +147,15 @@ def _token_scores(tokens: SimpleNamespace, shares: pa.Table, model: LanguageMode
     own_weights = padded(pairs.counts - model.contexts.discount * mean_tables)
 
     # Each distinct pair is scored once. The last column is that of all unknown words.
-    width = len(words.words) + 1
     columns = bigrams.places_in(words.words, tokens.word)
     keys, order = bigrams.sort_keys(
-        bigrams.places_in(contexts.words, tokens.context) * width + columns
+        bigrams.pair_keys(bigrams.places_in(contexts.words, tokens.context), columns, words.words)
     )
     keys, repeats = bigrams.runs(keys)
-    seen_contexts, seen_words = bigrams.pairs_among(pairs, contexts.words, words.words)
-    weights = own_weights[look_up(seen_contexts * width + seen_words, keys)]
+    seen = bigrams.pair_keys(*bigrams.pairs_among(pairs, contexts.words, words.words), words.words)
+    weights = own_weights[look_up(seen, keys)]
 
-    context, word = np.divmod(keys, width)
+    context, word = bigrams.key_places(keys, words.words)
     for own_tables, dish_weights, (customers, tables) in zip(
         np.split(contexts.sampled_tables, samples),
         np.split(words.sampled_weights, samples),
@@ -176,8 +181,10 @@ def _token_scores(tokens: SimpleNamespace, shares: pa.Table, model: LanguageMode
 
 def _sum_by(documents: np.ndarray, amounts: Arrays) -> Arrays:
     # A document's tokens arrive side by side, so one look-up serves them all.
-    documents, lengths = bigrams.runs(documents)
-    distinct, places = bigrams.encode(documents)
-    places = places.repeat(lengths)
-    sums = {n: np.bincount(places, amounts[n]).astype(kind) for n, kind in SUM_TYPES.items()}
+    firsts = np.flatnonzero(starts_run(documents))
+    distinct, places = bigrams.encode(documents[firsts])
+    sums = {
+        name: np.bincount(places, np.add.reduceat(amounts[name], firsts, dtype=kind)).astype(kind)
+        for name, kind in SUM_TYPES.items()
+    }
     return {"document": distinct, **sums}

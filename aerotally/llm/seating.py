@@ -8,6 +8,7 @@ variable times the dish's probability in the parent. So all of a dish's customer
 one draw, and the dishes of one restaurant may lie in different tasks.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,12 @@ from aerotally.llm.arrays import starts_run
 # from its saddle-point approximation, whose error shrinks as the customers grow.
 TABULATED_CUSTOMERS = 512
 CHANCES_AT_ONCE = 1 << 18
+# Dishes whose customers lie within this factor of each other are drawn together.
+BAND_RATIO = 1.2
+# Chances this far below the best one are never drawn, and smaller ones are slow to compute.
+LOWEST_LOG_CHANCE = -700.0
+
+_stirling_by_discount: dict[float, np.ndarray] = {}
 
 
 class Restaurant(NamedTuple):
@@ -44,14 +51,11 @@ class Restaurant(NamedTuple):
 
         few = np.flatnonzero((customers > 1) & (customers <= TABULATED_CUSTOMERS))
         few = few[np.argsort(customers[few].astype(np.int16), kind="stable")]
-        stirling = self.log_stirling(customers[few].max(initial=1))
-        for same in np.split(few, np.flatnonzero(starts_run(customers[few])))[1:]:
-            count = customers[same[0]]
-            for dishes in np.array_split(same, 1 + len(same) * count // CHANCES_AT_ONCE):
-                logs = np.outer(np.arange(count), np.log(self.discount * rates[dishes]))
-                logs += stirling[count, 1 : count + 1, None]
-                cumulative = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
-                tables[dishes] += (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(0)
+        bands = (np.log(customers[few]) / np.log(BAND_RATIO)).astype(np.int16)
+        for band in np.split(few, np.flatnonzero(starts_run(bands)))[1:]:
+            chances = len(band) * customers[band[-1]]
+            for dishes in np.array_split(band, 1 + chances // CHANCES_AT_ONCE):
+                tables[dishes] = self._draw_for_few(customers[dishes], rates[dishes], random)
         return tables
 
     def log_stirling(self, most: int) -> np.ndarray:
@@ -65,6 +69,22 @@ class Restaurant(NamedTuple):
             logs[seated + 1, seated + 1] = 0
         return logs
 
+    def _draw_for_few(
+        self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """Draw from the exact distribution, for dishes in the order of their customers."""
+        if self.discount not in _stirling_by_discount:
+            _stirling_by_discount[self.discount] = self.log_stirling(TABULATED_CUSTOMERS).T.copy()
+        most = customers[-1]
+        logs = np.outer(np.arange(most, dtype=float), np.log(self.discount * rates))
+        logs += _stirling_by_discount[self.discount][1 : most + 1].take(customers, axis=1)
+        logs -= logs.max(axis=0)
+        cumulative = np.exp(logs.clip(LOWEST_LOG_CHANCE, out=logs), out=logs)
+        # Adding whole rows is several times faster than cumsum down the short columns.
+        for above, row in pairwise(cumulative):
+            row += above
+        return 1 + (cumulative < random.random(len(customers)) * cumulative[-1]).sum(0, np.int16)
+
     def _draw_for_many(
         self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:

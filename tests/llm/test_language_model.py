@@ -12,6 +12,7 @@ import pytest
 from pyspark import cloudpickle
 
 from aerotally.llm import bigrams, language_model, queries
+from aerotally.llm.compact import CompactLayout, Counts, Runs
 from aerotally.llm.language_model import _Sweep, fit_language_model
 from aerotally.llm.perplexity import score_documents
 from aerotally.llm.seating import Restaurant
@@ -73,6 +74,24 @@ def test_draws_for_many_customers_follow_the_exact_distribution(rate):
     assert drawn.std() == pytest.approx(deviation, rel=0.15, abs=0.3)
 
 
+def test_dishes_drawn_together_get_the_tables_of_their_own_exact_distribution():
+    customers = np.arange(2, 513).repeat(3)
+    rates = np.random.default_rng(0).lognormal(0, 6, len(customers))
+    stirling, chance, expected = RESTAURANT.log_stirling(512), np.random.default_rng(1), []
+    for count, rate in zip(customers, rates):
+        logs = stirling[count, 1:] + np.arange(512) * np.log(RESTAURANT.discount * rate)
+        cumulative = np.exp(logs - logs.max()).cumsum()
+        expected.append(1 + np.searchsorted(cumulative, chance.random() * cumulative[-1]))
+    assert RESTAURANT.draw_tables(customers, rates, np.random.default_rng(1)).tolist() == expected
+
+
+def test_stirling_numbers_are_not_worked_out_again_for_the_next_block(monkeypatch):
+    block = np.array([2, 500]), np.ones(2)
+    first = RESTAURANT.draw_tables(*block, np.random.default_rng(0))
+    monkeypatch.delattr(Restaurant, "log_stirling")
+    assert RESTAURANT.draw_tables(*block, np.random.default_rng(0)).tolist() == first.tolist()
+
+
 def test_the_query_matches_its_definition_and_beats_unigrams_on_held_out_text(spark, corpus_dir):
     scores = queries.document_scores(spark, corpus_dir)
     assert_matches_sql_file(scores, "unigram_scores.sql", corpus_dir)
@@ -148,8 +167,51 @@ def test_small_blocks_share_the_tasks_of_a_sweep_and_draw_the_same_seating(spark
     assert shared.seating.toArrow().sort_by("part") == apart.seating.toArrow().sort_by("part")
 
 
+def test_a_model_takes_a_few_bytes_for_each_pair(spark):
+    pairs = list(product(range(200), repeat=2))
+    text = " ".join(f"w{context} w{word}" for context, word in pairs)
+    model = fit_language_model(documents(spark, [text] * 2), burn_in=0, samples=1)
+    assert model.pairs.toArrow().nbytes < 6 * len(pairs)
+    assert model.seating.toArrow().nbytes < 8 * len(pairs)
+
+
+def test_neighbouring_blocks_are_counted_by_one_task(spark):
+    grid = max(6, spark.sparkContext.defaultParallelism)
+    blocks = bigrams.count_pairs(documents(spark, [prose(0, 100 * grid**2)]), grid)
+    parts, tasks = zip(*sorted(blocks.selectExpr("part", "spark_partition_id()").collect()))
+    assert parts == tuple(range(grid**2))
+    assert list(tasks) == sorted(tasks)
+    assert max(Counter(tasks).values()) == 4
+
+
+def test_scores_do_not_depend_on_the_passes_even_if_some_have_no_tokens(spark):
+    model = fit_language_model(documents(spark, [prose(0, 400)] * 2), burn_in=0, samples=1)
+    for texts in ([None], [prose(0, 400), prose(1, 400)]):
+        docs = documents(spark, texts)
+        at_once, in_turns = (by_id(score_documents(docs, model, n), "score") for n in (1, 4))
+        assert len(at_once) == len(texts)
+        assert in_turns == pytest.approx(at_once, rel=1e-12)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3_000])
+def test_compact_rows_keep_large_counts_and_runs_that_cross_rows(size):
+    layout = CompactLayout(count=Counts(), key=Runs(np.uint64), weight=np.float32)
+    parts = np.arange(size) % 3
+    arrays = {
+        "count": np.resize([0, 1, 254, 255, 256, 2**63 - 1, -1], size),
+        "key": np.uint64(2**64 - 1) - np.arange(size, dtype=np.uint64) // 1_000 % 2,
+        "weight": np.arange(size) / 4,
+    }
+    packed = layout.scatter(parts, **arrays)
+    assert len(packed) == min(size, 3)
+    for name, values in arrays.items():
+        by_row = [getattr(own, name).tolist() for _, own in layout.each([packed])]
+        assert by_row == [values[parts == part].tolist() for part in range(len(packed))]
+        assert getattr(layout.gather(packed), name).tolist() == sum(by_row, [])
+
+
 @pytest.mark.parametrize("kind", [np.int64, np.uint64])
-@pytest.mark.parametrize("size", [0, 1, 5_000])
+@pytest.mark.parametrize("size", [0, 1, 5_000, 40_000])
 def test_places_are_exact_for_values_that_share_a_slot_or_are_missing(kind, size):
     values = np.random.default_rng(0).integers(-(2**63), 2**63, 2 * size + 3).view(kind)
     ordered = np.sort(values[:size])
