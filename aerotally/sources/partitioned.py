@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -57,6 +57,13 @@ class PartitionedTable:
         """The partitions that these rows belong to, each with its number of rows."""
         return {row[:-1]: row[-1] for row in rows.groupBy(*self.partition_by).count().collect()}
 
+    def measure(self, rows: DataFrame, **measures: str) -> dict[Partition, Row]:
+        """Take each partition's ``row_count`` and more aggregates (SQL expressions) in one pass."""
+        named = {"row_count": "count(*)", **measures}
+        aggregates = [F.expr(expression).alias(name) for name, expression in named.items()]
+        found = rows.groupBy(*self.partition_by).agg(*aggregates).collect()
+        return {row[: len(self.partition_by)]: row for row in found}
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, and forget which changes it has taken in."""
         self._write(rows, self.partitions_of(rows), self.path, "overwrite")
@@ -68,13 +75,14 @@ class PartitionedTable:
         self._commit(rows, self.partitions_of(rows), change_id, replace=False)
         return True
 
-    def append_new(self, rows: DataFrame, may_match: Column) -> None:
+    def append_new(self, rows: DataFrame, may_match: Column, sizes: Sizes | None = None) -> None:
         """Add, in new files, the distinct rows that their partitions do not hold yet.
 
-        They are compared only with the stored rows for which ``may_match`` holds.
+        They are compared only with the stored rows for which ``may_match`` holds. ``sizes`` has
+        the number of ``rows`` in each of their partitions; they are counted if it is missing.
         """
         self.recover()
-        sizes = Counter(self.partitions_of(rows))
+        sizes = Counter(self.partitions_of(rows) if sizes is None else sizes)
         stored = self.read(sizes).where(may_match)
         sizes.update(self.partitions_of(stored))
         missing = new_rows(rows.select(self.schema.names), stored, self.partition_by, sizes)

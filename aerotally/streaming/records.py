@@ -1,8 +1,8 @@
 """Keep tables of flight records current: raw, without resent copies, and as last revised."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -61,14 +61,24 @@ def drop_resent_flights(
     batch is compared only with the stored rows of its own months and filing times. Copies collapse
     before that comparison, and a replayed batch adds only what is missing.
     """
-    return run.for_each_batch(flights, lambda batch, _: table.append_new(batch, _filed_with(batch)))
 
+    def take_in(batch: DataFrame, _: str) -> None:
+        # Every pass over a batch decodes all its columns, however few it uses.
+        months = table.measure(
+            batch, first="string(min(reported_at))", last="string(max(reported_at))"
+        )
+        sizes = {month: found.row_count for month, found in months.items()}
+        table.append_new(batch, _filed_with(months.values()), sizes)
 
-def _filed_with(batch: DataFrame) -> Column:
-    """Holds for records that are undated or were filed between the batch's first and last one."""
-    first, last = batch.selectExpr("string(min(reported_at))", "string(max(reported_at))").first()
-    # The plain comparisons let the scan skip the files of earlier deliveries.
-    span = [F.lit(moment).cast("timestamp_ntz") for moment in (first, last)]
+    return run.for_each_batch(flights, take_in)
+
+
+def _filed_with(months: Collection[Row]) -> Column:
+    """Holds for records that are undated or were filed between the months' first and last one."""
+    ends = [moment for month in months for moment in (month.first, month.last)]
+    moments = F.lit(ends).cast("array<timestamp_ntz>")
+    # These fold into plain comparisons, which let the scan skip the files of earlier deliveries.
+    span = F.array_min(moments), F.array_max(moments)
     return F.isnull("reported_at") | F.col("reported_at").between(*span)
 
 

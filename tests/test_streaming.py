@@ -7,14 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from aerotally.operators.upserts import new_rows
 from aerotally.reports import standard
 from aerotally.schema import FLIGHTS, REVISIONS
+from aerotally.sources import partitioned
 from aerotally.sources.partitioned import PartitionedTable
 from aerotally.sources.targets import FolderTarget
 from aerotally.streaming import duties, records, reports
 from aerotally.streaming.feeds import StreamRun, file_feed, parquet_feed
 from aerotally.workspace import SHUFFLE_SETTING, shuffle_partitions
-from tests.support import ORDINARY_FLIGHT, arrow_table, bag, rows, write_files
+from tests.support import ORDINARY_FLIGHT, arrow_table, bag, plan_of, rows, write_files
 
 
 class Feed:
@@ -166,6 +168,59 @@ def test_copies_are_dropped_across_batches_and_refiled_records_stay(spark, feed)
     )
 
 
+def test_a_batch_is_read_once_to_measure_it_and_once_to_store_it(spark, feed):
+    table = PartitionedTable(spark, str(feed.output), FLIGHTS)
+    feed.deliver(*[{"month": month} for month in range(1, 11)])
+    stream = parquet_feed(spark, str(feed.inbox))
+    query = records.drop_resent_flights(stream, table, StreamRun(str(feed.progress)))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * 10
+    assert table.read().count() == 10
+
+
+def test_empty_undated_and_oddly_dated_batches_lose_only_their_copies(spark, feed):
+    table = PartitionedTable(spark, str(feed.output), FLIGHTS)
+
+    def job(run):
+        return records.drop_resent_flights(parquet_feed(spark, str(feed.inbox)), table, run)
+
+    blank = dict.fromkeys(FLIGHTS.names)
+    # Filing times made up for the test. As text, the year 11476 would sort before the others.
+    dated = [
+        {"month": 1, "reported_at": datetime(2015, 3, 8, 2, 30, 0, 1)},
+        {"month": None, "reported_at": datetime(1, 1, 1)},
+        {"month": -1, "reported_at": 3 * 10**17},
+    ]
+    for delivery in ([], [blank, blank], dated, [], [blank, *dated, *dated]):
+        feed.deliver(*delivery)
+        feed.run(job)
+    assert rows(table.read().selectExpr("month", "string(reported_at)")) == bag(
+        (None, None),
+        (1, "2015-03-08 02:30:00.000001"),
+        (None, "0001-01-01 00:00:00"),
+        (-1, "+11476-08-15 05:20:00"),
+    )
+
+
+def test_the_filing_times_of_a_batch_reach_the_scan_of_stored_records(spark, feed, monkeypatch):
+    table, compared = PartitionedTable(spark, str(feed.output), FLIGHTS), []
+
+    def job(run):
+        return records.drop_resent_flights(parquet_feed(spark, str(feed.inbox)), table, run)
+
+    def watched(arrived, stored, *others):
+        compared.append(stored)
+        return new_rows(arrived, stored, *others)
+
+    monkeypatch.setattr(partitioned, "new_rows", watched)
+    for day in (1, 2):
+        feed.deliver(*[{"month": n, "reported_at": datetime(2015, 4, day, n)} for n in (2, 3, 1)])
+        feed.run(job)
+    pushed = plan_of(compared[-1]).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(reported_at,2015-04-02T01:00)" in pushed
+    assert "LessThanOrEqual(reported_at,2015-04-02T03:00)" in pushed
+
+
 @pytest.mark.parametrize("period", [("year", "month"), ("year", "month", "day")])
 def test_an_older_revision_does_not_undo_a_delete(spark, feed, period):
     table = records.revised_flights_table(spark, str(feed.output), period)
