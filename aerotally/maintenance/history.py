flight_record_history: shuffle each delivered record once

Symptom: Building the history of 0.08 GB of flights and revisions wrote and read 541 MB of shuffle.
Evidence: All 2.5 million delivered records went through seven shuffles: one to deduplicate them, and three for each of two joins with their own block summaries.
Fix: Revisions are compared within their blocks first, and one row per block meets the delivered record in the partition where it was deduplicated; only a block's later changes need a join.
Effect: at 1 GB of input CPU 1066 -> 895 s, shuffle 5.68 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.61 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 910 -> 336 MB; at 6 GB of input CPU 6386 -> 3152 s, shuffle 34.14 -> 5.78 GB, spill 4.18 -> 0.00 GB, read 11.64 -> 9.22 GB, longest task 70 -> 20 s, peak JVM execution memory of a task 1745 -> 369 MB; with hot keys, at 1 GB of input CPU 1440 -> 857 s, shuffle 5.03 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.47 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 942 -> 336 MB.

@@ -24,27 +24,29 @@ def flight_history(
     A flight's latest delivered record comes first, and then its revisions in the order of their
     ids. An entry opens a version if it changes the outcome or whether the flight is deleted.
     ``valid_from`` is the latest filing time up to that entry, so versions never run backwards.
+
+    A delivered record is shuffled only to be deduplicated. There it meets one row for each block
+    of its revisions, which stands for the whole block.
     """
-    in_block = Window.partitionBy("flight", "block").orderBy("revision_id")
-    entries = materialize(_entries(flights, revisions, block_size))
-    compared = entries.join(_carried_in(entries), ["flight", "block"], "left").withColumns(
-        {
-            "earlier": F.coalesce(F.lag("state").over(in_block), "carried_state"),
-            "valid_from": F.greatest(F.max("reported_at").over(in_block), "carried_time"),
-        }
+    delivered, revised = _entries(flights, revisions, block_size)
+    changes = materialize(_changes_in_blocks(revised))
+    # With both sides partitioned by flight, the windows over their union need no shuffle.
+    firsts = changes.where("place = 1").repartition(*FLIGHT_KEY)
+    blocks = delivered.unionByName(firsts, allowMissingColumns=True)
+    blocks = materialize(_around_blocks(_carried_in(blocks)))
+
+    versions = blocks.where("opens").unionByName(
+        _later_changes(changes, blocks), allowMissingColumns=True
     )
-    changed = compared.where("NOT state <=> earlier")
-    versions = materialize(changed.select("flight", "block", "revision_id", "state", "valid_from"))
-
-    following = F.coalesce(F.lead(F.struct("valid_from")).over(in_block), "next_block")
-    version_no = F.row_number().over(in_block) + F.coalesce("versions_before", F.lit(0))
-    return versions.join(_around_blocks(versions), ["flight", "block"], "left").select(
-        "flight.*",
-        version_no.cast("int").alias("version_no"),
+    following = F.coalesce("next_change", "next_block")
+    valid_to = F.when(following.isNotNull(), F.greatest(following["filed"], "carried_time"))
+    return versions.select(
+        *FLIGHT_KEY,
+        F.col("version_no").cast("int"),
         "revision_id",
         "state.*",
-        "valid_from",
-        following["valid_from"].alias("valid_to"),
+        F.greatest("filed", "carried_time").alias("valid_from"),
+        valid_to.alias("valid_to"),
         following.isNull().alias("is_current"),
     )
 
@@ -56,45 +58,85 @@ def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
     return begun.where(f"is_current OR valid_to > {now}").where("NOT deleted")
 
 
-def _entries(flights: DataFrame, revisions: DataFrame, block_size: int) -> DataFrame:
+def _entries(
+    flights: DataFrame, revisions: DataFrame, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each flight's latest delivered record, and its distinct revisions with their ``block``."""
     columns = (*FLIGHT_KEY, "reported_at", *OUTCOME)
-    delivered = deduplicate_flights(flights.select(*columns))
+    delivered = deduplicate_flights(flights.select(*columns)).withColumn("deleted", F.lit(False))
     revised = revisions.selectExpr(*columns, "revision_id", f"{IS_DELETE} AS deleted").distinct()
     outcome = ", ".join(f"IF(deleted, NULL, {name}) AS {name}" for name in OUTCOME)
-    return revised.union(delivered.selectExpr(*columns, "bigint(NULL)", "false")).selectExpr(
-        f"struct({', '.join(FLIGHT_KEY)}) AS flight",
-        f"coalesce(revision_id DIV {block_size:d}, {-(1 << 63)}L) AS block",
-        "revision_id",
-        f"struct(deleted, {outcome}) AS state",
-        "reported_at",
+    entry = (*FLIGHT_KEY, f"struct(deleted, {outcome}) AS state", "reported_at AS filed")
+    block = f"revision_id DIV {block_size:d} AS block"
+    return delivered.selectExpr(*entry), revised.selectExpr(*entry, "revision_id", block)
+
+
+def _changes_in_blocks(revised: DataFrame) -> DataFrame:
+    """Each block's first revision and those that change the state, numbered by their ``place``.
+
+    ``filed`` becomes the block's latest filing time so far. ``next_change`` has that of the next
+    row, in a struct so that an undated change differs from none. ``ending`` sums up the block: its
+    last state, its latest filing time, and the number of changes beyond the first.
+    """
+    in_block = Window.partitionBy(*FLIGHT_KEY, "block").orderBy("revision_id")
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    compared = revised.withColumns(
+        {
+            "earlier": F.lag("state").over(in_block),
+            "filed": F.max("filed").over(in_block),
+            "latest": F.max("filed").over(whole_block),
+        }
+    )
+    ending = F.struct(
+        F.last("state").over(whole_block).alias("state"),
+        F.col("latest").alias("filed"),
+        (F.count("*").over(whole_block) - 1).alias("later_changes"),
     )
+    placed = {
+        "place": F.row_number().over(in_block),
+        "next_change": F.lead(F.struct("filed")).over(in_block),
+        "ending": ending,
+    }
+    return compared.where("NOT state <=> earlier").withColumns(placed).drop("earlier", "latest")
 
 
-def _carried_in(entries: DataFrame) -> DataFrame:
-    """For each block but a flight's first, the state and the latest filing time before it."""
-    blocks = entries.groupBy("flight", "block").agg(
-        F.expr("max(struct(revision_id, state)).state AS state"),
-        F.expr("max(reported_at) AS reported_at"),
+def _carried_in(blocks: DataFrame) -> DataFrame:
+    """Add the latest filing time before each block, and if its first entry ``opens`` a version.
+
+    A delivered record is a block of one entry. Its ``block`` and its ``ending`` are null.
+    """
+    in_order = Window.partitionBy(*FLIGHT_KEY).orderBy("block")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    carried_state = F.lag(F.coalesce("ending.state", "state")).over(in_order)
+    return blocks.withColumns(
+        {
+            "opens": ~F.col("state").eqNullSafe(carried_state),
+            "carried_time": F.max(F.coalesce("ending.filed", "filed")).over(before),
+        }
     )
-    in_order = Window.partitionBy("flight").orderBy("block")
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.select(
-        "flight",
-        "block",
-        F.lag("state").over(in_order).alias("carried_state"),
-        F.max("reported_at").over(before).alias("carried_time"),
-    ).where("carried_state IS NOT NULL")
-
-
-def _around_blocks(versions: DataFrame) -> DataFrame:
-    """For flights with several blocks, the versions before each and the start of the next one."""
-    blocks = versions.groupBy("flight", "block").agg(
-        F.expr("count(*) AS versions"), F.expr("min(struct(valid_from)) AS start")
+
+
+def _around_blocks(blocks: DataFrame) -> DataFrame:
+    """Add the version of each block's first entry, and when a later block opens the next one."""
+    in_order = Window.partitionBy(*FLIGHT_KEY).orderBy("block")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later_changes = F.zeroifnull("ending.later_changes")
+    versions = F.col("opens").cast("int") + later_changes
+    begins = F.expr("greatest(IF(opens, filed, next_change.filed), carried_time) AS filed")
+    start = F.when(versions > 0, F.struct(begins))
+    around = {
+        "version_no": F.sum(versions).over(so_far) - later_changes,
+        "next_block": F.expr("lead(start) IGNORE NULLS").over(in_order),
+    }
+    return blocks.withColumn("start", start).withColumns(around).drop("start")
+
+
+def _later_changes(changes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The changes beyond each block's first, which all open a version and count on from it."""
+    # Within a struct, nulls equal each other.
+    key = F.struct(*FLIGHT_KEY, "block").alias("key")
+    around = blocks.where("ending.later_changes > 0").select(
+        key, "version_no", "carried_time", "next_block"
     )
-    in_order = Window.partitionBy("flight").orderBy("block")
-    return blocks.select(
-        "flight",
-        "block",
-        (F.sum("versions").over(in_order) - F.col("versions")).alias("versions_before"),
-        F.lead("start").over(in_order).alias("next_block"),
-    ).where("versions_before > 0 OR next_block IS NOT NULL")
+    later = changes.where("place > 1").select(key, "*").join(around, "key")
+    return later.withColumn("version_no", F.expr("version_no + place - 1"))

@@ -136,6 +136,22 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run a query, and count the rows that it writes to shuffles."""
+
+    def written(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in a data folder."""
     connection = duckdb.connect()

@@ -1,5 +1,6 @@
 """Incremental changes give the same tables as starting afresh, and touch no more than they must."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -10,7 +11,9 @@ from aerotally.maintenance.mart import FlightMart
 from aerotally.reports.standard import monthly_flight_totals, tally
 from aerotally.schema import FLIGHTS, REVISIONS
 from aerotally.sources import partitioned
-from aerotally.sources.tables import read_table
+from aerotally.sources.tables import read_flights, read_table
+from aerotally.workspace import materialize
+from tests.awkward import write_data_folder
 from tests.support import (
     ORDINARY_FLIGHT,
     assert_matches_sql,
@@ -20,6 +23,8 @@ from tests.support import (
     flights,
     frame,
     rows,
+    settings,
+    shuffled_rows,
 )
 
 
@@ -143,3 +148,58 @@ def test_only_a_change_opens_a_version_and_time_never_runs_back(spark, block_siz
     )
     known = [rows(history.as_known_at(versions, moment), "arrival_delay") for moment in day[1:]]
     assert known == [bag((0,)), bag((9,)), bag()]
+
+
+def test_the_history_shuffles_each_delivered_record_once(spark, sample, monkeypatch):
+    steps = []
+
+    def watched(step):
+        steps.append(step)
+        return materialize(step)
+
+    monkeypatch.setattr(history, "materialize", watched)
+    delivered = read_flights(spark, sample)
+    revisions = read_table(spark, sample, "flight_revisions")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        versions = history.flight_history(delivered, revisions)
+        shuffled = sum(map(shuffled_rows, [*steps, versions]))
+    assert 0 < shuffled <= delivered.count() + 4 * revisions.count()
+
+
+@pytest.mark.parametrize(("block_size", "adaptive"), [(1, "true"), (40, "true"), (150, "false")])
+def test_long_histories_with_nulls_and_copies_match_sql(spark, tmp_path, block_size, adaptive):
+    rng = random.Random(5)
+
+    def record(flight_numbers):
+        return ORDINARY_FLIGHT | {
+            "airline": rng.choice([None, "", "A1"]),
+            "flight_number": rng.choice(flight_numbers),
+            "arrival_delay": rng.choice([None, 0, 0, 0, 0, 9]),
+            "reported_at": rng.choice([None, None, datetime(2015, 3, rng.randint(1, 31))]),
+        }
+
+    kinds = ["upsert"] * 7 + ["delete"]
+    changes = [
+        record([None, 1, 2]) | {"revision_id": n, "change_kind": rng.choice(kinds)}
+        for n in range(-200, 400)
+    ]
+    delivered = [record([None, 1, 3]) for _ in range(20)] + [{}]
+    folder = write_data_folder(
+        tmp_path, {"flights": delivered * 2, "flight_revisions": changes + changes[::3]}
+    )
+    revisions = read_table(spark, folder, "flight_revisions")
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        found = history.flight_history(read_flights(spark, folder), revisions, block_size)
+        assert_matches_sql(found, sql_definition(queries.flight_record_history), folder)
+
+
+def test_entries_that_share_an_id_or_have_none_share_their_latest_filing_time(spark):
+    day = [datetime(2015, 3, 10 + n) for n in range(4)]
+    columns = ("revision_id", "change_kind", "arrival_delay", "reported_at")
+    changes = [(None, "upsert", 0, day[1]), (1, "upsert", 9, day[2]), (1, "upsert", 9, day[3])]
+    changes += [(2, None, 9, None)]
+    revisions = frame(spark, REVISIONS, [ORDINARY_FLIGHT | dict(zip(columns, c)) for c in changes])
+    versions = history.flight_history(flights(spark, {"reported_at": day[0]}), revisions)
+    assert rows(versions, "version_no", "revision_id", "deleted", "valid_from", "valid_to") == bag(
+        (1, None, False, day[1], day[3]), (2, 1, False, day[3], day[3]), (3, 2, None, day[3], None)
+    )
