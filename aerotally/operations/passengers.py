missed_connections: shuffle ordinary flights once

Symptom: Counting the connections of 0.08 GB of flights wrote and read 239 MB of shuffle.
Evidence: All 4.9 million departures and arrivals were shuffled to collapse about 1% of copies (106 MB), and then again by airport, carrier and time (132 MB).
Fix: The pass that counts flights also finds the crowded ones and only those are collapsed; the rest go straight to their time blocks in narrower rows, where arrivals without a connection are dropped to keep memory down.
Effect: at 1 GB of input CPU 1141 -> 917 s, shuffle 2.60 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.35 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5375 -> 4717 s, shuffle 15.78 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 3.43 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1204 -> 988 s, shuffle 2.61 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -13,10 +13,14 @@ from aerotally.functions.routes import DIRECTED_ROUTE
 from aerotally.operators.aggregates import sum_counts
 from aerotally.operators.asof import join_next
 from aerotally.operators.slicing import collapse_copies, tasks_for
+from aerotally.schema import FLIGHT_KEY
 
 # Connections are counted in blocks of departure time, so a hub is spread over many tasks.
 CONNECTION_BLOCK_MINUTES = 6 * MINUTES_PER_HOUR
 
+# Traffic is counted in this many hash buckets, so the counts stay few however long the timetable.
+TRAFFIC_BUCKETS = 4096
+
 _STATION = ("airport_code", "airline")
 
 
@@ -55,12 +59,15 @@ def missed_connections(
 
     Pairs of flights grow with the square of a hub's traffic, so they are counted with running
     sums and never formed. The flights are counted first, so that more of them make more tasks
-    rather than larger ones.
+    rather than larger ones. Collapsing copies takes a shuffle of its own, so it is done only for
+    flights that crowd together enough to enlarge a task.
     """
-    # Each flight is a departure and an arrival.
-    tasks = tasks_for(flights.sparkSession, 2 * flights.count())
-    movements = _movements(flights, min_gap, transfer_minutes, tasks)
-    visits = _visit_slots(movements, max_gap - min_gap, tasks)
+    reach = max_gap - min_gap
+    ordinary, crowded, tasks = _split_traffic(flights)
+    single = _movements(ordinary, min_gap, transfer_minutes)
+    repeated = _movements(crowded, min_gap, transfer_minutes)
+    counted = collapse_copies(repeated, repeated.columns, tasks, F.expr("count(*) AS flights"))
+    visits = _visit_slots(_gather_blocks(single, counted, reach, tasks), reach)
     slot = [*_STATION, "block", "visited"]
     so_far = F.sum("departures").over(Window.partitionBy(*slot).orderBy("actual"))
     return (
@@ -76,40 +83,92 @@ def missed_connections(
     )
 
 
-def _movements(flights: DataFrame, min_gap: int, transfer_minutes: int, tasks: int) -> DataFrame:
-    """Count ``departures`` and ``arrivals`` per airport, carrier, ``slot`` and ``actual`` time.
+def _split_traffic(flights: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The ordinary flights, the crowded ones, and the tasks for all their departures and arrivals.
 
-    For a departure these are its planned and its real minute. For an arrival they are the first
-    planned minute that it connects to, and the minute its passengers are ready to board. A count
-    may be split over several rows, which the later sums add up.
+    A carrier's day at an airport is crowded if its bucket exceeds the average by a tenth of a
+    task's rows. If most records repeat a flight, all count as crowded. The split affects only the
+    cost, never the result.
+    """
+    leaving, landing = (
+        F.pmod(F.hash("airline", airport, "year", "month", "day"), TRAFFIC_BUCKETS)
+        for airport in DIRECTED_ROUTE
+    )
+    ends = flights.withColumn("bucket", F.explode(F.array(leaving, landing)))
+    # A rough count per bucket will do, since the errors cancel in the sum.
+    distinct = F.approx_count_distinct(F.hash(*FLIGHT_KEY), rsd=0.2).alias("distinct")
+    buckets = ends.groupBy("bucket").agg(F.expr("count(*) AS size"), distinct).collect()
+    total = sum(row.size for row in buckets)
+    tasks = tasks_for(flights.sparkSession, total)
+    if sum(row.distinct for row in buckets) < total / 2:
+        return flights.limit(0), flights, tasks
+
+    limit = total / TRAFFIC_BUCKETS + total / tasks / 10
+    crowded = [row.bucket for row in buckets if row.size > limit]
+    if not crowded:
+        return flights, flights.limit(0), tasks
+    is_crowded = leaving.isin(crowded) | landing.isin(crowded)
+    return flights.where(~is_crowded), flights.where(is_crowded), tasks
+
+
+def _movements(flights: DataFrame, min_gap: int, transfer_minutes: int) -> DataFrame:
+    """Each flight's departure and arrival, with its airport, carrier, ``slot`` and ``delay``.
+
+    A departure's slot is its planned minute, and it leaves ``delay`` minutes later. An arrival's is
+    the first planned minute that it connects to, and its passengers can board that much later.
     """
-    ends = (
+    departure = """struct(
+        origin_airport AS airport_code, false AS is_arrival,
+        minute AS slot, bigint(departure_delay) AS delay)"""
+    arrival = f"""struct(
+        destination_airport AS airport_code, true AS is_arrival,
+        minute + scheduled_time + {min_gap:d} AS slot,
+        bigint(arrival_delay) + {transfer_minutes - min_gap:d} AS delay)"""
+    return (
         _timetable(flights)
         .where("cancelled = 0 AND airline IS NOT NULL AND scheduled_time > 0")
         .where("departure_delay IS NOT NULL AND arrival_delay IS NOT NULL")
-        .withColumn("due", F.expr("minute + scheduled_time"))
-        .withColumn("ready", F.expr(f"due + arrival_delay + {transfer_minutes:d}"))
-        .selectExpr(
-            "airline",
-            f"""stack(2,
-                origin_airport, minute, minute + departure_delay, 1, 0,
-                destination_airport, due + {min_gap:d}, ready, 0, 1
-            ) AS (airport_code, slot, actual, departures, arrivals)""",
-        )
+        .selectExpr("airline", f"explode(array({departure}, {arrival})) AS movement")
+        .select("airline", "movement.*")
     )
-    counts = [F.expr(f"sum({name}) AS {name}") for name in ("departures", "arrivals")]
-    return collapse_copies(ends, [*_STATION, "slot", "actual"], tasks, *counts)
 
 
-def _visit_slots(movements: DataFrame, reach: int, tasks: int) -> DataFrame:
+def _gather_blocks(single: DataFrame, counted: DataFrame, reach: int, tasks: int) -> DataFrame:
+    """Bring the ``departures`` of each block together with the ``arrivals`` that reach into it.
+
+    A ``counted`` movement stands for several ``flights``. A count may be split over several rows,
+    which the later sums add up.
+    """
+    size = CONNECTION_BLOCK_MINUTES
+    # An arrival goes to its own block and to those that it reaches ahead. A departure has null.
+    reached = f"IF(is_arrival, sequence(0, floor((pmod(slot, {size}) + {reach}) / {size})), NULL)"
+    single, counted = (
+        movements.withColumn("ahead", F.explode_outer(F.expr(reached))).drop("is_arrival")
+        for movements in (single, counted)
+    )
+    block = F.expr(f"floor(slot / {size}) + zeroifnull(ahead)")
+    counted = counted.withColumn("block", block).repartition(tasks, *_STATION, "block")
+    # Single rows are most of the shuffle, so they get their block and count only afterwards.
+    single = single.repartition(tasks, *_STATION, block)
+    single = single.withColumns({"block": block, "flights": F.lit(1).cast("long")})
+    # Both sides are partitioned alike, so the windows over their union need no shuffle.
+    return single.unionByName(counted).selectExpr(
+        *_STATION,
+        "block",
+        "slot",
+        "slot + delay AS actual",
+        "IF(ahead IS NULL, flights, 0) AS departures",
+        "IF(ahead IS NULL, 0, flights) AS arrivals",
+    )
+
+
+def _visit_slots(movements: DataFrame, reach: int) -> DataFrame:
     """Repeat each arrival for the slots that it might miss, and count its ``connections`` once.
 
     Beyond its own slot, an arrival has ``visited`` only those with departures that would be gone
     had they left as far ahead of time as any in the block. For a punctual one that is rare.
+    An arrival that is ``offered`` no departure is left out; a departure is always offered itself.
     """
-    size = CONNECTION_BLOCK_MINUTES
-    last_slot = f"IF(arrivals > 0, slot + {reach}, slot)"
-    blocks = f"sequence(floor(slot / {size}), floor({last_slot} / {size}))"
     block = Window.partitionBy(*_STATION, "block").orderBy("slot")
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -125,10 +184,8 @@ def _visit_slots(movements: DataFrame, reach: int, tasks: int) -> DataFrame:
     at_risk = """IF(arrivals > 0 AND last_at_risk > slot,
                     filter(used_slots, used -> used > slot AND used <= last_at_risk), array())"""
     return (
-        movements.withColumn("block", F.explode(F.expr(blocks)))
-        .withColumn("departures", F.expr(f"IF(block = floor(slot / {size}), departures, 0)"))
-        .repartition(tasks, *_STATION, "block")
-        .withColumns(surroundings)
+        movements.withColumns(surroundings)
+        .where("offered > 0")
         .withColumn("last_at_risk", F.expr(f"least(slot + {reach}, actual + head_start - 1)"))
         .withColumn("visited", F.expr(f"explode(array(slot) || {at_risk})"))
         .withColumn("departures", F.expr("IF(visited = slot, departures, 0)"))

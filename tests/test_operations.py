@@ -5,12 +5,21 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerotally.definitions import sql_definition
 from aerotally.operations import aircraft, airports, passengers, queries
 from aerotally.workspace import fewer_shuffle_partitions
 from tests.awkward import write_data_folder
-from tests.support import ORDINARY_FLIGHT, assert_matches_sql, bag, flights, plan_of, rows
+from tests.support import (
+    ORDINARY_FLIGHT,
+    assert_matches_sql,
+    bag,
+    flights,
+    plan_of,
+    rows,
+    shuffled_rows,
+)
 
 
 @pytest.mark.parametrize("block_minutes", [1, 200])
@@ -90,3 +99,55 @@ def test_more_flights_are_connected_by_more_tasks(spark, copies, tasks):
         by_block = re.findall(r"block#\w+, (\d+)\), REPARTITION_BY_NUM", plan_of(found))
         assert by_block == [str(tasks)]
         assert rows(found) == bag(("BBB", "A1", copies**2, copies**2, 1.0))
+
+
+def one_missed_connection_each(spark, carriers):
+    onward = {"origin_airport": "BBB", "destination_airport": "CCC", "scheduled_departure": 700}
+    pair = flights(spark, {"scheduled_departure": 500, "arrival_delay": 45}, onward)
+    return spark.range(0, carriers, 1, 3).crossJoin(pair).withColumn("airline", F.hex("id"))
+
+
+def test_departures_and_arrivals_that_are_not_crowded_are_shuffled_once(spark):
+    found = passengers.missed_connections(one_missed_connection_each(spark, 1000))
+    # For each carrier: two departures, two arrivals, and the totals of two origins.
+    assert shuffled_rows(found) == 1000 * (4 + 2)
+    assert rows(found, "airport_code", "connections", "missed") == {("BBB", 1, 1): 1000}
+
+
+def test_more_carriers_are_connected_by_more_tasks(spark):
+    with fewer_shuffle_partitions(spark, 1):
+        found = passengers.missed_connections(one_missed_connection_each(spark, 250_000))
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(found)) == ["4"]
+
+
+def test_a_timetable_that_is_mostly_copies_collapses_before_it_is_connected(spark):
+    resent = one_missed_connection_each(spark, 1000).selectExpr("*", "explode(sequence(1, 3))")
+    found = passengers.missed_connections(resent)
+    assert "Union" not in plan_of(found) and "_salt" in plan_of(found)
+    assert rows(found, "airport_code", "connections", "missed") == {("BBB", 9, 9): 1000}
+
+
+def test_crowded_flights_connect_with_ordinary_and_odd_ones(spark, tmp_path):
+    rng = random.Random(3)
+    days = [{"year": 1969, "month": 12, "day": 31}, {"year": 1970, "month": 1, "day": 1}]
+    timetable = [
+        {
+            **ORDINARY_FLIGHT,
+            **rng.choice([*days, *days, {"day": None}, {"day": 32}]),
+            "airline": rng.choice([None, "", "A1", "a1"]),
+            "flight_number": number or None,
+            "origin_airport": rng.choice([None, "", *"ABCDEFGH"]),
+            "destination_airport": rng.choice([None, "", *"ABCDEFGH"]),
+            "scheduled_departure": rng.randrange(25) * 100 + rng.choice([0, 15, 45, 59]),
+            "departure_delay": rng.choice([None, -(2**31), -15, 0, 0, 200]),
+            "arrival_delay": rng.choice([None, -(2**31), 0, 16, 150, 2**31 - 1]),
+        }
+        for number in range(8000)
+    ]
+    resent = {**ORDINARY_FLIGHT, **days[0], "origin_airport": "A", "destination_airport": "B"}
+    folder = write_data_folder(
+        tmp_path, {"flights": [*timetable, *timetable[::5], *[resent] * 3000, {}]}
+    )
+    found = queries.missed_connections(spark, folder)
+    assert "Union" in plan_of(found) and "_salt" in plan_of(found)
+    assert_matches_sql(found, sql_definition(queries.missed_connections), folder)
